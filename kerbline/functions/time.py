@@ -20,9 +20,14 @@ _EPOCH = datetime(1970, 1, 1)
 _ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def micros(span: timedelta) -> int:
-    """The length of a span in microseconds."""
-    return span // timedelta(microseconds=1)
+def micros(length: timedelta) -> int:
+    """A length of time in microseconds."""
+    return length // timedelta(microseconds=1)
+
+
+def span(length: timedelta) -> Column:
+    """An interval literal."""
+    return F.expr(_ONE_MICROSECOND) * micros(length)
 
 
 def moment(value: datetime) -> Column:

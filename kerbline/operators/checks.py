@@ -1,7 +1,7 @@
 """Data tests: as result rows for reports, and as exceptions for jobs that must not go on."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +37,13 @@ def require_none(offending: DataFrame, rule: str) -> None:
 def require_unique(rows: DataFrame, keys: Sequence[str], table: str) -> None:
     """Raise unless there are as many distinct keys as rows."""
     require_none(duplicates(rows, keys), f"{table} holds each ({', '.join(keys)}) once")
+
+
+def require_refusal(action: Callable[[], object], refusal: type[Exception], what: str) -> None:
+    """Raise unless an action that should be impossible is refused."""
+    try:
+        action()
+    except refusal:
+        log.info("PASS: %s is refused", what)
+    else:
+        raise CheckFailed(f"{what} should have been refused")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from kerbline.functions import ColumnOrName
 
 
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """All rows of several frames with the same columns."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Sequence[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of several frames with the same columns or, with ``fill``, with nulls for those that one lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill), parts)
 
 
 def latest_per_key(

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.numbers import total
 from kerbline.operators.ranking import top
 
 # Sketches are merged in this many groups first, so that no task merges one from every input partition.
@@ -52,6 +53,23 @@ def key_skew(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def partition_balance(rows: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
+    """For each candidate key, its most frequent value's rows, and the rows per partition if it were hashed."""
+    home = F.pmod(F.xxhash64("key_value"), F.lit(partitions))
+    filled = F.array(*(total(F.when(home == index, F.col("rows"))) for index in range(partitions)))
+    return (
+        key_counts(rows, columns)
+        .groupBy("key_column")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.count("*").alias("key_count"),
+            F.max("rows").alias("max_rows"),
+            (F.max("rows") / F.sum("rows")).alias("top_share"),
+            filled.alias("partition_rows"),
+        )
+    )
+
+
 def frequent_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Values that hold about ``share`` of the rows or more, from frequent-item sketches in one scan.
 

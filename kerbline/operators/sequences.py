@@ -13,9 +13,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbline.functions import ColumnOrName
 from kerbline.functions.time import to_micros
 from kerbline.operators.skew import SAMPLES_PER_PIECE, hash_in, planning_sample
+from kerbline.storage.scratch import materialize
 
 _last_value = partial(F.last, ignorenulls=True)
 
@@ -46,17 +46,24 @@ def position() -> WindowFunction:
     )
 
 
-def previous(value: ColumnOrName) -> WindowFunction:
-    """The value in the key's preceding row. Wrap values that may be null in a struct."""
-    return WindowFunction(lambda window: F.lag(value).over(window), partial(F.max_by, value))
+def previous(value: str) -> WindowFunction:
+    """The last value before this row that is not null. To see null values too, wrap them in a struct."""
+    return WindowFunction(
+        within=lambda window: _last_value(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        summary=lambda order: F.max_by(value, F.when(F.col(value).isNotNull(), order)),
+    )
 
 
-def following(value: ColumnOrName) -> WindowFunction:
-    """The value in the key's next row. Wrap values that may be null in a struct."""
-    return WindowFunction(lambda window: F.lead(value).over(window), partial(F.min_by, value), looks_ahead=True)
+def following(value: str) -> WindowFunction:
+    """The first value after this row that is not null."""
+    return WindowFunction(
+        within=lambda window: F.expr(f"lead(`{value}`) IGNORE NULLS").over(window),
+        summary=lambda order: F.min_by(value, F.when(F.col(value).isNotNull(), order)),
+        looks_ahead=True,
+    )
 
 
-def earlier_max(value: ColumnOrName) -> WindowFunction:
+def earlier_max(value: str) -> WindowFunction:
     """The greatest value in the key's earlier rows."""
     return WindowFunction(
         within=lambda window: F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
@@ -66,14 +73,6 @@ def earlier_max(value: ColumnOrName) -> WindowFunction:
     )
 
 
-def last_known(value: str) -> WindowFunction:
-    """The last value that is not null, up to and including this row."""
-    return WindowFunction(
-        within=lambda window: _last_value(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
-        summary=lambda order: F.max_by(value, F.when(F.col(value).isNotNull(), order)),
-    )
-
-
 class Sequences:
     """The rows of each key in order. Keys are integers or text, and the order columns are integers.
 
@@ -95,6 +94,10 @@ class Sequences:
     def is_sliced(self) -> bool:
         return self._cut_count > 0
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint rows that are costly to compute, if :meth:`scan` is going to read them twice."""
+        return materialize(rows) if self.is_sliced else rows
+
     def _find_cuts(self, places: DataFrame) -> dict[int, list[str]]:
         """For the hash of each hot key, the places at which a new slice starts, as JSON."""
         sample = planning_sample(places)
@@ -188,6 +191,6 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, since
     )
     merged = fact_rows.unionByName(version_rows, allowMissingColumns=True)
     carried = Sequences(merged, [key], ["_at", "_turn"]).scan(
-        merged, bearing=version_rows, _valid=last_known("_version")
+        merged, bearing=version_rows, _valid=previous("_version")
     )
     return carried.where("_turn >= 0 AND _valid IS NOT NULL").select("_fact.*", "_valid.*")

@@ -6,14 +6,15 @@ Hot keys are found on a small sample. The sample decides only how the work is di
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.plans.sizes import MEGABYTE, fits_broadcast, input_bytes
 from kerbline.session import shuffle_partitions
 
-# Inputs with fewer rows than this setting are not examined: one task copes with all of them.
-MIN_ROWS_SETTING = "spark.kerbline.skew.minRows"
-DEFAULT_MIN_ROWS = 100_000
+# Inputs with fewer bytes than this setting are not examined: one task copes with all of them.
+MIN_BYTES_SETTING = "spark.kerbline.skew.minBytes"
+DEFAULT_MIN_BYTES = 8 * MEGABYTE
 
 # The input is thought of as equal pieces, a few for each shuffle partition. A key is hot if it fills two.
 PIECES_PER_PARTITION = 4
@@ -21,29 +22,13 @@ MAX_PIECES = 1 << 16
 SAMPLES_PER_PIECE = 32
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's size limit for broadcasts in bytes, negative if they are switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: exact for files and literals, generous after joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are small enough to be copied to every executor."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
 def planning_sample(rows: DataFrame) -> DataFrame | None:
     """About ``SAMPLES_PER_PIECE`` rows for each piece of the input; None if it is too small to matter."""
     spark = rows.sparkSession
-    count = rows.count()
-    if count <= int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))):
+    if input_bytes(rows) < int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
         return None
-    pieces = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark))
-    return rows.sample(fraction=min(1.0, pieces * SAMPLES_PER_PIECE / count), seed=0)
+    wanted = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark)) * SAMPLES_PER_PIECE
+    return rows.sample(fraction=wanted / max(wanted, rows.count()), seed=0)
 
 
 def hash_in(keys: Sequence[str], hashes: Collection[int]) -> Column:

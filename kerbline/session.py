@@ -1,9 +1,11 @@
-"""Creating Spark sessions and reading or changing their settings."""
+"""Creating Spark sessions, changing their settings and running independent jobs side by side."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -52,6 +54,13 @@ def side_session(spark: SparkSession, values: Mapping[str, object]) -> SparkSess
     return side
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle; give their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives to a shuffle before adaptive execution merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

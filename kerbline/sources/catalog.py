@@ -1,6 +1,6 @@
 """Registering existing Parquet folders as catalog tables and keeping their folder lists current."""
 
-import uuid
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbline.sources.parquet import listing_tasks
+from kerbline.storage import files
 
 
 @dataclass(frozen=True)
@@ -19,22 +20,27 @@ class PartitionSync:
     kept: list[str]
 
 
-def unique_name(stem: str) -> str:
-    """A table name that no other run uses."""
-    return f"{stem}_{uuid.uuid4().hex[:12]}"
+def name_for(stem: str, place: str) -> str:
+    """A table name that is the same in every run for one place, and differs between places."""
+    return f"{stem}_{hashlib.sha256(place.encode()).hexdigest()[:12]}"
+
+
+def unregister(spark: SparkSession, name: str) -> None:
+    """Make the catalog forget an external table, if it has it. The files stay."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, so dropping it could lose data")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
 
 
 def register(
     spark: SparkSession, name: str, location: str, schema: StructType | str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Declare an external table over files where they lie, in place of an earlier external one."""
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, so replacing it could lose data")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    unregister(spark, name)
     columns = schema if isinstance(schema, str) else schema.toDDL()
     partitioning = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    quoted = files.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {partitioning} LOCATION '{quoted}'",
         args={"name": name},

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbline.functions.numbers import total
 from kerbline.sources.literals import literal_rows
@@ -67,6 +68,19 @@ def table_files(table: Table, snapshot_id: int | None = None) -> DataFrame:
     return data_files(table.spark, [table.location(folder) for folder in table.folders(snapshot_id)])
 
 
+def partition_sizes(table: Table) -> DataFrame:
+    """``data_files`` and ``total_bytes`` of each ``partition`` of a versioned table. No file is opened."""
+    patterns = [files.literal_pattern(table.location(folder)) for folder in table.folders()]
+    if not patterns:
+        return literal_rows(table.spark, [], "partition string, data_files bigint, total_bytes bigint")
+    stored = StructType([table.schema[name] for name in table.partition_by]).add("length", "long")
+    with listing_tasks(table.spark):
+        listed = table.spark.read.load(patterns, "binaryFile", stored, basePath=table.location(""))
+    return listed.groupBy(table.partition_text().alias("partition")).agg(
+        F.count("*").alias("data_files"), F.sum("length").alias("total_bytes")
+    )
+
+
 def table_snapshots(table: Table) -> DataFrame:
     """A versioned table's readable snapshots."""
     rows = [(s.id, s.committed_at, s.operation, s.id == table.current_id) for s in table.snapshots]

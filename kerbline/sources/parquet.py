@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kerbline.session import cores, settings
-from kerbline.sources.literals import literal_rows
 from kerbline.sources.schemas import SCHEMAS
 from kerbline.storage import files
 
@@ -36,11 +35,11 @@ def listing_tasks(spark: SparkSession):
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, base: str) -> DataFrame:
     """Some of the partition folders under ``base``, which may be none."""
+    reader = spark.read.schema(schema)
     if not folders:
-        return literal_rows(spark, [], schema)
+        return reader.parquet()
     with listing_tasks(spark):
-        reader = spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*map(files.literal_pattern, folders))
+        return reader.option("basePath", base).parquet(*map(files.literal_pattern, folders))
 
 
 def stream_files(reader: DataStreamReader, spark: SparkSession, path: str) -> DataFrame:

@@ -51,7 +51,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
         return []
     # Joined inside the JVM: fetching the paths one by one costs several calls each.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-    listing = _java(spark, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     depth = pattern.count("/") + 1
     return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 

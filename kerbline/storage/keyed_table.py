@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,24 @@ class KeyedTable:
         rows = self.table.scan(folders)
         return self._newest(rows) if len(folders) > 1 else rows
 
+    def history(self) -> DataFrame:
+        """Each version that some snapshot shows: it is the key's newest from ``since`` to before ``until``.
+
+        A key has at most one row per folder, so no window here is longer than the list of folders.
+        """
+        # Folders leave the table all at once, so rows compete only with those of the same ``until``.
+        arrivals = Window.partitionBy(*self.keys, "until").orderBy("since", *map(F.desc, self.sequence))
+        order = F.struct(*self.sequence)
+        newest_so_far = F.max(order).over(arrivals.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            self.table.history()
+            .repartition(*self.keys)
+            .withColumn("_stale", order <= newest_so_far)
+            .where("_stale IS NOT TRUE")
+            .withColumn("until", F.coalesce(F.lead("since").over(arrivals), "until"))
+            .drop("_stale")
+        )
+
     def upsert(self, rows: DataFrame, properties: Mapping[str, object] | None = None, fold: bool = False) -> None:
         """Apply a batch, which may hold several versions of a key. ``fold`` leaves a single folder."""
         self.commit(self.stage(rows, fold), properties)

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared ``spark.checkpoint.dir`` so they outlive executors."""
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -44,17 +45,29 @@ class Checkpoint:
     the planner the true size. ``metrics`` are aggregates that are measured during the write at no extra pass.
     """
 
-    def __init__(self, rows: DataFrame, **metrics: Column):
+    def __init__(self, rows: DataFrame, /, **metrics: Column):
         self._spark = rows.sparkSession
-        self._folder = scratch_folder(self._spark, "checkpoint")
+        self.folder = scratch_folder(self._spark, "checkpoint")
         observed, observation = observe(rows, **metrics) if metrics else (rows, None)
-        observed.write.parquet(self._folder)
+        observed.write.parquet(self.folder)
         self.metrics = observation.get if observation else {}
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self.folder)
 
     def release(self) -> None:
         """Free the files once nothing reads ``rows`` any more."""
-        files.remove_own(self._spark, self._folder)
+        files.remove_own(self._spark, self.folder)
+
+    def replacing(self, earlier: "Checkpoint | None") -> "Checkpoint":
+        """Release the checkpoint, if any, that this one was computed from."""
+        if earlier:
+            earlier.release()
+        return self
+
+
+def read_together(checkpoints: Sequence[Checkpoint]) -> DataFrame:
+    """The rows of several checkpoints with the same columns, as one scan however many there are."""
+    like = checkpoints[0].rows
+    return like.sparkSession.read.schema(like.schema).parquet(*(checkpoint.folder for checkpoint in checkpoints))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,7 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Checkpoint(rows).rows
 
 
-def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+def observe(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach named aggregates that the next action on the returned rows measures in passing."""
     observation = Observation()
     return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from kerbline.operators.keyed import upsert
+from kerbline.operators.partitioning import by_folder
 from kerbline.storage.table import Change, CommitConflict, Table, partition_value
 
 log = logging.getLogger(__name__)
@@ -17,17 +18,9 @@ Properties = Mapping[str, object] | None
 _ATTEMPTS = 5
 
 
-def by_partition(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each partition's rows together, so that it gets few files.
-
-    Unlike ``repartition``, rebalancing splits a partition that is too large for one task.
-    """
-    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
-
-
 def append(table: Table, rows: DataFrame, properties: Properties = None) -> None:
     """Add rows. Doing it twice adds them twice."""
-    table.commit(Change("append", table.stage(by_partition(table, rows)), properties=properties or {}))
+    table.commit(Change("append", _stage(table, rows), properties=properties or {}))
 
 
 def append_batches(table: Table, rows: DataFrame, batch: Column) -> None:
@@ -37,7 +30,7 @@ def append_batches(table: Table, rows: DataFrame, batch: Column) -> None:
 
 def overwrite(table: Table, rows: DataFrame, properties: Properties = None) -> None:
     """Replace all rows. They may be computed from the table itself."""
-    folders = table.stage(by_partition(table, rows))
+    folders = _stage(table, rows)
     table.commit(Change("overwrite", folders, lambda folder: True, properties or {}))
 
 
@@ -53,7 +46,7 @@ def overwrite_partitions(table: Table, rows: DataFrame, also: Collection[str] =
 
     A partition that should now be empty has no rows to announce it, so name its value in ``also``.
     """
-    folders = table.stage(by_partition(table, rows))
+    folders = _stage(table, rows)
     written = {partition_value(folder) for folder in folders}
     replaced = written | set(also)
     table.commit(Change("overwrite", folders, lambda folder: partition_value(folder) in replaced))
@@ -81,16 +74,41 @@ def insert_missing(table: Table, source: DataFrame, keys: Sequence[str], propert
     _with_retries(table, attempt)
 
 
+def rewrite(table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace all rows by a function of them, for changes that reach every part of the table."""
+    _with_retries(table, lambda: _rewrite(table, "rewrite", table.folders(), change(table.read())))
+
+
+def replace_where(
+    table: Table, condition: Column, rows: DataFrame, partitions: Collection[str] | None = None
+) -> None:
+    """Swap the rows for which the condition is true for new ones, which may be none.
+
+    Only folders that hold such rows are rewritten, and only the named ``partitions`` are searched for them.
+    """
+
+    def attempt() -> None:
+        touched = _folders_with(table, lambda held: held.where(condition), partitions)
+        kept = table.scan(touched).where(~condition.eqNullSafe(True))
+        _rewrite(table, "replace", touched, rows.unionByName(kept) if touched else rows)
+
+    _with_retries(table, attempt)
+
+
 def delete(table: Table, condition: Column) -> None:
     """Remove the rows for which the condition is true, rewriting only the folders that hold some."""
 
     def attempt() -> None:
-        touched = _folders_with(table, lambda rows: rows.where(condition))
-        _rewrite(table, "delete", touched, table.scan(touched).where(~F.coalesce(condition, F.lit(False))))
+        touched = _folders_with(table, lambda held: held.where(condition))
+        _rewrite(table, "delete", touched, table.scan(touched).where(~condition.eqNullSafe(True)))
 
     _with_retries(table, attempt)
 
 
+def _stage(table: Table, rows: DataFrame) -> list[str]:
+    return table.stage(by_folder(rows, table.partition_by))
+
+
 def _near(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows within the source's range of an integer first key, so that Parquet statistics skip the others."""
     if not isinstance(source.schema[keys[0]].dataType, IntegralType):
@@ -99,9 +117,11 @@ def _near(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(F.col(keys[0]).between(low, high))
 
 
-def _folders_with(table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+def _folders_with(
+    table: Table, select: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
+) -> list[str]:
     """The current folders that hold at least one of the selected rows."""
-    folders = table.folders()
+    folders = [folder for folder in table.folders() if partitions is None or partition_value(folder) in partitions]
     if not folders:
         return []
     found = select(table.scan(folders, _folder=table.folder_key())).select("_folder").distinct()
@@ -113,7 +133,7 @@ def _rewrite(
     table: Table, operation: str, old: Collection[str], rows: DataFrame, properties: Properties = None
 ) -> None:
     based_on = table.current_id
-    new = table.stage(by_partition(table, rows))
+    new = _stage(table, rows)
     try:
         table.commit(Change(operation, new, set(old).__contains__, properties or {}), based_on=based_on)
     except CommitConflict:

@@ -119,6 +119,7 @@ QUALIFY place <= 20
 """
 
 RANKING_DISAGREEMENT = f"""
+WITH by_rank AS MATERIALIZED ({TOP_AIRPORTS_BY_PAGERANK}), by_degree AS MATERIALIZED ({TOP_AIRPORTS_BY_DEGREE})
 SELECT iata, pagerank, by_rank.place AS pagerank_place, out_degree, by_degree.place AS degree_place
-FROM ({TOP_AIRPORTS_BY_PAGERANK}) AS by_rank FULL JOIN ({TOP_AIRPORTS_BY_DEGREE}) AS by_degree USING (iata)
+FROM by_rank FULL JOIN by_degree USING (iata)
 """

@@ -10,7 +10,7 @@ from kerbline.functions.numbers import money_total
 from kerbline.sources import catalog
 from kerbline.sources.literals import literal_rows
 from kerbline.storage import writes
-from kerbline.storage.table import Table, partition_value
+from kerbline.storage.table import Table, folder_value
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def sync_dates(spark: SparkSession, name: str) -> DataFrame:
     changes = [
         (value and date.fromisoformat(value), change, 0)
         for change, folders in vars(sync).items()
-        for value in map(partition_value, folders)
+        for value in map(folder_value, folders)
     ]
     counts = spark.table(name).groupBy("dt").agg(F.count("*").alias("row_count"))
     return (

@@ -13,6 +13,7 @@ from kerbline.storage import files
 from kerbline.storage.table import Table
 
 _FILES = "file string, bytes bigint, row_count bigint"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -73,7 +74,7 @@ def partition_sizes(table: Table) -> DataFrame:
     patterns = [files.literal_pattern(table.location(folder)) for folder in table.folders()]
     if not patterns:
         return literal_rows(table.spark, [], "partition string, data_files bigint, total_bytes bigint")
-    stored = StructType([table.schema[name] for name in table.partition_by]).add("length", "long")
+    stored = StructType([*StructType.fromDDL(_BINARY_FILES), *(table.schema[name] for name in table.partition_by)])
     with listing_tasks(table.spark):
         listed = table.spark.read.load(patterns, "binaryFile", stored, basePath=table.location(""))
     return listed.groupBy(table.partition_text().alias("partition")).agg(

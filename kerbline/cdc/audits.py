@@ -1,4 +1,4 @@
-"""Comparing copies of the trips with the source, as the feed describes it."""
+"""Comparing copies of the trips with the source, as the feed describes it, and the feed with itself."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -12,6 +12,7 @@ from kerbline.functions.numbers import to_money, total
 from kerbline.functions.time import moment
 from kerbline.operators.checks import verdict
 from kerbline.operators.keyed import differences, union_all
+from kerbline.operators.sequences import Sequences, previous
 from kerbline.sources.parquet import read_table
 
 
@@ -52,6 +53,23 @@ def copy_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cdc_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that do not follow on from their trip's previous one, a sign that the feed lost one in between.
+
+    The ``gap`` is a ``missing_insert`` before an update or delete, a ``missing_delete`` before an insert, or a
+    ``missing_update`` if the image before the change is not what the previous change left.
+    """
+    changes = read_changes(spark, data_dir).drop("committed_at")
+    order = Sequences(changes, ["trip_id"], ["lsn"])
+    left = F.expr("struct(lsn, IF(op = 'd', NULL, after_row) AS row)")
+    linked = order.scan(order.prepare(changes.distinct()).withColumn("left", left), earlier=previous("left"))
+    gap = """
+        CASE WHEN earlier.row IS NULL THEN IF(op IN ('u', 'd'), 'missing_insert', NULL)
+             WHEN op = 'c' THEN 'missing_delete'
+             WHEN before_row != earlier.row THEN 'missing_update' END AS gap"""
+    return linked.selectExpr("trip_id", "lsn", "op", "earlier.lsn AS previous_lsn", gap).where("gap IS NOT NULL")
+
+
 def replica_freshness(spark: SparkSession, data_dir: str, paused_at: datetime = defaults.AUDIT_MOMENT) -> DataFrame:
     """How far a replica that stopped applying changes at ``paused_at`` is behind, in rows, changes and seconds."""
     applied = F.col("committed_at") < moment(paused_at)

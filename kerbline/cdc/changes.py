@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline import defaults
 from kerbline.functions.time import from_micros, moment
-from kerbline.sources.parquet import read_table, stream_declared
+from kerbline.sources.parquet import read_table, stream_declared, stream_files
 from kerbline.sources.schemas import BILLING_RECORD, SCHEMAS
 from kerbline.trips.rules import with_city
 
@@ -35,6 +35,11 @@ def stream_changes(spark: SparkSession, path: str) -> DataFrame:
     return usable(stream_declared(spark, path, SCHEMAS["trip_cdc"]))
 
 
+def stream_envelopes(spark: SparkSession, path: str) -> DataFrame:
+    """The usable changes in text files with one JSON envelope per line, as a stream."""
+    return from_envelopes(stream_files(spark.readStream.format("text"), spark, path))
+
+
 def from_envelopes(messages: DataFrame, column: str = "value") -> DataFrame:
     """Usable changes from a batch or stream of JSON envelopes ``{op, before, after, source: {lsn, ts_ms}}``."""
     envelopes = messages.select(F.inline(F.array(F.from_json(F.col(column).cast("string"), _ENVELOPE))))

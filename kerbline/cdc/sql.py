@@ -91,3 +91,19 @@ SELECT snapshot_date, retained, CASE WHEN retained THEN row_count END AS row_cou
        CASE WHEN retained THEN total_fare END AS total_fare
 FROM (SELECT *, snapshot_date >= max(snapshot_date) OVER () - 7 AS retained FROM ({SNAPSHOT_TIME_TRAVEL}))
 """
+
+CDC_FEED_GAPS = f"""
+WITH linked AS (
+    SELECT *, lag(lsn) OVER trip AS previous_lsn, (lag(op) OVER trip <> 'd') IS TRUE AS existed,
+           lag(after_row) OVER trip AS previous_row
+    FROM ({CHANGES})
+    WINDOW trip AS (PARTITION BY trip_id ORDER BY lsn)
+)
+SELECT trip_id, lsn, op, previous_lsn,
+       CASE WHEN NOT existed AND op IN ('u', 'd') THEN 'missing_insert'
+            WHEN existed AND op = 'c' THEN 'missing_delete'
+            WHEN existed AND before_row IS NOT NULL AND before_row IS DISTINCT FROM previous_row
+            THEN 'missing_update' END AS gap
+FROM linked
+WHERE gap IS NOT NULL
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.dimensions import type2
 from kerbline.functions.time import moment
 from kerbline.operators.checks import require_none
+from kerbline.operators.skew import HotKeys, lookup_join
 from kerbline.sources.parquet import read_table
 from kerbline.storage import writes
 from kerbline.storage.scratch import output_folder
@@ -45,9 +46,9 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return opening_records(drivers).unionByName(change_records(changes))
 
 
-def mark(records: DataFrame) -> DataFrame:
+def mark(records: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The records that count, marked with the versions that they open."""
-    return type2.mark_versions(records, KEY, TRACKED, precedence="change_id")
+    return type2.mark_versions(records, KEY, TRACKED, precedence="change_id", like=like)
 
 
 def driver_versions(records: DataFrame) -> DataFrame:
@@ -77,9 +78,20 @@ class DriverDimension:
             writes.append(self.table, first.selectExpr("*", "true AS opens_version", "NULL AS valid_to"))
 
     def merge(self, changes: DataFrame) -> None:
-        """Work changes of any date into the history of the drivers they concern. A repeat changes nothing."""
+        """Work changes of any date into the history of the drivers they concern. A repeat changes nothing.
+
+        Only those drivers' records are sorted again; the others are copied as they are.
+        """
         arrived = change_records(changes)
-        writes.rewrite(self.table, lambda held: mark(held.select(*_RECORD).unionByName(arrived)))
+        concerned = arrived.select(KEY).distinct()
+
+        def merged(held: DataFrame) -> DataFrame:
+            hot = HotKeys.find(held, [KEY])
+            affected, untouched = (lookup_join(held, concerned, [KEY], how, hot) for how in ("semi", "anti"))
+            everything = held.select(*_RECORD).unionByName(arrived)
+            return untouched.unionByName(mark(affected.select(*_RECORD).unionByName(arrived), like=everything))
+
+        writes.rewrite(self.table, merged)
 
     def follow(self, changes: DataFrame) -> None:
         """Merge whatever a stream of changes has delivered since the last call, by this or an earlier process."""

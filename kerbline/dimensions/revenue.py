@@ -2,17 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import defaults
 from kerbline.dimensions import type2
 from kerbline.dimensions.drivers import KEY, TRACKED, driver_versions, read_records
-from kerbline.functions.numbers import MONEY_TOTAL, money_total
+from kerbline.functions.numbers import MONEY_TOTAL, money_total, total
 from kerbline.functions.time import moment
+from kerbline.operators.as_of import as_of_join, with_versions
 from kerbline.operators.checks import verdict
-from kerbline.operators.keyed import union_all
-from kerbline.operators.sequences import as_of_join
 from kerbline.operators.skew import lookup_join
 from kerbline.session import side_by_side
 from kerbline.sources.parquet import read_table
@@ -24,25 +23,37 @@ def join_as_valid(trips: DataFrame, dimension: DataFrame) -> DataFrame:
     return as_of_join(trips, dimension, KEY, "pickup_ts", "valid_from")
 
 
-def historical_revenue(trips: DataFrame, dimension: DataFrame) -> DataFrame:
-    """``trips`` and ``revenue`` by the ``city`` in which each trip's driver worked at the time."""
-    return _totals(_with_earned_city(trips, dimension), "city")
+def attribute_revenue(trips: DataFrame, **dimensions: DataFrame) -> DataFrame:
+    """``trips`` and ``revenue`` by driver and by where each named dimension puts them, from one pass over the trips.
 
-
-def current_revenue(trips: DataFrame, dimension: DataFrame) -> DataFrame:
-    """``trips`` and ``revenue`` by the ``city`` in which each trip's driver works now."""
-    return _rolled_up(_totals(trips, KEY).join(dimension.where("is_current").select(KEY, "city"), KEY), "city")
+    ``<name>_earned`` is the version valid at pickup and ``<name>_current`` the driver's last one. Each is a struct
+    with the ``city``, or null if there is no such version, which tells a missing version from a missing city.
+    """
+    earned = {f"{name}_earned": dimension.select(KEY, "valid_from", "city") for name, dimension in dimensions.items()}
+    totals = (
+        with_versions(trips.select(KEY, "pickup_ts", "total_amount"), KEY, "pickup_ts", "valid_from", **earned)
+        .withColumns({name: F.col(name).dropFields("valid_from") for name in earned})
+        .groupBy(KEY, *earned)
+        .agg(F.count("*").alias("trips"), money_total("total_amount").alias("revenue"))
+    )
+    for name, dimension in dimensions.items():
+        current = dimension.where("is_current").select(KEY, F.struct("city").alias(f"{name}_current"))
+        totals = totals.join(current, KEY, "left")
+    return totals
 
 
-def _with_earned_city(trips: DataFrame, dimension: DataFrame) -> DataFrame:
-    return join_as_valid(trips.select(KEY, "pickup_ts", "total_amount"), dimension.select(KEY, "valid_from", "city"))
+def _way(version: str, **labels: str) -> Column:
+    """One way to attribute revenue: the column of :func:`attribute_revenue` that it goes by, and labels for it."""
+    return F.struct(F.col(version).alias("version"), *(F.lit(text).alias(name) for name, text in labels.items()))
 
 
-def _totals(trips: DataFrame, *keys: str) -> DataFrame:
-    return trips.groupBy(*keys).agg(F.count("*").alias("trips"), money_total("total_amount").alias("revenue"))
+def _in_each_way(attributed: DataFrame, *ways: Column) -> DataFrame:
+    """Each row once for every way that finds a version for it, with that way's labels and ``city``."""
+    stacked = attributed.select("trips", "revenue", F.inline(F.array(*ways)))
+    return stacked.where("version IS NOT NULL").withColumn("city", F.col("version.city"))
 
 
-def _rolled_up(totals: DataFrame, *keys: str) -> DataFrame:
+def _rolled_up(totals: DataFrame, *keys: str | Column) -> DataFrame:
     return totals.groupBy(*keys).agg(F.sum("trips").alias("trips"), money_total("revenue").alias("revenue"))
 
 
@@ -61,17 +72,15 @@ def trips_as_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_city_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per city by the version valid at pickup, beside the misleading figure by the current version."""
     trips, dimension = _inputs(spark, data_dir)
-    methods = {"historical (correct)": historical_revenue, "naive current-row": current_revenue}
-    return union_all([by(trips, dimension).select(F.lit(name).alias("method"), "*") for name, by in methods.items()])
+    ways = _way("city_earned", method="historical (correct)"), _way("city_current", method="naive current-row")
+    return _rolled_up(_in_each_way(attribute_revenue(trips, city=dimension), *ways), "method", "city")
 
 
 def revenue_moved_between_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that a join to current versions reports in another city than the one where it was earned."""
     trips, dimension = _inputs(spark, data_dir)
-    earned = _totals(_with_earned_city(trips, dimension).withColumnRenamed("city", "earned_city"), KEY, "earned_city")
-    reported = dimension.where("is_current").select(KEY, F.col("city").alias("reported_city"))
-    moved = earned.join(reported, KEY).where("earned_city IS DISTINCT FROM reported_city")
-    return _rolled_up(moved, "earned_city", "reported_city")
+    moved = attribute_revenue(trips, city=dimension).where("city_earned != city_current")
+    return _rolled_up(moved, F.expr("city_earned.city AS earned_city"), F.expr("city_current.city AS reported_city"))
 
 
 def boundary_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +93,18 @@ def boundary_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_period(trips: DataFrame, at_close: DataFrame, now: DataFrame) -> DataFrame:
     """A closed period's revenue per method and city under two states of the dimension, and whether it held."""
-    methods = {"historical": historical_revenue, "current": current_revenue}
-    states = {"revenue_at_close": at_close, "revenue_now": now}
-    figures = union_all(
-        [
-            by(trips, dimension).select(F.lit(method).alias("method"), F.lit(state).alias("state"), "city", "revenue")
-            for method, by in methods.items()
-            for state, dimension in states.items()
-        ]
+    figures = _in_each_way(
+        attribute_revenue(trips, at_close=at_close, now=now),
+        _way("at_close_earned", method="historical", state="at_close"),
+        _way("now_earned", method="historical", state="now"),
+        _way("at_close_current", method="current", state="at_close"),
+        _way("now_current", method="current", state="now"),
     )
-    sums = {state: F.coalesce(F.sum(F.when(F.col("state") == state, F.col("revenue"))), F.lit(0)) for state in states}
-    compared = figures.groupBy("method", "city").agg(*(sums[state].cast(MONEY_TOTAL).alias(state) for state in states))
+
+    def revenue(state: str) -> Column:
+        return total(F.when(F.col("state") == state, F.col("revenue"))).cast(MONEY_TOTAL).alias(f"revenue_{state}")
+
+    compared = figures.groupBy("method", "city").agg(revenue("at_close"), revenue("now"))
     return compared.select("*", verdict(F.expr("revenue_at_close = revenue_now")))
 
 

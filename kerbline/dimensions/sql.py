@@ -54,7 +54,8 @@ SELECT method, city, count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(20, 2)
 FROM (
     SELECT 'historical (correct)' AS method, city, total_amount FROM ({TRIPS_AS_VALID})
     UNION ALL
-    SELECT 'naive current-row', city, total_amount FROM trips JOIN ({DRIVER_VERSIONS}) USING (driver_id) WHERE is_current
+    SELECT 'naive current-row', city, total_amount
+    FROM trips JOIN ({DRIVER_VERSIONS}) USING (driver_id) WHERE is_current
 )
 GROUP BY method, city
 """

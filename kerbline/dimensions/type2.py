@@ -12,18 +12,24 @@ from kerbline.operators.sequences import Sequences, following, previous
 from kerbline.operators.skew import lookup_join
 
 
-def _timeline(rows: DataFrame, key: str) -> tuple[DataFrame, Sequences]:
-    timed = rows.withColumn("_at", to_micros("valid_from"))
-    return timed, Sequences(timed, [key], ["_at"])
+def _timed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_at", to_micros("valid_from"))
 
 
-def mark_versions(records: DataFrame, key: str, tracked: Sequence[str], precedence: str) -> DataFrame:
+def _timeline(rows: DataFrame, key: str) -> Sequences:
+    return Sequences(_timed(rows), [key], ["_at"])
+
+
+def mark_versions(
+    records: DataFrame, key: str, tracked: Sequence[str], precedence: str, like: DataFrame | None = None
+) -> DataFrame:
     """The records that count, with whether each ``opens_version`` and when the next version opens, ``valid_to``.
 
     Of a key's records with the same ``valid_from``, the one with the highest ``precedence`` counts. It opens
     a version if it is the key's first, or differs from the one before in a tracked column, nulls included.
+    Records that are costly to compute can come with cheaper ones ``like`` them, in which to look for hot keys.
     """
-    timed, timeline = _timeline(records, key)
+    timed, timeline = _timed(records), _timeline(records if like is None else like, key)
     counted = latest_per_key(timed, [key, "_at"], [precedence]).withColumn("_tracked", F.struct(*tracked))
     compared = timeline.scan(timeline.prepare(counted), _before=previous("_tracked"))
     opens = ~F.col("_tracked").eqNullSafe(F.col("_before"))
@@ -46,15 +52,15 @@ def overwrite_history(marked: DataFrame, key: str, columns: Sequence[str]) -> Da
 
 def with_predecessor(dimension: DataFrame, key: str, columns: Sequence[str], name: str) -> DataFrame:
     """Add a struct with some columns of the version before each; null for a key's first version."""
-    timed, timeline = _timeline(dimension.withColumn("_own", F.struct(*columns)), key)
-    return timeline.scan(timed, **{name: previous("_own")}).select(*dimension.columns, name)
+    timed = _timed(dimension).withColumn("_own", F.struct(*columns))
+    return _timeline(dimension, key).scan(timed, **{name: previous("_own")}).select(*dimension.columns, name)
 
 
 def check_versions(dimension: DataFrame, key: str) -> DataFrame:
     """Per key: its versions, and whether exactly one is current and each ends just where the next begins."""
-    timed, timeline = _timeline(dimension.select(key, "valid_from", "valid_to", "is_current"), key)
     counted = (
-        timeline.scan(timed, next_from=following("valid_from"))
+        _timeline(dimension, key)
+        .scan(_timed(dimension), next_from=following("valid_from"))
         .groupBy(key)
         .agg(
             F.count("*").alias("versions"),

@@ -1,6 +1,6 @@
 """Text: null tokens, CSV records, keyed lines and strict JSON."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,8 +51,8 @@ def keyed_json_line(key: ColumnOrName, fields: Sequence[ColumnOrName]) -> Column
     return F.concat(as_column(key), F.lit(":"), F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
 
 
-def json_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """The named fields, as variants, of text that is exactly one valid JSON object; else null.
+def json_object(text: ColumnOrName, fields: Sequence[str], convert: Callable[[Column], Column]) -> Column:
+    """What ``convert`` makes of the named fields, a struct of variants; null unless the text is one JSON object.
 
     ``from_json`` stops reading at the end of the first value and so accepts trailing junk. Here the text is
     parsed as the first element of an array whose second element, a hash of the text, must be reached too.
@@ -66,7 +66,7 @@ def json_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
         _STRICT_JSON,
     )
     # ``transform`` over a one-element array names the parsed value, so that it is computed only once.
-    checked = F.transform(F.array(parsed), lambda p: F.when(F.get(p, 1)["__seal"] == seal, F.get(p, 0)))
+    checked = F.transform(F.array(parsed), lambda p: F.when(F.get(p, 1)["__seal"] == seal, convert(F.get(p, 0))))
     return F.get(checked, 0)
 
 

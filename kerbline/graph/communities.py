@@ -8,6 +8,7 @@ See Blondel et al., "Fast unfolding of communities in large networks" (2008), an
 graph clustering using modularity and map equation" (2018).
 """
 
+import itertools
 import logging
 from fractions import Fraction
 
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import total
 from kerbline.graph.links import Links
-from kerbline.graph.model import RouteGraph
-from kerbline.operators.skew import lookup_join
-from kerbline.storage.scratch import materialize
+from kerbline.graph.model import RouteGraph, airport_code
+from kerbline.operators.skew import fits_one_task, lookup_join
+from kerbline.storage.scratch import Checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,9 @@ _MOVING_PERCENT = 60
 # A level that raises modularity by less than this share is the last.
 _MIN_GAIN = 0.02
 
+# A node's id, degree and community.
+_NODE_BYTES = 24
+
 
 class _Level(Links):
     """An undirected graph as links both ways, each with its ``weight`` and the ``degree`` of its ``dst``.
@@ -40,12 +44,12 @@ class _Level(Links):
             links,
             weight=total("weight"),
             inside=total(F.expr("IF(src = dst, weight, 0)")),
-            squares=total(F.expr("IF(src = dst, CAST(degree AS decimal(18, 0)) * degree, 0)")),
+            squares=total(F.expr("IF(src = dst, CAST(degree AS decimal(18, 0)) * degree, NULL)")),
         )
 
     @classmethod
     def of(cls, nodes: DataFrame, arcs: DataFrame) -> "_Level":
-        both_ways = arcs.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "1L AS weight")
+        both_ways = arcs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "1L AS weight").where("src != dst")
         loops = nodes.selectExpr("node AS src", "node AS dst", "0L AS weight")
         links = materialize(both_ways.distinct().unionByName(loops))
         return cls(lookup_join(links, links.groupBy("dst").agg(F.sum("weight").alias("degree")), ["dst"]))
@@ -57,42 +61,63 @@ class _Level(Links):
         return float(Fraction(inside, weight) - Fraction(squares, weight**2)) if weight else 0.0
 
     def singletons(self) -> DataFrame:
-        return self.loops().selectExpr("node", "degree", "node AS community")
+        """A grouping: each ``node`` with its ``degree``, its ``community`` and that one's total degree, ``volume``."""
+        return self.nodes().selectExpr("node", "degree", "node AS community", "degree AS volume")
 
-    def improve(self, grouping: DataFrame, seed: int) -> DataFrame:
-        """The ``community`` of each ``node`` after some sweeps, with the community's total degree, its ``volume``."""
-        # The sweep's number is a column, not a literal, so that all sweeps share one piece of generated code.
-        grouping = self._with_volumes(grouping.withColumn("sweep", F.lit(seed * _SWEEPS)))
-        for _ in range(_SWEEPS):
-            grouping = self._with_volumes(self._sweep(grouping))
-        return materialize(grouping.drop("sweep"))
+    def improve(self, grouping: DataFrame, seed: str) -> Checkpoint:
+        """The grouping after some sweeps."""
+        for sweep in range(_SWEEPS):
+            grouping = self.with_volumes(self._sweep(grouping, f"{seed}, sweep {sweep}"))
+        return Checkpoint(grouping)
 
     def contract(self, grouping: DataFrame) -> "_Level":
         """The graph in which each community is one node."""
         sent = self.leaving(grouping.select("node", "community")).selectExpr("community AS src", "dst", "weight")
-        received = lookup_join(sent, grouping.selectExpr("node AS dst", "community", "volume"), ["dst"], hot=self.hubs)
-        between = received.groupBy("src", F.col("community").alias("dst"))
+        homes = grouping.selectExpr("node AS dst", "community", "volume")
+        pulls = sent.groupBy("src", "dst").agg(F.sum("weight").alias("weight")) if self.hubs else sent
+        between = lookup_join(pulls, homes, ["dst"], hot=self.hubs).groupBy("src", F.col("community").alias("dst"))
         return _Level(between.agg(F.sum("weight").alias("weight"), F.max("volume").alias("degree")))
 
-    def _sweep(self, grouping: DataFrame) -> DataFrame:
-        offers = self.leaving(grouping.drop("degree")).where(
-            f"src = dst OR pmod(xxhash64(dst, sweep), 100) < {_MOVING_PERCENT}"
-        )
-        if self.are_few:
+    def with_volumes(self, members: DataFrame) -> DataFrame:
+        """Add to each node the ``volume`` of its community."""
+        if fits_one_task(self.spark, self.metrics["nodes"] * _NODE_BYTES):
+            return members.withColumn("volume", F.sum("degree").over(Window.partitionBy("community")))
+        # On a large graph, one community may be too large for the single task that a window would give it.
+        stored = materialize(members)
+        return lookup_join(stored, stored.groupBy("community").agg(F.sum("degree").alias("volume")), ["community"])
+
+    def _sweep(self, grouping: DataFrame, seed: str) -> DataFrame:
+        may_move = f"pmod(xxhash64(dst, '{seed}'), 100) < {_MOVING_PERCENT}"
+        offers = self.leaving(grouping.drop("degree")).where(f"src = dst OR {may_move}")
+        if not self.hubs:
+            # Each node's offers fit in one task, so both aggregations can share a shuffle.
             offers = offers.repartition("dst")
-        choices = offers.groupBy("dst", "degree", "sweep", "community", "volume").agg(
-            F.expr("sum(IF(src = dst, 0, weight))").alias("pull"), F.expr("bool_or(src = dst)").alias("is_own")
+        choices = offers.groupBy("dst", "degree", "community", "volume").agg(
+            F.expr("sum(IF(src = dst, 0, weight)) AS pull"), F.expr("bool_or(src = dst) AS is_own")
         )
         gain = f"pull - double(degree) * (volume - IF(is_own, degree, 0)) / {max(1, self.metrics['weight'])}"
-        best = F.expr(f"max(struct({gain}, is_own, community)).community").alias("community")
-        return choices.groupBy(F.col("dst").alias("node"), "degree", "sweep").agg(best)
+        best = F.expr(f"max(struct({gain}, is_own, community)).community AS community")
+        return choices.groupBy(F.expr("dst AS node"), "degree").agg(best)
 
-    def _with_volumes(self, grouping: DataFrame) -> DataFrame:
-        if self.are_few:
-            return grouping.withColumn("volume", F.sum("degree").over(Window.partitionBy("community")))
-        # On a large graph, one community may be too large for the single task that a window would give it.
-        stored = materialize(grouping)
-        return lookup_join(stored, stored.groupBy("community").agg(F.sum("degree").alias("volume")), ["community"])
+
+def _coarsen(base: _Level) -> tuple[Checkpoint, float]:
+    """Merge communities level by level while that pays; give the grouping of the base and its modularity."""
+    level, modularity, members = base, base.modularity, base.singletons().drop("volume")
+    for depth in itertools.count(1):
+        merges = level.improve(level.singletons(), f"level {depth}").rows
+        finer, level = level, level.contract(merges)
+        if finer is not base:
+            finer.release()
+        log.info("level %d: %d communities, modularity %.4f", depth, level.metrics["nodes"], level.modularity)
+
+        gain = level.modularity - modularity
+        if gain > 0:
+            merged = lookup_join(members, merges.selectExpr("node AS community", "community AS merged"), ["community"])
+            members, modularity = merged.selectExpr("node", "degree", "merged AS community"), level.modularity
+        # Any graph has a grouping with a modularity of 0, so less than that only means unlucky sweeps.
+        if 0 <= modularity and gain <= _MIN_GAIN * modularity:
+            level.release()
+            return Checkpoint(base.with_volumes(members)), modularity
 
 
 def louvain(nodes: DataFrame, arcs: DataFrame) -> tuple[DataFrame, float]:
@@ -100,33 +125,30 @@ def louvain(nodes: DataFrame, arcs: DataFrame) -> tuple[DataFrame, float]:
 
     Directions, parallel arcs and self-loops are ignored. The same graph always gives the same grouping.
     """
-    base = level = _Level.of(nodes, arcs)
-    grouping, depth = base.singletons(), 0
-    while True:
-        depth += 1
-        merges = level.improve(level.singletons(), seed=depth)
-        coarser = level.contract(merges)
-        gain = coarser.modularity - level.modularity
-        log.info("level %d: modularity %.4f", depth, coarser.modularity)
-        if gain > 0:
-            renamed = lookup_join(grouping, merges.selectExpr("node AS community", "community AS merged"), ["community"])
-            grouping, level = renamed.selectExpr("node", "degree", "merged AS community"), coarser
-        if gain <= _MIN_GAIN * abs(level.modularity):
-            break
-
-    refined = base.improve(grouping, seed=0)
-    modularity = base.contract(refined).modularity
-    if modularity < level.modularity:
-        refined, modularity = materialize(grouping), level.modularity
-    names = refined.groupBy("community").agg(F.min("node").alias("name"))
-    return lookup_join(refined, names, ["community"]).selectExpr("node", "name AS community"), modularity
+    with _Level.of(nodes, arcs) as base:
+        best, modularity = _coarsen(base)
+        refined = base.improve(best.rows, "refinement")
+        with base.contract(refined.rows) as measured:
+            if measured.modularity > modularity:
+                best, modularity = refined, measured.modularity
+    members = best.read(nodes.sparkSession)
+    names = members.groupBy("community").agg(F.min("node").alias("name"))
+    return lookup_join(members, names, ["community"]).selectExpr("node", "name AS community"), modularity
+
+
+def communities_of(graph: RouteGraph) -> DataFrame:
+    """``iata``, ``community`` and ``modularity`` for every airport of a graph."""
+    members, modularity = louvain(graph.ids(), graph.arcs())
+    return members.select(
+        airport_code("node").alias("iata"),
+        airport_code("community").alias("community"),
+        F.lit(modularity).alias("modularity"),
+    )
 
 
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's community of densely connected airports, and the modularity of the whole grouping."""
-    graph = RouteGraph.read(spark, data_dir)
-    members, modularity = louvain(graph.ids(), graph.arcs())
-    return members.select(F.col("node").alias("iata"), "community", F.lit(modularity).alias("modularity"))
+    return communities_of(RouteGraph.read(spark, data_dir))
 
 
 def community_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,16 +158,19 @@ def community_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     from one that merely lends it an airport.
     """
     graph = RouteGraph.read(spark, data_dir)
-    members = graph.described(louvain(graph.ids(), graph.arcs())[0].withColumnRenamed("node", "iata"), "country")
-    counts = materialize(members.groupBy("community", F.struct("country").alias("land")).agg(F.count("*").alias("n")))
-    communities = counts.groupBy("community").agg(F.sum("n").alias("size"), F.count("land.country").alias("countries"))
-    lands = counts.groupBy("land").agg(F.sum("n").alias("land_size"))
-    return lookup_join(lookup_join(counts, communities, ["community"]), lands, ["land"]).selectExpr(
+    # Inside a struct, an unknown country joins like any other.
+    members = graph.described(communities_of(graph), "country").withColumn("land", F.struct("country"))
+    counts = materialize(members.groupBy("community", "land").agg(F.count("*").alias("airports")))
+    communities = counts.groupBy("community").agg(
+        F.sum("airports").alias("community_airports"), F.count("land.country").alias("countries")
+    )
+    lands = counts.groupBy("land").agg(F.sum("airports").alias("country_airports"))
+    return lookup_join(lookup_join(counts, communities, ["community"]), lands, ["land"], like=counts).selectExpr(
         "community",
         "land.country",
-        "n AS airports",
-        "size AS community_airports",
+        "airports",
+        "community_airports",
         "countries",
-        "n / size AS share_of_community",
-        "n / land_size AS share_of_country",
+        "airports / community_airports AS share_of_community",
+        "airports / country_airports AS share_of_country",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline import defaults
 from kerbline.functions.numbers import total
-from kerbline.graph.model import RouteGraph
+from kerbline.graph.model import RouteGraph, airport_code
 from kerbline.operators.keyed import union_all
 from kerbline.operators.ranking import top
 from kerbline.operators.skew import lookup_join
@@ -29,45 +29,48 @@ def one_connection_destinations(
     """The first airports, by country and city, that take two flights from the origin and no fewer."""
     graph = RouteGraph.read(spark, data_dir)
     stopovers = materialize(_one_leg(graph, origin))
-    onward = lookup_join(graph.edges.where(F.col("dst_iata") != origin), stopovers.toDF("src_iata"), ["src_iata"], "semi")
-    beyond = onward.selectExpr("dst_iata AS iata").distinct().join(stopovers, "iata", "anti")
+    onward = lookup_join(graph.edges, stopovers.toDF("src_iata"), ["src_iata"], "semi").selectExpr("dst_iata AS iata")
+    beyond = onward.where(F.col("iata") != origin).distinct().join(stopovers, "iata", "anti")
     order = [F.asc_nulls_last(name) for name in ("country", "city", "iata")]
     return top(graph.described(beyond, "city", "country"), count, order)
 
 
 def two_hop_reach(spark: SparkSession, data_dir: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """For every airport, how many airports lie at the end of one flight, and how many at the end of two."""
+    """For every airport, how many airports lie at the end of one flight, and how many at the end of two.
+
+    The latter is the size of the union of its stopovers' destinations, so journeys through hubs are never listed.
+    """
     graph = RouteGraph.read(spark, data_dir)
     pairs = materialize(graph.arcs().select("src", "dst").distinct())
-    reach = union_sizes(pairs.toDF("owner", "set_id"), pairs.toDF("set_id", "item"), heavy_rows)
-    counts = [
-        graph.nodes.selectExpr("iata", "0 AS direct", "0L AS two_hop"),
-        pairs.selectExpr("src AS iata", "1 AS direct", "0L AS two_hop"),
-        reach.selectExpr("owner AS iata", "0 AS direct", "size AS two_hop"),
-    ]
-    return union_all(counts).groupBy("iata").agg(F.sum("direct").alias("direct"), F.sum("two_hop").alias("two_hop"))
+    reach = union_sizes(pairs.toDF("node", "via"), pairs.toDF("via", "item"), ["node"], ["via"], heavy_rows)
+    return (
+        union_all([graph.ids(), pairs.toDF("node", "destination"), reach], fill=True)
+        .groupBy("node")
+        .agg(F.count("destination").alias("direct"), total("size").alias("two_hop"))
+        .select(airport_code("node").alias("iata"), "direct", "two_hop")
+    )
 
 
 def same_carrier_connections(spark: SparkSession, data_dir: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """How many other airports each one reaches in two flights: on any airlines, and staying with one airline."""
-    flights = RouteGraph.read(spark, data_dir).arcs().where("src != dst")
-    # Each flight is also put down to a null airline, whose network is then that of all airlines together.
-    legs = materialize(flights.selectExpr("src", "dst", "explode(array(airline, NULL)) AS airline").distinct())
-    picks = legs.selectExpr(
-        "struct(src AS iata, airline IS NULL AS mixed) AS owner", "struct(dst AS stopover, airline) AS set_id"
-    )
-    members = legs.selectExpr("struct(src AS stopover, airline) AS set_id", "dst AS item")
-    reached = union_sizes(picks, members, heavy_rows).select("owner.*", "size")
+    # Each flight belongs to two networks: its airline's, and the mixed one of all airlines together.
+    networks = "stack(2, false, airline, true, '') AS (mixed, airline)"
+    flights = RouteGraph.read(spark, data_dir).arcs().selectExpr("src", "dst", networks)
+    legs = materialize(flights.distinct()).where("src != dst")
+    picks, members = legs.toDF("node", "via", "mixed", "airline"), legs.toDF("via", "item", "mixed", "airline")
+    reached = union_sizes(picks, members, ["node", "mixed"], ["via", "mixed", "airline"], heavy_rows)
 
     # An airport is among those that it reaches if one of its flights is also flown the other way.
-    both_ways = legs.groupBy(F.expr("sort_array(array(src, dst)) AS ends"), "airline").count().where("count = 2")
-    itself = both_ways.selectExpr("explode(ends) AS iata", "airline IS NULL AS mixed", "-1L AS size").distinct()
+    ends = F.least("src", "dst").alias("one"), F.greatest("src", "dst").alias("other")
+    both_ways = legs.groupBy(*ends, "mixed", "airline").count().where("count = 2")
+    itself = both_ways.selectExpr("explode(array(one, other)) AS node", "mixed", "-1L AS size").distinct()
     return (
         reached.unionByName(itself)
-        .groupBy("iata")
+        .groupBy("node")
         .agg(
             total(F.when(F.col("mixed"), F.col("size"))).alias("any_carrier"),
             total(F.when(~F.col("mixed"), F.col("size"))).alias("same_carrier"),
         )
         .where("any_carrier > 0")
+        .select(airport_code("node").alias("iata"), "any_carrier", "same_carrier")
     )

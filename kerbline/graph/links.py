@@ -1,39 +1,80 @@
 """The join at the heart of every iterative graph job: node values sent along the links that leave the nodes."""
 
+import math
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.operators.skew import HotKeys, lookup_join
-from kerbline.plans.sizes import fits_broadcast
+from kerbline.operators.skew import SALT, HotKeys
+from kerbline.session import SHARED_GENERATED_CODE, cores, side_session
 from kerbline.storage.scratch import Checkpoint
 
+# A graph is spread over all cores, as long as that leaves each task between this few and this many links.
+_FEWEST_LINKS_PER_TASK = 10_000
+_MOST_LINKS_PER_TASK = 4_000_000
 
-class Links(Checkpoint):
-    """Links from ``src`` to ``dst``, written once and measured once, to be joined many times.
+# All iterations have one shape and a known size. Planning the rest again after each would cost more than it saves.
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.constraintPropagation.enabled": False}
 
-    The algorithms give each node a link to itself. An iteration then reads the last one's result just once,
-    so several iterations fit in one plan without its doubling in size at each.
+
+class Links:
+    """A fixed copy of the links from ``src`` to ``dst``, partitioned and sorted once, to be joined many times.
+
+    Only node values are shuffled after that. The copy is cached from a checkpoint, so a lost executor's share
+    is simply read again. Leaving the ``with`` block frees both. ``metrics`` are measured on the links.
+
+    Every node needs a link to itself. An iteration then reads the last one's result just once, so several
+    iterations fit in one plan without its doubling in size at each.
     """
 
+    def __init__(self, links: DataFrame, /, **metrics: Column):
+        self._stored = Checkpoint(links, links=F.count("*"), nodes=F.expr("count_if(src = dst)"), **metrics)
+        self.metrics = self._stored.metrics
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Free the copy. Whatever was computed from it must have been stored by now."""
+        if "_partitioned" in vars(self):
+            self._partitioned.unpersist()
+        self._stored.release()
+
     @cached_property
-    def are_few(self) -> bool:
-        """Whether they can be broadcast. If so, starting jobs takes longer than running them."""
-        return fits_broadcast(self.rows)
+    def spark(self) -> SparkSession:
+        """The session in which iterations run, with as many tasks per shuffle as these links call for."""
+        caller, count = self._stored.rows.sparkSession, self.metrics["links"]
+        busy = min(cores(caller), math.ceil(count / _FEWEST_LINKS_PER_TASK))
+        tasks = max(2, busy, math.ceil(count / _MOST_LINKS_PER_TASK))
+        return side_session(caller, {**_FIXED_PLANS, **SHARED_GENERATED_CODE, "spark.sql.shuffle.partitions": tasks})
 
     @cached_property
     def hubs(self) -> HotKeys:
-        """The nodes with too many links for one task."""
-        return HotKeys.find(self.rows, ["src"])
+        """The nodes with too many links for one task. Their links are salted."""
+        return HotKeys.find(self._stored.read(self.spark), ["src"])
+
+    @cached_property
+    def _partitioned(self) -> DataFrame:
+        links = self._stored.read(self.spark)
+        salted = self.hubs.salt(links, ["src"]) if self.hubs else links
+        return salted.repartition(*self._join_keys).sortWithinPartitions(*self._join_keys).persist()
+
+    @property
+    def _join_keys(self) -> list[str]:
+        return ["src", SALT] if self.hubs else ["src"]
+
+    def nodes(self) -> DataFrame:
+        """Each ``node``, with the other columns of its link to itself. Iterations start from here."""
+        return self._stored.read(self.spark).where("src = dst").drop("src").withColumnRenamed("dst", "node")
 
     def leaving(self, values: DataFrame) -> DataFrame:
-        """Each link with the columns of the row whose ``node`` is its ``src``. The links of hubs are salted."""
+        """Each link with the columns of the row whose ``node`` is its ``src``."""
         senders = values.withColumnRenamed("node", "src")
-        if self.are_few:
-            return senders.join(F.broadcast(self.rows), "src")
-        return lookup_join(self.rows, senders, ["src"], hot=self.hubs)
-
-    def loops(self) -> DataFrame:
-        """Each ``node``, with the other columns of its link to itself."""
-        return self.rows.where("src = dst").drop("src").withColumnRenamed("dst", "node")
+        if self.hubs:
+            senders = self.hubs.replicate(senders, ["src"])
+        return senders.join(self._partitioned.hint("merge"), self._join_keys)

@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions import ColumnOrName
 from kerbline.functions.numbers import parse_count, parse_number
 from kerbline.functions.text import without_null_token
 from kerbline.operators.keyed import latest_per_key
@@ -19,6 +20,23 @@ ROUTE_FIELDS = {"airline": 0, "src_iata": 2, "dst_iata": 4, "stops": 7}
 
 ENDS = ("src_iata", "dst_iata")
 
+# Any Unicode character fits in this many bits, so the three of an airport code fit in a bigint.
+_CHARACTER_BITS = 21
+_SHIFTS = (2 * _CHARACTER_BITS, _CHARACTER_BITS, 0)
+
+
+def node_id(code: ColumnOrName) -> Column:
+    """A three-character code as a number that sorts alike and is cheaper to join on; null for other lengths."""
+    characters = (F.ascii(F.substring(code, position, 1)).cast("bigint") for position in (1, 2, 3))
+    first, second, third = map(F.shiftleft, characters, _SHIFTS)
+    return F.when(F.length(code) == 3, first + second + third)
+
+
+def airport_code(node: ColumnOrName) -> Column:
+    """The code that a :func:`node_id` stands for."""
+    characters = ((F.shiftright(node, shift) % (1 << _CHARACTER_BITS)).cast("int") for shift in _SHIFTS)
+    return F.format_string("%c%c%c", *characters)
+
 
 @dataclass(frozen=True)
 class RouteGraph:
@@ -34,12 +52,12 @@ class RouteGraph:
         return cls(airport_nodes(airports), route_edges(routes, airports))
 
     def ids(self) -> DataFrame:
-        """Each ``node``, under the name that the algorithms use."""
-        return self.nodes.selectExpr("iata AS node")
+        """Each airport as a numbered ``node``, for the algorithms."""
+        return self.nodes.select(node_id("iata").alias("node"))
 
     def arcs(self) -> DataFrame:
-        """Each edge, with its ends named ``src`` and ``dst`` as the algorithms expect."""
-        return self.edges.withColumnsRenamed({"src_iata": "src", "dst_iata": "dst"})
+        """Each edge from one numbered node, ``src``, to another, ``dst``."""
+        return self.edges.select(node_id("src_iata").alias("src"), node_id("dst_iata").alias("dst"), "airline", "stops")
 
     def described(self, rows: DataFrame, *details: str) -> DataFrame:
         """Add columns of the node that each row's ``iata`` names."""
@@ -73,7 +91,7 @@ def route_edges(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per source, destination and airline between known airports, with the ``stops`` of its last line."""
     resolved = routes.where("airline IS NOT NULL").select(*ENDS, "airline", "stops", "line_no")
     for end in ENDS:
-        resolved = lookup_join(resolved, airport_codes(airports).toDF(end), [end], "semi")
+        resolved = lookup_join(resolved, airport_codes(airports).toDF(end), [end], "semi", like=routes)
     return resolved.groupBy(*ENDS, "airline").agg(F.max_by(parse_count("stops"), "line_no").alias("stops"))
 
 
@@ -82,7 +100,8 @@ def unresolved_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "routes").select("line_no", "airline", *ENDS)
     codes, marked = airport_codes(read_table(spark, data_dir, "airports")), lines
     for end in ENDS:
-        marked = lookup_join(marked, codes.selectExpr(f"iata AS {end}", f"true AS {end}_known"), [end], "left")
+        known = codes.selectExpr(f"iata AS {end}", f"true AS {end}_known")
+        marked = lookup_join(marked, known, [end], "left", like=lines)
     reason = """
         CASE WHEN src_iata_known IS NULL AND dst_iata_known IS NULL THEN 'both_ends'
              WHEN src_iata_known IS NULL THEN 'source'

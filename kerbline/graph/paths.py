@@ -2,53 +2,54 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import defaults
 from kerbline.graph.links import Links
-from kerbline.graph.model import RouteGraph
+from kerbline.graph.model import RouteGraph, airport_code, node_id
 from kerbline.storage.scratch import Checkpoint, read_together
 
-# On a small graph, this many legs run as one job. They may retrace steps, which costs less than more jobs.
-_LEGS_PER_JOB = 5
+# Within this many legs a journey may return to ground that earlier ones have covered; then such are dropped.
+_LEGS_PER_CHECKPOINT = 6
 
 
 def best_journeys(
-    nodes: DataFrame, arcs: DataFrame, origin: str, target: str | None = None, max_legs: float = math.inf
+    nodes: DataFrame, arcs: DataFrame, origin: Column, target: Column | None = None, max_legs: float = math.inf
 ) -> DataFrame:
     """For each ``node`` that the origin reaches: the least ``cost``, the fewest ``legs`` at that cost, a ``route``.
 
-    ``arcs`` have ``src``, ``dst`` and a whole ``weight`` of 0 or more. Each job writes only the journeys that
+    ``arcs`` have ``src``, ``dst`` and a whole ``weight`` of 0 or more. Each checkpoint holds only the journeys that
     beat all earlier ones, and only those are extended. With a ``target``, the search stops once it is settled.
     """
-    moves = arcs.where("src != dst").groupBy("src", "dst").agg(F.min("weight").cast("bigint").alias("weight"))
-    links = Links(moves.unionByName(nodes.selectExpr("node AS src", "node AS dst", "0L AS weight")))
-    start = links.loops().where(F.col("node") == origin)
-    frontier = start.selectExpr("node", "0L AS cost", "0 AS legs", "true AS open", "array(node) AS route")
+    moves = arcs.groupBy("src", "dst").agg(F.min("weight").cast("bigint").alias("weight")).where("src != dst")
+    stays = nodes.selectExpr("node AS src", "node AS dst", "0L AS weight")
+    is_target = F.lit(False) if target is None else F.col("node") == target
 
     found: list[Checkpoint] = []
     target_cost = math.inf
-    while True:
-        legs = min(_LEGS_PER_JOB if links.are_few else 1, max_legs)
-        for _ in range(legs):
-            frontier = _one_more_leg(frontier, links)
-        news = Checkpoint(
-            _improvements(frontier, read_together(found)) if found else frontier,
-            open_cost=F.min(F.when(F.col("open"), F.col("cost"))),
-            target_cost=F.min(F.when(F.col("node") == target, F.col("cost"))),
-        )
-        found.append(news)
-        max_legs -= legs
-        if news.metrics["target_cost"] is not None:
-            target_cost = news.metrics["target_cost"]
-        if news.metrics["open_cost"] is None or news.metrics["open_cost"] >= target_cost or not max_legs:
-            break
-        frontier = news.rows.where("open")
-
-    links.release()
-    journeys = read_together(found)
-    return _best(journeys if target is None else journeys.where(F.col("node") == target)).drop("open")
+    with Links(moves.unionByName(stays)) as links:
+        start = links.nodes().where(F.col("node") == origin)
+        frontier = start.selectExpr("node", "0L AS cost", "0 AS legs", "true AS open", "array(node) AS route")
+        while True:
+            legs = min(_LEGS_PER_CHECKPOINT, max_legs)
+            for _ in range(legs):
+                frontier = _one_more_leg(frontier, links)
+            max_legs -= legs
+            news = Checkpoint(
+                _improvements(frontier, read_together(found)) if found else frontier,
+                open_cost=F.min(F.when(F.col("open"), F.col("cost"))),
+                target_cost=F.min(F.when(is_target, F.col("cost"))),
+            )
+            found.append(news)
+            if news.metrics["target_cost"] is not None:
+                target_cost = news.metrics["target_cost"]
+            if news.metrics["open_cost"] is None or news.metrics["open_cost"] >= target_cost or max_legs <= 0:
+                break
+            frontier = news.rows.where("open")
+
+    journeys = read_together(found, nodes.sparkSession)
+    return _best(journeys if target is None else journeys.where(is_target)).drop("open")
 
 
 def _one_more_leg(journeys: DataFrame, links: Links) -> DataFrame:
@@ -68,7 +69,7 @@ def _one_more_leg(journeys: DataFrame, links: Links) -> DataFrame:
 
 
 def _best(journeys: DataFrame) -> DataFrame:
-    best = journeys.groupBy("node").agg(F.min(F.struct("cost", "legs", "open", "route")).alias("best"))
+    best = journeys.groupBy("node").agg(F.expr("min(struct(cost, legs, open, route)) AS best"))
     return best.select("node", "best.*")
 
 
@@ -77,6 +78,17 @@ def _improvements(journeys: DataFrame, known: DataFrame) -> DataFrame:
     return journeys.join(bounds, F.expr("node = known_node AND bound <= struct(cost, legs)"), "anti")
 
 
+def journeys_from(
+    graph: RouteGraph, origin: str, weight: Column, destination: str | None = None, max_legs: float = math.inf
+) -> DataFrame:
+    """:func:`best_journeys` by airport code, over the flights whose ``weight`` is not null."""
+    flights = graph.arcs().withColumn("weight", weight).where("weight IS NOT NULL")
+    target = None if destination is None else node_id(F.lit(destination))
+    return best_journeys(graph.ids(), flights, node_id(F.lit(origin)), target, max_legs).select(
+        airport_code("node").alias("iata"), "cost", "legs", F.transform("route", airport_code).alias("route")
+    )
+
+
 def shortest_route(
     spark: SparkSession,
     data_dir: str,
@@ -86,20 +98,15 @@ def shortest_route(
 ) -> DataFrame:
     """A route with the fewest flights between two airports; no row if it would take more than ``max_legs``."""
     graph = RouteGraph.read(spark, data_dir)
-    free = graph.arcs().withColumn("weight", F.lit(0))
-    return best_journeys(graph.ids(), free, origin, destination, max_legs).select("legs", "route")
+    return journeys_from(graph, origin, F.lit(0), destination, max_legs).select("legs", "route")
 
 
 def legs_from_origin(spark: SparkSession, data_dir: str, origin: str = defaults.ORIGIN) -> DataFrame:
     """The fewest flights, and one such route, from an origin to every airport that it reaches."""
-    graph = RouteGraph.read(spark, data_dir)
-    free = graph.arcs().withColumn("weight", F.lit(0))
-    return best_journeys(graph.ids(), free, origin).selectExpr("node AS iata", "legs", "route")
+    return journeys_from(RouteGraph.read(spark, data_dir), origin, F.lit(0)).drop("cost")
 
 
 def fewest_stops_routes(spark: SparkSession, data_dir: str, origin: str = defaults.ORIGIN) -> DataFrame:
     """The journeys from an origin with the fewest stops in all, over the flights whose stops are known."""
-    graph = RouteGraph.read(spark, data_dir)
-    weighted = graph.arcs().where("stops IS NOT NULL").withColumnRenamed("stops", "weight")
-    journeys = best_journeys(graph.ids(), weighted, origin)
-    return journeys.selectExpr("node AS iata", "cost AS total_stops", "legs", "route")
+    journeys = journeys_from(RouteGraph.read(spark, data_dir), origin, F.col("stops"))
+    return journeys.withColumnRenamed("cost", "total_stops")

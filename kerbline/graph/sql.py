@@ -67,7 +67,8 @@ direct AS (SELECT dst_iata FROM pairs WHERE src_iata = 'LIS')
 SELECT CAST(row_number() OVER (ORDER BY country NULLS LAST, city NULLS LAST, iata) AS INTEGER) AS place,
        iata, city, country
 FROM nodes
-WHERE iata IN (SELECT dst_iata FROM pairs WHERE src_iata IN (FROM direct)) AND iata NOT IN (FROM direct) AND iata <> 'LIS'
+WHERE iata IN (SELECT dst_iata FROM pairs WHERE src_iata IN (FROM direct))
+  AND iata NOT IN (FROM direct) AND iata <> 'LIS'
 QUALIFY place <= 50
 """
 

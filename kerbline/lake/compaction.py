@@ -15,6 +15,7 @@ from kerbline.plans.sizes import MEGABYTE
 from kerbline.session import side_by_side
 from kerbline.sources.inventory import partition_sizes
 from kerbline.sources.literals import literal_rows
+from kerbline.storage.keyed_table import is_keyed
 from kerbline.storage.table import Change, CommitConflict, Table, partition_value
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,8 @@ def compact(table: Table, totals: Sequence[str] = (), target_bytes: int = TARGET
     The new files are written beside the old ones, which stay for earlier readers until they expire. They are
     published only if they match the old ones in row count, in the exact ``totals`` and in a hash of all values.
     """
+    if is_keyed(table):
+        raise ValueError(f"{table.path} holds versions of keys, so it is to be folded, not compacted")
     based_on = table.refresh().current_id
     plan = [
         _Rewrite(size.partition, size.data_files, math.ceil(size.total_bytes / target_bytes))

@@ -18,10 +18,11 @@ from kerbline.functions.numbers import money_total
 from kerbline.functions.time import HOUR, Interval, floor_time, moment
 from kerbline.operators.checks import require_unique
 from kerbline.operators.keyed import union_all
+from kerbline.plans.measures import Measured
 from kerbline.session import side_by_side
 from kerbline.sources.parquet import read_table
 from kerbline.storage import writes
-from kerbline.storage.scratch import observe, output_folder
+from kerbline.storage.scratch import output_folder
 from kerbline.storage.table import Table, partition_value
 
 log = logging.getLogger(__name__)
@@ -47,10 +48,10 @@ class HourlyPipeline:
 
     def stage(self, trips: DataFrame, *intervals: Interval) -> list[datetime]:
         """Make staging hold exactly the source's trips for these hours; return the hours that have none."""
-        hours = _hours(intervals)
-        rows, seen = observe(_by_hour(trips.where(_picked_up_in(intervals))), hours=F.collect_set("interval_start"))
-        writes.replace_where(self.staging, _picked_up_in(intervals), rows, partitions=_days(hours))
-        empty = sorted(hours - set(seen.get["hours"]))
+        hours, owned = _hours(intervals), _picked_up_in(intervals)
+        extract = Measured(_by_hour(trips.where(owned)), hours=F.collect_set("interval_start"))
+        writes.replace_where(self.staging, owned, extract.rows, partitions=_days(hours))
+        empty = sorted(hours - set(extract.metrics["hours"]))
         if empty:
             log.warning("%d of %d hours staged no rows: %s", len(empty), len(hours), ", ".join(map(str, empty)))
         return empty
@@ -109,8 +110,8 @@ class HourlyPipeline:
 
 
 def _by_hour(trips: DataFrame) -> DataFrame:
-    hour, day = floor_time("pickup_ts", HOUR), F.col("pickup_ts").cast("date")
-    return trips.select("trip_id", hour.alias("interval_start"), "pickup_ts", "pu_zone_id", "fare_amount", day.alias("dt"))
+    hour, day = floor_time("pickup_ts", HOUR).alias("interval_start"), F.col("pickup_ts").cast("date").alias("dt")
+    return trips.select("trip_id", hour, "pickup_ts", "pu_zone_id", "fare_amount", day)
 
 
 def _picked_up_in(intervals: Sequence[Interval]) -> Column:

@@ -19,7 +19,8 @@ UPSERT_TRIP_CORRECTIONS = f"""
 WITH corrections AS (SELECT trip_id, pu_zone_id, {FARE_IN_CENTS} AS fare_amount FROM ({CDC_SILVER_MERGE}))
 SELECT trip_id, pickup_ts, pu_zone_id, fare_amount, 1 AS loaded_run FROM trips ANTI JOIN corrections USING (trip_id)
 UNION ALL
-SELECT trip_id, pickup_ts, corrections.pu_zone_id, corrections.fare_amount, 1 FROM trips JOIN corrections USING (trip_id)
+SELECT trip_id, pickup_ts, corrections.pu_zone_id, corrections.fare_amount, 1
+FROM trips JOIN corrections USING (trip_id)
 UNION ALL
 SELECT trip_id, NULL, pu_zone_id, fare_amount, 2 FROM corrections ANTI JOIN trips USING (trip_id)
 """

@@ -1,4 +1,4 @@
-"""Ordered window functions for keys that may be too large for one task, and the as-of join built on them.
+"""Ordered window functions for keys that may be too large for one task.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task. Here a hot key is cut into slices along its
 order. The window runs in each slice; what it would have seen beyond the slice comes from a summary of each
@@ -12,8 +12,8 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from kerbline.functions.time import to_micros
 from kerbline.operators.skew import SAMPLES_PER_PIECE, hash_in, planning_sample
 from kerbline.storage.scratch import materialize
 
@@ -86,9 +86,7 @@ class Sequences:
         texts = [text for key_cuts in cuts.values() for text in key_cuts]
         self._hot_hashes = set(cuts)
         self._cut_count = len(texts)
-        self._cuts = F.sort_array(
-            F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{places.schema.simpleString()}>")
-        )
+        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(places.schema)))
 
     @property
     def is_sliced(self) -> bool:
@@ -111,15 +109,15 @@ class Sequences:
         cuts = F.filter("_places", lambda place, index: (index + 1) % SAMPLES_PER_PIECE == 0)
         return dict(hot.select("_hash", F.transform(cuts, lambda cut: F.to_json(cut))).collect())
 
-    def _slice(self) -> Column:
-        """For rows of hot keys, how many cuts lie at or before the row, by binary search; else -1."""
-        place = F.struct(*self.keys, *self.order)
-        strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(self._cut_count.bit_length()))))
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-        return F.when(hash_in(self.keys, self._hot_hashes), F.aggregate(strides, F.lit(0), advance)).otherwise(-1)
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: for rows of hot keys, how many cuts lie at or before the row, by binary search; else -1."""
+        place, passed = F.struct(*self.keys, *self.order), F.col("_slice")
+        rows = rows.withColumn("_slice", F.when(hash_in(self.keys, self._hot_hashes), 0).otherwise(-1))
+        for bit in reversed(range(self._cut_count.bit_length())):
+            further = passed + (1 << bit)
+            is_beyond = (passed >= 0) & (F.get(self._cuts, further - 1) <= place)
+            rows = rows.withColumn("_slice", F.when(is_beyond, further).otherwise(passed))
+        return rows
 
     def scan(self, rows: DataFrame, bearing: DataFrame | None = None, **outputs: WindowFunction) -> DataFrame:
         """Add a column for each window function.
@@ -130,7 +128,7 @@ class Sequences:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: function.within(window) for name, function in outputs.items()})
         window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
-        local = rows.withColumn("_slice", self._slice()).withColumns(
+        local = self._with_slices(rows).withColumns(
             {f"_within_{name}": function.within(window) for name, function in outputs.items()}
         )
         inherited = self._inherited(rows if bearing is None else bearing, outputs)
@@ -144,8 +142,8 @@ class Sequences:
     def _inherited(self, rows: DataFrame, outputs: Mapping[str, WindowFunction]) -> DataFrame:
         """What each slice of a hot key inherits from the key's other slices: at most two rows per cut."""
         summaries = (
-            rows.where(hash_in(self.keys, self._hot_hashes))
-            .groupBy(*self.keys, self._slice().alias("_slice"))
+            self._with_slices(rows.where(hash_in(self.keys, self._hot_hashes)))
+            .groupBy(*self.keys, "_slice")
             .agg(*(function.summary(F.struct(*self.order)).alias(name) for name, function in outputs.items()))
         )
         slices = (
@@ -168,29 +166,3 @@ class Sequences:
             F.struct(*self.keys, "_slice").alias("_heir"),
             *(across(name, function).alias(f"_across_{name}") for name, function in outputs.items()),
         )
-
-
-def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
-    """Add to each fact the columns of its key's last version with ``since <= time``; drop facts without one.
-
-    A join on the key with a range condition would pair every fact of a key with every one of its versions.
-    Here facts and versions are put into one sequence per key and each version is carried forward, so the
-    work is one sort of both. A key has at most one version per instant.
-    """
-    details = [name for name in versions.columns if name != key]
-    timed = facts.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-    # Facts of one instant follow its version, in an order that lets even those be cut into slices.
-    fact_rows = timed.select(
-        key,
-        to_micros(time).alias("_at"),
-        F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(1 << 30)).cast("int").alias("_turn"),
-        F.struct(*facts.columns).alias("_fact"),
-    )
-    version_rows = versions.where(F.col(since).isNotNull()).select(
-        key, to_micros(since).alias("_at"), F.lit(-1).alias("_turn"), F.struct(*details).alias("_version")
-    )
-    merged = fact_rows.unionByName(version_rows, allowMissingColumns=True)
-    carried = Sequences(merged, [key], ["_at", "_turn"]).scan(
-        merged, bearing=version_rows, _valid=previous("_version")
-    )
-    return carried.where("_turn >= 0 AND _valid IS NOT NULL").select("_fact.*", "_valid.*")

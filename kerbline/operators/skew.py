@@ -3,16 +3,17 @@
 Hot keys are found on a small sample. The sample decides only how the work is divided, never the result.
 """
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.plans.sizes import MEGABYTE, fits_broadcast, input_bytes
 from kerbline.session import shuffle_partitions
 
-# Inputs with fewer bytes than this setting are not examined: one task copes with all of them.
+# Inputs with fewer bytes than this setting are not searched for hot keys: no key in them can hold up a task.
 MIN_BYTES_SETTING = "spark.kerbline.skew.minBytes"
 DEFAULT_MIN_BYTES = 8 * MEGABYTE
 
@@ -21,11 +22,18 @@ PIECES_PER_PARTITION = 4
 MAX_PIECES = 1 << 16
 SAMPLES_PER_PIECE = 32
 
+SALT = "_salt"
+
+
+def fits_one_task(spark: SparkSession, size: int) -> bool:
+    """Whether this many bytes would be harmless even if they all had the same key."""
+    return size < int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES)))
+
 
 def planning_sample(rows: DataFrame) -> DataFrame | None:
     """About ``SAMPLES_PER_PIECE`` rows for each piece of the input; None if it is too small to matter."""
     spark = rows.sparkSession
-    if input_bytes(rows) < int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
+    if fits_one_task(spark, input_bytes(rows)):
         return None
     wanted = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark)) * SAMPLES_PER_PIECE
     return rows.sample(fraction=wanted / max(wanted, rows.count()), seed=0)
@@ -37,66 +45,83 @@ def hash_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
     return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in sorted(hashes))})")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A number by which to deal out rows, the same when a task is run again after its executor was lost.
+
+    The input partition is hashed too, so that identical rows are still spread. Floating-point columns are not,
+    because a sum that is worked out again may differ in its last digits.
+    """
+    exact = (name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind)
+    return F.xxhash64(*exact, F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that are too large for one task, and into how many pieces to cut them."""
+    """The ``hashes`` of the keys that are too large for one task, by the number of salts that each of them gets.
 
-    hashes: frozenset[int] = frozenset()
-    salts: int = 1
+    All hot keys together get no more than about twice ``MAX_PIECES`` salts, however large the input.
+    """
+
+    hashes: Mapping[int, Collection[int]] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         sample = planning_sample(rows.select(F.xxhash64(*keys).alias("key")))
         if sample is None:
             return cls()
-        hot = dict(sample.groupBy("key").count().where(F.col("count") >= 2 * SAMPLES_PER_PIECE).collect())
-        return cls(frozenset(hot), max(hot.values(), default=0) // SAMPLES_PER_PIECE + 1)
+        hashes = defaultdict(list)
+        for key, count in sample.groupBy("key").count().where(F.col("count") >= 2 * SAMPLES_PER_PIECE).collect():
+            hashes[1 << (count // SAMPLES_PER_PIECE).bit_length()].append(key)
+        return cls(hashes)
 
     def salt(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Give each row of a hot key one ``_salt``.
-
-        It depends on the row and its input partition, not on chance, so a task that is run again after a
-        lost executor sends each row to the same place, and identical rows are still spread.
-        """
-        spread = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(self.salts)).cast("int")
-        return facts.withColumn("_salt", F.when(hash_in(keys, self.hashes), spread).otherwise(0))
+        """Give each row of a hot key one of that key's salts, and all other rows 0."""
+        return facts.withColumn(SALT, F.pmod(row_hash(facts), self._salts(keys)).cast("int"))
 
     def replicate(self, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Copy each row of a hot key once for every ``_salt``."""
-        last = F.when(hash_in(keys, self.hashes), self.salts - 1).otherwise(0)
-        return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        """Copy each row once for every salt of its key."""
+        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(keys) - 1)))
+
+    def _salts(self, keys: Sequence[str]) -> Column:
+        return F.coalesce(*(F.when(hash_in(keys, hashes), salts) for salts, hashes in self.hashes.items()), F.lit(1))
 
 
 def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot: HotKeys | None = None,
-    strategy: str | None = None,
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """A shuffle join in which the facts of a hot key go to many tasks, each with that key's dimension rows.
 
-    Only hot keys are copied, so the dimension barely grows. ``how`` is inner, left, semi or anti;
-    ``strategy`` is a join hint such as ``merge`` or ``shuffle_hash``.
+    Only hot keys are copied, so the dimension barely grows. ``how`` is inner, left, semi or anti.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied dimension rows")
-    hot = hot or HotKeys.find(facts, keys)
-    on = list(keys)
-    if hot.hashes:
-        alike = dimension.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-        facts, dimension, on = hot.salt(facts, keys), hot.replicate(alike, keys), [*keys, "_salt"]
-    return facts.join(dimension.hint(strategy) if strategy else dimension, on, how).drop("_salt")
+    if hot is None:
+        hot = HotKeys.find(facts, keys)
+    if not hot:
+        return facts.join(dimension, list(keys), how)
+    # Equal values of different types have different hashes.
+    alike = dimension.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
+    return hot.salt(facts, keys).join(hot.replicate(alike, keys), [*keys, SALT], how).drop(SALT)
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Look up the dimension for every fact: by broadcast if it is small enough, else by a salted shuffle."""
+    """Look up the dimension for every fact: by broadcast if it is small enough, else by a salted shuffle.
+
+    Where the facts are costly to compute, give their ``hot`` keys, or a cheaper frame ``like`` them to sample.
+    """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how, hot)
+    return salted_join(facts, dimension, keys, how, hot if like is None else HotKeys.find(like, keys))
 
 
 def isolated_join(

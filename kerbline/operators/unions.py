@@ -1,4 +1,11 @@
-"""Exact sizes of unions of sets, without pairing each owner with every member of every set that it picks."""
+"""Exact sizes of unions of sets, without pairing each owner with every member of every set that it picks.
+
+Sets become bitmaps, so one row, a ``word``, stands for up to 64 members. That still leaves a product where a large
+set is picked by many owners. So owners who pick the same heavy sets, their ``signature``, share one union of them,
+and each is counted as that union's size plus whatever its light sets add.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,64 +13,69 @@ from pyspark.sql import functions as F
 from kerbline.operators.numbering import number_rows
 from kerbline.operators.ranking import top
 from kerbline.operators.skew import lookup_join
+from kerbline.plans.sizes import fits_broadcast
+from kerbline.session import shuffle_partitions
 from kerbline.storage.scratch import Checkpoint, materialize
 
-# Copying a set's words to all who pick it is fine as long as that makes fewer rows than this.
+# A set is heavy if copying its words to all who pick it would make at least this many rows.
 HEAVY_ROWS = 200_000
 
 # Each heavy set gets one bit of a signed 64-bit signature. Any further ones are treated like the light sets.
 _MAX_HEAVY = 63
 
 
-def union_sizes(picks: DataFrame, members: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """For each ``owner``, the ``size`` of the union of the sets that it picks; no row if that is empty.
+def union_sizes(
+    picks: DataFrame, members: DataFrame, owner: Sequence[str], sets: Sequence[str], heavy_rows: int = HEAVY_ROWS
+) -> DataFrame:
+    """For each owner, the ``size`` of the union of the sets that it picks; no row if that is empty.
 
-    ``picks`` has ``owner`` and ``set_id``, ``members`` has ``set_id`` and ``item``, and both are cheap to read.
-
-    Sets become bitmaps, so one row stands for up to 64 members. That still leaves a product where a large set
-    is picked by many. So owners who pick the same heavy sets share one union of them, and each is counted as
-    that union's size plus whatever its light sets add.
+    ``picks`` has the columns that name an ``owner`` and those that name one of the ``sets``. ``members`` has the
+    latter and an ``item``. Both are read several times, so they should be stored.
     """
-    words = materialize(_as_words(members))
-    heavy = Checkpoint(_heavy_sets(picks, words, heavy_rows), sets=F.count("*"))
-    if not heavy.metrics["sets"]:
-        return _sizes(_unions(picks, words, "owner"), "owner")
+    words = materialize(_as_words(members, sets))
+    heavy = Checkpoint(_heavy_sets(picks, words, sets, heavy_rows), count=F.count("*"))
+    if not heavy.metrics["count"]:
+        return _sizes(_unions(picks, words, owner, sets), owner)
 
     flags = F.broadcast(heavy.rows)
-    signatures = materialize(picks.join(flags, "set_id").groupBy("owner").agg(F.bit_or("flag").alias("signature")))
-    each_flag = F.explode(F.array(*(F.lit(1 << bit).cast("bigint") for bit in range(heavy.metrics["sets"]))))
+    signatures = materialize(picks.join(flags, list(sets)).groupBy(*owner).agg(F.bit_or("flag").alias("signature")))
+    each_flag = F.explode(F.array(*(F.lit(1 << bit).cast("bigint") for bit in range(heavy.metrics["count"]))))
     picked = signatures.select("signature").distinct().withColumn("flag", each_flag).where("signature & flag != 0")
-    shared = materialize(_unions(picked.join(flags, "flag"), words, "signature"))
+    shared = materialize(_unions(picked.join(flags, "flag"), words, ["signature"], sets))
 
-    own = _unions(picks.join(flags, "set_id", "anti"), words, "owner")
-    own = lookup_join(materialize(own), signatures, ["owner"], "left")
+    light = lookup_join(picks.join(flags, list(sets), "anti"), signatures, owner, "left", like=picks)
+    own = _unions(light, words, [*owner, "signature"], sets)
+    if not fits_broadcast(shared):
+        own = materialize(own)
     beyond = lookup_join(own, shared.withColumnRenamed("bits", "shared"), ["signature", "word"], "left")
-    parts = _sizes(beyond.withColumn("bits", F.expr("bits & ~coalesce(shared, 0L)")), "owner").unionByName(
-        lookup_join(signatures, _sizes(shared, "signature"), ["signature"]).drop("signature")
-    )
-    return parts.groupBy("owner").agg(F.sum("size").alias("size"))
+    added = _sizes(beyond.withColumn("bits", F.expr("bits & ~coalesce(shared, 0L)")), owner)
+    inherited = lookup_join(signatures, _sizes(shared, ["signature"]), ["signature"]).drop("signature")
+    return added.unionByName(inherited).groupBy(*owner).agg(F.sum("size").alias("size"))
 
 
-def _as_words(members: DataFrame) -> DataFrame:
+def _as_words(members: DataFrame, sets: Sequence[str]) -> DataFrame:
     """The non-empty 64-bit words of each set's bitmap. Items of one set get nearby numbers, to fill the words."""
-    numbers = number_rows(members.groupBy("item").agg(F.min("set_id").alias("near")), ["near", "item"], "number")
+    numbers = number_rows(members.groupBy("item").agg(F.min(sets[0]).alias("near")), ["near", "item"], "number")
     return (
         lookup_join(members, numbers.drop("near"), ["item"])
-        .groupBy("set_id", F.expr("number div 64").alias("word"))
+        .groupBy(*sets, F.expr("number div 64").alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("bits"))
     )
 
 
-def _heavy_sets(picks: DataFrame, words: DataFrame, heavy_rows: int) -> DataFrame:
-    uses = picks.selectExpr("set_id", "true AS picked").unionByName(words.selectExpr("set_id", "false AS picked"))
-    work = uses.groupBy("set_id").agg(F.expr("double(count_if(picked)) * count_if(NOT picked)").alias("rows"))
-    heaviest = top(work.where(F.col("rows") >= heavy_rows), _MAX_HEAVY, [F.desc("rows"), "set_id"])
-    return heaviest.selectExpr("set_id", "shiftleft(1L, place - 1) AS flag")
+def _heavy_sets(picks: DataFrame, words: DataFrame, sets: Sequence[str], heavy_rows: int) -> DataFrame:
+    uses = picks.selectExpr(*sets, "true AS picked").unionByName(words.selectExpr(*sets, "false AS picked"))
+    work = uses.groupBy(*sets).agg(F.expr("double(count_if(picked)) * count_if(NOT picked)").alias("rows"))
+    heaviest = top(work.where(F.col("rows") >= heavy_rows), _MAX_HEAVY, [F.desc("rows"), *sets])
+    return heaviest.selectExpr(*sets, "shiftleft(1L, place - 1) AS flag")
 
 
-def _unions(picks: DataFrame, words: DataFrame, key: str) -> DataFrame:
-    return lookup_join(picks, words, ["set_id"]).groupBy(key, "word").agg(F.bit_or("bits").alias("bits"))
+def _unions(picks: DataFrame, words: DataFrame, owner: Sequence[str], sets: Sequence[str]) -> DataFrame:
+    if fits_broadcast(words):
+        # No owner can then draw more rows than one task holds anyway, so unions are made without shuffling them.
+        picks = picks.repartition(shuffle_partitions(picks.sparkSession), *owner)
+    return lookup_join(picks, words, sets).groupBy(*owner, "word").agg(F.bit_or("bits").alias("bits"))
 
 
-def _sizes(words: DataFrame, key: str) -> DataFrame:
-    return words.groupBy(key).agg(F.sum(F.bit_count("bits")).alias("size"))
+def _sizes(words: DataFrame, owner: Sequence[str]) -> DataFrame:
+    return words.groupBy(*owner).agg(F.sum(F.bit_count("bits")).alias("size"))

@@ -1 +1 @@
-"""What Spark knows about a query: sizes before it runs, and strategies and scan counters afterwards."""
+"""What Spark knows about a query: sizes before it runs, aggregates while it does, and its final plan."""

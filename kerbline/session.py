@@ -8,7 +8,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# With these, stages of the same shape use one compiled class, even in different sessions, so it is warmed up once.
+SHARED_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": False, "spark.sql.artifact.isolation.enabled": False}
+
 DEFAULTS = {
+    **SHARED_GENERATED_CODE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",

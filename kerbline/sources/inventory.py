@@ -54,14 +54,22 @@ def inventory(spark: SparkSession, prefix: str) -> DataFrame:
 
     The first path segment names the table. A falling ``avg_bytes`` is the early sign of a small-file problem.
     """
+    return file_totals(_files_by_table(spark, prefix), "table_name", "folder")
+
+
+def input_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, files and bytes of each table in a data folder, from footers alone: a first test of a delivery."""
+    listing = _files_by_table(spark, data_dir, files.find(spark, data_dir, "*.parquet"))
+    return file_totals(listing.withColumn("table_name", F.substring_index("table_name", ".parquet", 1)), "table_name")
+
+
+def _files_by_table(spark: SparkSession, prefix: str, tables: Sequence[str] = ("",)) -> DataFrame:
     root = files.qualified(spark, prefix).rstrip("/")
     depth = len([segment for segment in root.split("/") if segment])
     segments = F.array_remove(F.split("file", "/"), "")
-    inside = F.slice(segments, depth + 1, F.size(segments) - depth - 1)
-    located = data_files(spark, [root]).withColumns(
-        {"table_name": F.get(inside, 0), "folder": F.array_join(F.slice(inside, 2, F.size(inside)), "/")}
-    )
-    return file_totals(located, "table_name", "folder")
+    folders = F.slice(segments, depth + 2, F.greatest(F.size(segments) - depth - 2, F.lit(0)))
+    listing = data_files(spark, [f"{root}/{table}" for table in tables])
+    return listing.withColumns({"table_name": F.get(segments, depth), "folder": F.array_join(folders, "/")})
 
 
 def table_files(table: Table, snapshot_id: int | None = None) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.keyed import union_all
+from kerbline.plans.measures import Measured
 from kerbline.session import side_by_side
 from kerbline.spatial.grid import ShapeGrid
 from kerbline.spatial.rings import consecutive, read_points, read_zones, signed_area
 from kerbline.storage import writes
-from kerbline.storage.scratch import Checkpoint, observe, output_folder, read_together
+from kerbline.storage.scratch import Checkpoint, output_folder, read_together
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,8 @@ MAX_VERTICES = 512
 
 PIECE_KEY = ("zone_id", "piece")
 
+_EXTREMES = (("min", "x"), ("max", "x"), ("min", "y"), ("max", "y"))
+
 # The corners of a tidy ring: its vertices without repeats in a row, each with the side that starts there.
 _CORNERS = """
     filter(
@@ -57,45 +60,53 @@ def subdivide(zones: DataFrame, max_vertices: int = MAX_VERTICES) -> DataFrame:
     """
     sign = F.signum(signed_area("vertices")) * F.when(F.col("ring_no") == 0, 1).otherwise(-1)
     rings = zones.select("zone_id", F.lit("").alias("piece"), sign.alias("sign"), F.expr(_CORNERS).alias("corners"))
-    stages = [_with_cuts(rings, max_vertices)]
-    while stages[-1].metrics["to_cut"]:
-        halves = stages[-1].rows.where("cut IS NOT NULL").withColumn("half", F.explode(F.lit([-1, 1])))
-        rings = halves.selectExpr(
-            "zone_id",
-            "concat(piece, IF(half < 0, '0', '1')) AS piece",
-            "sign",
-            f"IF(is_wide, {_clip('x', 'y')}, {_clip('y', 'x')}) AS corners",
-        )
-        stages.append(_with_cuts(rings, max_vertices))
+    generations = [_measured(rings)]
+    while generations[-1].metrics["rings"]:
+        generations.append(_measured(_halves(generations[-1].rows, max_vertices)))
+    rings = read_together(generations)
     return (
-        read_together(stages)
-        .where("cut IS NULL")
+        rings.join(_cuts(rings, max_vertices), list(PIECE_KEY), "anti")
         .groupBy(*PIECE_KEY)
         .agg(
             F.expr("collect_list(concat(corners, slice(corners, 1, 1))) AS rings"),
-            F.sum(F.size("corners") + 1).alias("vertices"),
+            F.sum("vertices").alias("vertices"),
             F.sum(F.col("sign") * signed_area("corners")).alias("area"),
         )
     )
 
 
-def _with_cuts(rings: DataFrame, max_vertices: int) -> Checkpoint:
-    """Tell each ring where its piece is to be ``cut``, if at all: midway through the zone's own vertices in it."""
-    # A generator keeps Spark from working the corners out again for the filter and for each aggregate.
+def _measured(rings: DataFrame) -> Checkpoint:
+    """The rings that have corners, with their number of ``vertices`` and the extent of the zone's own among them."""
+    # A generator keeps Spark from working the corners out again for the filter and for each measurement.
     rings = rings.withColumn("corners", F.explode(F.array("corners"))).where("size(corners) > 0")
     own = rings.withColumn("own", F.expr("filter(corners, c -> c.x = c.border.x1 AND c.y = c.border.y1)"))
-    extremes = (F.expr(f"{end}(array_{end}(own.{axis})) AS {end}_{axis}") for end in ("min", "max") for axis in "xy")
-    cuts = (
-        own.groupBy(*PIECE_KEY)
-        .agg(F.sum(F.size("corners") + 1).alias("vertices"), *extremes)
+    extremes = (f"array_{end}(own.{axis}) AS {end}_{axis}" for end, axis in _EXTREMES)
+    return Checkpoint(own.selectExpr(*rings.columns, "size(corners) + 1 AS vertices", *extremes), rings=F.count("*"))
+
+
+def _cuts(rings: DataFrame, max_vertices: int) -> DataFrame:
+    """Where to ``cut`` each piece that has too many vertices: midway through the zone's own vertices in it."""
+    extremes = (F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in _EXTREMES)
+    return (
+        rings.groupBy(*PIECE_KEY)
+        .agg(F.sum("vertices").alias("vertices"), *extremes)
         .where(F.col("vertices") > max_vertices)
         .withColumn("is_wide", F.expr("max_x - min_x >= max_y - min_y"))
         .selectExpr(*PIECE_KEY, "is_wide", "IF(is_wide, min_x, min_y) AS low", "IF(is_wide, max_x, max_y) AS high")
         .withColumn("cut", F.expr("low / 2 + high / 2"))
         .where("low < cut AND cut < high")
-        .drop("low", "high")
     )
-    return Checkpoint(rings.join(cuts, list(PIECE_KEY), "left"), to_cut=F.count("cut"))
+
+
+def _halves(rings: DataFrame, max_vertices: int) -> DataFrame:
+    """The rings of both halves of each piece that has too many vertices."""
+    halves = rings.join(_cuts(rings, max_vertices), list(PIECE_KEY)).withColumn("half", F.explode(F.lit([-1, 1])))
+    return halves.selectExpr(
+        "zone_id",
+        "concat(piece, IF(half < 0, '0', '1')) AS piece",
+        "sign",
+        f"IF(is_wide, {_clip('x', 'y')}, {_clip('y', 'x')}) AS corners",
+    )
 
 
 def points_in_pieces(points: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -110,13 +121,13 @@ def subdivide_zones(
 ) -> DataFrame:
     """Write the zones as a table of small pieces; give each zone's pieces, their area and the points in them."""
     zones = read_zones(spark, data_dir)
-    cut, written = observe(subdivide(zones, max_vertices), mean=F.avg("vertices"), most=F.max("vertices"))
+    cut = Measured(subdivide(zones, max_vertices), mean=F.avg("vertices"), most=F.max("vertices"))
     table, whole = side_by_side(
         spark,
-        lambda: writes.publish(cut, output_folder(spark, out, "pieces")),
+        lambda: writes.publish(cut.rows, output_folder(spark, out, "pieces")),
         lambda: Checkpoint(zones.groupBy("zone_id").agg(F.sum(F.size("vertices")).alias("n")), mean=F.avg("n")),
     )
-    log.info("vertices: %s per zone, %s per piece, %s at most", whole.metrics["mean"], *written.get.values())
+    log.info("mean vertices: %s per zone, %s per piece, %s at most", whole.metrics["mean"], *cut.metrics.values())
 
     pieces = table.read()
     parts = [
@@ -124,7 +135,8 @@ def subdivide_zones(
         pieces.select("zone_id", "vertices", "area"),
         points_in_pieces(read_points(spark, data_dir), pieces).selectExpr("zone_id", "true AS point"),
     ]
-    return union_all(parts, fill=True).groupBy("zone_id").agg(
+    by_zone = union_all(parts, fill=True).groupBy("zone_id")
+    return by_zone.agg(
         F.sum("n").alias("vertices"),
         F.count("vertices").alias("pieces"),
         F.coalesce(F.max("vertices"), F.lit(0)).alias("max_piece_vertices"),

@@ -1,19 +1,20 @@
 """Random points inside zones, in proportion to real traffic, and a test of the zone join against them."""
 
 import logging
-from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.numbers import total
 from kerbline.operators.numbering import number_rows
 from kerbline.operators.skew import salted_join
+from kerbline.plans.measures import Measured
 from kerbline.session import shuffle_partitions, side_by_side
 from kerbline.sources.parquet import read_table
 from kerbline.spatial.grid import MAX_BROADCAST_ENTRIES, SMALLEST_CELL, ShapeGrid, contains, grid_cells
 from kerbline.spatial.rings import bounding_boxes, read_zones, sides, signed_area
 from kerbline.storage import writes
-from kerbline.storage.scratch import Checkpoint, materialize, observe, output_folder, read_together
+from kerbline.storage.scratch import Checkpoint, materialize, output_folder, read_together
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +25,12 @@ _SERIAL_BITS = 40
 _POINTS_PER_CHUNK = 100_000
 _MAX_BORDER_CELLS = 1 << 14
 
-# About four in five draws succeed, so the first pass makes one per point and few points need a third pass.
-_DRAWS_PER_PASS = (1, 16, 256, 4096)
+# About four in five draws succeed. A pass over the missing points makes at least this many, to save further passes.
+_DRAWS_PER_PASS = 50_000
 _DRAWS_TO_FIND_AREA = 1 << 17
 
+_AXES = ("lon", "lat")
+
 
 class _Sampler:
     """Draws a random cell of a zone, then a random spot in it, and keeps the spot if it is in the zone.
@@ -81,8 +84,8 @@ class _Sampler:
         spots = placed.withColumns({"lon": coordinate("col"), "lat": coordinate("row")})
         judged = spots.withColumn("success", F.when(contains("part"), F.col("attempt")))
         if len(attempts) == 1:
-            return judged.selectExpr(*wanted.columns, *(f"IF(success IS NULL, NULL, {c}) AS {c}" for c in ("lon", "lat")))
-        return judged.groupBy(*wanted.columns).agg(*(F.min_by(c, "success").alias(c) for c in ("lon", "lat")))
+            return judged.selectExpr(*wanted.columns, *(f"nvl2(success, {axis}, NULL) AS {axis}" for axis in _AXES))
+        return judged.groupBy(*wanted.columns).agg(*(F.min_by(axis, "success").alias(axis) for axis in _AXES))
 
 
 def point_quotas(trips: DataFrame, trips_per_point: int = TRIPS_PER_POINT) -> DataFrame:
@@ -93,33 +96,39 @@ def point_quotas(trips: DataFrame, trips_per_point: int = TRIPS_PER_POINT) -> Da
 
 def scatter(quotas: DataFrame, zones: DataFrame, seed: int = 0) -> DataFrame:
     """Each zone's quota of points, uniform over its area: ``point_id``, ``true_zone_id``, ``lon`` and ``lat``."""
-    spark = zones.sparkSession
-    sampler, counted = side_by_side(spark, lambda: _Sampler(zones, seed), lambda: materialize(quotas))
-    numbered = number_rows(sampler.zones_with_area().join(counted, "zone_id"), ["zone_id"], "zone_no")
-    # A busy zone's points are spelled out in chunks, which are first dealt out among the tasks.
-    chunks = numbered.withColumn("first", F.expr(f"explode(sequence(0, points - 1, {_POINTS_PER_CHUNK}))"))
-    serials = chunks.repartition(shuffle_partitions(spark), "zone_id", "first").withColumn(
+    counted = Measured(quotas, points=total("points"))
+    sampler, numbered = side_by_side(
+        zones.sparkSession,
+        lambda: _Sampler(zones, seed),
+        lambda: number_rows(materialize(counted.rows), ["zone_id"], "zone_no"),
+    )
+    wanted = _point_ids(sampler.zones_with_area().join(numbered, "zone_id"))
+    passes, tried, missing = [], 0, max(1, counted.metrics["points"])
+    while missing:
+        attempts = range(tried, tried + max(1, 2 * tried, _DRAWS_PER_PASS // missing))
+        passes.append(Checkpoint(sampler.draw(wanted, attempts), missing=F.count_if(F.col("lon").isNull())))
+        wanted = passes[-1].rows.where("lon IS NULL").drop("lon", "lat")
+        tried, missing = attempts.stop, passes[-1].metrics["missing"]
+    found = read_together(passes).where("lon IS NOT NULL")
+    return found.selectExpr("point_id", "zone_id AS true_zone_id", "lon", "lat")
+
+
+def _point_ids(zones: DataFrame) -> DataFrame:
+    """A row for each of the ``points`` of each zone. A busy zone's are spelled out in chunks, by many tasks."""
+    chunks = zones.withColumn("first", F.expr(f"explode(sequence(0, points - 1, {_POINTS_PER_CHUNK}))"))
+    serials = chunks.repartition(shuffle_partitions(zones.sparkSession), "zone_id", "first").withColumn(
         "serial", F.expr(f"explode(sequence(first, least(first + {_POINTS_PER_CHUNK}, points) - 1))")
     )
-    wanted = serials.selectExpr(f"shiftleft(zone_no, {_SERIAL_BITS}) + serial AS point_id", "zone_id", "cell_count")
-
-    passes, tried = [], 0
-    for draws in chain(_DRAWS_PER_PASS, repeat(_DRAWS_PER_PASS[-1])):
-        outcome = sampler.draw(wanted, range(tried, tried + draws))
-        passes.append(Checkpoint(outcome, missing=F.count_if(F.col("lon").isNull())))
-        if not passes[-1].metrics["missing"]:
-            break
-        wanted, tried = passes[-1].rows.where("lon IS NULL").drop("lon", "lat"), tried + draws
-    return read_together(passes).where("lon IS NOT NULL").selectExpr("point_id", "zone_id AS true_zone_id", "lon", "lat")
+    return serials.selectExpr(f"shiftleft(zone_no, {_SERIAL_BITS}) + serial AS point_id", "zone_id", "cell_count")
 
 
 def generate_pickup_points(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 0) -> DataFrame:
     """Write a table of random pickup points in each zone, in proportion to its trips, and return its rows."""
     points = scatter(point_quotas(read_table(spark, data_dir, "trips")), read_zones(spark, data_dir), seed)
     first_in_zone = F.col("point_id") % (1 << _SERIAL_BITS) == 0
-    counted, written = observe(points, points=F.count("*"), zones=F.count_if(first_in_zone))
-    table = writes.publish(counted, output_folder(spark, out, "points"))
-    log.info("made %(points)d points in %(zones)d zones", written.get)
+    counted = Measured(points, points=F.count("*"), zones=F.count_if(first_in_zone))
+    table = writes.publish(counted.rows, output_folder(spark, out, "points"))
+    log.info("made %(points)d points in %(zones)d zones", counted.metrics)
     return table.read()
 
 

@@ -28,8 +28,8 @@ class KeyedTable:
         sequence: Sequence[str],
         max_folders: int = 16,
     ):
-        self.table = Table.create(spark, path, schema)
         self.keys, self.sequence, self.max_folders = list(keys), list(sequence), max_folders
+        self.table = Table.create(spark, path, schema, keys=self.keys, sequence=self.sequence)
 
     def read(self, snapshot_id: int | None = None) -> DataFrame:
         """One row per key. Filters on the key columns reach the files."""
@@ -59,6 +59,10 @@ class KeyedTable:
         """Apply a batch, which may hold several versions of a key. ``fold`` leaves a single folder."""
         self.commit(self.stage(rows, fold), properties)
 
+    def fold(self) -> None:
+        """Commit the same rows as a single folder, so that readers have nothing left to merge."""
+        self.upsert(self.table.scan([]), fold=True)
+
     def stage(self, rows: DataFrame, fold: bool = False) -> Change:
         """Write a batch without showing it yet."""
         held = self.table.refresh().folders()
@@ -101,3 +105,14 @@ class KeyedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.sequence)
+
+
+def is_keyed(table: Table) -> bool:
+    """Whether the table's folders hold versions of keys, so that it must be read as a :class:`KeyedTable`."""
+    return "keys" in table.options
+
+
+def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
+    """An existing table of either kind."""
+    table = Table(spark, path)
+    return KeyedTable(spark, path, table.schema, **table.options) if is_keyed(table) else table

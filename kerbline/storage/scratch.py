@@ -2,9 +2,11 @@
 
 import tempfile
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from kerbline.plans.measures import Measured
 from kerbline.storage import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -46,12 +48,20 @@ class Checkpoint:
     """
 
     def __init__(self, rows: DataFrame, /, **metrics: Column):
-        self._spark = rows.sparkSession
+        self._spark, self._schema = rows.sparkSession, rows.schema
         self.folder = scratch_folder(self._spark, "checkpoint")
-        observed, observation = observe(rows, **metrics) if metrics else (rows, None)
-        observed.write.parquet(self.folder)
-        self.metrics = observation.get if observation else {}
-        self.rows = self._spark.read.schema(rows.schema).parquet(self.folder)
+        measured = Measured(rows, **metrics)
+        measured.rows.write.parquet(self.folder)
+        self.metrics = measured.metrics
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows, in the session that wrote them."""
+        return self.read(self._spark)
+
+    def read(self, spark: SparkSession, *others: "Checkpoint") -> DataFrame:
+        """The rows, in any session of the application, in one scan with those of ``others`` like them."""
+        return spark.read.schema(self._schema).parquet(*(checkpoint.folder for checkpoint in (self, *others)))
 
     def release(self) -> None:
         """Free the files once nothing reads ``rows`` any more."""
@@ -64,18 +74,12 @@ class Checkpoint:
         return self
 
 
-def read_together(checkpoints: Sequence[Checkpoint]) -> DataFrame:
+def read_together(checkpoints: Sequence[Checkpoint], spark: SparkSession | None = None) -> DataFrame:
     """The rows of several checkpoints with the same columns, as one scan however many there are."""
-    like = checkpoints[0].rows
-    return like.sparkSession.read.schema(like.schema).parquet(*(checkpoint.folder for checkpoint in checkpoints))
+    first, *others = checkpoints
+    return first.read(spark or first.rows.sparkSession, *others)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several later uses."""
     return Checkpoint(rows).rows
-
-
-def observe(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach named aggregates that the next action on the returned rows measures in passing."""
-    observation = Observation()
-    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation

@@ -10,7 +10,7 @@ from kerbline.storage import writes
 from kerbline.storage.scratch import output_folder
 from kerbline.storage.table import Change, Table
 from kerbline.streaming import runner
-from kerbline.streaming.events import stream_log
+from kerbline.streaming.log import stream_log
 
 _READS = """
     run string, log_partition bigint, records bigint, first_offset bigint, last_offset bigint, characters bigint"""

@@ -1,50 +1,24 @@
-"""Reading the event log, from files or Kafka, and decoding its ``key:json`` lines. Batches and streams alike."""
+"""Decoding the log's ``key:json`` lines into typed events, in batches and streams alike."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import json_number, json_object, json_string, line_key, line_value
-from kerbline.functions.time import from_micros
-from kerbline.operators.partitioning import spread
-from kerbline.sources.parquet import read_table, stream_declared, stream_files, table_path
-from kerbline.sources.schemas import SCHEMAS
+from kerbline.sources.parquet import table_path
 from kerbline.storage.scratch import output_folder
 from kerbline.streaming import runner
+from kerbline.streaming.log import stream_log
 
-EVENT_FIELDS = ("trip_id", "city", "fare", "event_ts")
+EVENT_SCHEMA = {"trip_id": "string", "city": "string", "fare": "double", "event_ts": "timestamp_ntz"}
 
-_EVENT_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?\z"
+_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,3})?"
+_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})?"
 
-
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's log records as a batch, divided so that every core has lines to decode."""
-    return spread(read_table(spark, data_dir, "trip_log"), "log_partition", "log_offset")
-
-
-def stream_log(spark: SparkSession, path: str) -> DataFrame:
-    """The log records in the Parquet files at ``path``, as a stream from the start."""
-    return stream_declared(spark, path, SCHEMAS["trip_log"])
-
-
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of the text files at ``path``, as a stream from the start."""
-    return stream_files(spark.readStream.format("text"), spark, path).withColumnRenamed("value", "line")
-
-
-def stream_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """A Kafka topic as log records from its earliest offsets. Needs Spark's Kafka connector on the cluster."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
-
-
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Rows with the Kafka connector's columns, as log records."""
-    return records.select(
-        F.col("partition").cast("bigint").alias("log_partition"),
-        F.col("offset").alias("log_offset"),
-        from_micros(F.unix_micros("timestamp")).alias("appended_at"),
-        F.expr("concat(coalesce(string(key), ''), ':', string(value))").alias("line"),
-    )
+# Nearly every line has just the four fields, in order and without escapes. Cutting such a line at its quotes is
+# several times as fast as parsing it, and gives the same event.
+_PLAIN_FIELDS = rf'"trip_id": ?{_TEXT}, ?"city": ?{_TEXT}, ?"fare": ?{_NUMBER}, ?"event_ts": ?"{_TIME}"'
+_PLAIN_LINE = rf'\A[^:"]*+:\{{{_PLAIN_FIELDS}\}}\z'
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -52,24 +26,37 @@ def decode(records: DataFrame) -> DataFrame:
 
     A line needs a key, one JSON object and a real event time. Other fields of the wrong type become null.
     """
-    # Each step ends in a generator, which keeps Spark from repeating its work for every filter and column.
-    parsed = records.withColumn("_json", F.explode(F.array(json_object(line_value("line"), EVENT_FIELDS))))
-    time_text = json_string(F.col("_json.event_ts"))
-    event_ts = F.when(time_text.rlike(_EVENT_TIME), time_text.try_cast("timestamp_ntz"))
-    timed = parsed.withColumn("event_ts", F.explode(F.array(event_ts)))
-    accepted = F.col("event_ts").isNotNull()
-    problem = F.when(line_key("line").isNull(), "no_key").when(F.col("_json").isNull(), "bad_json").otherwise("bad_time")
-    return timed.select(
+    parsed = json_object(line_value("line"), list(EVENT_SCHEMA), _typed_fields)
+    event = F.when(F.col("line").rlike(_PLAIN_LINE), _plain_fields("line")).otherwise(parsed)
+    accepted = F.col("_event.event_ts").isNotNull()
+    key = line_key("line")
+    problem = F.when(key.isNull(), "no_key").when(F.col("_event").isNull(), "bad_json").otherwise("bad_time")
+    # A generator keeps Spark from decoding the line again for every filter and column.
+    return records.withColumn("_event", F.explode(F.array(event))).select(
         *records.columns,
-        line_key("line").alias("event_key"),
-        F.when(accepted, json_string(F.col("_json.trip_id"))).alias("trip_id"),
-        F.when(accepted, json_string(F.col("_json.city"))).alias("city"),
-        F.when(accepted, json_number(F.col("_json.fare"))).alias("fare"),
-        "event_ts",
+        key.alias("event_key"),
+        *(F.when(accepted, F.col(f"_event.{name}")).alias(name) for name in EVENT_SCHEMA),
         F.when(~accepted, problem).alias("problem"),
     )
 
 
+def _plain_fields(line: str) -> Column:
+    def before_quote(number: int) -> Column:
+        return F.substring_index(F.substring_index(line, '"', number), '"', -1)
+
+    return _event(before_quote(4), before_quote(8), F.btrim(before_quote(11), F.lit(":, ")), before_quote(14))
+
+
+def _typed_fields(fields: Column) -> Column:
+    time = F.regexp_substr(json_string(fields.event_ts), F.lit(rf"\A{_TIME}\z"))
+    return _event(json_string(fields.trip_id), json_string(fields.city), json_number(fields.fare), time)
+
+
+def _event(*values: Column) -> Column:
+    declared = zip(values, EVENT_SCHEMA.items(), strict=True)
+    return F.struct(*(value.try_cast(kind).alias(name) for value, (name, kind) in declared))
+
+
 def accepted_events(records: DataFrame) -> DataFrame:
     """The decoded records that have no problem."""
     return decode(records).where("event_ts IS NOT NULL").drop("line", "problem")
@@ -82,7 +69,7 @@ def parse_to_sink(records: DataFrame, sink: str, progress: str) -> DataFrame:
         "log_partition",
         "log_offset",
         "event_key",
-        *EVENT_FIELDS,
+        *EVENT_SCHEMA,
         "problem",
         "IF(problem IS NULL, NULL, line) AS line",
         "IF(problem IS NULL, 'accepted', 'rejected') AS outcome",

@@ -1,19 +1,19 @@
 """Late events: an audit of those that the fare windows drop, and a profile of how disordered the log is."""
 
 import logging
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.time import micros, to_micros
-from kerbline.operators.partitioning import spread
+from kerbline.functions.time import floor_micros, micros, to_micros
 from kerbline.operators.sequences import Sequences, earlier_max
-from kerbline.sources.parquet import read_table
-from kerbline.storage.scratch import observe
+from kerbline.plans.measures import Measured
 from kerbline.storage.table import Change, Table
 from kerbline.streaming import runner
 from kerbline.streaming.events import accepted_events
+from kerbline.streaming.log import read_log
 from kerbline.streaming.watermark import PublishedWatermark
 from kerbline.streaming.windows import BY_MINUTE, Windowing
 
@@ -38,25 +38,30 @@ def audit_dropped_events(records: DataFrame, path: str, windowing: Windowing = B
             return
         judged = events.withColumns({"window_end": windowing.end(windowing.start()), "watermark": watermark.column()})
         is_dropped = F.expr("window_end <= watermark")
-        observed, seen = observe(judged, last_event=F.max("event_ts"), dropped=F.count_if(is_dropped))
-        folders = table.stage(observed.where(is_dropped))
-        properties = {**marker.note(batch_id), **watermark.advance(seen.get["last_event"])}
-        table.commit(Change("append", folders, properties={**properties, "dropped": seen.get["dropped"]}))
-        log.info("delivery %d: %d events dropped for being late", batch_id + 1, seen.get["dropped"])
+        seen = Measured(judged, last_event=F.max("event_ts"), dropped=F.count_if(is_dropped))
+        folders = table.stage(seen.rows.where(is_dropped))
+        last_event, dropped = seen.metrics["last_event"], seen.metrics["dropped"]
+        properties = {**marker.note(batch_id), **watermark.advance(last_event), "dropped": dropped}
+        table.commit(Change("append", folders, properties=properties))
+        log.info("delivery %d: %d events dropped for being late", batch_id + 1, dropped)
 
     runner.each_batch(accepted_events(records).drop("event_key", "trip_id"), audit, progress)
     return table
 
 
-def disorder(records: DataFrame, tolerated: timedelta) -> DataFrame:
-    """Per log partition, how many events lie behind the latest event time before them, and by how much.
+def _with_latest(records: DataFrame) -> DataFrame:
+    """Each event's ``time``, and the ``latest`` among the events before it in its log partition, in microseconds.
 
     A log has few partitions, so each is a hot key, and the running maximum is taken in slices.
     """
     order = Sequences(records, ["log_partition"], ["log_offset"])
-    events = accepted_events(spread(records, "log_partition", "log_offset"))
-    times = order.prepare(events.select("log_partition", "log_offset", to_micros("event_ts").alias("time")))
-    delays = order.scan(times, latest=earlier_max("time")).withColumn("delay", F.expr("greatest(latest - time, 0)"))
+    times = accepted_events(records).select("log_partition", "log_offset", to_micros("event_ts").alias("time"))
+    return order.scan(order.prepare(times), latest=earlier_max("time"))
+
+
+def event_disorder_profile(spark: SparkSession, data_dir: str, tolerated: timedelta = BY_MINUTE.delay) -> DataFrame:
+    """How far events arrive out of order in each log partition, and how often by more than the watermark allows."""
+    delays = _with_latest(read_log(spark, data_dir)).withColumn("delay", F.expr("greatest(latest - time, 0)"))
     return delays.groupBy("log_partition").agg(
         F.count("*").alias("events"),
         F.count_if(F.col("delay") > 0).alias("out_of_order"),
@@ -65,6 +70,24 @@ def disorder(records: DataFrame, tolerated: timedelta) -> DataFrame:
     )
 
 
-def event_disorder_profile(spark: SparkSession, data_dir: str, tolerated: timedelta = BY_MINUTE.delay) -> DataFrame:
-    """How far events arrive out of order in each log partition, and how often by more than the watermark allows."""
-    return disorder(read_table(spark, data_dir, "trip_log"), tolerated)
+def watermark_delay_tradeoff(
+    spark: SparkSession,
+    data_dir: str,
+    delays: Sequence[int] = (0, 5, 30, 60, 600, 3600),
+    window: timedelta = BY_MINUTE.length,
+) -> DataFrame:
+    """For each candidate watermark delay, in seconds, how many events would come after their window had closed.
+
+    Each log partition is judged alone and record by record. A longer delay loses fewer events but reports later.
+    """
+    overdue = F.col("latest") - floor_micros(F.col("time"), window) - micros(window)
+    outcomes = (
+        F.struct(
+            F.lit(delay).alias("delay_seconds"),
+            F.count("*").alias("events"),
+            F.count_if(overdue >= micros(timedelta(seconds=delay))).alias("late_events"),
+        )
+        for delay in delays
+    )
+    counted = _with_latest(read_log(spark, data_dir)).agg(F.array(*outcomes).alias("outcomes"))
+    return counted.select(F.inline("outcomes")).withColumn("late_share", F.try_divide("late_events", "events"))

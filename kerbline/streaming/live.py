@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.time import moment
+from kerbline.plans.measures import Measured
 from kerbline.storage.keyed_table import KeyedTable
-from kerbline.storage.scratch import observe
 from kerbline.streaming import runner
 from kerbline.streaming.events import accepted_events
 from kerbline.streaming.watermark import PublishedWatermark
@@ -55,9 +55,10 @@ class LiveFares:
             # The table has this batch, but the stream's state gets it only if it is computed in full.
             totals.write.format("noop").mode("append").save()
             return
-        rows, seen = observe(self._with_late_trips(totals), last_event=F.max("last_event"))
-        staged = self.fares.stage(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        self.fares.commit(staged, {**self._marker.note(batch_id), **self.watermark.advance(seen.get["last_event"])})
+        changed = Measured(self._with_late_trips(totals), last_event=F.max("last_event"))
+        staged = self.fares.stage(changed.rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        watermark = self.watermark.advance(changed.metrics["last_event"])
+        self.fares.commit(staged, {**self._marker.note(batch_id), **watermark})
 
     def _with_late_trips(self, totals: DataFrame) -> DataFrame:
         """Whatever a closed window has gained over the trips that it had on time came late."""

@@ -9,8 +9,8 @@ from kerbline import defaults
 from kerbline.functions.text import line_key, line_value
 from kerbline.functions.time import moment
 from kerbline.operators.profiling import partition_balance
-from kerbline.sources.parquet import read_table
-from kerbline.streaming.events import accepted_events, read_log
+from kerbline.streaming.events import accepted_events
+from kerbline.streaming.log import read_log
 
 
 def consumer_lag(spark: SparkSession, data_dir: str, stopped_at: datetime = defaults.CONSUMER_STOP) -> DataFrame:
@@ -19,7 +19,7 @@ def consumer_lag(spark: SparkSession, data_dir: str, stopped_at: datetime = defa
     first_unread = F.min(F.when(F.col("appended_at") >= moment(stopped_at), F.col("log_offset")))
     committed = F.coalesce(first_unread, end)
     return (
-        read_table(spark, data_dir, "trip_log")
+        read_log(spark, data_dir)
         .groupBy("log_partition")
         .agg(
             end.alias("end_offset"),
@@ -53,4 +53,4 @@ def compact_log(records: DataFrame) -> DataFrame:
 
 def compact_trip_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log as compaction would leave it: only the last record of each key, offsets unchanged."""
-    return compact_log(read_table(spark, data_dir, "trip_log"))
+    return compact_log(read_log(spark, data_dir))

@@ -1,26 +1,45 @@
-"""Running streams. Each run takes up where its ``progress`` folder says, works off the backlog and stops."""
+"""Running streams. Each run takes up where its ``progress`` folder says, works off the backlog and stops.
 
+That suits a scheduler. To keep streams running instead, set ``spark.kerbline.stream.interval`` to a time such as
+``10 seconds``. Both kinds of run can use the same progress folder.
+"""
+
+import json
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbline.session import cores, settings
+from kerbline.session import SHARED_GENERATED_CODE, cores, settings
+from kerbline.storage import files
 from kerbline.storage.table import Table
 
+INTERVAL_SETTING = "spark.kerbline.stream.interval"
+
 # A stream keeps the number of state stores that it had in its first run.
 STATE_PARTITIONS_SETTING = "spark.kerbline.stream.statePartitions"
 
 # Each store writes files in every batch, and it sees only rows that tasks have already added up.
 _CORES_PER_STORE = 4
 
+# On a mounted file system, Spark's default way to save progress starts several shell commands for each file.
+_DIRECT_PROGRESS_FILES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def run(
     spark: SparkSession, writer: DataStreamWriter, progress: str, options: Mapping[str, object] | None = None
 ) -> StreamingQuery:
-    """Process everything that has arrived, under SQL ``options`` of the stream's own; return the finished query."""
-    with settings(spark, options or {}):
-        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    """Run a stream under SQL ``options`` of its own, and return the finished query."""
+    interval = spark.conf.get(INTERVAL_SETTING, None)
+    paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    saving = _DIRECT_PROGRESS_FILES if files.qualified(spark, progress).startswith("file:") else {}
+    with settings(spark, {**SHARED_GENERATED_CODE, **saving, **(options or {})}):
+        query = paced.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
@@ -48,11 +67,16 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], progr
 class BatchMarker:
     """Makes a table's writes exactly-once: each commit notes its batch, so a replayed batch can be told.
 
-    Batch numbers belong to a ``progress`` folder, so the note is kept under that name.
+    Batch numbers start afresh with each ``progress`` folder, so the note is kept under the id that Spark gave it.
     """
 
     def __init__(self, table: Table, progress: str):
-        self._table, self._property = table, f"last batch from {progress}"
+        self._table, self._progress = table, progress
+
+    @cached_property
+    def _property(self) -> str:
+        stream = json.loads(files.read_text(self._table.spark, f"{self._progress}/metadata"))
+        return f"last batch of stream {stream['id']}"
 
     def is_applied(self, batch_id: int) -> bool:
         last = self._table.refresh().properties.get(self._property)

@@ -67,9 +67,21 @@ FROM delays
 GROUP BY log_partition
 """
 
+WATERMARK_DELAY_TRADEOFF = f"""
+WITH judged AS (
+    SELECT window_end, max(event_ts) OVER (PARTITION BY log_partition ORDER BY log_offset) AS latest
+    FROM ({ACCEPTED_EVENTS})
+)
+SELECT delay_seconds, count(latest) AS events,
+       count(*) FILTER (window_end <= latest - to_seconds(delay_seconds)) AS late_events,
+       late_events / nullif(events, 0) AS late_share
+FROM unnest([0, 5, 30, 60, 600, 3600]) AS candidates(delay_seconds) LEFT JOIN judged ON true
+GROUP BY delay_seconds
+"""
+
 CONSUMER_LAG = """
 SELECT log_partition, max(log_offset) + 1 AS end_offset,
-       coalesce(min(log_offset) FILTER (appended_at >= TIMESTAMP '2024-01-15 10:00:00'), end_offset) AS committed_offset,
+       coalesce(min(log_offset) FILTER (appended_at >= '2024-01-15 10:00:00'), end_offset) AS committed_offset,
        end_offset - committed_offset AS lag, end_offset - min(log_offset) AS lag_after_reset
 FROM trip_log
 GROUP BY log_partition

@@ -8,11 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import defaults
-from kerbline.functions.time import MINUTE, Interval, floor_time, micros, moment, span, to_micros
+from kerbline.functions.time import (
+    MINUTE,
+    Interval,
+    floor_micros,
+    floor_time,
+    from_micros,
+    micros,
+    moment,
+    span,
+    to_micros,
+)
 from kerbline.sources.parquet import read_table, table_path
 from kerbline.storage.scratch import Checkpoint, output_folder
 from kerbline.streaming import runner
-from kerbline.streaming.events import accepted_events, stream_lines, stream_log
+from kerbline.streaming.events import accepted_events
+from kerbline.streaming.log import stream_lines, stream_log
 from kerbline.trips.events import as_lines, trip_events
 
 log = logging.getLogger(__name__)
@@ -36,6 +47,8 @@ class Windowing:
 
 BY_MINUTE = Windowing()
 
+_EMITTED = "window_start timestamp_ntz, window_end timestamp_ntz, city string, total_fare double, trips bigint"
+
 
 def fare_windows(events: DataFrame, windowing: Windowing, grace: timedelta = timedelta(0)) -> DataFrame:
     """A stream's running totals per window and city. A window takes events until ``grace`` after it closes.
@@ -43,15 +56,17 @@ def fare_windows(events: DataFrame, windowing: Windowing, grace: timedelta = tim
     Tasks add up their own events before the shuffle, so a city with most of the events makes no hot spot.
     """
     # Watermarks need a time with a zone and begin in 1970. Earlier events keep their own window all the same.
-    clock = F.timestamp_micros(F.greatest(to_micros("event_ts"), F.lit(0)))
+    clock = F.timestamp_micros(F.greatest("time", F.lit(0)))
+    window = F.window("clock", f"{micros(windowing.length)} microseconds")
     return (
-        events.withColumn("clock", clock)
+        events.withColumn("time", to_micros("event_ts"))
+        .withColumn("clock", clock)
         .withWatermark("clock", f"{micros(windowing.delay + grace)} microseconds")
-        .groupBy(F.window("clock", f"{micros(windowing.length)} microseconds"), windowing.start().alias("start"), "city")
+        .groupBy(window, floor_micros(F.col("time"), windowing.length).alias("start"), "city")
         .agg(F.sum("fare").alias("total_fare"), F.count("*").alias("trips"), F.max("event_ts").alias("last_event"))
         .select(
-            F.col("start").alias("window_start"),
-            windowing.end(F.col("start")).alias("window_end"),
+            from_micros("start").alias("window_start"),
+            windowing.end(from_micros("start")).alias("window_end"),
             "city",
             "total_fare",
             "trips",
@@ -71,7 +86,12 @@ def emit_closed_windows(records: DataFrame, sink: str, progress: str, windowing:
     query = runner.run(spark, writer, progress, runner.window_options(spark, emit_on_close=True))
     if late := sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
         log.warning("dropped late events for %d windows that had been emitted", late)
-    return spark.read.schema(windows.schema).json(sink)
+    return read_sink(spark, sink)
+
+
+def read_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """The windows that have been emitted so far. Files of a batch that failed midway are not among them."""
+    return spark.read.schema(_EMITTED).json(sink)
 
 
 def reconcile(emitted: DataFrame, events: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFrame:

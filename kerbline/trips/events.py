@@ -10,8 +10,9 @@ from kerbline.functions import ColumnOrName, as_column
 from kerbline.functions.text import keyed_json_line
 from kerbline.functions.time import Interval, time_text
 from kerbline.operators.numbering import number_rows
+from kerbline.plans.measures import Measured
 from kerbline.sources.parquet import read_table
-from kerbline.storage.scratch import observe, output_folder
+from kerbline.storage.scratch import output_folder
 from kerbline.trips.rules import plausible_fare, with_city
 
 log = logging.getLogger(__name__)
@@ -47,14 +48,14 @@ def export_events(raw: DataFrame, zones: DataFrame, period: Interval, path: str)
     """Write the period's events, numbered from 1, to a new folder whose files hold them in order."""
     events = trip_events(raw, zones).where(period.contains("event_ts"))
     numbered = number_rows(events, events.columns, "event_no")
-    lines, written = observe(
+    lines = Measured(
         as_lines(numbered.orderBy("event_no"), "event_no"),
         events=F.count("*"),
         first=F.min("event_ts"),
         last=F.max("event_ts"),
     )
-    lines.select("line").write.text(path)
-    log.info("wrote %(events)d events, from %(first)s to %(last)s", written.get)
+    lines.rows.select("line").write.text(path)
+    log.info("wrote %(events)d events, from %(first)s to %(last)s", lines.metrics)
     return as_lines(numbered, "event_no")
 
 

@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 
 from kerbline.operators.keyed import latest_per_key
 from kerbline.operators.numbering import number_rows
+from kerbline.plans.measures import Measured
 from kerbline.session import side_by_side
 from kerbline.sources import delimited
 from kerbline.sources.parquet import read_declared, table_path
 from kerbline.sources.schemas import SCHEMAS
 from kerbline.storage import writes
-from kerbline.storage.scratch import observe, output_folder
+from kerbline.storage.scratch import output_folder
 from kerbline.storage.table import Table
 from kerbline.trips.raw import PUBLISHED_NAMES, renamed
 
@@ -83,29 +84,19 @@ def load_trips(spark: SparkSession, trips_path: str, zones_path: str, out: str,
     if limit:
         rows = _up_to(rows, is_loaded, limit)
 
-    counted, counts = observe(rows, read=F.count("*"))
-    typed = counted.where(is_loaded).withColumns({name: F.col(name).cast(to) for name, to in NARROW_TYPES.items()})
-    accepted, loaded = observe(typed, rows=F.count("*"))
-    refused, rejected = observe(rows.where(is_rejected).withColumn("reason", reason), rows=F.count("*"))
+    read = Measured(rows, skipped=F.count_if(~has_zones))
+    typed = read.rows.where(is_loaded).withColumns({name: F.col(name).cast(to) for name, to in NARROW_TYPES.items()})
+    accepted = Measured(typed, loaded=F.count("*"))
+    refused = Measured(rows.where(is_rejected).withColumn("reason", reason), rejected=F.count("*"))
     trips, rejects, zones = side_by_side(
         spark,
-        lambda: writes.publish(accepted, f"{out}/trips"),
-        lambda: writes.publish(refused, f"{out}/rejected_trips"),
+        lambda: writes.publish(accepted.rows, f"{out}/trips"),
+        lambda: writes.publish(refused.rows, f"{out}/rejected_trips"),
         lambda: load_zones(read_zones(spark, zones_path), f"{out}/zones"),
     )
-    load = TripLoad(
-        trips,
-        rejects,
-        zones,
-        loaded=loaded.get["rows"],
-        skipped=counts.get["read"] - loaded.get["rows"] - rejected.get["rows"],
-        rejected=rejected.get["rows"],
-        zone_count=zones.read().count(),
-    )
-    log.info(
-        "%d zones; %d trips loaded, %d skipped, %d rejected", load.zone_count, load.loaded, load.skipped, load.rejected
-    )
-    return load
+    counts = {**accepted.metrics, **read.metrics, **refused.metrics, "zone_count": zones.read().count()}
+    log.info("%(zone_count)d zones; %(loaded)d trips loaded, %(skipped)d skipped, %(rejected)d rejected", counts)
+    return TripLoad(trips, rejects, zones, **counts)
 
 
 def _reject_reason() -> Column:

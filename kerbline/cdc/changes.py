@@ -18,6 +18,7 @@ from kerbline.trips.rules import with_city
 RECORD_FIELDS = ("pu_zone_id", "fare", "status", "updated_at")
 
 _ENVELOPE = f"op string, before {BILLING_RECORD}, after {BILLING_RECORD}, source struct<lsn: bigint, ts_ms: bigint>"
+_ENVELOPE_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
 
 
 def usable(feed: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def stream_envelopes(spark: SparkSession, path: str) -> DataFrame:
 
 def from_envelopes(messages: DataFrame, column: str = "value") -> DataFrame:
     """Usable changes from a batch or stream of JSON envelopes ``{op, before, after, source: {lsn, ts_ms}}``."""
-    envelopes = messages.select(F.inline(F.array(F.from_json(F.col(column).cast("string"), _ENVELOPE))))
+    parsed = F.from_json(F.col(column).cast("string"), _ENVELOPE, {"timestampNTZFormat": _ENVELOPE_TIME})
+    envelopes = messages.select(F.inline(F.array(parsed)))
     feed = envelopes.select(
         "source.lsn",
         F.coalesce("after.trip_id", "before.trip_id").alias("trip_id"),
@@ -51,7 +53,7 @@ def from_envelopes(messages: DataFrame, column: str = "value") -> DataFrame:
         F.col("after").alias("after_row"),
         from_micros(F.col("source.ts_ms") * 1000).alias("committed_at"),
     )
-    return usable(feed)
+    return usable(feed).where("lsn IS NOT NULL AND trip_id IS NOT NULL")
 
 
 def newest(value: str, among: Column | None = None) -> Column:

@@ -85,7 +85,7 @@ def _one_task_per_file(table: Table, rows: DataFrame, plan: Sequence[_Rewrite])
 
 def compact_trips(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a table of trips by date; give each date's files before and after, and the trips it then holds."""
-    before = partition_sizes(table.refresh()).selectExpr("CAST(partition AS date) AS dt", "data_files AS files_before")
+    before = partition_sizes(table.refresh()).selectExpr("date(partition) AS day", "data_files AS files_before")
     compact(table, ["fare_amount"], target_bytes)
     after = (
         table.scan(table.folders(), file=F.col("_metadata.file_name"))
@@ -97,4 +97,4 @@ def compact_trips(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
             money_total("fare_amount").alias("total_fare"),
         )
     )
-    return before.join(after, "dt")
+    return before.join(after, F.expr("day <=> dt")).drop("dt").withColumnRenamed("day", "dt")

@@ -3,30 +3,23 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions import ColumnOrName
-
 
 def union_all(parts: Sequence[DataFrame], fill: bool = False) -> DataFrame:
     """All rows of several frames with the same columns or, with ``fill``, with nulls for those that one lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill), parts)
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Column
-) -> DataFrame:
-    """For each key, the whole row that sorts last by ``order``, plus any ``aggregates`` over its rows.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the whole row that sorts last by ``order``, in which nulls come first.
 
     This is an aggregation and not a window, so each task passes on one row per key however hot the key is.
     """
     others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), F.struct(*order)).alias("_row"),
-        *(column.alias(name) for name, column in aggregates.items()),
-    )
-    return latest.select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *aggregates)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
+    return latest.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
 def duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

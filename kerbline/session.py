@@ -20,7 +20,7 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_settings_lock = threading.RLock()
+_settings_lock = threading.Lock()
 
 
 def build_session(
@@ -34,18 +34,24 @@ def build_session(
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then put the earlier ones back."""
-    with _settings_lock:
-        earlier = {key: spark.conf.get(key, None) for key in values}
-        try:
-            for key, value in values.items():
-                spark.conf.set(key, str(value))
-            yield
-        finally:
-            for key, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in reversed(earlier.items()):
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def settings_for_one_call(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Like :func:`settings`, for threads that share a session. They take turns, so the block must not wait for one."""
+    with _settings_lock, settings(spark, values):
+        yield
 
 
 def side_session(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:

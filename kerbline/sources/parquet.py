@@ -1,12 +1,13 @@
 """Parquet input, as a batch or as a stream. Declared schemas spare Spark a job to read footers."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from kerbline.session import cores, settings
+from kerbline.session import cores, settings_for_one_call
 from kerbline.sources.schemas import SCHEMAS
 from kerbline.storage import files
 
@@ -28,9 +29,9 @@ def read_declared(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(path)
 
 
-def listing_tasks(spark: SparkSession):
+def listing_tasks(spark: SparkSession) -> AbstractContextManager:
     """A ``with`` block in which Spark lists many folders with one task per core, not one per folder."""
-    return settings(spark, {_LISTING_TASKS: cores(spark)})
+    return settings_for_one_call(spark, {_LISTING_TASKS: cores(spark)})
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, base: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.spatial.grid import ShapeGrid, contains
+from kerbline.operators.keyed import union_all
+from kerbline.spatial.grid import ShapeGrid, cell_of, contains
 from kerbline.spatial.rings import bounding_boxes, per_zone, read_points, read_zones, sides
 
 # A box is tested with four comparisons, so its cells can be this many times as wide as those of a shape.
@@ -55,15 +56,21 @@ def box_candidate_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     zones = read_zones(spark, data_dir)
     grid = ShapeGrid(read_points(spark, data_dir), sides(zones))
-
-    def cells(low: str, high: str):
-        size = grid.size * _BOX_COARSENESS
-        return F.explode(F.sequence(F.floor(F.col(low) / size), F.floor(F.col(high) / size)))
-
-    boxes = bounding_boxes(sides(zones)).withColumn("col", cells("west", "east")).withColumn("row", cells("south", "north"))
-    in_box = grid.lookup(boxes, coarseness=_BOX_COARSENESS).where("lon BETWEEN west AND east AND lat BETWEEN south AND north")
-    hits = in_box.selectExpr("zone_id", "false AS exact").unionByName(grid.matches().selectExpr("zone_id", "true AS exact"))
-    counts = hits.groupBy("zone_id").agg(F.expr("count_if(NOT exact) AS candidates"), F.expr("count_if(exact) AS inside"))
+    hits = [_in_boxes(grid, zones).withColumn("exact", F.lit(False)), grid.matches().withColumn("exact", F.lit(True))]
+    counts = (
+        union_all([rows.select("zone_id", "exact") for rows in hits])
+        .groupBy("zone_id")
+        .agg(F.expr("count_if(NOT exact) AS candidates"), F.expr("count_if(exact) AS inside"))
+    )
     return per_zone(zones, counts, ["candidates", "inside"]).selectExpr(
         "*", "candidates - inside AS rejected", "try_divide(candidates - inside, candidates) AS reject_share"
     )
+
+
+def _in_boxes(grid: ShapeGrid, zones: DataFrame) -> DataFrame:
+    """Each of the grid's points once for every zone whose bounding box it is in or on."""
+    boxes, size = bounding_boxes(sides(zones)), grid.size * _BOX_COARSENESS
+    for cell, low, high in (("col", "west", "east"), ("row", "south", "north")):
+        boxes = boxes.withColumn(cell, F.explode(F.sequence(cell_of(low, size), cell_of(high, size))))
+    nearby = grid.lookup(boxes, coarseness=_BOX_COARSENESS)
+    return nearby.where("lon BETWEEN west AND east AND lat BETWEEN south AND north")

@@ -39,6 +39,11 @@ _DROP = """
        NULL)"""
 
 
+def cell_of(coordinate: str, size: float) -> Column:
+    """The number of the column or row of cells in which a coordinate lies; null unless it is finite."""
+    return F.when(is_finite(coordinate), F.floor(F.col(coordinate) / size))
+
+
 def grid_cells(outline: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The cells ``(col, row)`` that each shape reaches, with the ``part`` of it that :func:`contains` needs.
 
@@ -91,13 +96,14 @@ def contains(part: str) -> Column:
 
 def contains_sql(part: str) -> str:
     """:func:`contains` as SQL text, for use inside lambdas. A point on the border turns the count into null."""
+    on_border = "e.is_border AND lon >= least(e.x1, e.x2) AND lon <= greatest(e.x1, e.x2)"
     return f"""
         CASE WHEN {part}.edges IS NULL THEN {part} IS NOT NULL
         ELSE aggregate({part}.edges, {part}.beyond, (crossed, e) ->
             IF(lat < e.low OR lat > e.high, crossed,
                CASE signum((e.x2 - e.x1) * (lat - e.y1) - (lon - e.x1) * (e.y2 - e.y1))
                    WHEN 1 THEN crossed + int(lat < e.high)
-                   WHEN 0 THEN IF(e.is_border AND lon >= least(e.x1, e.x2) AND lon <= greatest(e.x1, e.x2), NULL, crossed)
+                   WHEN 0 THEN IF({on_border}, NULL, crossed)
                    ELSE crossed END)) % 2 <=> 1
         END"""
 
@@ -122,9 +128,7 @@ class ShapeGrid:
     def lookup(self, cells: DataFrame, how: str = "inner", coarseness: int = 1) -> DataFrame:
         """Join the points to rows that are keyed by ``col`` and ``row`` and are no bulkier than the grid's own."""
         size = self.size * coarseness
-        placed = self.points.withColumns(
-            {cell: F.when(is_finite(axis), F.floor(F.col(axis) / size)) for cell, axis in (("col", "lon"), ("row", "lat"))}
-        )
+        placed = self.points.withColumns({"col": cell_of("lon", size), "row": cell_of("lat", size)})
         if self._broadcast:
             return placed.join(F.broadcast(cells), ["col", "row"], how)
         return salted_join(placed, cells, ["col", "row"], how)

@@ -128,6 +128,8 @@ def subdivide_zones(
         lambda: Checkpoint(zones.groupBy("zone_id").agg(F.sum(F.size("vertices")).alias("n")), mean=F.avg("n")),
     )
     log.info("mean vertices: %s per zone, %s per piece, %s at most", whole.metrics["mean"], *cut.metrics.values())
+    if (cut.metrics["most"] or 0) > max_vertices:
+        log.warning("some pieces cannot be cut down to %d vertices", max_vertices)
 
     pieces = table.read()
     parts = [

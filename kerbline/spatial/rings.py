@@ -33,8 +33,9 @@ def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def tidy(rings: DataFrame) -> DataFrame:
     """The rings without null or non-finite vertices, and with the last vertex repeating the first."""
     usable = F.filter("vertices", lambda vertex: is_finite(vertex.x) & is_finite(vertex.y))
-    closed = "IF(get(vertices, 0) <=> get(vertices, size(vertices) - 1), vertices, concat(vertices, slice(vertices, 1, 1)))"
-    return rings.withColumn("vertices", usable).withColumn("vertices", F.expr(closed))
+    is_closed = "get(vertices, 0) <=> get(vertices, size(vertices) - 1)"
+    closed = F.expr(f"IF({is_closed}, vertices, concat(vertices, slice(vertices, 1, 1)))")
+    return rings.withColumn("vertices", usable).withColumn("vertices", closed)
 
 
 def signed_area(vertices: str) -> Column:

@@ -43,6 +43,13 @@ SELECT zone_id, candidates, coalesce(points, 0) AS inside, candidates - inside A
 FROM boxed LEFT JOIN ({POINTS_PER_ZONE}) USING (zone_id)
 """
 
+POINT_QUOTAS = """
+SELECT pu_zone_id, greatest(1, count(*) // 20)
+FROM trips
+WHERE pu_zone_id IN (SELECT zone_id FROM zone_rings WHERE srid = 4326)
+GROUP BY pu_zone_id
+"""
+
 ZONE_EXTENT_CHECK = """
 SELECT srid, count(DISTINCT zone_id) AS zones, count(*) AS rings, CAST(sum(len(ring)) AS BIGINT) AS vertices,
        min(list_min(xs)) AS min_x, max(list_max(xs)) AS max_x, min(list_min(ys)) AS min_y, max(list_max(ys)) AS max_y,

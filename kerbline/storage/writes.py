@@ -41,16 +41,15 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Tab
     return table
 
 
-def overwrite_partitions(table: Table, rows: DataFrame, also: Collection[str] = ()) -> set[str | None]:
+def overwrite_partitions(table: Table, rows: DataFrame) -> set[str | None]:
     """Replace the partitions that have rows in the batch, leave all others alone, and return the former.
 
-    A partition that should now be empty has no rows to announce it, so name its value in ``also``.
+    A partition that should now be empty has no rows to announce it; that takes :func:`replace_where`.
     """
     folders = _stage(table, rows)
-    written = {partition_value(folder) for folder in folders}
-    replaced = written | set(also)
+    replaced = {partition_value(folder) for folder in folders}
     table.commit(Change("overwrite", folders, lambda folder: partition_value(folder) in replaced))
-    return written
+    return replaced
 
 
 def merge(table: Table, source: DataFrame, keys: Sequence[str], update: Sequence[str]) -> None:

@@ -87,6 +87,15 @@ FROM trip_log
 GROUP BY log_partition
 """
 
+LOG_REPLAY = """
+SELECT unnest(['first', 'replayed']) AS run, log_partition, count(*) AS records, min(log_offset) AS first_offset,
+       max(log_offset) AS last_offset, CAST(coalesce(sum(length(line)), 0) AS BIGINT) AS characters
+FROM trip_log
+GROUP BY log_partition
+UNION ALL
+SELECT DISTINCT 'resumed', log_partition, 0, NULL, NULL, 0 FROM trip_log
+"""
+
 COMPACT_TRIP_LOG = """
 SELECT log_partition, event_key, log_offset, substr(line, strpos(line, ':') + 1) AS event_value,
        count(*) OVER same_key - 1 AS superseded

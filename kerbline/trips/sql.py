@@ -11,6 +11,39 @@ FROM trips_raw
 WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2024-02-01'
 """
 
+# Ids and derived drivers are not stated. Going through text rounds a number as it is written, not as it is stored.
+LOADED_TRIPS = """
+SELECT tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts, pulocationid AS pu_zone_id,
+       dolocationid AS do_zone_id, CAST(trunc(passenger_count) AS SMALLINT) AS passengers,
+       trip_distance::VARCHAR::DECIMAL(8, 2) AS distance_mi, fare_amount::VARCHAR::DECIMAL(10, 2) AS fare_amount,
+       tip_amount::VARCHAR::DECIMAL(10, 2) AS tip_amount, total_amount::VARCHAR::DECIMAL(10, 2) AS total_amount,
+       CAST(payment_type AS SMALLINT) AS payment_type
+FROM trips_raw
+WHERE COLUMNS('locationid|datetime') IS NOT NULL
+  AND coalesce(trunc(COLUMNS('passenger_count|payment_type')), 0) BETWEEN -32768 AND 32767
+  AND coalesce(abs(COLUMNS('_amount')), 0) < 99999999.995
+  AND coalesce(abs(trip_distance), 0) < 999999.995
+"""
+
+ENRICHED_TRIPS = f"""
+SELECT pulocationid AS zone_id, city, total_amount AS fare, tpep_pickup_datetime AS pickup_ts
+FROM trips_raw JOIN ({ZONE_CITIES}) AS zones ON locationid = pulocationid
+WHERE total_amount BETWEEN 0 AND 500
+"""
+
+# The exact figures that the sketches estimate.
+DISTINCT_COUNTS_BY_ZONE = """
+SELECT pu_zone_id, count(*), count(DISTINCT driver_id), count(DISTINCT do_zone_id)
+FROM trips
+GROUP BY ROLLUP (pu_zone_id)
+"""
+
+TRIPS_PER_KEY = """
+SELECT 'driver_id', driver_id, count(*) FROM trips WHERE driver_id IS NOT NULL GROUP BY driver_id
+UNION ALL
+SELECT 'pu_zone_id', pu_zone_id, count(*) FROM trips GROUP BY pu_zone_id
+"""
+
 RAW_ZONE_SUMMARY = """
 SELECT pulocationid, count(*) AS trips, avg(total_amount) AS avg_fare FROM trips_raw GROUP BY pulocationid
 """

@@ -1,8 +1,10 @@
 """Helpers for the tests: small tables, files that arrive one by one, and comparisons with SQL."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -10,7 +12,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +36,13 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text if "-" in text else f"2024-01-15 {text}")
 
 
+def change(lsn: int, trip_id: int, op: str, fare: float | None = None, day: int = 15, was: float | None = None) -> dict:
+    """A row of the change feed that leaves a trip with this ``fare``, committed on a day in January."""
+    before, after = (f and {"trip_id": trip_id, "pu_zone_id": 1, "fare": f, "status": "paid"} for f in (was, fare))
+    committed_at = datetime(2024, 1, day, 12)
+    return dict(lsn=lsn, trip_id=trip_id, op=op, before_row=before, after_row=after, committed_at=committed_at)
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Sequence | dict]) -> None:
     """Write rows of an input table as one Parquet file. Columns that a dict leaves out are null."""
     schema = StructType.fromDDL(SCHEMAS[table])
@@ -52,6 +63,28 @@ def deliver(inbox: Path, table: str, rows: Iterable[Sequence | dict]) -> None:
     write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
 
 
+def parquet_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*.parquet"))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The text of the physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that come from the busiest task of the last stage."""
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def cases(*pairs: tuple[Callable, str]) -> pytest.MarkDecorator:
+    """Runs a test for each ``job`` with the SQL that states what is ``expected`` of it."""
+    return pytest.mark.parametrize(("job", "expected"), pairs, ids=[job.__name__ for job, _ in pairs])
+
+
 @cache
 def _database(data_dir: str):
     database = duckdb.connect()

@@ -12,8 +12,9 @@ from kerbline.cdc.silver import SilverTrips, as_versions
 from kerbline.functions.numbers import total
 from kerbline.functions.time import DAY, moment
 from kerbline.sources.literals import literal_rows
+from kerbline.storage.manifest import Snapshot
 from kerbline.storage.scratch import output_folder
-from kerbline.storage.table import MIN_RETENTION, Snapshot
+from kerbline.storage.table import MIN_RETENTION
 
 log = logging.getLogger(__name__)
 

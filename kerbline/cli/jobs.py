@@ -18,7 +18,6 @@ JOBS = (
     raw.normalise_trips,
     raw.enrich_raw_trips,
     raw.raw_zone_summary,
-    raw.derived_fleet_fares,
     quality.trip_quality_checks,
     quality.repeated_raw_trips,
     events.export_trip_events,

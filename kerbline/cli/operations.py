@@ -79,7 +79,10 @@ def backfill(
 
 def stream_fares(spark: SparkSession, source: str, sink: str, progress: str, text: bool = False) -> DataFrame:
     """Append closed fare windows to a JSON sink. The source is Parquet, kafka://servers/topic or text lines."""
-    return windows.emit_closed_windows((stream_lines if text else stream_log)(spark, source), sink, progress)
+    records = stream_lines(spark, source) if text else stream_log(spark, source)
+    emitted = windows.emit_closed_windows(records, sink, progress)
+    windows.check_sink(emitted)
+    return emitted
 
 
 def live_fares(spark: SparkSession, source: str, table: str, grace: timedelta = timedelta(0)) -> DataFrame:

@@ -65,9 +65,13 @@ def json_object(text: ColumnOrName, fields: Sequence[str], convert: Callable[[Co
         f"array<struct<{schema}, __seal: bigint>>",
         _STRICT_JSON,
     )
+
+    def checked(elements: Column) -> Column:
+        first, second = F.get(elements, 0), F.get(elements, 1)
+        return F.when(first.isNotNull() & (second["__seal"] == seal), convert(first))
+
     # ``transform`` over a one-element array names the parsed value, so that it is computed only once.
-    checked = F.transform(F.array(parsed), lambda p: F.when(F.get(p, 1)["__seal"] == seal, convert(F.get(p, 0))))
-    return F.get(checked, 0)
+    return F.get(F.transform(F.array(parsed), checked), 0)
 
 
 def json_string(value: Column) -> Column:

@@ -16,7 +16,8 @@ from kerbline.session import side_by_side
 from kerbline.sources.inventory import partition_sizes
 from kerbline.sources.literals import literal_rows
 from kerbline.storage.keyed_table import is_keyed
-from kerbline.storage.table import Change, CommitConflict, Table, partition_value
+from kerbline.storage.manifest import Change
+from kerbline.storage.table import CommitConflict, Table, partition_value
 
 log = logging.getLogger(__name__)
 

@@ -16,8 +16,9 @@ from kerbline.session import side_by_side
 from kerbline.sources import catalog
 from kerbline.sources.inventory import file_totals, table_files
 from kerbline.sources.literals import literal_rows
+from kerbline.storage.manifest import Change
 from kerbline.storage.scratch import output_folder
-from kerbline.storage.table import Change, Table
+from kerbline.storage.table import Table
 from kerbline.trips.raw import normalise_trips
 
 log = logging.getLogger(__name__)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.operators.keyed import latest_per_key
-from kerbline.storage.table import MIN_RETENTION, Change, Expiry, Table
+from kerbline.storage.manifest import Change
+from kerbline.storage.table import MIN_RETENTION, Expiry, Table
 
 
 class KeyedTable:

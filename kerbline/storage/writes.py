@@ -9,7 +9,8 @@ from pyspark.sql.types import IntegralType
 
 from kerbline.operators.keyed import upsert
 from kerbline.operators.partitioning import by_folder
-from kerbline.storage.table import Change, CommitConflict, Table, partition_value
+from kerbline.storage.manifest import Change
+from kerbline.storage.table import CommitConflict, Table, partition_value
 
 log = logging.getLogger(__name__)
 

@@ -7,8 +7,9 @@ from kerbline.functions.numbers import total
 from kerbline.sources.parquet import table_path
 from kerbline.sources.schemas import SCHEMAS
 from kerbline.storage import writes
+from kerbline.storage.manifest import Change
 from kerbline.storage.scratch import output_folder
-from kerbline.storage.table import Change, Table
+from kerbline.storage.table import Table
 from kerbline.streaming import runner
 from kerbline.streaming.log import stream_log
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.time import floor_micros, micros, to_micros
 from kerbline.operators.sequences import Sequences, earlier_max
 from kerbline.plans.measures import Measured
-from kerbline.storage.table import Change, Table
+from kerbline.storage.manifest import Change
+from kerbline.storage.table import Table
 from kerbline.streaming import runner
 from kerbline.streaming.events import accepted_events
 from kerbline.streaming.log import read_log

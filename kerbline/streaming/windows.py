@@ -19,6 +19,7 @@ from kerbline.functions.time import (
     span,
     to_micros,
 )
+from kerbline.operators.checks import require_unique
 from kerbline.sources.parquet import read_table, table_path
 from kerbline.storage.scratch import Checkpoint, output_folder
 from kerbline.streaming import runner
@@ -94,6 +95,11 @@ def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(_EMITTED).json(sink)
 
 
+def check_sink(windows: DataFrame) -> None:
+    """Raise if a window and city has been emitted twice."""
+    require_unique(windows, ["window_start", "city"], "the sink")
+
+
 def reconcile(emitted: DataFrame, events: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFrame:
     """A stream's emitted windows beside a batch answer over all its events, with the reason for each difference.
 

@@ -25,7 +25,6 @@ PUBLISHED_NAMES = {
 }
 
 FLEET_SIZE = 8000
-LICENCE_CLASSES = ["hack", "livery", "black-car"]
 
 
 def renamed(raw: DataFrame) -> DataFrame:
@@ -66,16 +65,6 @@ def enrich(raw: DataFrame, zones: DataFrame, fleet_size: int = FLEET_SIZE) -> Da
     )
 
 
-def derived_fleet(spark: SparkSession, size: int = FLEET_SIZE) -> DataFrame:
-    """The dimension that goes with :func:`enrich`: a name and, in rotation, a licence class for each derived id."""
-    licence_class = F.get(F.lit(LICENCE_CLASSES), (F.col("id") % len(LICENCE_CLASSES)).cast("int"))
-    return spark.range(size).select(
-        F.col("id").alias("driver_id"),
-        F.format_string("driver-%d", "id").alias("driver_name"),
-        licence_class.alias("licence_class"),
-    )
-
-
 def normalise_trips(spark: SparkSession, data_dir: str, period: Interval = defaults.MONTH) -> DataFrame:
     """The month's raw trips with tidy names and types, without strays from other months."""
     return normalise(read_table(spark, data_dir, "trips_raw"), period)
@@ -86,17 +75,6 @@ def enrich_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_table(spark, data_dir, "trips_raw"), read_table(spark, data_dir, "zone_lookup"))
 
 
-def derived_fleet_fares(spark: SparkSession, data_dir: str, fleet_size: int = FLEET_SIZE) -> DataFrame:
-    """Fares and trips per city and licence class straight from the raw file, by way of the derived drivers."""
-    facts = enrich(read_table(spark, data_dir, "trips_raw"), read_table(spark, data_dir, "zone_lookup"), fleet_size)
-    per_driver = facts.groupBy("driver_id", "city").agg(F.sum("fare").alias("fare"), F.count("*").alias("trips"))
-    return (
-        per_driver.join(derived_fleet(spark, fleet_size), "driver_id")
-        .groupBy("city", "licence_class")
-        .agg(F.sum("fare").alias("total_fare"), F.sum("trips").alias("trips"))
-    )
-
-
 def raw_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and average total per pickup zone, through a table declared over the raw files where they lie."""
     location = table_path(data_dir, "trips_raw")

@@ -18,7 +18,8 @@ from kerbline.sources.literals import literal_rows
 from kerbline.sources.parquet import read_table
 from kerbline.storage import writes
 from kerbline.storage.keyed_table import KeyedTable
-from kerbline.storage.table import Change, Table
+from kerbline.storage.manifest import Change
+from kerbline.storage.table import Table
 from tests.support import assert_matches_sql, assert_rows, parquet_files, rows_of
 
 

@@ -10,8 +10,9 @@ from kerbline.session import settings, side_by_side
 from kerbline.sources.literals import literal_rows
 from kerbline.storage import files, writes
 from kerbline.storage.keyed_table import KeyedTable, open_table
+from kerbline.storage.manifest import Change
 from kerbline.storage.scratch import CHECKPOINT_DIR, Checkpoint
-from kerbline.storage.table import Change, CommitConflict, Table, UnknownSnapshot
+from kerbline.storage.table import CommitConflict, Table, UnknownSnapshot
 from tests.support import assert_rows, parquet_files
 
 SCHEMA = "id bigint, fare int, dt date"

@@ -1,6 +1,6 @@
 import json
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -96,13 +96,6 @@ def test_enriched_trips_get_unique_ids_and_drivers_by_zone_and_minute(spark, dat
     assert {row.driver_id // 1000 for row in rows} == set(range(8))
 
 
-def test_derived_fleet_fares_total_the_enriched_trips(spark, data_dir):
-    groups = defaultdict(list)
-    for trip in raw.enrich_raw_trips(spark, data_dir).collect():
-        groups[trip.city, raw.LICENCE_CLASSES[trip.driver_id % 3]].append(trip.fare)
-    assert_rows(raw.derived_fleet_fares(spark, data_dir), [(*key, sum(f), len(f)) for key, f in groups.items()])
-
-
 def test_exported_lines_are_in_number_order_and_hold_the_events(spark, tmp_path):
     oddities = [
         {"total_amount": 2.675, "tpep_pickup_datetime": at("08:59:59.9")},

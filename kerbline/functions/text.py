@@ -12,7 +12,8 @@ NULL_TOKEN = "\\N"
 # Possessive quantifiers keep the JVM's matcher from recursing once per character of a long field.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _CSV_RECORD = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_OBJECT_WITH_SOUND_STRINGS = rf"""\A\s*+\{{(?:[^"']++|{_JSON_STRING})*+\z"""
 
 
 def without_null_token(text: ColumnOrName) -> Column:
@@ -51,27 +52,24 @@ def keyed_json_line(key: ColumnOrName, fields: Sequence[ColumnOrName]) -> Column
     return F.concat(as_column(key), F.lit(":"), F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
 
 
-def json_object(text: ColumnOrName, fields: Sequence[str], convert: Callable[[Column], Column]) -> Column:
-    """What ``convert`` makes of the named fields, a struct of variants; null unless the text is one JSON object.
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one valid JSON object.
 
-    ``from_json`` stops reading at the end of the first value and so accepts trailing junk. Here the text is
-    parsed as the first element of an array whose second element, a hash of the text, must be reached too.
+    Spark's parsers accept single quotes and raw control characters, so strings are tested by a pattern. They also
+    ignore whatever follows the first value, so the text is put first in an array whose second element, a hash of
+    the text, must be reached.
     """
     text = as_column(text)
-    seal = F.xxhash64(text)
-    schema = ", ".join(f"`{name}`: variant" for name in fields)
-    parsed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',{"__seal":'), seal.cast("string"), F.lit("}]")),
-        f"array<struct<{schema}, __seal: bigint>>",
-        _STRICT_JSON,
-    )
-
-    def checked(elements: Column) -> Column:
-        first, second = F.get(elements, 0), F.get(elements, 1)
-        return F.when(first.isNotNull() & (second["__seal"] == seal), convert(first))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return text.rlike(_OBJECT_WITH_SOUND_STRINGS) & F.get_json_object(sealed, "$[1]").eqNullSafe(seal)
+
 
+def json_object(text: ColumnOrName, fields: Sequence[str], convert: Callable[[Column], Column]) -> Column:
+    """What ``convert`` makes of the named fields, a struct of variants; null unless the text is one JSON object."""
+    parsed = F.from_json(text, ", ".join(f"`{name}` variant" for name in fields))
     # ``transform`` over a one-element array names the parsed value, so that it is computed only once.
-    return F.get(F.transform(F.array(parsed), checked), 0)
+    return F.when(is_json_object(text), F.get(F.transform(F.array(parsed), convert), 0))
 
 
 def json_string(value: Column) -> Column:

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import total
+from kerbline.storage.scratch import materialize
 
 # With fewer values than this, folders skip little; with more, they hold files that are too small.
 FOLDER_VALUES = (8, 4000)
 
-_LITERALS_AND_COMMENTS = r"'(?:[^']++|'')*+'|--[^\n]*+|/\*(?s:.*?)\*/"
+_LITERALS_AND_COMMENTS = r"'(?:[^']++|'')*+'|--[^\n]*+|/\*(?s:.*?)\*/|[0-9](?<!\w.)[0-9.]*+"
 _SELECT_LISTS = r"(?s)\bselect\b.*?\bfrom\b"
 _CLAUSE_ENDS = r"group\s+by|order\s+by|having|limit|qualify|window|union|intersect|except"
 _WHERE_CLAUSES = rf"(?s)\bwhere\b(.*?)(?=\b(?:{_CLAUSE_ENDS})\b|;|\z)"
@@ -31,23 +32,23 @@ _USES = {
 
 def filter_usage(query_log: DataFrame, table: str, columns: Sequence[str], text: str = "query_text") -> DataFrame:
     """For each column: how many of the queries on ``table`` filter on it, in which ways, and their share."""
-    code = F.translate(F.lower(F.regexp_replace(text, _LITERALS_AND_COMMENTS, " ")), '"`', "")
+    # Without their literals, millions of queries come down to a few shapes, and only those are searched.
+    shapes = materialize(query_log.groupBy(F.regexp_replace(text, _LITERALS_AND_COMMENTS, " ").alias("shape")).count())
+    code = F.translate(F.lower("shape"), '"`', "")
     on_table = code.rlike(rf"(?:\bfrom|\bjoin|,)\s+(?:\w+\.)*{re.escape(table.lower())}\b")
     clauses = F.regexp_extract_all(F.regexp_replace(code, _SELECT_LISTS, " "), F.lit(_WHERE_CLAUSES), 1)
-    # Without their numbers, millions of queries come down to a few shapes, and only those are searched.
-    shape = F.regexp_replace(F.array_join(clauses, " ; "), r"\b[0-9]+\b", "0")
-    shapes = query_log.where(on_table).groupBy(shape.alias("shape")).agg(F.count("*").alias("copies"))
+    filters = shapes.where(on_table).select(F.array_join(clauses, " ; ").alias("filters"), "count")
 
     def uses(column: str) -> Column:
         patterns = {use: pattern.format(column=re.escape(column.lower())) for use, pattern in _USES.items()}
-        found = (F.col("shape").rlike(pattern).alias(use) for use, pattern in patterns.items())
+        found = (F.col("filters").rlike(pattern).alias(use) for use, pattern in patterns.items())
         return F.struct(F.lit(column).alias("column_name"), *found)
 
-    counts = {use: total(F.when(F.col(use), F.col("copies"))) for use in _USES}
+    counts = {use: total(F.when(F.col(use), F.col("count"))) for use in _USES}
     return (
-        shapes.select("copies", F.inline(F.array(*map(uses, columns))))
+        filters.select("count", F.inline(F.array(*map(uses, columns))))
         .groupBy("column_name")
-        .agg(*(count.alias(use) for use, count in counts.items()), (counts["queries"] / total("copies")).alias("share"))
+        .agg(*(count.alias(use) for use, count in counts.items()), (counts["queries"] / total("count")).alias("share"))
     )
 
 

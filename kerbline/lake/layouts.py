@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from kerbline import defaults
 from kerbline.functions.time import Interval
-from kerbline.operators.partitioning import by_folder
 from kerbline.session import side_by_side
 from kerbline.sources import catalog
 from kerbline.sources.inventory import file_totals, table_files
 from kerbline.sources.literals import literal_rows
-from kerbline.storage.manifest import Change
+from kerbline.storage import writes
 from kerbline.storage.scratch import output_folder
 from kerbline.storage.table import Table
 from kerbline.trips.raw import normalise_trips
@@ -51,13 +50,9 @@ _MEASURES = """
 
 def write_layout(rows: DataFrame, lake: str, layout: Layout, row_group_bytes: int = ROW_GROUP_BYTES) -> Table:
     """Make the rows the content of the layout's table under ``lake``, in place of whatever it held."""
-    table = Table.create(rows.sparkSession, f"{lake}/{layout.name}", rows.schema, layout.partition_by)
-    arranged = by_folder(rows, layout.partition_by)
-    if layout.sort_by:
-        # The writer needs its rows in folder order, and would otherwise sort them again and undo this.
-        arranged = arranged.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-    folders = table.stage(arranged, {"parquet.block.size": row_group_bytes})
-    table.commit(Change("overwrite", folders, remove=lambda folder: True))
+    options = {"sort_by": list(layout.sort_by), "row_group_bytes": row_group_bytes}
+    table = Table.create(rows.sparkSession, f"{lake}/{layout.name}", rows.schema, layout.partition_by, **options)
+    writes.overwrite(table, rows)
     return table
 
 

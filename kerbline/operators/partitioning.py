@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from kerbline.plans.sizes import MEGABYTE, input_bytes
-from kerbline.session import cores
+from kerbline.session import cores, shuffle_partitions
 
 _TASK_BYTES = 32 * MEGABYTE
 _TRIVIAL_BYTES = MEGABYTE // 2
 
+# A few dozen folders hash unevenly onto as many tasks as there are cores. Smaller lots can be merged evenly.
+_LOTS_PER_CORE = 8
+
 
 def spread(rows: DataFrame, *identity: str) -> DataFrame:
     """Give every core a share of a modest input before costly work on each row, such as parsing.
@@ -29,6 +32,7 @@ def by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     if not columns:
         return rows
+    spark = rows.sparkSession
     if input_bytes(rows) < _TASK_BYTES:
-        return rows.repartition(cores(rows.sparkSession), *columns)
-    return rows.hint("rebalance", *columns)
+        return rows.repartition(cores(spark), *columns)
+    return rows.hint("rebalance", max(shuffle_partitions(spark), _LOTS_PER_CORE * cores(spark)), *columns)

@@ -13,11 +13,9 @@ SHARED_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": False, "spark.sql
 
 DEFAULTS = {
     **SHARED_GENERATED_CODE,
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.ui.enabled": "false",
+    "spark.ui.enabled": False,
     # Recording a Python call site for every column expression triples the time that plans take to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": False,
 }
 
 _settings_lock = threading.Lock()
@@ -59,6 +57,8 @@ def side_session(spark: SparkSession, values: Mapping[str, object]) -> SparkSess
     side = spark.newSession()
     inherited = side.conf.getAll
     changed = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
+    # The original may have been given core settings, such as the checkpoint folder, which ``set`` would refuse.
+    side.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     for key, value in {**changed, **values}.items():
         side.conf.set(key, str(value))
     return side

@@ -28,13 +28,12 @@ def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     with listing_tasks(spark):
         rows = spark.read.schema("_none int").option("recursiveFileLookup", True).parquet(*patterns)
         objects = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
-    file, size = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")
-    counted = rows.select(file, size, F.lit(1).alias("rows"))
-    listed = objects.select(file, size, F.lit(0).alias("rows"))
+    file = F.col("_metadata.file_path").alias("file")
     return (
-        counted.unionByName(listed)
-        .groupBy("file", "bytes")
-        .agg(F.sum("rows").alias("row_count"))
+        objects.select(file, "length")
+        .unionByName(rows.select(file).groupBy("file").count(), allowMissingColumns=True)
+        .groupBy("file")
+        .agg(F.max("length").alias("bytes"), total("count").alias("row_count"))
         .withColumn("file", F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
     )
 

@@ -23,7 +23,7 @@ MAX_BROADCAST_ENTRIES = 3_000_000
 SMALLEST_CELL = 2.0**-30
 
 # More points repay a finer grid, in which fewer of them are near a border.
-_POINT_BYTES_PER_CELL = 256
+_POINT_BYTES_PER_CELL = 64
 _CELL_RANGE = (1 << 16, 1 << 21)
 
 # An edge is crossed between the heights ``low`` and ``high``, on the rising line through (x1, y1) and (x2, y2).

@@ -9,7 +9,7 @@ from kerbline.functions.numbers import total
 from kerbline.operators.numbering import number_rows
 from kerbline.operators.skew import salted_join
 from kerbline.plans.measures import Measured
-from kerbline.session import shuffle_partitions, side_by_side
+from kerbline.session import cores, side_by_side
 from kerbline.sources.parquet import read_table
 from kerbline.spatial.grid import MAX_BROADCAST_ENTRIES, SMALLEST_CELL, ShapeGrid, contains, grid_cells
 from kerbline.spatial.rings import bounding_boxes, read_zones, sides, signed_area
@@ -116,7 +116,7 @@ def scatter(quotas: DataFrame, zones: DataFrame, seed: int = 0) -> DataFrame:
 def _point_ids(zones: DataFrame) -> DataFrame:
     """A row for each of the ``points`` of each zone. A busy zone's are spelled out in chunks, by many tasks."""
     chunks = zones.withColumn("first", F.expr(f"explode(sequence(0, points - 1, {_POINTS_PER_CHUNK}))"))
-    serials = chunks.repartition(shuffle_partitions(zones.sparkSession), "zone_id", "first").withColumn(
+    serials = chunks.repartition(cores(zones.sparkSession), "zone_id", "first").withColumn(
         "serial", F.expr(f"explode(sequence(first, least(first + {_POINTS_PER_CHUNK}, points) - 1))")
     )
     return serials.selectExpr(f"shiftleft(zone_no, {_SERIAL_BITS}) + serial AS point_id", "zone_id", "cell_count")

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.operators.keyed import latest_per_key
+from kerbline.plans.sizes import fits_broadcast, input_bytes
 from kerbline.storage.manifest import Change
 from kerbline.storage.table import MIN_RETENTION, Expiry, Table
 
+# A first folder this many times the size of all later ones is cheaper to read twice than to shuffle.
+_LARGE_BASE = 4
+
 
 class KeyedTable:
     """Upserts that cost as much as the batch, not as much as the table.
@@ -33,10 +37,20 @@ class KeyedTable:
         self.table = Table.create(spark, path, schema, keys=self.keys, sequence=self.sequence)
 
     def read(self, snapshot_id: int | None = None) -> DataFrame:
-        """One row per key. Filters on the key columns reach the files."""
+        """One row per key. Filters on the key columns reach the files.
+
+        While the batches since the last fold are small, only the rows that they concern are shuffled.
+        """
         folders = self.table.folders(snapshot_id)
-        rows = self.table.scan(folders)
-        return self._newest(rows) if len(folders) > 1 else rows
+        if len(folders) < 2:
+            return self.table.scan(folders)
+        base, batches = self.table.scan(folders[:1]), self.table.scan(folders[1:])
+        changed = batches.select(F.struct(*self.keys).alias("_changed"))
+        if input_bytes(base) < _LARGE_BASE * input_bytes(batches) or not fits_broadcast(changed):
+            return self._newest(base.unionByName(batches))
+        is_changed = F.struct(*self.keys) == F.col("_changed")
+        touched, untouched = (base.join(F.broadcast(changed), is_changed, how) for how in ("semi", "anti"))
+        return untouched.unionByName(self._newest(touched.unionByName(batches)))
 
     def history(self) -> DataFrame:
         """Each version that some snapshot shows: it is the key's newest from ``since`` to before ``until``.

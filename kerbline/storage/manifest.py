@@ -95,4 +95,4 @@ class Manifest:
     def substituting(self, old: Collection[str], new: Collection[str]) -> "Manifest":
         """The manifest in which every snapshot reads the ``new`` folders in place of the ``old`` ones."""
         kept = [span for span in self.spans if span.folder not in old]
-        return replace(self, spans=kept + [Span(folder, self.snapshots[0].id) for folder in new])
+        return replace(self, spans=[Span(folder, self.snapshots[0].id) for folder in new] + kept)

@@ -11,7 +11,7 @@ from kerbline.operators.profiling import busiest_keys
 from kerbline.operators.skew import MIN_BYTES_SETTING, isolated_join, salted_join
 from kerbline.plans.executed import plan_summary
 from kerbline.plans.sizes import estimated_bytes
-from kerbline.session import shuffle_partitions, side_session
+from kerbline.session import SHARED_GENERATED_CODE, shuffle_partitions, side_session
 from kerbline.sources.literals import literal_rows
 from kerbline.sources.parquet import read_table
 from kerbline.trips.fares import HOT_DRIVERS, reportable_trips
@@ -68,7 +68,7 @@ def standard_setups(partition_bytes: int) -> list[Setup]:
 
 def _measure(spark: SparkSession, data_dir: str, setup: Setup) -> tuple:
     """Run the fares-per-city query in a session of its own and describe the run."""
-    session = side_session(spark, {})
+    session = side_session(spark, SHARED_GENERATED_CODE)
     trips = reportable_trips(read_table(session, data_dir, "trips"), read_table(session, data_dir, "zone_lookup"))
     for key, value in setup.settings.items():
         session.conf.set(key, str(value))

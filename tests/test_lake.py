@@ -123,6 +123,15 @@ def test_a_compaction_that_changes_rows_is_not_published(fragmented, tmp_path, m
     assert fragmented.refresh().current_id == 1 and parquet_files(tmp_path) == before
 
 
+def test_a_sorted_table_stays_sorted_through_appends_and_compaction(spark, tmp_path):
+    rows = spark.range(500).selectExpr("id % 7 AS pu_zone_id", "1D AS total_amount", "DATE '2024-01-08' AS dt")
+    table = write_layout(rows, str(tmp_path), SORTED)
+    writes.append(table, rows)
+    compaction.compact(table)
+    report, in_order = order_report(table)
+    assert in_order and len(table.folders()) == 1 and report.first().row_count == 1000
+
+
 def test_versions_of_keys_are_not_compacted_into_one_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="folded"):
         compaction.compact(KeyedTable(spark, str(tmp_path), "id int, lsn int", ["id"], ["lsn"]).table)

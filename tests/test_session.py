@@ -2,7 +2,8 @@ import threading
 
 import pytest
 
-from kerbline.session import settings, settings_for_one_call, side_by_side, side_session
+from kerbline.session import build_session, settings, settings_for_one_call, side_by_side, side_session
+from kerbline.storage.scratch import CHECKPOINT_DIR
 
 SETTING = "spark.sql.shuffle.partitions"
 UNSET = "spark.kerbline.test.unset"
@@ -32,6 +33,15 @@ def test_a_side_session_inherits_settings_and_keeps_its_own(spark):
     assert (side.conf.get(UNSET), side.conf.get(SETTING), spark.conf.get(SETTING)) == ("inherited", "3", "8")
 
 
+def test_a_side_session_inherits_a_checkpoint_folder_that_was_given_late(spark, tmp_path):
+    original = spark.conf.get(CHECKPOINT_DIR)
+    try:
+        side = side_session(build_session(conf={CHECKPOINT_DIR: str(tmp_path)}), {})
+    finally:
+        build_session(conf={CHECKPOINT_DIR: original})
+    assert side.conf.get(CHECKPOINT_DIR) == str(tmp_path)
+
+
 def test_steps_side_by_side_give_their_results_in_order_and_pass_on_errors(spark):
     assert side_by_side(spark, spark.range(2).count, spark.range(1).count) == [2, 1]
     with pytest.raises(ZeroDivisionError):

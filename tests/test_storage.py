@@ -13,7 +13,7 @@ from kerbline.storage.keyed_table import KeyedTable, open_table
 from kerbline.storage.manifest import Change
 from kerbline.storage.scratch import CHECKPOINT_DIR, Checkpoint
 from kerbline.storage.table import CommitConflict, Table, UnknownSnapshot
-from tests.support import assert_rows, parquet_files
+from tests.support import assert_rows, parquet_files, plan_of
 
 SCHEMA = "id bigint, fare int, dt date"
 MONDAY, TUESDAY = date(2024, 1, 8), date(2024, 1, 9)
@@ -144,6 +144,13 @@ def test_a_keyed_table_keeps_the_newest_version_in_any_order(spark, keyed, rows)
         assert_rows(open_table(spark, keyed.table.path).read(snapshot), [(1, 12, TUESDAY), (2, None, TUESDAY)])
 
 
+def test_small_batches_are_read_without_shuffling_a_large_base(spark, keyed, rows):
+    keyed.upsert(spark.range(20_000).selectExpr("nullif(id, 0) AS id", "0 AS fare", f"DATE '{MONDAY}' AS dt"))
+    keyed.upsert(rows([(None, 1, TUESDAY), (1, 2, TUESDAY), (2, 4, None), (-1, 8, MONDAY)]))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(keyed.read())
+    assert_rows(keyed.read().selectExpr("count(*)", "sum(fare)"), [(20_001, 1 + 2 + 8)])
+
+
 def test_history_shows_each_snapshot_as_it_reads(keyed, rows):
     for batch in [[(1, 1, TUESDAY)], [(1, 2, MONDAY), (2, 3, MONDAY)], [(2, 4, TUESDAY)], [(3, 5, MONDAY)]]:
         keyed.upsert(rows(batch))

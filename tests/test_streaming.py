@@ -1,10 +1,9 @@
 import json
-import random
 import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
-from itertools import count
+from itertools import count, product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,15 +104,15 @@ def decode_in_python(text: str) -> tuple:
 
 
 def test_decoding_agrees_with_a_strict_json_parser(spark):
-    # Made-up lines, corrupted on purpose by replacing random stretches of a sound one.
-    sound = 'trip-1:{"trip_id": "trip-1", "city": "Skél Isle", "fare": 12.5, "event_ts": "2024-02-29 23:59:59.12"}'
+    # Made-up lines, corrupted on purpose by replacing each short stretch of a sound one.
+    plain = 'trip-1:{"trip_id": "trip-1", "city": "Skél Isle", "fare": 12.5, "event_ts": "2024-02-29 23:59:59.12"}'
+    nested = 'k:{"m": {"f": [1]}, "city": [1, {"x": null}], "fare": true, "event_ts": "2024-02-29 23:59:59", "z": -1e3}'
     junk = ["", *'"\\:,{}[] \t\'-+.e0169', "null", "true", "NaN", "\\u00e9", "\\n", '"x"', "{}", ', "fare2": [1]']
-    chance, lines = random.Random(4), {sound, sound + "x", sound + "}", sound + ",{}", sound + "]", "k:", "k:null"}
-    lines |= {sound.replace("12.5", value) for value in ['"12.5"', "true", "1e2", "-0", "[1]", "1" * 40, "NaN"]}
-    lines |= {sound.replace('"trip-1"', value) for value in ["7", "{}", '""']} | {f"k:[{sound[7:]}]", "k:{}"}
-    for _ in range(5000):
-        start = chance.randrange(len(sound))
-        lines.add(sound[:start] + chance.choice(junk) + sound[start + chance.choice([0, 1, 1, 4]) :])
+    lines = {plain + ",{}", plain + ",1]", f"k:[{plain[7:]}]", plain.replace('"', "'"), "k:", "k:null", "k:{}"}
+    lines |= {plain.replace("12.5", value) for value in ['"12.5"', "1E+2", "-0", "1" * 40, '1, "fare": 1']}
+    lines |= {plain.replace('"trip-1"', value) for value in ["7", '""', '"' + "long\\n" * 50_000 + '"']}
+    for sound, insert, removed in product((plain, nested), junk, (0, 1, 4)):
+        lines |= {sound[:start] + insert + sound[start + removed :] for start in range(len(sound) + 1)}
     decoded = events.decode(literal_rows(spark, zip(lines), "line string"))
     assert_rows(decoded, [(text, *decode_in_python(text)) for text in lines])
 

@@ -2,7 +2,5 @@
 
 Building blocks are in ``functions``, ``operators``, ``sources``, ``storage`` and ``plans``. The jobs built
 from them are in ``trips``, ``lake``, ``loads``, ``cdc``, ``dimensions``, ``streaming``, ``graph`` and
-``spatial``.
+``spatial``, and ``cli`` offers them as commands.
 """
-
-__version__ = "0.1.0"

@@ -26,7 +26,7 @@ def land_changes(changes: DataFrame, path: str) -> Table:
     def land(batch: DataFrame, _batch_id: int) -> None:
         writes.insert_missing(bronze, batch.dropDuplicates(), _CHANGE_KEY)
 
-    each_batch(changes, land, f"{path}/progress")
+    each_batch(changes, land, bronze.progress)
     return bronze
 
 

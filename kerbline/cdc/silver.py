@@ -36,7 +36,7 @@ class SilverTrips(KeyedTable):
 
     def follow(self, changes: DataFrame) -> None:
         """Apply whatever a stream of changes has delivered since the last call, by this or an earlier process."""
-        each_batch(changes, lambda batch, _batch_id: self.merge(batch), f"{self.table.path}/progress")
+        each_batch(changes, lambda batch, _batch_id: self.merge(batch), self.table.progress)
 
     def current(self, snapshot_id: int | None = None) -> DataFrame:
         """The trips that exist, now or in an earlier snapshot."""

@@ -44,6 +44,7 @@ JOBS = (
     layouts.two_level_layout,
     sorted_table.write_sorted_lake,
     scans.layout_scan_report,
+    scans.sort_order_scan_report,
     # Loads
     hourly.hourly_trip_load,
     backfill.hourly_backfill,

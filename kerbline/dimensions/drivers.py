@@ -11,7 +11,7 @@ from kerbline.operators.checks import require_none
 from kerbline.operators.skew import HotKeys, lookup_join
 from kerbline.sources.parquet import read_table
 from kerbline.storage import writes
-from kerbline.storage.scratch import output_folder
+from kerbline.storage.scratch import output_folder, short_lived_scratch
 from kerbline.storage.table import Table
 from kerbline.streaming.runner import each_batch
 
@@ -91,11 +91,12 @@ class DriverDimension:
             everything = held.select(*_RECORD).unionByName(arrived)
             return untouched.unionByName(mark(affected.select(*_RECORD).unionByName(arrived), like=everything))
 
-        writes.rewrite(self.table, merged)
+        with short_lived_scratch(self.table.spark):
+            writes.rewrite(self.table, merged)
 
     def follow(self, changes: DataFrame) -> None:
         """Merge whatever a stream of changes has delivered since the last call, by this or an earlier process."""
-        each_batch(changes, lambda batch, _batch_id: self.merge(batch), f"{self.table.path}/progress")
+        each_batch(changes, lambda batch, _batch_id: self.merge(batch), self.table.progress)
 
     def read(self) -> DataFrame:
         """One row per version."""

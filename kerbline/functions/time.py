@@ -90,14 +90,13 @@ class Interval:
         return cls(datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1))
 
     def contains(self, timestamp: ColumnOrName) -> Column:
-        """A range test on the bare column, which reaches the Parquet scan as a wrapped column would not."""
+        """A range test on the bare column, which Spark hands to the source as it would not a function of it."""
         column = as_column(timestamp)
         return (column >= moment(self.start)) & (column < moment(self.end))
 
-    def contains_date(self, day: ColumnOrName) -> Column:
-        """Whether the date's midnight lies in the interval; prunes date folders."""
-        first, after = ((edge + DAY - timedelta.resolution).date() for edge in (self.start, self.end))
-        return (as_column(day) >= F.lit(first)) & (as_column(day) < F.lit(after))
+    def touches_date(self, day: ColumnOrName) -> Column:
+        """Whether some of the date lies in the interval; prunes date folders."""
+        return as_column(day).between(self.start.date(), (self.end - timedelta.resolution).date())
 
     def hours(self) -> list[datetime]:
         """The start of each hour in the interval, which must begin and end on whole hours."""

@@ -8,7 +8,6 @@ See Blondel et al., "Fast unfolding of communities in large networks" (2008), an
 graph clustering using modularity and map equation" (2018).
 """
 
-import itertools
 import logging
 from fractions import Fraction
 
@@ -26,8 +25,9 @@ log = logging.getLogger(__name__)
 _SWEEPS = 5
 _MOVING_PERCENT = 60
 
-# A level that raises modularity by less than this share is the last.
-_MIN_GAIN = 0.02
+# Merging ends when it could add no more than this to modularity, or has added no more for a few levels in a row.
+_NEGLIGIBLE_GAIN = 0.01
+_FUTILE_LEVELS = 3
 
 # A node's id, degree and community.
 _NODE_BYTES = 24
@@ -36,7 +36,8 @@ _NODE_BYTES = 24
 class _Level(Links):
     """An undirected graph as links both ways, each with its ``weight`` and the ``degree`` of its ``dst``.
 
-    A node's link to itself weighs as much as the links inside the community that it stands for.
+    A node's link to itself weighs as much as the links inside the community that it stands for. A link's
+    ``surplus`` is at least the weight that it has beyond what the degrees of its ends would lead one to expect.
     """
 
     def __init__(self, links: DataFrame):
@@ -44,6 +45,7 @@ class _Level(Links):
             links,
             weight=total("weight"),
             inside=total(F.expr("IF(src = dst, weight, 0)")),
+            surplus=total(F.expr("IF(src = dst, 0, surplus)")),
             squares=total(F.expr("IF(src = dst, CAST(degree AS decimal(18, 0)) * degree, NULL)")),
         )
 
@@ -52,7 +54,8 @@ class _Level(Links):
         both_ways = arcs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "1L AS weight").where("src != dst")
         loops = nodes.selectExpr("node AS src", "node AS dst", "0L AS weight")
         links = materialize(both_ways.distinct().unionByName(loops))
-        return cls(lookup_join(links, links.groupBy("dst").agg(F.sum("weight").alias("degree")), ["dst"]))
+        degrees = links.groupBy("dst").agg(F.sum("weight").alias("degree"))
+        return cls(lookup_join(links, degrees, ["dst"]).withColumn("surplus", F.col("weight")))
 
     @property
     def modularity(self) -> float:
@@ -60,6 +63,15 @@ class _Level(Links):
         weight, inside, squares = (int(self.metrics[name]) for name in ("weight", "inside", "squares"))
         return float(Fraction(inside, weight) - Fraction(squares, weight**2)) if weight else 0.0
 
+    @property
+    def headroom(self) -> float:
+        """The most that any merging of nodes could add to modularity."""
+        return self.metrics["surplus"] / self._total_weight
+
+    @property
+    def _total_weight(self) -> int:
+        return max(1, self.metrics["weight"])
+
     def singletons(self) -> DataFrame:
         """A grouping: each ``node`` with its ``degree``, its ``community`` and that one's total degree, ``volume``."""
         return self.nodes().selectExpr("node", "degree", "node AS community", "degree AS volume")
@@ -72,11 +84,15 @@ class _Level(Links):
 
     def contract(self, grouping: DataFrame) -> "_Level":
         """The graph in which each community is one node."""
-        sent = self.leaving(grouping.select("node", "community")).selectExpr("community AS src", "dst", "weight")
-        homes = grouping.selectExpr("node AS dst", "community", "volume")
-        pulls = sent.groupBy("src", "dst").agg(F.sum("weight").alias("weight")) if self.hubs else sent
-        between = lookup_join(pulls, homes, ["dst"], hot=self.hubs).groupBy("src", F.col("community").alias("dst"))
-        return _Level(between.agg(F.sum("weight").alias("weight"), F.max("volume").alias("degree")))
+        sent = self.leaving(grouping).selectExpr("community AS src", "volume AS src_degree", "dst", "weight")
+        homes = grouping.selectExpr("node AS dst", "community", "volume AS degree")
+        between = (
+            lookup_join(sent, homes, ["dst"], hot=self.hubs)
+            .groupBy("src", "src_degree", F.expr("community AS dst"), "degree")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        surplus = f"greatest(0, ceil(weight - double(src_degree) * degree / {self._total_weight})) AS surplus"
+        return _Level(between.selectExpr("src", "dst", "weight", "degree", surplus))
 
     def with_volumes(self, members: DataFrame) -> DataFrame:
         """Add to each node the ``volume`` of its community."""
@@ -95,29 +111,32 @@ class _Level(Links):
         choices = offers.groupBy("dst", "degree", "community", "volume").agg(
             F.expr("sum(IF(src = dst, 0, weight)) AS pull"), F.expr("bool_or(src = dst) AS is_own")
         )
-        gain = f"pull - double(degree) * (volume - IF(is_own, degree, 0)) / {max(1, self.metrics['weight'])}"
+        gain = f"pull - double(degree) * (volume - IF(is_own, degree, 0)) / {self._total_weight}"
         best = F.expr(f"max(struct({gain}, is_own, community)).community AS community")
         return choices.groupBy(F.expr("dst AS node"), "degree").agg(best)
 
 
 def _coarsen(base: _Level) -> tuple[Checkpoint, float]:
-    """Merge communities level by level while that pays; give the grouping of the base and its modularity."""
-    level, modularity, members = base, base.modularity, base.singletons().drop("volume")
-    for depth in itertools.count(1):
+    """Merge communities level by level while that may pay; give the grouping of the base and its modularity."""
+    level, members = base, base.singletons().drop("volume")
+    depth = futile = 0
+    while level.headroom > _NEGLIGIBLE_GAIN and futile < _FUTILE_LEVELS:
+        depth += 1
         merges = level.improve(level.singletons(), f"level {depth}").rows
-        finer, level = level, level.contract(merges)
-        if finer is not base:
-            finer.release()
-        log.info("level %d: %d communities, modularity %.4f", depth, level.metrics["nodes"], level.modularity)
+        spare = coarser = level.contract(merges)
+        log.info("level %d: %d communities, modularity %.4f", depth, coarser.metrics["nodes"], coarser.modularity)
 
-        gain = level.modularity - modularity
+        gain = coarser.modularity - level.modularity
+        futile = futile + 1 if gain < _NEGLIGIBLE_GAIN else 0
         if gain > 0:
             merged = lookup_join(members, merges.selectExpr("node AS community", "community AS merged"), ["community"])
-            members, modularity = merged.selectExpr("node", "degree", "merged AS community"), level.modularity
-        # Any graph has a grouping with a modularity of 0, so less than that only means unlucky sweeps.
-        if 0 <= modularity and gain <= _MIN_GAIN * modularity:
-            level.release()
-            return Checkpoint(base.with_volumes(members)), modularity
+            members = merged.selectExpr("node", "degree", "merged AS community")
+            spare, level = level, coarser
+        if spare is not base:
+            spare.release()
+    if level is not base:
+        level.release()
+    return Checkpoint(base.with_volumes(members)), level.modularity
 
 
 def louvain(nodes: DataFrame, arcs: DataFrame) -> tuple[DataFrame, float]:

@@ -64,7 +64,7 @@ def register_layout(table: Table, name: str) -> DataFrame:
 
 def zone_week(trips: DataFrame, zone: int, week: Interval) -> DataFrame:
     """The question by which layouts are judged: one zone's trips in one week, and their average total."""
-    wanted = trips.where((F.col("pu_zone_id") == zone) & week.contains_date("dt"))
+    wanted = trips.where((F.col("pu_zone_id") == zone) & week.touches_date("dt"))
     return wanted.agg(F.count("*").alias("week_trips"), F.avg("total_amount").alias("week_avg_total"))
 
 

@@ -1,4 +1,4 @@
-"""How much of each layout a query has to read."""
+"""How much of a table a query has to read, by the counters of its scans."""
 
 import time
 from collections.abc import Sequence
@@ -6,20 +6,38 @@ from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline import defaults
 from kerbline.functions.time import Interval
+from kerbline.lake.dated import with_date
 from kerbline.lake.layouts import CANDIDATES, ROW_GROUP_BYTES, Layout, write_layout, zone_week
 from kerbline.plans.executed import scan_summary
 from kerbline.plans.sizes import input_bytes
 from kerbline.session import side_by_side
 from kerbline.sources.literals import literal_rows
+from kerbline.sources.parquet import read_table
 from kerbline.storage.scratch import output_folder
 from kerbline.trips.raw import normalise_trips
 
-_REPORT = """
+# Sort orders do for files what indexes do for a database: none, one on another column, one that suits the question.
+SORT_ORDERS = (
+    Layout("unsorted"),
+    Layout("by_payment_type", sort_by=("payment_type",)),
+    Layout("by_zone_and_date", sort_by=("pu_zone_id", "dt")),
+)
+
+_LAYOUT_REPORT = """
     layout string, folders_read bigint, files_read bigint, file_bytes bigint, rows_read bigint, table_bytes bigint,
     week_trips bigint, week_avg_total double, seconds double"""
+_SORT_ORDER_REPORT = "sort_order string, day_filter string, rows_read bigint, trips bigint"
+
+
+def _written(rows: DataFrame, lake: str, layouts: Sequence[Layout], row_group_bytes: int) -> dict[str, DataFrame]:
+    """The rows as read back from each of the layouts."""
+    writers = (partial(write_layout, rows, lake, layout, row_group_bytes) for layout in layouts)
+    tables = side_by_side(rows.sparkSession, *writers)
+    return {layout.name: table.read() for layout, table in zip(layouts, tables, strict=True)}
 
 
 def layout_scan_report(
@@ -32,19 +50,42 @@ def layout_scan_report(
     week: Interval = defaults.WEEK,
     row_group_bytes: int = ROW_GROUP_BYTES,
 ) -> DataFrame:
-    """The folders, files, bytes and rows that the zone-week question reads on each layout, by the scans' counters.
+    """The folders, files, bytes and rows that the zone-week question reads on each layout.
 
     Folders that are skipped lower ``files_read`` and ``file_bytes``, the size of the files that were opened.
     Row groups that are skipped inside those files lower only ``rows_read``.
     """
     trips, lake = normalise_trips(spark, data_dir, month), output_folder(spark, out, "lake")
-    tables = side_by_side(spark, *(partial(write_layout, trips, lake, layout, row_group_bytes) for layout in layouts))
     report = []
-    for layout, table in zip(layouts, tables, strict=True):
+    for name, rows in _written(trips, lake, layouts, row_group_bytes).items():
         started = time.perf_counter()
-        rows = table.read()
         question = zone_week(rows, zone, week)
         (answer,) = question.collect()
         seconds = time.perf_counter() - started
-        report.append((layout.name, *astuple(scan_summary(question)), input_bytes(rows), *answer, seconds))
-    return literal_rows(spark, report, _REPORT)
+        report.append((name, *astuple(scan_summary(question)), input_bytes(rows), *answer, seconds))
+    return literal_rows(spark, report, _LAYOUT_REPORT)
+
+
+def sort_order_scan_report(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    zone: int = defaults.BUSY_ZONE,
+    day: Interval = defaults.MONDAY,
+    row_group_bytes: int = ROW_GROUP_BYTES,
+) -> DataFrame:
+    """The rows that counting one zone's trips on one day reads, by sort order and by how the day is asked for.
+
+    A ``range`` on the bare date is checked against Parquet's statistics. A ``function`` of the date gives the
+    same answer but cannot be, so the order of dates then saves nothing.
+    """
+    trips, lake = with_date(read_table(spark, data_dir, "trips")), output_folder(spark, out, "lake")
+    rebuilt = F.make_date(F.year("dt"), F.month("dt"), F.day("dt"))
+    day_filters = {"range": day.touches_date("dt"), "function": day.touches_date(rebuilt)}
+    report = []
+    for name, rows in _written(trips, lake, SORT_ORDERS, row_group_bytes).items():
+        for form, on_day in day_filters.items():
+            question = rows.where((F.col("pu_zone_id") == zone) & on_day).agg(F.count("*"))
+            (answer,) = question.collect()
+            report.append((name, form, scan_summary(question).rows, *answer))
+    return literal_rows(spark, report, _SORT_ORDER_REPORT)

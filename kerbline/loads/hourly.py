@@ -7,10 +7,8 @@ both can be repeated freely. Appending cannot: it is there to show what a retrie
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import defaults
@@ -18,6 +16,7 @@ from kerbline.functions.numbers import money_total
 from kerbline.functions.time import HOUR, Interval, floor_time, moment
 from kerbline.operators.checks import require_unique
 from kerbline.operators.keyed import union_all
+from kerbline.operators.periods import during, in_any
 from kerbline.plans.measures import Measured
 from kerbline.session import side_by_side
 from kerbline.sources.parquet import read_table
@@ -48,9 +47,9 @@ class HourlyPipeline:
 
     def stage(self, trips: DataFrame, *intervals: Interval) -> list[datetime]:
         """Make staging hold exactly the source's trips for these hours; return the hours that have none."""
-        hours, owned = _hours(intervals), _picked_up_in(intervals)
-        extract = Measured(_by_hour(trips.where(owned)), hours=F.collect_set("interval_start"))
-        writes.replace_where(self.staging, owned, extract.rows, partitions=_days(hours))
+        hours = _hours(intervals)
+        extract = Measured(_by_hour(during(trips, "pickup_ts", *intervals)), hours=F.collect_set("interval_start"))
+        writes.replace_where(self.staging, in_any("interval_start", *intervals), extract.rows, partitions=_days(hours))
         empty = sorted(hours - set(extract.metrics["hours"]))
         if empty:
             log.warning("%d of %d hours staged no rows: %s", len(empty), len(hours), ", ".join(map(str, empty)))
@@ -106,7 +105,7 @@ class HourlyPipeline:
     def _to_load(self, intervals: Sequence[Interval]) -> DataFrame:
         days = _days(_hours(intervals))
         staged = self.staging.scan([folder for folder in self.staging.folders() if partition_value(folder) in days])
-        return staged.where(_picked_up_in(intervals)).withColumn("loaded_at", moment(datetime.now(UTC)))
+        return staged.where(in_any("interval_start", *intervals)).withColumn("loaded_at", moment(datetime.now(UTC)))
 
 
 def _by_hour(trips: DataFrame) -> DataFrame:
@@ -114,10 +113,6 @@ def _by_hour(trips: DataFrame) -> DataFrame:
     return trips.select("trip_id", hour, "pickup_ts", "pu_zone_id", "fare_amount", day)
 
 
-def _picked_up_in(intervals: Sequence[Interval]) -> Column:
-    return reduce(or_, (interval.contains("pickup_ts") for interval in intervals))
-
-
 def _hours(intervals: Sequence[Interval]) -> set[datetime]:
     return {hour for interval in intervals for hour in interval.hours()}
 

@@ -23,6 +23,7 @@ TRIPS_PER_POINT = 20
 # A point's id is its zone's number followed by this many bits for its own number in the zone.
 _SERIAL_BITS = 40
 _POINTS_PER_CHUNK = 100_000
+_POINTS_PER_TASK = 5_000_000
 _MAX_BORDER_CELLS = 1 << 14
 
 # About four in five draws succeed. A pass over the missing points makes at least this many, to save further passes.
@@ -102,8 +103,9 @@ def scatter(quotas: DataFrame, zones: DataFrame, seed: int = 0) -> DataFrame:
         lambda: _Sampler(zones, seed),
         lambda: number_rows(materialize(counted.rows), ["zone_id"], "zone_no"),
     )
-    wanted = _point_ids(sampler.zones_with_area().join(numbered, "zone_id"))
     passes, tried, missing = [], 0, max(1, counted.metrics["points"])
+    tasks = max(cores(zones.sparkSession), missing // _POINTS_PER_TASK)
+    wanted = _point_ids(sampler.zones_with_area().join(numbered, "zone_id"), tasks)
     while missing:
         attempts = range(tried, tried + max(1, 2 * tried, _DRAWS_PER_PASS // missing))
         passes.append(Checkpoint(sampler.draw(wanted, attempts), missing=F.count_if(F.col("lon").isNull())))
@@ -113,10 +115,10 @@ def scatter(quotas: DataFrame, zones: DataFrame, seed: int = 0) -> DataFrame:
     return found.selectExpr("point_id", "zone_id AS true_zone_id", "lon", "lat")
 
 
-def _point_ids(zones: DataFrame) -> DataFrame:
+def _point_ids(zones: DataFrame, tasks: int) -> DataFrame:
     """A row for each of the ``points`` of each zone. A busy zone's are spelled out in chunks, by many tasks."""
     chunks = zones.withColumn("first", F.expr(f"explode(sequence(0, points - 1, {_POINTS_PER_CHUNK}))"))
-    serials = chunks.repartition(cores(zones.sparkSession), "zone_id", "first").withColumn(
+    serials = chunks.repartition(tasks, "zone_id", "first").withColumn(
         "serial", F.expr(f"explode(sequence(first, least(first + {_POINTS_PER_CHUNK}, points) - 1))")
     )
     return serials.selectExpr(f"shiftleft(zone_no, {_SERIAL_BITS}) + serial AS point_id", "zone_id", "cell_count")

@@ -1,6 +1,6 @@
 """The few file operations that Spark's reader and writer do not offer, on any Hadoop file system.
 
-Only folders that this process made through :func:`new_folder` can be moved or removed. A mistyped
+Only what this process made through :func:`new_folder` or :func:`publish_text` can be moved or removed. A mistyped
 argument therefore cannot cost anyone data.
 """
 
@@ -79,7 +79,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
         stream.close()
     with _publish_lock:
         published = not system.exists(location) and system.rename(draft, location)
-    if not published:
+    if published:
+        _made_here.add(path)
+    else:
         system.delete(draft, False)
     return published
 
@@ -97,7 +99,7 @@ def new_folder(parent: str, prefix: str) -> str:
 
 
 def made_here(path: str) -> bool:
-    """Whether the path is, or lies in, a folder that this process reserved."""
+    """Whether the path is, or lies in, something that this process made."""
     parts = path.split("/")
     return ".." not in parts and any("/".join(parts[:end]) in _made_here for end in range(len(parts), 0, -1))
 
@@ -109,16 +111,20 @@ def _locate_own(spark: SparkSession, path: str):
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file, or a folder with all that is in it. Raises unless this process made it."""
     system, location = _locate_own(spark, path)
     system.delete(location, True)
+    _made_here.discard(path)
 
 
 def remove_own_at_exit(spark: SparkSession, path: str) -> None:
+    """Like :func:`remove_own`, when the application ends."""
     system, location = _locate_own(spark, path)
     system.deleteOnExit(location)
 
 
 def move_own(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a finished folder its final name, so that a stream watching that place sees all its files at once."""
     system, location = _locate_own(spark, path)
     if not system.rename(location, _locate(spark, destination)[1]):
         raise OSError(f"could not move {path} to {destination}")

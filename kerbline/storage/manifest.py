@@ -54,10 +54,6 @@ class Manifest:
     snapshots: list[Snapshot] = field(default_factory=list)
     spans: list[Span] = field(default_factory=list)
 
-    @property
-    def file_name(self) -> str:
-        return f"{self.version:012d}.json"
-
     def to_json(self) -> str:
         return json.dumps(asdict(self), default=datetime.isoformat)
 

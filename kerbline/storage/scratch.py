@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared ``spark.checkpoint.dir`` so they outlive executors."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +14,7 @@ from kerbline.storage import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str | None], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -32,7 +35,19 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The name of a fresh shared folder that lasts until the application ends."""
-    return files.new_folder(_run_folder(spark), f"{purpose}-")
+    return files.new_folder(_block_folder.get() or _run_folder(spark), f"{purpose}-")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Make the scratch folders that this thread takes in a ``with`` block last only until the block ends."""
+    folder = scratch_folder(spark, "block")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        files.remove_own(spark, folder)
 
 
 def output_folder(spark: SparkSession, out: str | None, purpose: str) -> str:

@@ -26,12 +26,11 @@ class LogArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table.create(spark, path, SCHEMAS["trip_log"])
-        self._progress = f"{self.table.path}/progress"
-        self._marker = runner.BatchMarker(self.table, self._progress)
+        self._marker = runner.BatchMarker(self.table, self.table.progress)
 
     def follow(self, records: DataFrame) -> None:
         """Copy whatever a stream has delivered since the last call, by this or an earlier process."""
-        runner.each_batch(records, self.write_batch, self._progress)
+        runner.each_batch(records, self.write_batch, self.table.progress)
 
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         if not self._marker.is_applied(batch_id):
@@ -46,7 +45,7 @@ class CountingConsumer:
 
     def consume(self, records: DataFrame, run: str) -> None:
         """Read a stream from the saved positions to its end."""
-        progress = f"{self.reads.path}/progress/{self._rewinds()}"
+        progress = f"{self.reads.progress}/{self._rewinds()}"
         marker = runner.BatchMarker(self.reads, progress)
 
         def count(batch: DataFrame, batch_id: int) -> None:

@@ -31,8 +31,7 @@ def audit_dropped_events(records: DataFrame, path: str, windowing: Windowing = B
     Spark counts what a windowed stream drops but does not show it, so run this on the same deliveries.
     """
     table = Table.create(records.sparkSession, path, _DROPPED)
-    progress = f"{table.path}/progress"
-    marker, watermark = runner.BatchMarker(table, progress), PublishedWatermark(table, windowing.delay)
+    marker, watermark = runner.BatchMarker(table, table.progress), PublishedWatermark(table, windowing.delay)
 
     def audit(events: DataFrame, batch_id: int) -> None:
         if marker.is_applied(batch_id):
@@ -46,7 +45,7 @@ def audit_dropped_events(records: DataFrame, path: str, windowing: Windowing = B
         table.commit(Change("append", folders, properties=properties))
         log.info("delivery %d: %d events dropped for being late", batch_id + 1, dropped)
 
-    runner.each_batch(accepted_events(records).drop("event_key", "trip_id"), audit, progress)
+    runner.each_batch(accepted_events(records).drop("event_key", "trip_id"), audit, table.progress)
     return table
 
 

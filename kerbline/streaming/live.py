@@ -31,7 +31,7 @@ class LiveFares:
         self.spark, self.grace, self.windowing = spark, grace, windowing
         self.fares = KeyedTable(spark, path, _SCHEMA, _KEY, ["batch_id"])
         self.watermark = PublishedWatermark(self.fares.table, windowing.delay)
-        self._progress = f"{self.fares.table.path}/progress"
+        self._progress = self.fares.table.progress
         self._marker = runner.BatchMarker(self.fares.table, self._progress)
 
     def follow(self, records: DataFrame) -> None:

@@ -20,6 +20,7 @@ from kerbline.functions.time import (
     to_micros,
 )
 from kerbline.operators.checks import require_unique
+from kerbline.operators.periods import during
 from kerbline.sources.parquet import read_table, table_path
 from kerbline.storage.scratch import Checkpoint, output_folder
 from kerbline.streaming import runner
@@ -133,7 +134,8 @@ def raw_trips_to_city_windows(
     The lines are read as one backlog, so none is late, and they need be neither sorted nor numbered densely.
     """
     folder = output_folder(spark, out, "replay")
-    events = trip_events(read_table(spark, data_dir, "trips_raw"), read_table(spark, data_dir, "zone_lookup"))
-    numbered = events.where(period.contains("event_ts")).withColumn("event_no", F.monotonically_increasing_id() + 1)
+    raw = during(read_table(spark, data_dir, "trips_raw"), "tpep_pickup_datetime", period)
+    events = trip_events(raw, read_table(spark, data_dir, "zone_lookup"))
+    numbered = events.withColumn("event_no", F.monotonically_increasing_id() + 1)
     as_lines(numbered, "event_no").select("line").write.text(f"{folder}/lines")
     return emit_closed_windows(stream_lines(spark, f"{folder}/lines"), f"{folder}/windows", f"{folder}/progress")

@@ -7,6 +7,7 @@ from kerbline import defaults
 from kerbline.functions.numbers import money_total, total
 from kerbline.functions.time import Interval
 from kerbline.operators.keyed import latest_per_key
+from kerbline.operators.periods import during
 from kerbline.sources.parquet import read_table
 
 # 2 ** 14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
@@ -17,15 +18,15 @@ def zone_week_stats(
     spark: SparkSession, data_dir: str, zone: int = defaults.BUSY_ZONE, week: Interval = defaults.WEEK
 ) -> DataFrame:
     """The number and the average total of one zone's trips in one week."""
-    trips = read_table(spark, data_dir, "trips").where((F.col("pu_zone_id") == zone) & week.contains("pickup_ts"))
+    trips = during(read_table(spark, data_dir, "trips"), "pickup_ts", week).where(F.col("pu_zone_id") == zone)
     # avg would round a decimal mean to six places.
     mean = F.try_divide(F.sum("total_amount").cast("double"), F.count("total_amount"))
     return trips.agg(F.count("*").alias("trips"), mean.alias("avg_total"))
 
 
 def zone_trips_on_day(spark: SparkSession, data_dir: str, day: Interval = defaults.MONDAY) -> DataFrame:
-    """Each zone's pickups on one day, asked as a range so that Parquet statistics skip the other days."""
-    trips = read_table(spark, data_dir, "trips").where(day.contains("pickup_ts"))
+    """Each zone's pickups on one day: its midnight counts, the next one does not."""
+    trips = during(read_table(spark, data_dir, "trips"), "pickup_ts", day)
     return trips.groupBy("pu_zone_id").agg(F.count("*").alias("trips"))
 
 

@@ -10,6 +10,7 @@ from kerbline.functions import ColumnOrName, as_column
 from kerbline.functions.text import keyed_json_line
 from kerbline.functions.time import Interval, time_text
 from kerbline.operators.numbering import number_rows
+from kerbline.operators.periods import during
 from kerbline.plans.measures import Measured
 from kerbline.sources.parquet import read_table
 from kerbline.storage.scratch import output_folder
@@ -46,7 +47,7 @@ def as_lines(events: DataFrame, number: ColumnOrName) -> DataFrame:
 
 def export_events(raw: DataFrame, zones: DataFrame, period: Interval, path: str) -> DataFrame:
     """Write the period's events, numbered from 1, to a new folder whose files hold them in order."""
-    events = trip_events(raw, zones).where(period.contains("event_ts"))
+    events = trip_events(during(raw, "tpep_pickup_datetime", period), zones)
     numbered = number_rows(events, events.columns, "event_no")
     lines = Measured(
         as_lines(numbered.orderBy("event_no"), "event_no"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline import defaults
 from kerbline.functions.time import Interval
+from kerbline.operators.periods import during
 from kerbline.sources import catalog
 from kerbline.sources.parquet import read_table, table_path
 from kerbline.sources.schemas import SCHEMAS
@@ -34,16 +35,12 @@ def renamed(raw: DataFrame) -> DataFrame:
 
 def normalise(raw: DataFrame, period: Interval) -> DataFrame:
     """The period's trips in the lake's shape: our names, whole-number codes and the pickup date ``dt``."""
-    return (
-        renamed(raw)
-        .where(period.contains("pickup_ts"))
-        .withColumns(
-            {
-                "passengers": F.col("passengers").try_cast("int"),
-                "payment_type": F.col("payment_type").try_cast("int"),
-                "dt": F.col("pickup_ts").cast("date"),
-            }
-        )
+    return renamed(during(raw, "tpep_pickup_datetime", period)).withColumns(
+        {
+            "passengers": F.col("passengers").try_cast("int"),
+            "payment_type": F.col("payment_type").try_cast("int"),
+            "dt": F.col("pickup_ts").cast("date"),
+        }
     )
 
 

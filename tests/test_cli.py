@@ -4,9 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from kerbline.cdc.sql import CHANGES
 from kerbline.cli import build_parser, main
 from kerbline.cli.jobs import JOBS
 from kerbline.cli.operations import OPERATIONS
+from kerbline.dimensions.sql import DRIVER_VERSIONS
+from kerbline.graph.sql import AIRPORT_RANK_WRITE_BACK
 from kerbline.streaming.sql import CITY_FARES_STREAM
 from kerbline.trips.sql import FARES_BY_CITY
 from tests.support import assert_matches_sql, assert_rows, at, query, sample_data
@@ -86,6 +89,31 @@ def test_a_dated_table_can_be_looked_after(run, data, tmp_path):
     with pytest.raises(SystemExit, match="no snapshot 1"):
         run(f"read-snapshot {table} --snapshot 1")
     assert_rows(run(f"read-snapshot {table}").drop("dt"), query(data, "FROM trips"))
+    assert run(f"lake-inventory --prefix {tmp_path}/data").count() == days
+    stages = run(f"rehearse-upkeep {table} --mistaken-delete 'pu_zone_id = 132'").collect()
+    assert min(stages, key=lambda stage: stage.row_count).stage == "deleted"
+
+
+def test_a_load_stops_at_its_limit(run, data, tmp_path):
+    sources = f"--trips {data}/trips_raw.parquet --zones {data}/zone_lookup.parquet"
+    assert run(f"load-trips {sources} --out {tmp_path} --limit 7").count() == 7
+
+
+def test_a_loaded_graph_can_be_scored_later(run, data, tmp_path):
+    airports, airlines, routes = (f"{data}/{name}.parquet" for name in ("airports", "airline_lines", "routes"))
+    run(f"load-graph --airports {airports} --airlines {airlines} --routes {routes} --out {tmp_path}")
+    scored = run(f"score-graph --graph {tmp_path}").drop("airport_name", "lat", "lon")
+    assert_matches_sql(scored, data, AIRPORT_RANK_WRITE_BACK)
+
+
+def test_following_a_feed_again_changes_nothing(run, data, tmp_path):
+    records = f"--drivers {data}/drivers.parquet --source {data}/driver_changes.parquet"
+    for _ in range(2):
+        dimension = run(f"merge-drivers {records} --table {tmp_path}/dimension")
+        landed = run(f"land-changes --source {data}/trip_cdc.parquet --table {tmp_path}/bronze")
+    assert_matches_sql(dimension, data, DRIVER_VERSIONS)
+    assert landed.count() == len(query(data, CHANGES))
+    assert {row.table_name for row in run(f"lake-inventory --prefix {tmp_path}").collect()} == {"bronze", "dimension"}
 
 
 def test_compacting_the_silver_table_keeps_one_row_per_trip(run, data, tmp_path):

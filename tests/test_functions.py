@@ -5,7 +5,6 @@ from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from kerbline.functions import numbers, text
 from kerbline.functions.time import HOUR, MINUTE, Interval, floor_time, from_micros, moment, time_text, to_micros
@@ -80,7 +79,8 @@ def test_intervals_include_their_start_but_not_their_end(apply):
     day = Interval.days(date(2024, 1, 15))
     times = [at("2024-01-14 23:59:59.999999"), at("00:00"), at("23:59:59.999999"), at("2024-01-16 00:00")]
     assert apply(day.contains, "timestamp_ntz", times) == [False, True, True, False]
-    assert apply(lambda v: day.contains_date(F.to_date(v)), "timestamp_ntz", times) == [False, True, True, False]
+    for interval in (day, Interval.hour(at("08:00"))):
+        assert apply(interval.touches_date, "date", [time.date() for time in times]) == [False, True, True, False]
     assert Interval.month(2023, 12).end == at("2024-01-01 00:00")
     assert len(Interval.month(2024, 1).hours()) == 744
 

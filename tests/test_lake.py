@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.lake import compaction, dated, sql
 from kerbline.lake.filter_usage import filter_usage, layout_advice
 from kerbline.lake.layouts import BY_DATE, CANDIDATES, SORTED, lake_layouts, two_level_layout, write_layout
-from kerbline.lake.scans import layout_scan_report
+from kerbline.lake.scans import layout_scan_report, sort_order_scan_report
 from kerbline.lake.sorted_table import order_report, write_sorted_lake
 from kerbline.lake.upkeep import rehearse_upkeep
 from kerbline.operators.checks import CheckFailed
@@ -20,7 +20,8 @@ from kerbline.storage import writes
 from kerbline.storage.keyed_table import KeyedTable
 from kerbline.storage.manifest import Change
 from kerbline.storage.table import Table
-from tests.support import assert_matches_sql, assert_rows, parquet_files, rows_of
+from kerbline.trips.sql import ZONE_TRIPS_ON_DAY
+from tests.support import assert_matches_sql, assert_rows, parquet_files, query, rows_of
 
 
 @pytest.fixture
@@ -91,6 +92,13 @@ def test_the_scan_report_shows_the_folders_that_each_layout_skips(spark, data_di
     assert report["trips_dt"].file_bytes < report["trips_dt"].table_bytes / 3
 
 
+def test_only_a_suitable_order_and_a_bare_column_save_reading(spark, data_dir):
+    report = sort_order_scan_report(spark, data_dir, row_group_bytes=4096).collect()
+    assert {row.trips for row in report} == {dict(query(data_dir, ZONE_TRIPS_ON_DAY))[132]}
+    read = {(row.sort_order, row.day_filter): row.rows_read for row in report}
+    assert read["by_zone_and_date", "range"] < read["by_zone_and_date", "function"] < read["by_payment_type", "range"]
+
+
 def test_replacing_days_twice_is_like_once(spark, data_dir, tmp_path):
     trips = read_table(spark, data_dir, "trips")
     table, corrected = dated.publish_by_date(trips, str(tmp_path)), "date(pickup_ts) = '2024-01-08'"

@@ -11,7 +11,7 @@ from kerbline.sources.literals import literal_rows
 from kerbline.storage import files, writes
 from kerbline.storage.keyed_table import KeyedTable, open_table
 from kerbline.storage.manifest import Change
-from kerbline.storage.scratch import CHECKPOINT_DIR, Checkpoint
+from kerbline.storage.scratch import CHECKPOINT_DIR, Checkpoint, short_lived_scratch
 from kerbline.storage.table import CommitConflict, Table, UnknownSnapshot
 from tests.support import assert_rows, parquet_files, plan_of
 
@@ -97,6 +97,15 @@ def test_a_change_based_on_an_old_snapshot_is_refused(spark, table):
         table.commit(Change("rewrite", remove=lambda folder: True), based_on=1)
 
 
+def test_old_manifests_are_removed_and_a_writer_far_behind_still_commits_on_top(spark, table, tmp_path):
+    far_behind = Table(spark, table.path)
+    for _ in range(110):
+        table.commit(Change("touch"))
+    far_behind.commit(Change("late"))
+    assert (table.refresh().current_id, table.snapshots[-1].operation) == (112, "late")
+    assert len(list(tmp_path.rglob("[0-9]*.json"))) == 100
+
+
 def test_a_table_cannot_be_opened_as_another_or_out_of_nothing(spark, table, tmp_path):
     with pytest.raises(ValueError, match="defined otherwise"):
         Table.create(spark, table.path, SCHEMA)
@@ -169,6 +178,13 @@ def test_checkpoints_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
     assert not parquet_files(tmp_path)
 
 
+def test_short_lived_scratch_goes_with_its_block(spark):
+    with short_lived_scratch(spark):
+        inside = Checkpoint(spark.range(5))
+    after = Checkpoint(spark.range(5))
+    assert (files.exists(spark, inside.folder), files.exists(spark, after.folder)) == (False, True)
+
+
 def test_measuring_survives_a_shuffle_without_rows(spark):
     measured = Measured(spark.range(9).where("id > 9"), rows=F.count("*"), top=F.max("id"))
     measured.rows.repartition("id").write.format("noop").mode("append").save()

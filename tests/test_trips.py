@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from kerbline.plans.executed import plan_summary
+from kerbline.plans.executed import plan_summary, scan_summary
+from kerbline.sources.parquet import read_table
 from kerbline.trips import activity, events, fares, profiles, quality, raw, sql
 from kerbline.trips.join_plans import join_plan_report
 from kerbline.trips.load import load_trips, load_trips_table
@@ -159,6 +160,14 @@ def test_the_zone_week_question_reaches_the_scan(spark, data_dir):
     assert "ReadSchema: struct<pickup_ts:timestamp_ntz,pu_zone_id:bigint,total_amount:decimal(10,2)>" in plan
 
 
+def test_a_source_with_date_folders_is_read_only_for_the_day_in_question(spark, data_dir, tmp_path):
+    dated = read_table(spark, data_dir, "trips").selectExpr("*", "date(pickup_ts) AS dt")
+    dated.write.partitionBy("dt").parquet(f"{tmp_path}/trips.parquet")
+    report = activity.zone_trips_on_day(spark, str(tmp_path))
+    assert_matches_sql(report, data_dir, sql.ZONE_TRIPS_ON_DAY)
+    assert scan_summary(report).folders == 1
+
+
 def test_fares_by_city_shuffles_only_its_totals(spark, data_dir):
     report = fares.fares_by_city(spark, data_dir)
     report.collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.dimensions import type2
 from kerbline.functions.time import moment
 from kerbline.operators.checks import require_none
-from kerbline.operators.skew import HotKeys, lookup_join
+from kerbline.operators.skew import lookup_join
 from kerbline.sources.parquet import read_table
 from kerbline.storage import writes
 from kerbline.storage.scratch import output_folder, short_lived_scratch
@@ -86,8 +86,7 @@ class DriverDimension:
         concerned = arrived.select(KEY).distinct()
 
         def merged(held: DataFrame) -> DataFrame:
-            hot = HotKeys.find(held, [KEY])
-            affected, untouched = (lookup_join(held, concerned, [KEY], how, hot) for how in ("semi", "anti"))
+            affected, untouched = (lookup_join(held, concerned, [KEY], how) for how in ("semi", "anti"))
             everything = held.select(*_RECORD).unionByName(arrived)
             return untouched.unionByName(mark(affected.select(*_RECORD).unionByName(arrived), like=everything))
 

@@ -13,6 +13,9 @@ from kerbline.storage.scratch import Checkpoint, read_together
 # Within this many legs a journey may return to ground that earlier ones have covered; then such are dropped.
 _LEGS_PER_CHECKPOINT = 6
 
+# Most pairs of airports are this close, so a search for one target looks for it sooner.
+_LEGS_PER_LOOK = 3
+
 
 def best_journeys(
     nodes: DataFrame, arcs: DataFrame, origin: Column, target: Column | None = None, max_legs: float = math.inf
@@ -32,7 +35,7 @@ def best_journeys(
         start = links.nodes().where(F.col("node") == origin)
         frontier = start.selectExpr("node", "0L AS cost", "0 AS legs", "true AS open", "array(node) AS route")
         while True:
-            legs = min(_LEGS_PER_CHECKPOINT, max_legs)
+            legs = min(_LEGS_PER_CHECKPOINT if target is None else _LEGS_PER_LOOK, max_legs)
             for _ in range(legs):
                 frontier = _one_more_leg(frontier, links)
             max_legs -= legs

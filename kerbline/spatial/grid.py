@@ -49,15 +49,15 @@ def grid_cells(outline: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``outline`` has the shapes' sides and the cells' ``size``: a power of two, so that cell borders are exact.
     """
-    shape_row = [*keys, "size", "row"]
+    shape_row = [*keys, "row"]
     edges = ", ".join([_EDGE, _DROP.format(x="ax", y="ay"), _DROP.format(x="bx", y="by")])
     leaves_top = "col = first_col AND high >= (row + 1) * size AS leaves_top"
     touched = (
         _by_cell(outline)
-        .selectExpr(*shape_row, "col", leaves_top, f"posexplode(array({edges})) AS (drop_no, edge)")
+        .selectExpr(*shape_row, "col", "size", leaves_top, f"posexplode(array({edges})) AS (drop_no, edge)")
         .where("edge IS NOT NULL")
         .repartition(*shape_row)
-        .groupBy(*shape_row, "col")
+        .groupBy(*shape_row, "col", "size")
         .agg(F.collect_list("edge").alias("edges"), F.expr("count_if(leaves_top AND drop_no = 0) AS leaving"))
     )
     # Rings cross a row's ceiling an even number of times, so counting from the west tells the parity in the east.
@@ -66,7 +66,8 @@ def grid_cells(outline: DataFrame, keys: Sequence[str]) -> DataFrame:
         {"beyond": (F.sum("leaving").over(eastwards) % 2).cast("int"), "next_col": F.lead("col").over(eastwards)}
     )
     filled = counted.withColumn("cell", F.expr("explode(sequence(col, IF(beyond = 1, next_col - 1, col)))"))
-    return filled.selectExpr(*shape_row, "cell AS col", "struct(beyond, IF(cell = col, edges, NULL) AS edges) AS part")
+    part = "struct(beyond, IF(cell = col, edges, NULL) AS edges) AS part"
+    return filled.selectExpr(*shape_row, "cell AS col", "size", part)
 
 
 def _by_cell(outline: DataFrame) -> DataFrame:

@@ -24,7 +24,13 @@ MAX_VERTICES = 512
 
 PIECE_KEY = ("zone_id", "piece")
 
-_EXTREMES = (("min", "x"), ("max", "x"), ("min", "y"), ("max", "y"))
+# How vertices lie along an axis: for a ring, from their sorted coordinates, and for a piece, from its rings.
+_SPREAD = """
+    struct(array_min({axis}) AS low, array_max({axis}) AS high,
+           get({axis}, int(size({axis}) / 2)) AS median) AS {axis}"""
+_JOINT_SPREAD = """
+    struct(min({axis}.low) AS low, max({axis}.high) AS high,
+           IF(2 * max(vertices) > sum(vertices), max_by({axis}.median, vertices), NULL) AS median) AS {axis}"""
 
 # The corners of a tidy ring: its vertices without repeats in a row, each with the side that starts there.
 _CORNERS = """
@@ -76,24 +82,28 @@ def subdivide(zones: DataFrame, max_vertices: int = MAX_VERTICES) -> DataFrame:
 
 
 def _measured(rings: DataFrame) -> Checkpoint:
-    """The rings that have corners, with their number of ``vertices`` and the extent of the zone's own among them."""
+    """The rings that have corners, with their number of ``vertices`` and how the zone's own among them are spread."""
     # A generator keeps Spark from working the corners out again for the filter and for each measurement.
     rings = rings.withColumn("corners", F.explode(F.array("corners"))).where("size(corners) > 0")
-    own = rings.withColumn("own", F.expr("filter(corners, c -> c.x = c.border.x1 AND c.y = c.border.y1)"))
-    extremes = (f"array_{end}(own.{axis}) AS {end}_{axis}" for end, axis in _EXTREMES)
-    return Checkpoint(own.selectExpr(*rings.columns, "size(corners) + 1 AS vertices", *extremes), rings=F.count("*"))
+    own = F.expr("filter(corners, c -> c.x = c.border.x1 AND c.y = c.border.y1)")
+    ordered = rings.withColumn("own", own).withColumns({axis: F.sort_array(f"own.{axis}") for axis in "xy"})
+    spreads = (_SPREAD.format(axis=axis) for axis in "xy")
+    return Checkpoint(ordered.selectExpr(*rings.columns, "size(corners) + 1 AS vertices", *spreads), rings=F.count("*"))
 
 
 def _cuts(rings: DataFrame, max_vertices: int) -> DataFrame:
-    """Where to ``cut`` each piece that has too many vertices: midway through the zone's own vertices in it."""
-    extremes = (F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in _EXTREMES)
+    """Where to ``cut`` each piece that has too many vertices, so that some of the zone's own lie on either side.
+
+    That is at the median of a ring which has most of the piece's vertices, or else midway.
+    """
+    spreads = (F.expr(_JOINT_SPREAD.format(axis=axis)) for axis in "xy")
     return (
         rings.groupBy(*PIECE_KEY)
-        .agg(F.sum("vertices").alias("vertices"), *extremes)
+        .agg(F.sum("vertices").alias("vertices"), *spreads)
         .where(F.col("vertices") > max_vertices)
-        .withColumn("is_wide", F.expr("max_x - min_x >= max_y - min_y"))
-        .selectExpr(*PIECE_KEY, "is_wide", "IF(is_wide, min_x, min_y) AS low", "IF(is_wide, max_x, max_y) AS high")
-        .withColumn("cut", F.expr("low / 2 + high / 2"))
+        .withColumn("is_wide", F.expr("x.high - x.low >= y.high - y.low"))
+        .selectExpr(*PIECE_KEY, "is_wide", "inline(array(IF(is_wide, x, y)))")
+        .withColumn("cut", F.expr("IF(low < median AND median < high, median, low / 2 + high / 2)"))
         .where("low < cut AND cut < high")
     )
 

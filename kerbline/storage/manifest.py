@@ -1,7 +1,8 @@
 """What a versioned table consists of: its definition, its snapshots and the data folders that each one reads."""
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence, Set
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -82,10 +83,11 @@ class Manifest:
         spans += [Span(folder, snapshot.id) for folder in change.add]
         return replace(self, snapshots=[*self.snapshots, snapshot], spans=spans)
 
-    def keeping(self, snapshot_ids: Collection[int]) -> "Manifest":
-        """The manifest with only these snapshots and the folders that they read."""
+    def keeping(self, snapshot_ids: Set[int]) -> "Manifest":
+        """The manifest with only these snapshots, the newest among them, and the folders that they read."""
         snapshots = [snapshot for snapshot in self.snapshots if snapshot.id in snapshot_ids]
-        spans = [span for span in self.spans if any(map(span.covers, snapshot_ids))]
+        ids = sorted(snapshot_ids)
+        spans = [span for span in self.spans if span.covers(ids[bisect_left(ids, span.added)])]
         return replace(self, snapshots=snapshots, spans=spans)
 
     def substituting(self, old: Collection[str], new: Collection[str]) -> "Manifest":

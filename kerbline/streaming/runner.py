@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbline.session import SHARED_GENERATED_CODE, cores, settings_for_one_call
+from kerbline.session import cores, settings_for_one_call
 from kerbline.storage import files
 from kerbline.storage.table import Table
 
@@ -38,7 +38,7 @@ def run(
     interval = spark.conf.get(INTERVAL_SETTING, None)
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     saving = _DIRECT_PROGRESS_FILES if files.qualified(spark, progress).startswith("file:") else {}
-    with settings_for_one_call(spark, {**SHARED_GENERATED_CODE, **saving, **(options or {})}):
+    with settings_for_one_call(spark, {**saving, **(options or {})}):
         query = paced.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()

@@ -1,13 +1,17 @@
 """Exact sizes of unions of sets, without pairing each owner with every member of every set that it picks.
 
-Sets become bitmaps, so one row, a ``word``, stands for up to 64 members. That still leaves a product where a large
-set is picked by many owners. So owners who pick the same heavy sets, their ``signature``, share one union of them,
-and each is counted as that union's size plus whatever its light sets add.
+Sets become bitmaps, so one row, a ``word``, stands for up to 64 members. Light sets are joined to their owners
+in that form. For a large set that many owners pick, even this would be a product. Such heavy sets are broadcast
+as whole bitmaps instead, so that an owner's row needs to carry only their numbers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.numbering import number_rows
@@ -20,8 +24,9 @@ from kerbline.storage.scratch import Checkpoint, materialize
 # A set is heavy if copying its words to all who pick it would make at least this many rows.
 HEAVY_ROWS = 200_000
 
-# Each heavy set gets one bit of a signed 64-bit signature. Any further ones are treated like the light sets.
-_MAX_HEAVY = 63
+# The heaviest sets are broadcast up to this many, in 32 MB. Any further ones are joined like the light sets.
+_MAX_HEAVY_SETS = 4096
+_MAX_HEAVY_WORDS = 1 << 22
 
 
 def union_sizes(
@@ -32,25 +37,25 @@ def union_sizes(
     ``picks`` has the columns that name an ``owner`` and those that name one of the ``sets``. ``members`` has the
     latter and an ``item``. Both are read several times, so they should be stored.
     """
-    words = materialize(_as_words(members, sets))
-    heavy = Checkpoint(_heavy_sets(picks, words, sets, heavy_rows), count=F.count("*"))
+    owner, sets = list(owner), list(sets)
+    stored = Checkpoint(_as_words(members, sets), last=F.max("word"))
+    words, width = stored.rows, (stored.metrics["last"] or 0) + 1
+    room = min(_MAX_HEAVY_SETS, _MAX_HEAVY_WORDS // width)
+    heavy = Checkpoint(_heavy_sets(picks, words, sets, heavy_rows, room), count=F.count("*"))
     if not heavy.metrics["count"]:
         return _sizes(_unions(picks, words, owner, sets), owner)
 
-    flags = F.broadcast(heavy.rows)
-    signatures = materialize(picks.join(flags, list(sets)).groupBy(*owner).agg(F.bit_or("flag").alias("signature")))
-    each_flag = F.explode(F.array(*(F.lit(1 << bit).cast("bigint") for bit in range(heavy.metrics["count"]))))
-    picked = signatures.select("signature").distinct().withColumn("flag", each_flag).where("signature & flag != 0")
-    shared = materialize(_unions(picked.join(flags, "flag"), words, ["signature"], sets))
+    numbers = F.broadcast(heavy.rows)
+    size_of_union = _size_of_union(_broadcast_bitmaps(words.join(numbers, sets), heavy.metrics["count"], width))
+    heavy_picks = picks.join(numbers, sets).groupBy(*owner).agg(F.sort_array(F.collect_set("number")).alias("heavy"))
+    with_heavy, light_picks = materialize(heavy_picks), picks.join(numbers, sets, "anti")
 
-    light = lookup_join(picks.join(flags, list(sets), "anti"), signatures, owner, "left", like=picks)
-    own = _unions(light, words, [*owner, "signature"], sets)
-    if not fits_broadcast(shared):
-        own = materialize(own)
-    beyond = lookup_join(own, shared.withColumnRenamed("bits", "shared"), ["signature", "word"], "left")
-    added = _sizes(beyond.withColumn("bits", F.expr("bits & ~coalesce(shared, 0L)")), owner)
-    inherited = lookup_join(signatures, _sizes(shared, ["signature"]), ["signature"]).drop("signature")
-    return added.unionByName(inherited).groupBy(*owner).agg(F.sum("size").alias("size"))
+    def light_unions(how: str) -> DataFrame:
+        return _unions(lookup_join(light_picks, with_heavy, owner, how, like=picks), words, owner, sets)
+
+    own = light_unions("semi").groupBy(*owner).agg(F.collect_list(F.struct("word", "bits")).alias("own"))
+    size = size_of_union("heavy", "own.word", "own.bits").alias("size")
+    return with_heavy.join(own, owner, "left").select(*owner, size).unionByName(_sizes(light_unions("anti"), owner))
 
 
 def _as_words(members: DataFrame, sets: Sequence[str]) -> DataFrame:
@@ -63,11 +68,12 @@ def _as_words(members: DataFrame, sets: Sequence[str]) -> DataFrame:
     )
 
 
-def _heavy_sets(picks: DataFrame, words: DataFrame, sets: Sequence[str], heavy_rows: int) -> DataFrame:
+def _heavy_sets(picks: DataFrame, words: DataFrame, sets: Sequence[str], heavy_rows: int, room: int) -> DataFrame:
+    """As many of the heavy sets as there is room for, each with a ``number`` from 0."""
     uses = picks.selectExpr(*sets, "true AS picked").unionByName(words.selectExpr(*sets, "false AS picked"))
     work = uses.groupBy(*sets).agg(F.expr("double(count_if(picked)) * count_if(NOT picked)").alias("rows"))
-    heaviest = top(work.where(F.col("rows") >= heavy_rows), _MAX_HEAVY, [F.desc("rows"), *sets])
-    return heaviest.selectExpr(*sets, "shiftleft(1L, place - 1) AS flag")
+    heaviest = top(work.where(F.col("rows") >= heavy_rows), room, [F.desc("rows"), *sets])
+    return heaviest.selectExpr(*sets, "place - 1 AS number")
 
 
 def _unions(picks: DataFrame, words: DataFrame, owner: Sequence[str], sets: Sequence[str]) -> DataFrame:
@@ -79,3 +85,32 @@ def _unions(picks: DataFrame, words: DataFrame, owner: Sequence[str], sets: Sequ
 
 def _sizes(words: DataFrame, owner: Sequence[str]) -> DataFrame:
     return words.groupBy(*owner).agg(F.sum(F.bit_count("bits")).alias("size"))
+
+
+def _broadcast_bitmaps(words: DataFrame, count: int, width: int) -> Broadcast:
+    """A matrix with a row for each heavy set's ``number`` and a column for each ``word``."""
+    number, word, bits = (column.to_numpy() for column in words.select("number", "word", "bits").toArrow())
+    bitmaps = np.zeros((count, width), np.uint64)
+    bitmaps[number, word] = bits.view(np.uint64)
+    return words.sparkSession.sparkContext.broadcast(bitmaps)
+
+
+def _size_of_union(bitmaps: Broadcast) -> Callable[..., Column]:
+    """A function of an owner's heavy sets and own words. Owners with the same heavy sets share their union."""
+
+    @F.pandas_udf("bigint")
+    def sizes(heavy: pd.Series, words: pd.Series, bits: pd.Series) -> pd.Series:
+        @lru_cache(maxsize=8)
+        def union(*numbers: int) -> tuple[np.ndarray, int]:
+            bitmap = np.bitwise_or.reduce(bitmaps.value[list(numbers)])
+            return bitmap, int(np.bitwise_count(bitmap).sum())
+
+        def size(numbers: np.ndarray, own_words: np.ndarray | None, own_bits: np.ndarray | None) -> int:
+            bitmap, count = union(*numbers)
+            if own_words is None:
+                return count
+            return count + int(np.bitwise_count(own_bits.view(np.uint64) & ~bitmap[own_words]).sum())
+
+        return pd.Series(map(size, heavy, words, bits), dtype="int64")
+
+    return sizes

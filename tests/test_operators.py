@@ -159,8 +159,13 @@ def test_facts_of_one_key_and_instant_are_shared_among_tasks(spark, unmerged_tas
     assert largest_task_share(joined) < 0.35
 
 
-@pytest.mark.parametrize("heavy_rows", [1, 100, 10**9], ids=["all_heavy", "some_heavy", "none_heavy"])
-def test_union_sizes_equal_those_of_sets(spark, heavy_rows):
+@pytest.mark.parametrize(
+    ("heavy_rows", "room"),
+    [(1, 100), (1, 2), (100, 100), (10**9, 100)],
+    ids=["all_heavy", "more_heavy_than_room", "some_heavy", "none_heavy"],
+)
+def test_union_sizes_equal_those_of_sets(spark, monkeypatch, heavy_rows, room):
+    monkeypatch.setattr("kerbline.operators.unions._MAX_HEAVY_SETS", room)
     chance = random.Random(3)
     members = {number: set(chance.sample(range(400), 300 if number < 3 else 5)) for number in range(90)}
     picks = {(owner, chance.choice([0, 1, 2, chance.randrange(100)])) for owner in range(150) for _ in range(4)}

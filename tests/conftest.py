@@ -11,6 +11,12 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs spend their time on planning and compiling, which these settings make cheaper.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": 10,
+        "spark.buffer.pageSize": "2m",
         # No result may depend on the session's time zone, so the tests run in one with an odd offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),

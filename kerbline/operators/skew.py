@@ -79,13 +79,14 @@ class HotKeys:
 
     def salt(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give each row of a hot key one of that key's salts, and all other rows 0."""
-        return facts.withColumn(SALT, F.pmod(row_hash(facts), self._salts(keys)).cast("int"))
+        return facts.withColumn(SALT, F.pmod(row_hash(facts), self.salts(keys)).cast("int"))
 
     def replicate(self, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy each row once for every salt of its key."""
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(keys) - 1)))
+        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.salts(keys) - 1)))
 
-    def _salts(self, keys: Sequence[str]) -> Column:
+    def salts(self, keys: Sequence[str]) -> Column:
+        """How many salts the row's key has."""
         return F.coalesce(*(F.when(hash_in(keys, hashes), salts) for salts, hashes in self.hashes.items()), F.lit(1))
 
 

@@ -1,6 +1,6 @@
 """The few file operations that Spark's reader and writer do not offer, on any Hadoop file system.
 
-Only what this process made through :func:`new_folder` or :func:`publish_text` can be moved or removed. A mistyped
+Only what this process made through :func:`new_folder` or :func:`publish_bytes` can be moved or removed. A mistyped
 argument therefore cannot cost anyone data.
 """
 
@@ -66,6 +66,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    return publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> bool:
     """Make a small file appear whole. Returns False, changing nothing, if the name is already taken.
 
     Between processes this relies on the file system refusing to rename onto an existing file, as HDFS does.
@@ -74,7 +78,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     with _publish_lock:

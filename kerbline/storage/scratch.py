@@ -17,7 +17,7 @@ _run_folders: dict[tuple[str, str | None], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
     """This application's own folder in the shared one. It is removed when the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -35,7 +35,7 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The name of a fresh shared folder that lasts until the application ends."""
-    return files.new_folder(_block_folder.get() or _run_folder(spark), f"{purpose}-")
+    return files.new_folder(_block_folder.get() or run_folder(spark), f"{purpose}-")
 
 
 @contextmanager

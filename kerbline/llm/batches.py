@@ -1,10 +1,7 @@
 """Running array code on Spark's Arrow batches, in pieces small enough to keep a task's memory flat."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,31 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.storage import files
-from kerbline.storage.scratch import run_folder
+from kerbline.storage.shipping import ship_library
 
 PIECE_BYTES = 1 << 18
 
 # What a row counts for besides its text, so that a piece of very short texts does not have too many rows.
 _ROW_BYTES = 256
 
-_shipped_to: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it already came to them as an archive."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if context.applicationId in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{run_folder(spark)}/{package.name}.zip"
-    files.publish_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _shipped_to.add(context.applicationId)
-
 
 def text_bytes(text: Column | str) -> Column:
     """A text as the array code takes it: UTF-8 bytes, and none for null."""

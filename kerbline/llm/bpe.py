@@ -1,107 +1,53 @@
-"""Byte-level byte-pair encoding with a vocabulary of merge ranks, and decoding.
-
-The next pair to merge comes from a queue with one bucket per rank and a hierarchy of bitmaps over the buckets, so a
-merge takes constant time however long the pre-token is. Rescanning for the best pair would be quadratic on a long
-run of letters or signs.
-"""
+"""Byte-level byte-pair encoding with a vocabulary of merge ranks, and decoding."""
 
 import base64
 import os
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import run_starts, ship_library, structs, text_function
+from kerbline.llm import pre_tokens
+from kerbline.llm.batches import pieces, structs, text_function
 from kerbline.llm.frames import with_fields
+from kerbline.llm.merging import Merger, MergeRules
+from kerbline.plans.sizes import MEGABYTE
+from kerbline.storage.shipping import ship_library
 
-# Cuts a text into pre-tokens: English contractions, and runs of letters, digits, signs or white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Pre-tokens that have been encoded are remembered, in about this many bytes for each Python worker.
-_MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 140
-
+# Each distinct pre-token is merged once in so many bytes of text, and about a tenth of them are distinct.
+_TEXT_BYTES = 8 * MEGABYTE
 _DECODED_ROWS = 256
 
 
-class RankQueue:
-    """Positions by rank. A bit of a level tells whether a word of 64 bits on the level below has any set."""
-
-    def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = defaultdict(list)
-        self._levels = [[0] * (1 + (ranks >> 6))]
-        while len(self._levels[-1]) > 1:
-            self._levels.append([0] * (1 + (len(self._levels[-1]) >> 6)))
-
-    def bucket(self, rank: int) -> list[int]:
-        """The list to which positions of this rank are added."""
-        positions = self.buckets[rank]
-        if not positions:
-            for words in self._levels:
-                words[rank >> 6] |= 1 << (rank & 63)
-                rank >>= 6
-        return positions
-
-    def first(self) -> int | None:
-        """The lowest rank that is not closed: one find-first-set for each level."""
-        rank = 0
-        for words in reversed(self._levels):
-            if not (word := words[rank]):
-                return None
-            rank = rank << 6 | (word & -word).bit_length() - 1
-        return rank
-
-    def close(self, rank: int) -> None:
-        """Note that a rank's bucket is empty."""
-        for words in self._levels:
-            words[rank >> 6] &= ~(1 << (rank & 63))
-            rank >>= 6
-            if words[rank]:
-                return
-
-
 class Tokenizer:
-    """Encodes as the tiktoken library does without special tokens: lowest rank first, and leftmost among equals."""
+    """Encodes as the tiktoken library does with ``pre_tokens.SPLIT_PATTERN`` and without special tokens."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a token for each of the 256 bytes")
-        self.ranks, self._splitter, self._size = dict(ranks), regex.compile(pattern), max(ranks.values()) + 1
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self.ranks = dict(ranks)
 
     @classmethod
-    def from_file(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def from_file(cls, name: str, folder: str | None = None) -> "Tokenizer":
         """Read lines of a token in Base64 and its rank. The folder defaults to ``$TOKENIZER_DIR``."""
         lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
-        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of some UTF-8 texts. Broken bytes read as U+FFFD."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        split = [self._splitter.findall(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist()]
-        self._learn(list(set().union(*split).difference(self._memo)))
-        encoded = [b"".join(map(self._memo.__getitem__, pieces)) for pieces in split]
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
+        """The ids of some UTF-8 texts."""
+        split = pa.concat_arrays([pre_tokens.split(texts[piece]) for piece in pieces(texts)])
+        coded = split.values.dictionary_encode()
+        ids = self._encode_distinct(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of lists of ids. A list that is null, or holds a null or unknown id, gives null."""
-        flat = ids.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, self._size)), flat, None)
-        offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()]).astype(np.int32)
-        tokens = pa.ListArray.from_arrays(offsets, self._tokens.take(known), mask=ids.is_null())
-        return pc.binary_join(tokens, b"")
+        return pa.concat_arrays([self._decode(ids[row : row + _DECODED_ROWS]) for row in range(0, len(ids), _DECODED_ROWS)])
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)
@@ -110,77 +56,26 @@ class Tokenizer:
     @cached_property
     def _tokens(self) -> pa.Array:
         by_rank = {rank: token for token, rank in self.ranks.items()}
-        return pa.array(map(by_rank.get, range(self._size)), pa.binary())
+        return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
     @cached_property
-    def _byte_pair_ranks(self) -> np.ndarray:
-        pairs = (bytes([first, second]) for first in range(256) for second in range(256))
-        return np.array([self.ranks.get(pair, -1) for pair in pairs], np.int32).reshape(256, 256)
-
-    def _learn(self, pre_tokens: Sequence[str]) -> None:
-        """Remember the ids of new pre-tokens. One that is a token itself is taken whole, whatever merging would give."""
-        if not pre_tokens:
-            return
-        pieces = [pre_token.encode() for pre_token in pre_tokens]
-        content, bounds = b"".join(pieces), np.cumsum([0, *map(len, pieces)])
-        cuts = self._merge(content, bounds)
-        ids = np.array([self.ranks[content[start:end]] for start, end in pairwise(cuts.tolist())], np.int32).tobytes()
-        spans = pairwise((4 * np.searchsorted(cuts, bounds)).tolist())
-        for pre_token, piece, (start, end) in zip(pre_tokens, pieces, spans, strict=True):
-            self._memo[pre_token] = np.int32(self.ranks[piece]).tobytes() if piece in self.ranks else ids[start:end]
-        self._memo_bytes += len(content) + len(ids) + _MEMO_ENTRY_BYTES * len(pieces)
-
-    def _merge(self, content: bytes, bounds: np.ndarray) -> np.ndarray:
-        """Where tokens begin, and the last ends, after all merges within the pieces between ``bounds``.
-
-        Tokens are a doubly linked list of start positions, and all pieces share one queue. ``pair_rank`` has the rank
-        of each token joined with its successor; an entry in the queue that no longer agrees with it is stale.
-        """
-        codes = np.frombuffer(content, np.uint8)
-        links = np.arange(len(content) + 1, dtype=np.int32) + np.array([[-1], [1], [0]], np.int32)
-        links[0, bounds] = -1
-        links[2, :-2] = self._byte_pair_ranks[codes[:-1], codes[1:]]
-        links[2, bounds - 1] = -1
-        queue = self._first_pairs(links[2])
-        preceding, following, pair_rank = map(memoryview, links)
-        rank_of, begun = self.ranks.get, set()
-        while (rank := queue.first()) is not None:
-            positions, is_lowest = queue.buckets[rank], True
-            # A merge only makes longer pairs, so nothing is added to a bucket that waits for a lower rank to finish.
-            if rank not in begun:
-                begun.add(rank)
-                positions.sort(reverse=True)
-            while positions and is_lowest:
-                start = positions.pop()
-                if pair_rank[start] != rank:
-                    continue
-                absorbed = following[start]
-                end = following[start] = following[absorbed]
-                following[absorbed] = pair_rank[absorbed] = pair_rank[start] = -1
-                if preceding[end] >= 0:
-                    preceding[end] = start
-                    pair_rank[start] = new_rank = rank_of(content[start : following[end]], -1)
-                    if new_rank >= 0:
-                        queue.bucket(new_rank).append(start)
-                        is_lowest = new_rank > rank
-                if (before := preceding[start]) >= 0:
-                    pair_rank[before] = new_rank = rank_of(content[before:end], -1)
-                    if new_rank >= 0:
-                        queue.bucket(new_rank).append(before)
-                        is_lowest = is_lowest and new_rank > rank
-            if not positions:
-                begun.remove(rank)
-                queue.close(rank)
-        return np.flatnonzero(links[1] >= 0)
-
-    def _first_pairs(self, pair_ranks: np.ndarray) -> RankQueue:
-        queue, positions = RankQueue(self._size), np.flatnonzero(pair_ranks >= 0)
-        positions = positions[np.argsort(pair_ranks[positions], kind="stable")]
-        starts = run_starts(pair_ranks[positions])
-        ranks, listed = pair_ranks[positions[starts]].tolist(), positions.tolist()
-        for rank, (start, end) in zip(ranks, pairwise([*starts.tolist(), len(listed)]), strict=True):
-            queue.bucket(rank).extend(listed[start:end])
-        return queue
+    def _rules(self) -> MergeRules:
+        return MergeRules(self.ranks)
+
+    def _encode_distinct(self, distinct: pa.Array) -> pa.ListArray:
+        """A pre-token that is itself a token is taken whole, whatever merging would give."""
+        bounds = np.cumsum(np.append(0, pc.binary_length(distinct).to_numpy()))
+        codes = np.frombuffer(distinct.buffers()[2] or b"", np.uint8, bounds[-1])
+        merged = pa.ListArray.from_arrays(*Merger(self._rules, codes, bounds).run())
+        whole = pc.index_in(distinct, self._tokens)
+        alone = pa.ListArray.from_arrays(np.arange(len(whole) + 1, dtype=np.int32), whole.fill_null(0))
+        return pc.if_else(whole.is_valid(), alone, merged)
+
+    def _decode(self, ids: pa.ListArray) -> pa.Array:
+        flat = ids.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens))), flat, None)
+        offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(known), mask=ids.is_null()), b"")
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", verify: bool = False) -> DataFrame:
@@ -189,10 +84,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", verify: bo
     A null text counts as empty and has no ids. The strings of special tokens are ordinary text. Every row is encoded
     by itself, with no shuffle, and an empty table gives no rows.
     """
+    spark = docs.sparkSession
     if verify:
-        both = text_function(docs.sparkSession, tokenizer.round_trip, "token_ids array<int>, decoded binary")
+        both = text_function(spark, tokenizer.round_trip, "token_ids array<int>, decoded binary", _TEXT_BYTES)
         return with_fields(docs, both(text))
-    ids = text_function(docs.sparkSession, tokenizer.encode, "array<int>")
+    ids = text_function(spark, tokenizer.encode, "array<int>", _TEXT_BYTES)
     return with_fields(docs, F.struct(ids(text).alias("token_ids")))
 
 
@@ -203,8 +99,6 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> Dat
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), _DECODED_ROWS):
-                yield shared.value.decode(batch[start : start + _DECODED_ROWS])
+        return map(shared.value.decode, batches)
 
     return with_fields(rows, F.struct(decoded(ids).alias("decoded")))

@@ -5,7 +5,7 @@ from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from kerbline.llm.batches import run_starts
 
@@ -15,7 +15,8 @@ CODE_POINTS = sys.maxunicode + 1
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST_FACTOR, _SECOND_FACTOR = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
-_KIND_PATTERNS = {SPACE: r"\s+", MARK: r"\p{M}+", DIGIT: r"\p{N}+", LETTER: r"\p{L}+", CAPITAL: r"\p{Lu}+"}
+# Unicode has no letters or digits beyond its first four planes.
+_CLASSIFIED = np.r_[1:0xD800, 0xE000:0x40000].astype(np.uint32)
 _MIN_POWER_BITS = 19
 
 
@@ -82,17 +83,27 @@ class SpanHasher:
 @cache
 def _tables() -> tuple[np.ndarray, np.ndarray]:
     """The kind and the lower-case form of every code point."""
-    lower = np.arange(CODE_POINTS, dtype=np.uint32)
-    everything = lower.tobytes().decode("utf-32-le", "replace")
-    kinds = np.full(CODE_POINTS, SYMBOL, np.uint8)
-    for kind, pattern in _KIND_PATTERNS.items():
-        for found in regex.finditer(pattern, everything):
-            kinds[found.start() : found.end()] = kind
+    kinds, lower = np.full(CODE_POINTS, SYMBOL, np.uint8), np.arange(CODE_POINTS, dtype=np.uint32)
+    each = pa.array(_CLASSIFIED.view("U1"))
+    tests = {
+        SPACE: pc.match_substring_regex(each, r"[\pZ\t-\r\x85]"),
+        MARK: pc.match_substring_regex(each, r"\pM"),
+        DIGIT: pc.utf8_is_numeric(each),
+        LETTER: pc.utf8_is_alpha(each),
+        CAPITAL: pc.and_(pc.utf8_is_alpha(each), pc.utf8_is_upper(each)),
+    }
+    for kind, is_kind in tests.items():
+        kinds[_CLASSIFIED[is_kind.to_numpy(zero_copy_only=False)]] = kind
     capitals = np.flatnonzero(kinds == CAPITAL)
     lower[capitals] = [ord(chr(capital).lower()[0]) for capital in capitals]
     return kinds, lower
 
 
+def kinds_of(codes: np.ndarray) -> np.ndarray:
+    """The kind of each code point, from ``SPACE`` to ``CAPITAL``."""
+    return _tables()[0].take(codes)
+
+
 class Characters:
     """The code points of some UTF-8 texts, each text after ``gap`` line feeds. Broken bytes read as U+FFFD."""
 

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import ship_library
 from kerbline.llm.frames import counted
 from kerbline.operators.skew import lookup_join
 from kerbline.storage.scratch import Checkpoint
+from kerbline.storage.shipping import ship_library
 
 LINKS = "id bigint, component bigint"
 

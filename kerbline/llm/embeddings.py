@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import ship_library, structs
+from kerbline.llm.batches import structs
 from kerbline.llm.components import connected_components, smallest_linked
 from kerbline.llm.cover_tree import MARGIN, CoverTree, DualTraversal, build, chord, directions
 from kerbline.llm.frames import bounded_sample, counted
@@ -25,6 +25,7 @@ from kerbline.operators.skew import lookup_join
 from kerbline.session import shuffle_partitions
 from kerbline.sources.literals import literal_rows
 from kerbline.storage.scratch import Checkpoint, materialize
+from kerbline.storage.shipping import ship_library
 
 # The pairs of cells are broadcast, so there are at most so many cells. Their centres come from a bounded sample,
 # which decides only how the work is divided.

@@ -17,11 +17,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import PIECE_BYTES, pieces, ship_library, structs, text_bytes, text_function
+from kerbline.llm.batches import PIECE_BYTES, pieces, structs, text_bytes, text_function
 from kerbline.llm.characters import CODE_POINTS, DIGIT, GOLDEN, LETTER, SPACE, Characters, look_up
 from kerbline.llm.fitting import softmax
 from kerbline.llm.frames import with_fields
 from kerbline.storage.scratch import materialize
+from kerbline.storage.shipping import ship_library
 
 UNDETERMINED = "und"
 

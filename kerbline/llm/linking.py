@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import ship_library, sorted_groups
+from kerbline.llm.batches import sorted_groups
 from kerbline.llm.components import LINKS, connected_components
 from kerbline.llm.frames import counted, join_narrow
 from kerbline.operators.skew import HotKeys, lookup_join
 from kerbline.session import shuffle_partitions
 from kerbline.storage.scratch import Checkpoint, materialize
+from kerbline.storage.shipping import ship_library
 
 # Given the payloads of a tile, gives a function that tells which of some other items one item is similar to.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]

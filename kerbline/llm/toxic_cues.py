@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import PIECE_BYTES, lists, row_pieces, ship_library, structs, text_bytes, text_function
+from kerbline.llm.batches import PIECE_BYTES, lists, row_pieces, structs, text_bytes, text_function
 from kerbline.llm.characters import Characters, look_up
 from kerbline.storage.scratch import materialize
+from kerbline.storage.shipping import ship_library
 
 SPANS = "array<struct<start int, end int>>"
 

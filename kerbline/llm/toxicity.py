@@ -1,11 +1,12 @@
 """Finding toxic spans with a conditional random field, and scoring documents by them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.batches import lists, row_pieces, structs, text_bytes, text_function
@@ -19,6 +20,9 @@ _FEATURE_BITS = 22
 _PREFIX_LENGTHS = range(3, 8)
 _SUFFIX_LENGTH = 4
 
+# The row of features by which a harmless word counts as a look-alike of a toxic one: its first four characters.
+_LOOKALIKE_FEATURE = 2
+
 # Tokens less likely than this add nothing to a score, or length alone would make a clean document toxic.
 _SUSPECT_FROM = 0.05
 
@@ -89,29 +93,42 @@ def train_tagger(
     text: str = "text",
     spans: str = "spans",
     max_rows: int = 20_000,
-    max_bytes: int = 1_500_000,
+    max_bytes: int = 1_000_000,
     penalty: float = 0.05,
     steps: int = 80,
 ) -> ToxicityModel:
     """Learn from passages whose toxic ``spans`` are given as ``(start, end)`` in characters, from 0, end excluded.
 
-    The model is fitted on two samples, of passages with and without spans, each of at most ``max_rows`` passages and
-    ``max_bytes`` of text. Null texts, null lists and empty spans count as none. Without any span, nothing will be toxic.
+    The model is fitted on three samples of at most ``max_rows`` passages and ``max_bytes`` of text each: passages with
+    spans, clean ones, and clean ones with a word that begins like a toxic one. Null texts, null lists and empty spans
+    count as none. Without any span, nothing will be toxic.
     """
     proper = F.filter(F.coalesce(spans, F.array()), lambda span: span["start"] < span["end"])
-    passages = Checkpoint(marked.select(text_bytes(text).alias("text"), proper.alias("spans")))
-    samples = [
-        bounded_sample(passages.rows.where(stratum), F.length("text"), max_rows, max_bytes).toArrow().sort_by("text")
-        for stratum in (F.size("spans") > 0, F.size("spans") == 0)
-    ]
+    passages = Checkpoint(marked.select(F.col(text).alias("text"), proper.alias("spans")))
+
+    def sample(rows: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        taken = bounded_sample(rows.withColumn("text", text_bytes("text")), F.length("text"), max_rows, max_bytes)
+        batches = taken.toArrow().sort_by("text").to_batches()
+        tagged = ((_Tokens(piece["text"]), piece["spans"]) for piece in row_pieces(batches))
+        return [(tokens.features.astype(np.int32), tokens.continues, tokens.overlap(own)) for tokens, own in tagged]
+
+    chain, parts = _FINDS_NOTHING, sample(passages.rows.where("size(spans) > 0"))
+    beginnings = [features[_LOOKALIKE_FEATURE, is_inside] for features, _, is_inside in parts]
+    if any(map(len, beginnings)):
+        clean = passages.rows.where("size(spans) = 0")
+        resembles = text_function(marked.sparkSession, partial(_has_beginning, np.hstack(beginnings)), "boolean")
+        lookalikes = Checkpoint(clean.where(resembles("text")))
+        parts += sample(clean) + sample(lookalikes.rows)
+        lookalikes.release()
+        chain = fit_chain(*map(np.hstack, zip(*parts, strict=True)), penalty, steps)
     passages.release()
-    parts = []
-    for rows in row_pieces(pa.concat_tables(samples).to_batches()):
-        tokens = _Tokens(rows["text"])
-        parts.append((tokens.features.astype(np.int32), tokens.continues, tokens.overlap(rows["spans"])))
-    if not any(is_inside.any() for *_, is_inside in parts):
-        return ToxicityModel(_FINDS_NOTHING)
-    return ToxicityModel(fit_chain(*map(np.hstack, zip(*parts, strict=True)), penalty, steps))
+    return ToxicityModel(chain)
+
+
+def _has_beginning(beginnings: np.ndarray, texts: pa.Array) -> pa.Array:
+    tokens = _Tokens(texts)
+    owners = tokens.owners[np.isin(tokens.features[_LOOKALIKE_FEATURE], beginnings, kind="table")]
+    return pa.array(np.bincount(owners, minlength=len(texts)) > 0)
 
 
 def train_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text") -> ToxicityModel:
@@ -122,7 +139,7 @@ def train_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text"
     return model
 
 
-def _tagger(docs: DataFrame, model: ToxicityModel):
+def _tagger(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:
     return text_function(docs.sparkSession, model.tag, "score double, spans array<struct<start int, end int>>")
 
 

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,10 @@ UNKNOWN = "unknown"
 _EXAMPLES_PER_TEMPLATE = 24
 _CALIBRATION_SHARE = 5
 _PENALTY = 0.05
+
+# A word of no template. Every training example starts with it, so that none is without words.
+_FILLER = "x"
+
 _LINE_FEED, _RETURN = map(ord, "\n\r")
 _ENDS_PARAGRAPH = [*map(ord, "\n.!?")]
 
@@ -158,7 +161,7 @@ def train_licence_scanner(
     templates = Templates(notices)
     sample = bounded_sample(docs.select(text_bytes(text).alias("text")), F.length("text"), max_rows, max_bytes)
     lines = {line for row in sample.collect() for line in bytes(row.text).decode(errors="replace").splitlines()}
-    lines = sorted(filter(regex.compile(r"\p{L}").search, lines))
+    lines = [f"{_FILLER} {line}" for line in sorted(lines)]
     resemblance = templates.containment(templates.features(_Paragraphs.of_lines(lines))).max(axis=1)
     background = [line for line, share in zip(lines, resemblance, strict=True) if share < 0.5]
 
@@ -192,13 +195,13 @@ def scan_licences(docs: DataFrame, model: LicenceModel, text: str = "text") -> D
 
 
 def _examples(templates: Templates, background: Sequence[str]) -> Iterator[tuple[int, str]]:
-    """Paragraphs with their classes. Each starts with a filler word, so that none is empty."""
+    """Paragraphs with their classes."""
     chance = random.Random(0)
     yield from ((0, line) for line in background)
 
     def surrounded(words: Sequence[str]) -> str:
         before, after = (chance.choice(chance.choice([[""], LOOKALIKES, background or [""]])) for _ in range(2))
-        return " ".join(["x", before, *words, after])
+        return " ".join([_FILLER, before, *words, after])
 
     for family, sentence in zip(templates.families, templates.sentences, strict=True):
         words = sentence.split()
@@ -207,7 +210,7 @@ def _examples(templates: Templates, background: Sequence[str]) -> Iterator[tuple
         for _ in range(_EXAMPLES_PER_TEMPLATE):
             yield family, surrounded([word for word in words if word not in common or chance.random() > 0.15])
         for _ in range(_EXAMPLES_PER_TEMPLATE // 6):
-            yield 0, surrounded([word if word in common else "x" for word in words][: len(words) // 2 + 1])
+            yield 0, surrounded([word if word in common else _FILLER for word in words][: len(words) // 2 + 1])
             yield 0, surrounded([chance.choice(words)])
 
 

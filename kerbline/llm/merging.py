@@ -137,7 +137,7 @@ class Merger:
             starts = starts[(numbers - np.maximum.accumulate(np.append(0, numbers[1:] * ~overlaps))) % 2 == 0]
         absorbed, before = following[starts], preceding[starts]
         ends = following[absorbed]
-        left_ids, has_next, touching = ids[before], preceding[ends] >= 0, np.flatnonzero(ends[:-1] == starts[1:])
+        left_ids, has_next, touching = ids[before], preceding[ends] >= 0, np.flatnonzero(absorbed[:-1] == before[1:])
         before[touching + 1], left_ids[touching + 1] = starts[touching], rank
         left_ranks = np.where(before >= 0, self._rules.of_pairs(left_ids, rank), NO_RANK)
         right_ranks = np.where(has_next, self._rules.of_pairs(rank, ids[ends]), NO_RANK)

@@ -56,7 +56,8 @@ def find_exact_copies(
     if groups.metrics["collisions"]:
         # Different contents share these digests, so their rows find their group by content.
         unsure = lookup_join(rows, groups.rows.where("collides").select("digest"), ["digest"], "semi")
-        resolved = salted_join(unsure, _combine(unsure, frequent, largest, keep_content=True), ["digest", "content"])
+        by_content = _combine(unsure, frequent, largest, keep_content=True)
+        resolved = salted_join(unsure.drop("keep_id"), by_content, ["digest", "content"])
         members = members.unionByName(resolved.drop("content"))
     kept = F.col("id").eqNullSafe(F.col("keep_id"))
     return members.select(F.col("id").alias(key), "keep_id", "group_size", kept.alias("kept"), "digest")

@@ -60,8 +60,10 @@ def find_similar_vectors(
     tiles = _tree_pairs(distinct, threshold, tree_vectors).groupBy("left", "right")
     found = materialize(tiles.applyInArrow(summarise, "node bigint, reached bigint, id bigint, component bigint"))
     reached = found.groupBy("node").agg(F.sum("reached").alias("reached")).join(distinct.rows, "node")
-    counts = lookup_join(rows, reached.select("vector", "reached"), ["vector"], "left")
-    return lookup_join(counts.drop("vector"), connected_components(found), ["id"], "left", like=rows).select(
+    of_vector = reached.select("vector", "reached", F.col("id").alias("component"))
+    counts = materialize(lookup_join(rows, of_vector, ["vector"], "left").drop("vector"))
+    components = connected_components(counts.unionByName(found.drop("node")))
+    return lookup_join(counts.drop("component"), components, ["id"], "left").select(
         F.col("id").alias(key),
         F.coalesce(F.col("reached") - 1, F.lit(0)).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.frames import counted
+from kerbline.llm.frames import Counted
 from kerbline.operators.skew import lookup_join
 from kerbline.storage.scratch import Checkpoint
 from kerbline.storage.shipping import ship_library
@@ -62,8 +62,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     ship_library(spark)
     per_task = min(_MAX_LINKS_IN_MEMORY, int(spark.conf.get(LINKS_PER_TASK_SETTING, str(_DEFAULT_LINKS_PER_TASK))))
-    edges = counted(links.select("id", "component").where(F.col("id") != F.col("component")))
-    while (tasks := math.ceil(edges.metrics["count"] / per_task)) > 1:
+    edges = Counted(links.select("id", "component").where(F.col("id") != F.col("component")))
+    while (tasks := math.ceil(edges.count / per_task)) > 1:
         local = edges.rows.select("id", "component").mapInArrow(_contract, LINKS)
         stars = Checkpoint(local.repartition(tasks, "id").mapInArrow(_contract, LINKS)).replacing(edges)
         targets = stars.rows.groupBy("id").agg(F.min("component").alias("up"), F.count("*").alias("targets"))
@@ -72,7 +72,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         jumped = lookup_join(stars.rows, above, ["component"], "left").select(
             "id", F.coalesce("up", "component").alias("component"), F.isnotnull("up").alias("moved")
         )
-        edges = counted(jumped, moves=F.count_if("moved")).replacing(stars).replacing(parents)
+        edges = Counted(jumped, moves=F.count_if("moved")).replacing(stars).replacing(parents)
         if not parents.metrics["forks"] and not edges.metrics["moves"]:
             return edges.rows.drop("moved")
     return Checkpoint(edges.rows.coalesce(1).mapInArrow(_contract, LINKS)).replacing(edges).rows

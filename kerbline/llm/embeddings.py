@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kerbline.llm.batches import structs
 from kerbline.llm.components import connected_components, smallest_linked
 from kerbline.llm.cover_tree import MARGIN, CoverTree, DualTraversal, build, chord, directions
-from kerbline.llm.frames import bounded_sample, counted
+from kerbline.llm.frames import Counted, bounded_sample
 from kerbline.operators.skew import lookup_join
 from kerbline.session import shuffle_partitions
 from kerbline.sources.literals import literal_rows
@@ -102,10 +102,10 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return vectors.select(F.col(key).cast("bigint").alias("id"), F.when(is_usable, values).alias("vector"))
 
 
-def _distinct(rows: DataFrame) -> Checkpoint:
+def _distinct(rows: DataFrame) -> Counted:
     groups = rows.where(F.isnotnull("vector")).groupBy("vector")
     distinct = groups.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    return counted(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return Counted(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -116,9 +116,9 @@ def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield places, directions(vectors.take(places).flatten().to_numpy().reshape(-1, length))
 
 
-def _centres(distinct: Checkpoint, tree_vectors: int) -> dict[int, np.ndarray]:
+def _centres(distinct: Counted, tree_vectors: int) -> dict[int, np.ndarray]:
     """For each length of vector, centres picked farthest first, which is the order of a cover tree's top levels."""
-    wanted = min(MAX_CELLS, math.ceil(1.25 * distinct.metrics["count"] / tree_vectors))
+    wanted = min(MAX_CELLS, math.ceil(1.25 * distinct.count / tree_vectors))
     sample = bounded_sample(distinct.rows.select("vector"), F.size("vector"), _SAMPLE_VECTORS, _SAMPLE_VALUES)
     vectors = sample.toArrow()["vector"].combine_chunks()
     centres = {}
@@ -156,7 +156,7 @@ def _plan_cells(
         yield length, centre, own, near
 
 
-def _tree_pairs(distinct: Checkpoint, threshold: float, tree_vectors: int) -> DataFrame:
+def _tree_pairs(distinct: Counted, threshold: float, tree_vectors: int) -> DataFrame:
     """One row for each tree of each pair ``(left, right)`` that has to be traversed."""
     spark = distinct.rows.sparkSession
     ship_library(spark)

@@ -55,16 +55,19 @@ def content_hash(docs: DataFrame) -> Column:
     return F.xxhash64(*(f"`{name}`" for name in names))
 
 
-def counted(rows: DataFrame, /, **metrics: Column) -> Checkpoint:
-    """A checkpoint that knows its number of rows, as the metric ``count``."""
-    return Checkpoint(rows, count=F.count("*"), **metrics)
+class Counted(Checkpoint):
+    """A checkpoint that knows its ``count`` of rows."""
 
+    def __init__(self, rows: DataFrame, /, **metrics: Column):
+        super().__init__(rows, count=F.count("*"), **metrics)
+        self.count = self.metrics["count"]
 
-def join_narrow(wide: DataFrame, narrow: Checkpoint, key: str, how: str = "inner") -> DataFrame:
-    """Join to a :func:`counted` table of a few numbers. While that is small, the wide rows are not shuffled."""
-    if narrow.metrics["count"] <= MAX_BROADCAST_ROWS and broadcast_limit(wide.sparkSession) >= 0:
-        return wide.join(F.broadcast(narrow.rows), key, how)
-    return salted_join(wide, narrow.rows, [key], how)
+
+def join_narrow(wide: DataFrame, narrow: DataFrame, key: str, how: str = "inner", *, at_most: int) -> DataFrame:
+    """Join to ``at_most`` so many rows of a few numbers: by broadcast while they are few, else by a salted shuffle."""
+    if at_most <= MAX_BROADCAST_ROWS and broadcast_limit(wide.sparkSession) >= 0:
+        return wide.join(F.broadcast(narrow), key, how)
+    return salted_join(wide, narrow, [key], how)
 
 
 def with_total_before(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.llm import bpe
 from kerbline.llm.embeddings import find_similar_vectors
 from kerbline.llm.exact_copies import find_exact_copies
-from kerbline.llm.frames import counted, join_narrow, word_count
+from kerbline.llm.frames import Counted, join_narrow, word_count
 from kerbline.llm.language import identify_language, train_language_id
 from kerbline.llm.licences import scan_licences, train_licence_scanner
 from kerbline.llm.mixing import Recipe, plan_mix, prose_quality, repeating_weights
@@ -41,8 +41,9 @@ def _is_label_held_out() -> Column:
 
 def training_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """The texts that a classifier may learn from, with their label. Of conflicting labels the higher counts."""
-    usable = labels.where(F.isnotnull(label) & ~_is_label_held_out()).groupBy("doc_id").agg(F.max(label).alias(label))
-    return join_narrow(docs.select("doc_id", "text").where(~_is_label_held_out()), counted(usable), "doc_id")
+    usable = labels.where(F.isnotnull(label) & ~_is_label_held_out())
+    known = Counted(usable.groupBy("doc_id").agg(F.max(label).alias(label)))
+    return join_narrow(docs.select("doc_id", "text").where(~_is_label_held_out()), known.rows, "doc_id", at_most=known.count)
 
 
 def _verdicts(scored: DataFrame, threshold: float, *details: str) -> DataFrame:

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.batches import sorted_groups
 from kerbline.llm.components import LINKS, connected_components
-from kerbline.llm.frames import counted, join_narrow
-from kerbline.operators.skew import HotKeys, lookup_join
+from kerbline.llm.frames import Counted, join_narrow
 from kerbline.session import shuffle_partitions
-from kerbline.storage.scratch import Checkpoint, materialize
+from kerbline.storage.scratch import Checkpoint
 from kerbline.storage.shipping import ship_library
 
 # Given the payloads of a tile, gives a function that tells which of some other items one item is similar to.
@@ -28,47 +27,49 @@ Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 _ANCHORS_PER_TEAM = 8
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
+def link_within_groups(members: Counted, payloads: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
     """Rows ``(id, component)`` for the items that similar pairs connect to a smaller id, with the smallest.
 
-    ``members`` is a stored table ``(group, id, weight)`` in which an item may be in several groups, and ``payloads``
+    ``members`` is ``(group, id, weight)`` in which an item may be in several groups, and ``payloads``
     is ``(id, payload)``. Every similar pair that shares a group ends up in one component, and only similar pairs
     make links. The weights in a tile add up to about twice ``block_weight`` at most.
     """
-    ship_library(members.sparkSession)
-    hot = HotKeys.find(members, ["group"])
-    items = counted(_homes(members, hot))
-    needed = Checkpoint(join_narrow(payloads, items, "id", "semi").distinct())
-
-    def compare(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(needed.rows, "id").repartition(shuffle_partitions(tiles.sparkSession), "tile")
-        return loaded.sortWithinPartitions("tile", "id").mapInArrow(partial(_span_tiles, comparer), LINKS)
-
-    seats = materialize(_seats(items.rows, block_weight))
+    spark = payloads.sparkSession
+    ship_library(spark)
+    items = Counted(_homes(members))
+    needed = Checkpoint(join_narrow(payloads, items.rows, "id", "semi", at_most=items.count))
+
+    def compare(visits: DataFrame) -> DataFrame:
+        tiles = Counted(visits)
+        loaded = join_narrow(needed.rows, tiles.rows, "id", at_most=tiles.count)
+        dealt = loaded.repartition(shuffle_partitions(spark), "tile").sortWithinPartitions("tile", "id")
+        return dealt.mapInArrow(partial(_span_tiles, comparer), LINKS)
+
+    seats = _seats(items, block_weight)
     components = connected_components(compare(_team_tiles(seats)))
-    known = materialize(_progress(members, seats, components))
-    unsettled = counted(_unsettled_groups(known, block_weight))
-    if unsettled.metrics["count"]:
-        rest = compare(_remaining_tiles(lookup_join(known, unsettled.rows, ["group"], hot=hot)))
+    known = _progress(members, seats, components, items.count)
+    unsettled = Counted(_unsettled_groups(known, block_weight))
+    if unsettled.count:
+        rest = compare(_remaining_tiles(join_narrow(known, unsettled.rows, "group", at_most=unsettled.count)))
         components = connected_components(components.unionByName(rest))
     needed.release()
     return components
 
 
-def _homes(members: DataFrame, hot: HotKeys) -> DataFrame:
+def _homes(members: Counted) -> DataFrame:
     """Each item with its ``home`` team, the smallest id it shares a group with, and whether it ``leads`` a group."""
-    leaders = members.groupBy("group").agg(F.min("id").alias("leader"))
-    led = lookup_join(members, leaders, ["group"], hot=hot).groupBy("id")
+    leaders = members.rows.groupBy("group").agg(F.min("id").alias("leader"))
+    led = join_narrow(members.rows, leaders, "group", at_most=members.count).groupBy("id")
     leads = F.bool_or(F.col("id") == F.col("leader"))
     return led.agg(F.min("leader").alias("home"), leads.alias("leads"), F.max("weight").alias("weight"))
 
 
-def _seats(items: DataFrame, block_weight: int) -> DataFrame:
+def _seats(items: Counted, block_weight: int) -> DataFrame:
     """Each item's ``block`` in its home team, and in the team that it leads."""
     teams = F.array_distinct(F.array("home", F.when(F.col("leads"), F.col("id")).otherwise(F.col("home"))))
-    seats = items.withColumn("team", F.explode(teams))
-    sizes = seats.groupBy("team").agg(F.count("*").alias("size"), _blocks(F.sum("weight"), block_weight).alias("blocks"))
-    return lookup_join(seats, sizes, ["team"]).withColumn("block", _deal("blocks"))
+    seats, blocks = items.rows.withColumn("team", F.explode(teams)), _blocks(F.sum("weight"), block_weight)
+    sizes = seats.groupBy("team").agg(F.count("*").alias("size"), blocks.alias("blocks"))
+    return join_narrow(seats, sizes, "team", at_most=items.count).withColumn("block", _deal("blocks"))
 
 
 def _blocks(weight: Column, block_weight: int) -> Column:
@@ -86,11 +87,11 @@ def _team_tiles(seats: DataFrame) -> DataFrame:
     return visits.select(F.xxhash64("team", "visited").alias("tile"), "id", F.col("id").alias("component"))
 
 
-def _progress(members: DataFrame, seats: DataFrame, components: DataFrame) -> DataFrame:
+def _progress(members: Counted, seats: DataFrame, components: DataFrame, items: int) -> DataFrame:
     """The members with the block in which they were compared and the component that they are in so far."""
     at_home = seats.where(F.col("team") == F.col("home")).select("id", "team", "block")
-    known = members.join(at_home, "id").join(components, "id", "left")
-    return known.withColumn("component", F.coalesce("component", "id"))
+    placed = join_narrow(at_home, components, "id", "left", at_most=items)
+    return join_narrow(members.rows, placed.withColumn("component", F.coalesce("component", "id")), "id", at_most=items)
 
 
 def _unsettled_groups(known: DataFrame, block_weight: int) -> DataFrame:

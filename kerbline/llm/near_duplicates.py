@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.batches import structs, text_bytes, text_function
-from kerbline.llm.frames import WORD, counted, join_narrow, packed, unpacked
+from kerbline.llm.frames import WORD, Counted, join_narrow, packed, unpacked
 from kerbline.llm.linking import link_within_groups
 from kerbline.llm.setsketch import REGISTER, SetSketch
 from kerbline.llm.shingles import ShingleSets, jaccard_comparer
 from kerbline.operators.skew import SALT, HotKeys
-from kerbline.storage.scratch import Checkpoint, materialize
+from kerbline.storage.scratch import Checkpoint
 
 # When texts are compared, a document takes a block's room for at least this many shingles.
 _TYPICAL_SHINGLES = 1024
@@ -82,7 +82,8 @@ def find_near_duplicates(
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     sketches = _sketches(texts, similarity)
     sizes = sketches.rows.select("id", "payload.n_shingles")
-    rows = join_narrow(sizes, _components(texts, sketches.rows, similarity), "id", "left")
+    duplicates = _components(texts, sketches.rows, similarity)
+    rows = join_narrow(sizes, duplicates.rows, "id", "left", at_most=duplicates.count)
     component_id = F.coalesce("component", "id").alias("component_id")
     return rows.select(F.col("id").alias(key), "n_shingles", component_id, F.isnull("component").alias("kept"))
 
@@ -94,7 +95,7 @@ def drop_near_duplicates(
     rows = packed(docs, id=F.col(key).cast("bigint"), text=F.col(text))
     sketches = _sketches(rows, similarity)
     duplicates = _components(rows, sketches.rows, similarity).replacing(sketches)
-    return unpacked(join_narrow(rows, duplicates, "id", "anti"))
+    return unpacked(join_narrow(rows, duplicates.rows, "id", "anti", at_most=duplicates.count))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> Checkpoint:
@@ -102,32 +103,38 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> Checkpoint:
     return Checkpoint(texts.select("id", sketch("text").alias("payload")))
 
 
-def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> Checkpoint:
+def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> Counted:
     """The ids that confirmed links connect to a smaller one, with the smallest."""
     usable = sketches.where(F.isnotnull("id") & (F.col("payload.n_shingles") > 0))
-    buckets = materialize(_shared_buckets(usable, similarity))
+    buckets = Counted(_shared_buckets(usable, similarity))
     neighbours = link_within_groups(buckets, usable, similarity.sketch_comparer, similarity.block_documents)
+    buckets.release()
 
     block_weight = similarity.block_documents * _TYPICAL_SHINGLES
     weight = F.least(F.greatest(F.max("payload.n_shingles"), F.lit(_TYPICAL_SHINGLES)), F.lit(block_weight))
     everyone = neighbours.select(F.explode(F.array("id", "component")).alias("id"), F.col("component").alias("group"))
-    members = materialize(everyone.distinct().join(usable, "id").groupBy("id", "group").agg(weight.alias("weight")))
+    sized = join_narrow(usable, everyone.distinct(), "id", at_most=buckets.count)
+    members = Counted(sized.groupBy("id", "group").agg(weight.alias("weight")))
     worded = texts.where(F.col("text").rlike(WORD)).select("id", text_bytes("text").alias("payload"))
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     comparer = partial(jaccard_comparer, similarity.shingle_words, threshold)
-    return counted(link_within_groups(members, worded, comparer, block_weight))
+    return Counted(link_within_groups(members, worded, comparer, block_weight))
 
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the buckets that have more than one. The rows of a very large bucket are not brought together."""
+    """The members of the buckets that have more than one. The rows of a very large bucket are not brought together.
+
+    Copies meet in many bands, so any other bucket is named after its members, and then is listed only once.
+    """
     size = similarity.band_size * REGISTER.itemsize
 
     def bucket(band: int) -> Column:
         return F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size))
 
     buckets = F.array(*map(bucket, range(similarity.bands)))
-    banded = sketches.select("id", "payload.registers").select(F.explode(buckets).alias("group"), "id")
-    hot = HotKeys.find(banded, ["group"])
-    has_company = F.count("*").over(Window.partitionBy("group", SALT)) > 1
-    marked = hot.salt(banded, ["group"]).withColumn("shared", has_company | (hot.salts(["group"]) > 1))
-    return marked.where("shared").select("group", "id", F.lit(1).alias("weight"))
+    banded = sketches.select("id", "payload.registers").select(F.explode(buckets).alias("bucket"), "id")
+    hot, together = HotKeys.find(banded, ["bucket"]), Window.partitionBy("bucket", SALT)
+    by_members = F.when(F.count("*").over(together) > 1, F.bit_xor(F.xxhash64("id")).over(together))
+    group = F.when(hot.salts(["bucket"]) > 1, F.col("bucket")).otherwise(by_members)
+    members = hot.salt(banded, ["bucket"]).select(group.alias("group"), "id").where("group IS NOT NULL")
+    return members.distinct().withColumn("weight", F.lit(1))

@@ -34,9 +34,9 @@ class _Words:
         self.numbers, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
         examples[self.numbers] = np.arange(len(self.numbers))
         starts, ends = self.starts[examples], self.ends[examples]
-        # A word that is too short for a prefix has 0 there. The whole word is told from a prefix by inverting its hash.
+        # A word that does not go on after a prefix has 0 there. The hash of the whole word is inverted to set it apart.
         prefixes = [
-            self.characters.hashes(starts, np.minimum(starts + length, ends)) * (ends - starts >= length)
+            self.characters.hashes(starts, np.minimum(starts + length, ends)) * (ends - starts > length)
             for length in _PREFIX_LENGTHS
         ]
         self.cues = np.stack([*prefixes, ~self.hashes[examples]])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.keyed import union_all
-from kerbline.spatial.grid import ShapeGrid, cell_of, contains
-from kerbline.spatial.rings import bounding_boxes, per_zone, read_points, read_zones, sides
+from kerbline.spatial.grid import CELL, ShapeGrid, cell_of, contains
+from kerbline.spatial.rings import per_zone, read_points, read_zones, sides
 
 # A box is tested with four comparisons, so its cells can be this many times as wide as those of a shape.
 _BOX_COARSENESS = 4
@@ -26,7 +26,7 @@ def compare_shapes(points: DataFrame, old: DataFrame, new: DataFrame) -> DataFra
         new.selectExpr("zone_id", "true AS is_new", "vertices")
     )
     grid = ShapeGrid(points, sides(rings, keys), keys)
-    paired = grid.cells.groupBy("zone_id", "col", "row").agg(
+    paired = grid.cells.groupBy("zone_id", *CELL).agg(
         F.expr("first(part) FILTER (WHERE NOT is_new) AS old"), F.expr("first(part) FILTER (WHERE is_new) AS new")
     )
     tested = grid.lookup(paired).select("zone_id", contains("old").alias("in_old"), contains("new").alias("in_new"))
@@ -56,7 +56,7 @@ def box_candidate_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     zones = read_zones(spark, data_dir)
     grid = ShapeGrid(read_points(spark, data_dir), sides(zones))
-    hits = [_in_boxes(grid, zones).withColumn("exact", F.lit(False)), grid.matches().withColumn("exact", F.lit(True))]
+    hits = [_in_boxes(grid).withColumn("exact", F.lit(False)), grid.matches().withColumn("exact", F.lit(True))]
     counts = (
         union_all([rows.select("zone_id", "exact") for rows in hits])
         .groupBy("zone_id")
@@ -67,9 +67,9 @@ def box_candidate_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _in_boxes(grid: ShapeGrid, zones: DataFrame) -> DataFrame:
+def _in_boxes(grid: ShapeGrid) -> DataFrame:
     """Each of the grid's points once for every zone whose bounding box it is in or on."""
-    boxes, size = bounding_boxes(sides(zones)), grid.size * _BOX_COARSENESS
+    boxes, size = grid.boxes, F.col("size") * _BOX_COARSENESS
     for cell, low, high in (("col", "west", "east"), ("row", "south", "north")):
         boxes = boxes.withColumn(cell, F.explode(F.sequence(cell_of(low, size), cell_of(high, size))))
     nearby = grid.lookup(boxes, coarseness=_BOX_COARSENESS)

@@ -8,24 +8,31 @@ completes it. Cells wholly inside a shape keep nothing, so most points are place
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import is_finite
-from kerbline.operators.skew import salted_join
+from kerbline.operators.skew import lookup_join, salted_join
 from kerbline.plans.sizes import input_bytes
-from kerbline.spatial.rings import Bulk
+from kerbline.spatial.rings import bounding_boxes
 
 # A side or a cell takes about 100 bytes, so an index of up to about 300 MB is copied to the executors.
 MAX_BROADCAST_ENTRIES = 3_000_000
 SMALLEST_CELL = 2.0**-30
 
+CELL = ["size", "col", "row"]
+
 # More points repay a finer grid, in which fewer of them are near a border.
 _POINT_BYTES_PER_CELL = 64
 _CELL_RANGE = (1 << 16, 1 << 21)
 
+# Zones up to this many octaves wider than the median one are ordinary, and decide the size of the finest cells.
+_ORDINARY_OCTAVES = 3
+
 # An edge is crossed between the heights ``low`` and ``high``, on the rising line through (x1, y1) and (x2, y2).
 _EDGE = """
     named_struct(
@@ -39,7 +46,7 @@ _DROP = """
        NULL)"""
 
 
-def cell_of(coordinate: str, size: float) -> Column:
+def cell_of(coordinate: str, size: Column | float) -> Column:
     """The number of the column or row of cells in which a coordinate lies; null unless it is finite."""
     return F.when(is_finite(coordinate), F.floor(F.col(coordinate) / size))
 
@@ -109,30 +116,68 @@ def contains_sql(part: str) -> str:
         END"""
 
 
+class _Bulk(NamedTuple):
+    """How much there is of some zones. The size of any grid over them follows from these figures."""
+
+    zones: int = 0
+    sides: int = 0
+    length: float = 0
+    box_area: float = 0
+
+    @classmethod
+    def total(cls, parts: Iterable["_Bulk"]) -> "_Bulk":
+        return cls(*map(sum, zip(*parts, strict=True)))
+
+    def cell_size(self, cells: int) -> float:
+        """The least power of two at which neither borders nor insides take more cells than this, or than sides."""
+        cells = max(cells, self.sides)
+        wanted = max(self.length / cells, math.sqrt(self.box_area / cells), SMALLEST_CELL)
+        return 2.0 ** math.ceil(math.log2(min(wanted, 2.0**1000)))
+
+    def entries(self, size: float) -> float:
+        return self.sides + max(self.length / size, self.box_area / size / size)
+
+
+def _cell_sizes(by_octave: Mapping[int, _Bulk], cells: int) -> dict[int, float]:
+    """The size of cell for the zones of each width. Far wider zones than usual get coarser cells if they need them."""
+    octaves, half = sorted(by_octave), _Bulk.total(by_octave.values()).zones / 2
+    counted = zip(octaves, accumulate(by_octave[octave].zones for octave in octaves), strict=True)
+    widest_ordinary = next((octave for octave, zones in counted if zones >= half), 0) + _ORDINARY_OCTAVES
+    finest = _Bulk.total(by_octave[octave] for octave in octaves if octave <= widest_ordinary).cell_size(cells)
+    # Every size costs each point a lookup, so a little more room is granted before there is another.
+    return {
+        octave: finest if bulk.cell_size(4 * cells) <= finest else max(finest, bulk.cell_size(cells))
+        for octave, bulk in by_octave.items()
+    }
+
+
 class ShapeGrid:
     """Shapes cut into cells, ready to be joined to points with ``lon`` and ``lat``.
 
-    The points are not shuffled unless the shapes are too many to broadcast; then crowded cells are salted.
+    The size of a cell goes by the zone, so that one with a stray vertex far away does not coarsen the cells of the
+    others. The points are not shuffled unless the shapes are too many to broadcast; then crowded cells are salted.
     """
 
     def __init__(self, points: DataFrame, outline: DataFrame, keys: Sequence[str] = ("zone_id",)):
         self.points, self.keys = points, list(keys)
-        bulk = Bulk.of(outline, keys)
+        width = F.expr(f"greatest(east - west, north - south, {SMALLEST_CELL}D)")
+        boxes = bounding_boxes(outline).withColumn("octave", F.ceil(F.log2(width)))
+        figures = F.count("*"), F.sum("sides"), F.sum("length"), F.expr("sum((east - west) * (north - south))")
+        by_octave = {octave: _Bulk(*bulk) for octave, *bulk in boxes.groupBy("octave").agg(*figures).collect()}
         fewest, most = _CELL_RANGE
-        cells = max(bulk.sides, fewest, min(most, input_bytes(points) // _POINT_BYTES_PER_CELL))
-        # At this size, neither the borders nor the insides of the shapes take more than that many cells.
-        wanted = max(bulk.length / cells, math.sqrt(bulk.box_area / cells), SMALLEST_CELL)
-        self.size = 2.0 ** math.ceil(math.log2(min(wanted, 2.0**1000)))
-        self.cells = grid_cells(outline.withColumn("size", F.lit(self.size)), keys).drop("size")
-        self._broadcast = bulk.sides + cells <= MAX_BROADCAST_ENTRIES
-
-    def lookup(self, cells: DataFrame, how: str = "inner", coarseness: int = 1) -> DataFrame:
-        """Join the points to rows that are keyed by ``col`` and ``row`` and are no bulkier than the grid's own."""
-        size = self.size * coarseness
-        placed = self.points.withColumns({"col": cell_of("lon", size), "row": cell_of("lat", size)})
-        if self._broadcast:
-            return placed.join(F.broadcast(cells), ["col", "row"], how)
-        return salted_join(placed, cells, ["col", "row"], how)
+        sizes = _cell_sizes(by_octave, max(fewest, min(most, input_bytes(points) // _POINT_BYTES_PER_CELL)))
+        self._sizes = sorted(set(sizes.values())) or [1.0]
+        self._broadcast = sum(by_octave[octave].entries(size) for octave, size in sizes.items()) <= MAX_BROADCAST_ENTRIES
+
+        coarser = [F.when(F.col("octave") == octave, size) for octave, size in sizes.items() if size > self._sizes[0]]
+        size = F.coalesce(*coarser, F.lit(self._sizes[0]))
+        self.boxes = boxes.withColumn("size", size)
+        sized = lookup_join(outline, self.boxes["zone_id", "size"], ["zone_id"]) if coarser else outline.withColumn("size", size)
+        self.cells = grid_cells(sized, keys)
+
+    def lookup(self, cells: DataFrame, coarseness: int = 1) -> DataFrame:
+        """Join the points to rows that are keyed by ``size``, ``col`` and ``row`` and are no bulkier than the cells."""
+        return self._join(self.points.withColumn("size", F.explode(F.lit(self._sizes))), cells, "inner", coarseness)
 
     def matches(self) -> DataFrame:
         """Each point once for every shape that it is in, with that shape's keys."""
@@ -140,7 +185,15 @@ class ShapeGrid:
 
     def labels(self) -> DataFrame:
         """Like :meth:`matches`, but a point that is in no shape appears once, with null keys."""
-        shapes = self.cells.groupBy("col", "row").agg(F.collect_list(F.struct(*self.keys, "part")).alias("shapes"))
-        holding = F.expr(f"explode_outer(filter(shapes, shape -> {contains_sql('shape.part')}))")
-        labelled = self.lookup(shapes, "left").withColumn("shape", holding)
-        return labelled.select(*self.points.columns, *(f"shape.{key}" for key in self.keys))
+        rows, shape = self.points, F.struct(*self.keys, "part")
+        for number, size in enumerate(self._sizes):
+            shapes = self.cells.where(F.col("size") == size).groupBy(*CELL).agg(F.collect_list(shape).alias(f"shapes_{number}"))
+            rows = self._join(rows.withColumn("size", F.lit(size)), shapes, "left")
+        nearby = ", ".join(f"coalesce(shapes_{number}, array())" for number in range(len(self._sizes)))
+        holding = F.expr(f"explode_outer(filter(concat({nearby}), shape -> {contains_sql('shape.part')}))")
+        return rows.withColumn("shape", holding).select(*self.points.columns, *(f"shape.{key}" for key in self.keys))
+
+    def _join(self, points: DataFrame, cells: DataFrame, how: str, coarseness: int = 1) -> DataFrame:
+        size = F.col("size") * coarseness
+        placed = points.withColumns({"col": cell_of("lon", size), "row": cell_of("lat", size)})
+        return placed.join(F.broadcast(cells), CELL, how) if self._broadcast else salted_join(placed, cells, CELL, how)

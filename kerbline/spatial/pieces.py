@@ -1,22 +1,27 @@
 """Cutting zones into pieces with few vertices, for tools whose indexes go by bounding boxes.
 
-A piece that is too large is halved across its longer direction, ring by ring (Sutherland and Hodgman, 1974).
 Each corner remembers the stretch of the zone's ``border`` that the next side lies on, or null if it lies on a
 cut. Points are tested against those original stretches, so rounding at the cuts moves no border.
 """
 
 import logging
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.keyed import union_all
 from kerbline.plans.measures import Measured
 from kerbline.session import side_by_side
+from kerbline.spatial.clipping import Ring, small_pieces, vertex_count
 from kerbline.spatial.grid import ShapeGrid
-from kerbline.spatial.rings import consecutive, read_points, read_zones, signed_area
+from kerbline.spatial.rings import consecutive, read_points, read_zones, ring_arrays, whole_zones
 from kerbline.storage import writes
-from kerbline.storage.scratch import Checkpoint, output_folder, read_together
+from kerbline.storage.scratch import Checkpoint, output_folder
+from kerbline.storage.shipping import ship_library
 
 log = logging.getLogger(__name__)
 
@@ -24,99 +29,38 @@ MAX_VERTICES = 512
 
 PIECE_KEY = ("zone_id", "piece")
 
-# How vertices lie along an axis: for a ring, from their sorted coordinates, and for a piece, from its rings.
-_SPREAD = """
-    struct(array_min({axis}) AS low, array_max({axis}) AS high,
-           get({axis}, int(size({axis}) / 2)) AS median) AS {axis}"""
-_JOINT_SPREAD = """
-    struct(min({axis}.low) AS low, max({axis}.high) AS high,
-           IF(2 * max(vertices) > sum(vertices), max_by({axis}.median, vertices), NULL) AS median) AS {axis}"""
-
-# The corners of a tidy ring: its vertices without repeats in a row, each with the side that starts there.
-_CORNERS = """
-    filter(
-        transform(vertices, (v, i) -> named_struct('x', v.x, 'y', v.y, 'border', named_struct(
-            'x1', v.x, 'y1', v.y,
-            'x2', vertices[(i + 1) % size(vertices)].x, 'y2', vertices[(i + 1) % size(vertices)].y))),
-        (c, i) -> i = 0 OR c.x != c.border.x2 OR c.y != c.border.y2)"""
-
-
-def _clip(axis: str, other: str) -> str:
-    """SQL for the corners of a ring on one ``half``, -1 or 1, of the line where ``axis`` equals ``cut``."""
-    on_border = f"""
-        a.border.{other}1 + (a.border.{other}2 - a.border.{other}1) * (cut - a.border.{axis}1)
-                          / (a.border.{axis}2 - a.border.{axis}1)"""
-    meeting = {
-        axis: "cut",
-        other: f"CASE WHEN a.{axis} = cut OR a.border IS NULL THEN a.{other} WHEN b.{axis} = cut THEN b.{other} "
-        f"ELSE {on_border} END",
-    }
-    a_stays, b_stays = f"half * (a.{axis} - cut) >= 0", f"half * (b.{axis} - cut) >= 0"
-    crossing = f"named_struct('x', {meeting['x']}, 'y', {meeting['y']}, 'border', IF({b_stays}, a.border, NULL))"
-    return f"""
-        array_compact(flatten(zip_with(corners, concat(slice(corners, 2, size(corners)), slice(corners, 1, 1)),
-            (a, b) -> array(IF({a_stays}, a, NULL), IF(({a_stays}) != ({b_stays}), {crossing}, NULL)))))"""
+_CORNER = "struct<x double, y double, border struct<x1 double, y1 double, x2 double, y2 double>>"
+_PIECES = f"zone_id bigint, piece string, rings array<array<{_CORNER}>>, vertices bigint, area double"
 
 
 def subdivide(zones: DataFrame, max_vertices: int = MAX_VERTICES) -> DataFrame:
     """One row per ``piece`` of each zone, with its closed ``rings``, their ``vertices`` and its ``area``.
 
-    A piece is named by the halves that lead to it. Only a piece whose own vertices all coincide can be left
-    above the limit, as no cut would part them.
+    The job fails if so many sides meet in one place that no piece around it can keep to ``max_vertices``.
     """
-    sign = F.signum(signed_area("vertices")) * F.when(F.col("ring_no") == 0, 1).otherwise(-1)
-    rings = zones.select("zone_id", F.lit("").alias("piece"), sign.alias("sign"), F.expr(_CORNERS).alias("corners"))
-    generations = [_measured(rings)]
-    while generations[-1].metrics["rings"]:
-        generations.append(_measured(_halves(generations[-1].rows, max_vertices)))
-    rings = read_together(generations)
-    return (
-        rings.join(_cuts(rings, max_vertices), list(PIECE_KEY), "anti")
-        .groupBy(*PIECE_KEY)
-        .agg(
-            F.expr("collect_list(concat(corners, slice(corners, 1, 1))) AS rings"),
-            F.sum("vertices").alias("vertices"),
-            F.sum(F.col("sign") * signed_area("corners")).alias("area"),
-        )
-    )
-
+    ship_library(zones.sparkSession)
+    return whole_zones(zones).mapInArrow(partial(_cut_zones, max_vertices), _PIECES)
 
-def _measured(rings: DataFrame) -> Checkpoint:
-    """The rings that have corners, with their number of ``vertices`` and how the zone's own among them are spread."""
-    # A generator keeps Spark from working the corners out again for the filter and for each measurement.
-    rings = rings.withColumn("corners", F.explode(F.array("corners"))).where("size(corners) > 0")
-    own = F.expr("filter(corners, c -> c.x = c.border.x1 AND c.y = c.border.y1)")
-    ordered = rings.withColumn("own", own).withColumns({axis: F.sort_array(f"own.{axis}") for axis in "xy"})
-    spreads = (_SPREAD.format(axis=axis) for axis in "xy")
-    return Checkpoint(ordered.selectExpr(*rings.columns, "size(corners) + 1 AS vertices", *spreads), rings=F.count("*"))
 
+def _cut_zones(max_vertices: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for zone_id, rings in zip(batch["zone_id"].to_pylist(), batch["rings"], strict=True):
+            whole = map(Ring.of, ring_arrays(rings), rings.values.field("ring_no").to_numpy() != 0)
+            found += [(zone_id, *piece) for piece in small_pieces(list(whole), max_vertices)]
+        if found:
+            yield _as_rows(*zip(*found, strict=True))
 
-def _cuts(rings: DataFrame, max_vertices: int) -> DataFrame:
-    """Where to ``cut`` each piece that has too many vertices, so that some of the zone's own lie on either side.
 
-    That is at the median of a ring which has most of the piece's vertices, or else midway.
-    """
-    spreads = (F.expr(_JOINT_SPREAD.format(axis=axis)) for axis in "xy")
-    return (
-        rings.groupBy(*PIECE_KEY)
-        .agg(F.sum("vertices").alias("vertices"), *spreads)
-        .where(F.col("vertices") > max_vertices)
-        .withColumn("is_wide", F.expr("x.high - x.low >= y.high - y.low"))
-        .selectExpr(*PIECE_KEY, "is_wide", "inline(array(IF(is_wide, x, y)))")
-        .withColumn("cut", F.expr("IF(low < median AND median < high, median, low / 2 + high / 2)"))
-        .where("low < cut AND cut < high")
-    )
-
-
-def _halves(rings: DataFrame, max_vertices: int) -> DataFrame:
-    """The rings of both halves of each piece that has too many vertices."""
-    halves = rings.join(_cuts(rings, max_vertices), list(PIECE_KEY)).withColumn("half", F.explode(F.lit([-1, 1])))
-    return halves.selectExpr(
-        "zone_id",
-        "concat(piece, IF(half < 0, '0', '1')) AS piece",
-        "sign",
-        f"IF(is_wide, {_clip('x', 'y')}, {_clip('y', 'x')}) AS corners",
-    )
+def _as_rows(zone_ids: tuple[int, ...], names: tuple[str, ...], pieces: tuple[list[Ring], ...]) -> pa.RecordBatch:
+    closed = [np.vstack([ring.corners, ring.corners[:1]]) for rings in pieces for ring in rings]
+    x, y, *ends = np.vstack(closed).T
+    border = pa.StructArray.from_arrays(ends, ["x1", "y1", "x2", "y2"], mask=pa.array(np.isnan(ends[0])))
+    nested = pa.StructArray.from_arrays([x, y, border], ["x", "y", "border"])
+    for parts in (closed, pieces):
+        nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), nested)
+    vertices, areas = list(map(vertex_count, pieces)), [sum(ring.area for ring in rings) for rings in pieces]
+    return pa.record_batch({"zone_id": zone_ids, "piece": names, "rings": nested, "vertices": vertices, "area": areas})
 
 
 def points_in_pieces(points: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -138,8 +82,6 @@ def subdivide_zones(
         lambda: Checkpoint(zones.groupBy("zone_id").agg(F.sum(F.size("vertices")).alias("n")), mean=F.avg("n")),
     )
     log.info("mean vertices: %s per zone, %s per piece, %s at most", whole.metrics["mean"], *cut.metrics.values())
-    if (cut.metrics["most"] or 0) > max_vertices:
-        log.warning("some pieces cannot be cut down to %d vertices", max_vertices)
 
     pieces = table.read()
     parts = [

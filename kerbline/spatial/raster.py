@@ -1,53 +1,23 @@
-"""Approximate counts per zone, by painting the zones onto pixels that are judged by their centres."""
+"""Approximate counts per zone, by gathering the points in pixels that are judged by their centres."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.numbers import is_finite
 from kerbline.sources.parquet import read_table
-from kerbline.spatial.counts import count_points
-from kerbline.spatial.grid import MAX_BROADCAST_ENTRIES
-from kerbline.spatial.rings import Bulk, per_zone, read_zones, sides
-
-# Runs of pixels are looked up by their row and by blocks of this many columns.
-_BLOCK = 32
+from kerbline.spatial.grid import ShapeGrid, cell_of
+from kerbline.spatial.rings import per_zone, read_zones, sides
 
 
 def estimate_points(points: DataFrame, zones: DataFrame, tolerance: float) -> DataFrame:
     """The ``points`` in each zone that has some; only those within ``tolerance`` of its border may be misjudged.
 
-    A point costs one lookup and two comparisons, however intricate the border. If the picture would be too
-    large to broadcast, the exact count is the cheaper one and is given instead.
+    A point costs one step of a count. Geometry is needed once for each occupied pixel, however many points there are.
     """
     # No point is further from its pixel's centre than half the diagonal, which is just under the tolerance.
-    pixel, outline = 1.4 * tolerance, sides(zones)
-    bulk = Bulk.of(outline)
-    if bulk.sides + bulk.length / pixel + bulk.box_area / (_BLOCK * pixel**2) > MAX_BROADCAST_ENTRIES:
-        return count_points(points, zones)
-    placed = points.where(is_finite("lon") & is_finite("lat")).select(
-        F.floor(F.col("lat") / pixel).alias("row"), F.floor(F.col("lon") / pixel).alias("col")
-    )
-    painted = placed.withColumn("block", _block("col")).join(F.broadcast(_runs(outline, pixel)), ["row", "block"])
-    return painted.where("col >= start AND col < stop").groupBy("zone_id").agg(F.count("*").alias("points"))
-
-
-def _runs(outline: DataFrame, pixel: float) -> DataFrame:
-    """The pixels from ``start`` to before ``stop`` in a ``row`` that lie in a zone, once for each ``block``."""
-    # In these units the pixels' centres are at whole numbers.
-    scaled = outline.select("zone_id", *((F.col(name) / pixel - 0.5).alias(name) for name in ("ax", "ay", "bx", "by")))
-    crossings = (
-        scaled.where("ceil(ay) != ceil(by)")
-        .withColumn("row", F.expr("explode(sequence(ceil(least(ay, by)), ceil(greatest(ay, by)) - 1))"))
-        .selectExpr("zone_id", "row", "ceil(ax + (bx - ax) * (row - ay) / (by - ay)) AS start")
-    )
-    eastwards = Window.partitionBy("zone_id", "row").orderBy("start")
-    runs = crossings.withColumns({"stop": F.lead("start").over(eastwards), "turn": F.row_number().over(eastwards)})
-    inside = runs.where("turn % 2 = 1").drop("turn")
-    return inside.withColumn("block", F.explode(F.sequence(_block("start"), _block("stop"))))
-
-
-def _block(column: str) -> Column:
-    return F.floor(F.col(column) / _BLOCK)
+    pixel = 1.4 * tolerance
+    centres = (((cell_of(axis, pixel) + 0.5) * pixel).alias(axis) for axis in ("lon", "lat"))
+    pixels = points.groupBy(*centres).agg(F.count("*").alias("points"))
+    return ShapeGrid(pixels, sides(zones)).matches().groupBy("zone_id").agg(F.sum("points").alias("points"))
 
 
 def approx_points_per_zone(spark: SparkSession, data_dir: str, tolerance: float = 0.0005) -> DataFrame:

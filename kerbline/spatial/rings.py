@@ -1,13 +1,15 @@
 """Rings, as arrays of ``vertices``, and their straight sides, as rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.numbers import is_finite, total
+from kerbline.functions.numbers import is_finite
 from kerbline.operators.partitioning import spread
+from kerbline.session import shuffle_partitions
 from kerbline.sources.parquet import read_table
 
 # EPSG codes: longitude and latitude, and the Long Island state plane in US survey feet.
@@ -38,16 +40,16 @@ def tidy(rings: DataFrame) -> DataFrame:
     return rings.withColumn("vertices", usable).withColumn("vertices", closed)
 
 
-def signed_area(vertices: str) -> Column:
-    """The area of a ring, positive if it runs anticlockwise. Measuring from its first vertex keeps the precision."""
-    ring = F.col(vertices)
-    origin = F.get(ring, 0)
+def whole_zones(rings: DataFrame) -> DataFrame:
+    """One row for each ``zone_id``, with its ``rings`` in a fixed order, for work that needs a zone in one place."""
+    ring = F.struct("polygon_no", "ring_no", "vertices")
+    by_zone = rings.repartition(shuffle_partitions(rings.sparkSession), "zone_id").groupBy("zone_id")
+    return by_zone.agg(F.sort_array(F.collect_list(ring)).alias("rings"))
 
-    def wedge(start: Column, index: Column) -> Column:
-        end = F.get(ring, (index + 1) % F.size(ring))
-        return (start.x - origin.x) * (end.y - origin.y) - (end.x - origin.x) * (start.y - origin.y)
 
-    return F.aggregate(F.transform(ring, wedge), F.lit(0.0), lambda area, part: area + part) / 2
+def ring_arrays(rings: pa.ListScalar) -> list[np.ndarray]:
+    """One row's ``rings`` of :func:`whole_zones`, each as an array with a row ``x, y`` for every vertex."""
+    return [np.column_stack(ring.values.flatten()) for ring in rings.values.field("vertices")]
 
 
 def consecutive(rings: DataFrame, keys: Sequence[str], vertices: str = "vertices") -> DataFrame:
@@ -63,9 +65,9 @@ def sides(rings: DataFrame, keys: Sequence[str] = ("zone_id",)) -> DataFrame:
     return consecutive(rings, keys).selectExpr(*keys, *ends, border)
 
 
-def bounding_boxes(outline: DataFrame, keys: Sequence[str] = ("zone_id",)) -> DataFrame:
-    """The box around each shape's sides, with their number and their length along the axes."""
-    return outline.groupBy(*keys).agg(
+def bounding_boxes(outline: DataFrame) -> DataFrame:
+    """The box around each zone's sides, with their number and their length along the axes."""
+    return outline.groupBy("zone_id").agg(
         F.min("ax").alias("west"),
         F.max("ax").alias("east"),
         F.min("ay").alias("south"),
@@ -75,20 +77,6 @@ def bounding_boxes(outline: DataFrame, keys: Sequence[str] = ("zone_id",)) -> Da
     )
 
 
-@dataclass(frozen=True)
-class Bulk:
-    """How much there is of some shapes. The size of any grid over them follows from these three figures."""
-
-    sides: int
-    length: float
-    box_area: float
-
-    @classmethod
-    def of(cls, outline: DataFrame, keys: Sequence[str] = ("zone_id",)) -> "Bulk":
-        box_area = F.expr("(east - west) * (north - south)")
-        return cls(*bounding_boxes(outline, keys).agg(total("sides"), total("length"), total(box_area)).first())
-
-
 def per_zone(rings: DataFrame, figures: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Figures by ``zone_id`` for every zone that has rings, with 0 for ``counts`` that a zone lacks."""
     return rings.select("zone_id").distinct().join(figures, "zone_id", "left").fillna(0, list(counts))

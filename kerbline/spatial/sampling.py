@@ -1,20 +1,24 @@
 """Random points inside zones, in proportion to real traffic, and a test of the zone join against them."""
 
 import logging
+from collections.abc import Iterable, Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.numbers import total
 from kerbline.operators.numbering import number_rows
-from kerbline.operators.skew import salted_join
 from kerbline.plans.measures import Measured
-from kerbline.session import cores, side_by_side
+from kerbline.session import shuffle_partitions
 from kerbline.sources.parquet import read_table
-from kerbline.spatial.grid import MAX_BROADCAST_ENTRIES, SMALLEST_CELL, ShapeGrid, contains, grid_cells
-from kerbline.spatial.rings import bounding_boxes, read_zones, sides, signed_area
+from kerbline.spatial.grid import ShapeGrid
+from kerbline.spatial.rings import read_zones, ring_arrays, sides, whole_zones
+from kerbline.spatial.trapezoids import Trapezoids
 from kerbline.storage import writes
-from kerbline.storage.scratch import Checkpoint, materialize, output_folder, read_together
+from kerbline.storage.scratch import materialize, output_folder
+from kerbline.storage.shipping import ship_library
 
 log = logging.getLogger(__name__)
 
@@ -23,70 +27,8 @@ TRIPS_PER_POINT = 20
 # A point's id is its zone's number followed by this many bits for its own number in the zone.
 _SERIAL_BITS = 40
 _POINTS_PER_CHUNK = 100_000
-_POINTS_PER_TASK = 5_000_000
-_MAX_BORDER_CELLS = 1 << 14
 
-# About four in five draws succeed. A pass over the missing points makes at least this many, to save further passes.
-_DRAWS_PER_PASS = 50_000
-_DRAWS_TO_FIND_AREA = 1 << 17
-
-_AXES = ("lon", "lat")
-
-
-class _Sampler:
-    """Draws a random cell of a zone, then a random spot in it, and keeps the spot if it is in the zone.
-
-    Each zone has its own cell size, a fraction of its thickness, so slivers waste no more draws than squares.
-    Every draw is a hash of the seed, the point and the attempt, so neither partitioning nor a retry affects it.
-    """
-
-    def __init__(self, zones: DataFrame, seed: int):
-        ring_area = F.abs(signed_area("vertices")) * F.when(F.col("ring_no") == 0, 1).otherwise(-1)
-        areas = zones.groupBy("zone_id").agg(F.abs(F.sum(ring_area)).alias("area"))
-        wanted = f"greatest(try_divide(area, length), length / {_MAX_BORDER_CELLS}, {SMALLEST_CELL}D)"
-        measured = bounding_boxes(sides(zones)).join(areas, "zone_id")
-        sizes = measured.selectExpr("zone_id", f"pow(2, floor(log2(float({wanted})))) AS size")
-        zone = Window.partitionBy("zone_id")
-        cells = grid_cells(sides(zones.join(sizes, "zone_id"), ["zone_id", "size"]), ["zone_id"]).withColumns(
-            {
-                "cell_no": F.row_number().over(zone.orderBy("row", "col")).cast("bigint"),
-                "cell_count": F.count("*").over(zone),
-                "has_full_cell": F.bool_or(F.col("part.edges").isNull()).over(zone),
-            }
-        )
-        entries = F.expr("count(*) + coalesce(sum(array_size(part.edges)), 0)")
-        self._cells = Checkpoint(cells, entries=entries, in_doubt=F.count_if(~F.col("has_full_cell")))
-        self._seed = seed
-
-    def zones_with_area(self) -> DataFrame:
-        """``zone_id`` and ``cell_count`` of the zones that fill a cell, or in which very many draws find a spot."""
-        zones = self._cells.rows.where("cell_no = 1")
-        certain = zones.where("has_full_cell").select("zone_id", "cell_count")
-        if not self._cells.metrics["in_doubt"]:
-            return certain
-        probes = zones.where("NOT has_full_cell").selectExpr("0L AS point_id", "zone_id", "cell_count")
-        found = self.draw(probes, range(_DRAWS_TO_FIND_AREA)).where("lon IS NOT NULL")
-        return certain.unionByName(found.select(*certain.columns))
-
-    def draw(self, wanted: DataFrame, attempts: range) -> DataFrame:
-        """Add to each wanted point the ``lon`` and ``lat`` of its first successful attempt, or nulls."""
-
-        def random(purpose: str) -> Column:
-            return F.xxhash64(F.lit(self._seed), "zone_id", "point_id", "attempt", F.lit(purpose))
-
-        def coordinate(cell: str) -> Column:
-            return (F.col(cell) + F.shiftrightunsigned(random(cell), 11) / 2.0**53) * F.col("size")
-
-        draws = wanted.withColumn("attempt", F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1]))))
-        draws = draws.withColumn("cell_no", F.pmod(random("cell"), "cell_count") + 1)
-        cells, keys = self._cells.rows.drop("cell_count", "has_full_cell"), ["zone_id", "cell_no"]
-        fits = self._cells.metrics["entries"] <= MAX_BROADCAST_ENTRIES
-        placed = draws.join(F.broadcast(cells), keys) if fits else salted_join(draws, cells, keys)
-        spots = placed.withColumns({"lon": coordinate("col"), "lat": coordinate("row")})
-        judged = spots.withColumn("success", F.when(contains("part"), F.col("attempt")))
-        if len(attempts) == 1:
-            return judged.selectExpr(*wanted.columns, *(f"nvl2(success, {axis}, NULL) AS {axis}" for axis in _AXES))
-        return judged.groupBy(*wanted.columns).agg(*(F.min_by(axis, "success").alias(axis) for axis in _AXES))
+_POINTS = "point_id bigint, true_zone_id bigint, lon double, lat double"
 
 
 def point_quotas(trips: DataFrame, trips_per_point: int = TRIPS_PER_POINT) -> DataFrame:
@@ -96,32 +38,27 @@ def point_quotas(trips: DataFrame, trips_per_point: int = TRIPS_PER_POINT) -> Da
 
 
 def scatter(quotas: DataFrame, zones: DataFrame, seed: int = 0) -> DataFrame:
-    """Each zone's quota of points, uniform over its area: ``point_id``, ``true_zone_id``, ``lon`` and ``lat``."""
-    counted = Measured(quotas, points=total("points"))
-    sampler, numbered = side_by_side(
-        zones.sparkSession,
-        lambda: _Sampler(zones, seed),
-        lambda: number_rows(materialize(counted.rows), ["zone_id"], "zone_no"),
-    )
-    passes, tried, missing = [], 0, max(1, counted.metrics["points"])
-    tasks = max(cores(zones.sparkSession), missing // _POINTS_PER_TASK)
-    wanted = _point_ids(sampler.zones_with_area().join(numbered, "zone_id"), tasks)
-    while missing:
-        attempts = range(tried, tried + max(1, 2 * tried, _DRAWS_PER_PASS // missing))
-        passes.append(Checkpoint(sampler.draw(wanted, attempts), missing=F.count_if(F.col("lon").isNull())))
-        wanted = passes[-1].rows.where("lon IS NULL").drop("lon", "lat")
-        tried, missing = attempts.stop, passes[-1].metrics["missing"]
-    found = read_together(passes).where("lon IS NOT NULL")
-    return found.selectExpr("point_id", "zone_id AS true_zone_id", "lon", "lat")
-
-
-def _point_ids(zones: DataFrame, tasks: int) -> DataFrame:
-    """A row for each of the ``points`` of each zone. A busy zone's are spelled out in chunks, by many tasks."""
-    chunks = zones.withColumn("first", F.expr(f"explode(sequence(0, points - 1, {_POINTS_PER_CHUNK}))"))
-    serials = chunks.repartition(tasks, "zone_id", "first").withColumn(
-        "serial", F.expr(f"explode(sequence(first, least(first + {_POINTS_PER_CHUNK}, points) - 1))")
-    )
-    return serials.selectExpr(f"shiftleft(zone_no, {_SERIAL_BITS}) + serial AS point_id", "zone_id", "cell_count")
+    """Each zone's quota of points, uniform over its area: ``point_id``, ``true_zone_id``, ``lon`` and ``lat``.
+
+    A busy zone's points are drawn in chunks, by many tasks. A chunk's draws follow from the seed, the zone and the
+    chunk alone, so neither partitioning nor a retry affects them.
+    """
+    ship_library(zones.sparkSession)
+    wanted = whole_zones(zones).join(number_rows(quotas.where("points > 0"), ["zone_id"], "zone_no"), "zone_id")
+    chunks = wanted.withColumn("first", F.expr(f"explode(sequence(0, points - 1, {_POINTS_PER_CHUNK}))"))
+    dealt = chunks.repartition(shuffle_partitions(zones.sparkSession), "zone_id", "first")
+    return dealt.mapInArrow(partial(_draw_chunks, seed), _POINTS)
+
+
+def _draw_chunks(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rings, chunk in zip(batch["rings"], batch.drop_columns("rings").to_pylist(), strict=True):
+            if (inside := Trapezoids(ring_arrays(rings))).area:
+                serials = np.arange(chunk["first"], min(chunk["first"] + _POINTS_PER_CHUNK, chunk["points"]))
+                chance = np.random.default_rng([part % (1 << 64) for part in (seed, chunk["zone_id"], chunk["first"])])
+                lon, lat = inside.draw(len(serials), chance)
+                ids, zone = (chunk["zone_no"] << _SERIAL_BITS) + serials, np.full(len(serials), chunk["zone_id"])
+                yield pa.record_batch({"point_id": ids, "true_zone_id": zone, "lon": lon, "lat": lat})
 
 
 def generate_pickup_points(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 0) -> DataFrame:
@@ -153,4 +90,5 @@ def truth_check(points: DataFrame, zones: DataFrame) -> DataFrame:
 def point_truth_check(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Test the point-in-polygon join on random points whose zone is known. Only overlapping zones may disagree."""
     zones = read_zones(spark, data_dir)
-    return truth_check(scatter(point_quotas(read_table(spark, data_dir, "trips")), zones, seed), zones)
+    points = materialize(scatter(point_quotas(read_table(spark, data_dir, "trips")), zones, seed))
+    return truth_check(points, zones)

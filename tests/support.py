@@ -28,6 +28,8 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_BYTES_SETTING: 0}
 
 def sample_data(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

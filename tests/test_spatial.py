@@ -5,12 +5,13 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from kerbline.operators.checks import CheckFailed
 from kerbline.session import settings
 from kerbline.sources.literals import literal_rows
 from kerbline.spatial import counts, grid, layers, pieces, raster, sampling, simplify, sql
-from kerbline.spatial.rings import DEGREES, STATE_PLANE, read_zones
+from kerbline.spatial.rings import DEGREES, STATE_PLANE, read_points, read_zones, sides
 from tests.support import assert_matches_sql, assert_rows, cases, data_folder, query
 
 Ring = list[tuple[float, float]]
@@ -113,7 +114,7 @@ def test_rings_skip_unusable_vertices_and_always_close(spark, tmp_path):
     assert_rows(counts.box_candidate_fanout(spark, data), [(1, 3, 2, 1, 1 / 3), (2, 0, 0, 0, None), (3, 1, 0, 1, 1.0)])
 
 
-def test_pieces_are_small_and_hold_the_zones_area_and_points(spark, drawn, caplog):
+def test_pieces_are_small_and_hold_the_zones_area_and_points(spark, drawn):
     def area(ring: Ring) -> float:
         return abs(sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in pairwise(ring))) / 2
 
@@ -128,10 +129,27 @@ def test_pieces_are_small_and_hold_the_zones_area_and_points(spark, drawn, caplo
         for zone, rings in rings_of(ZONES).items()
     ]
     assert_rows(report.select("zone_id", "vertices", "area", "points"), expected)
-    nested, *others = sorted(report.collect())
-    assert all(row.max_piece_vertices <= 12 and (row.pieces > 1) == (row.vertices > 12) for row in others)
-    # Every piece of the island lies within three rings of five vertices, however it is cut.
-    assert nested.max_piece_vertices == 15 and "cannot be cut" in caplog.text
+    assert all(row.max_piece_vertices <= 12 and (row.pieces > 1) == (row.vertices > 12) for row in report.collect())
+
+
+def test_a_zone_that_cannot_be_cut_small_enough_is_refused(spark, tmp_path):
+    fan = [[[(0, 0), (9, 2 * blade), (9, 2 * blade + 1), (0, 0)]] for blade in range(9)]
+    with pytest.raises(PythonException, match="too many sides meet"):
+        pieces.subdivide(read_zones(spark, map_folder(tmp_path, {1: fan})), max_vertices=12).collect()
+
+
+@pytest.mark.parametrize("stray", [(-2000, -1000), (984_250_000, 200_000_000)])
+def test_a_stray_vertex_changes_neither_the_answers_nor_the_work_for_other_zones(spark, drawn, tmp_path, stray):
+    def edge_tests(folder: str) -> int:
+        shapes = grid.ShapeGrid(read_points(spark, folder), sides(read_zones(spark, folder)))
+        return shapes.lookup(shapes.cells).where("zone_id != 6").selectExpr("sum(array_size(part.edges))").first()[0]
+
+    zones = {**ZONES, 6: [[[(5, 9), (9, 9), (9, 5), stray, (5, 9)]]]}
+    spoilt = map_folder(tmp_path / "spoilt", zones, LATTICE)
+    hits = [(point, zone) for zone, rings in rings_of(zones).items() for point in inside(LATTICE, rings).nonzero()[0]]
+    assert_rows(counts.assign_points_to_zones(spark, spoilt).dropna(), hits)
+    assert_rows(counts.points_per_zone(spark, spoilt), Counter(zone for _, zone in hits).items())
+    assert edge_tests(spoilt) <= 2 * edge_tests(drawn)
 
 
 def test_the_sample_zones_keep_their_points_when_cut(spark, data_dir):
@@ -140,8 +158,10 @@ def test_the_sample_zones_keep_their_points_when_cut(spark, data_dir):
     assert_rows([(row.zone_id, row.points) for row in report if row.points], query(data_dir, sql.POINTS_PER_ZONE))
 
 
-def test_estimates_err_only_near_borders(spark, drawn):
+def test_estimates_err_only_near_borders_and_alike_at_any_size(spark, drawn, monkeypatch):
     estimates = dict(raster.approx_points_per_zone(spark, drawn, tolerance=0.1).collect())
+    monkeypatch.setattr(grid, "MAX_BROADCAST_ENTRIES", 0)
+    assert dict(raster.approx_points_per_zone(spark, drawn, tolerance=0.1).collect()) == estimates
     for zone, rings in rings_of(ZONES).items():
         near = np.min([distance_to_side(LATTICE, *side) for ring in rings for side in pairwise(ring)], axis=0) <= 0.1
         certain = (inside(LATTICE, rings) & ~near).sum()
@@ -229,6 +249,18 @@ def test_scattered_points_are_uniform_inside_their_zones_however_the_work_is_spl
         assert set(sampling.scatter(wanted, read_zones(spark, drawn).repartition(5), seed=7).collect()) == set(points)
 
 
+def test_the_thinnest_sliver_and_a_twisted_ring_get_their_points(spark, tmp_path):
+    zones = {
+        1: [[[(-74.2, 40.5), (-73.7, 40.9), (-73.7, 40.9 + 1e-10), (-74.2, 40.5)]]],
+        2: [[[(0, 0), (4, 0), (0, 4), (4, 4), (0, 0)]]],
+        3: [[[]]],
+    }
+    wanted = literal_rows(spark, [(zone, 50_000) for zone in zones], "zone_id bigint, points bigint")
+    shapes = read_zones(spark, map_folder(tmp_path, zones))
+    check = sampling.truth_check(sampling.scatter(wanted, shapes), shapes)
+    assert_rows(check, [(zone, 50_000, 50_000, 0, 50_000) for zone in (1, 2)])
+
+
 def test_generated_points_follow_the_traffic_and_are_found_in_their_own_zones(spark, data_dir):
     quotas = query(data_dir, sql.POINT_QUOTAS)
     assert_rows(sampling.generate_pickup_points(spark, data_dir).groupBy("true_zone_id").count(), quotas)

@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import defaults
-from kerbline.functions.time import from_micros, moment
+from kerbline.functions.text import json_text
+from kerbline.functions.time import from_micros, moment, to_micros
 from kerbline.sources.parquet import read_table, stream_declared, stream_files
 from kerbline.sources.schemas import BILLING_RECORD, SCHEMAS
 from kerbline.trips.rules import with_city
 
 RECORD_FIELDS = ("pu_zone_id", "fare", "status", "updated_at")
 
-_ENVELOPE = f"op string, before {BILLING_RECORD}, after {BILLING_RECORD}, source struct<lsn: bigint, ts_ms: bigint>"
+_ENVELOPE = f"""
+    op string, before {BILLING_RECORD}, after {BILLING_RECORD},
+    source struct<lsn: bigint, ts_ms: bigint, ts_us: bigint>"""
 _ENVELOPE_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
 
 
@@ -41,18 +44,33 @@ def stream_envelopes(spark: SparkSession, path: str) -> DataFrame:
     return from_envelopes(stream_files(spark.readStream.format("text"), spark, path))
 
 
+def envelope_of() -> Column:
+    """A row of the feed as a JSON envelope ``{op, before, after, source: {lsn, ts_us}}``."""
+    source = F.struct("lsn", to_micros("committed_at").alias("ts_us")).alias("source")
+    return json_text("op", F.col("before_row").alias("before"), F.col("after_row").alias("after"), source)
+
+
+def change_of(envelope: str) -> Column:
+    """A JSON envelope, whose time may also be ``ts_ms``, as a struct of the feed's columns. What it lacks is null."""
+
+    def change(parsed: Column) -> Column:
+        committed = F.coalesce(parsed.source.ts_us, F.try_multiply(parsed.source.ts_ms, F.lit(1000)))
+        return F.struct(
+            parsed.source.lsn.alias("lsn"),
+            F.coalesce(parsed.after.trip_id, parsed.before.trip_id).alias("trip_id"),
+            parsed.op.alias("op"),
+            parsed.before.alias("before_row"),
+            parsed.after.alias("after_row"),
+            from_micros(committed).alias("committed_at"),
+        )
+
+    parsed = F.from_json(F.col(envelope).cast("string"), _ENVELOPE, {"timestampNTZFormat": _ENVELOPE_TIME})
+    return F.get(F.transform(F.array(parsed), change), 0)
+
+
 def from_envelopes(messages: DataFrame, column: str = "value") -> DataFrame:
-    """Usable changes from a batch or stream of JSON envelopes ``{op, before, after, source: {lsn, ts_ms}}``."""
-    parsed = F.from_json(F.col(column).cast("string"), _ENVELOPE, {"timestampNTZFormat": _ENVELOPE_TIME})
-    envelopes = messages.select(F.inline(F.array(parsed)))
-    feed = envelopes.select(
-        "source.lsn",
-        F.coalesce("after.trip_id", "before.trip_id").alias("trip_id"),
-        "op",
-        F.col("before").alias("before_row"),
-        F.col("after").alias("after_row"),
-        from_micros(F.col("source.ts_ms") * 1000).alias("committed_at"),
-    )
+    """Usable changes from a batch or stream of JSON envelopes."""
+    feed = messages.select(F.inline(F.array(change_of(column))))
     return usable(feed).where("lsn IS NOT NULL AND trip_id IS NOT NULL")
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbline.cdc.changes import read_changes
 from kerbline.cdc.silver import SilverTrips, as_versions
 from kerbline.functions.numbers import total
-from kerbline.functions.time import DAY, moment
+from kerbline.operators.keyed import latest_per_key
 from kerbline.sources.literals import literal_rows
 from kerbline.storage.manifest import Snapshot
 from kerbline.storage.scratch import output_folder
@@ -22,10 +23,18 @@ _COUNTS = ["row_count", "added", "removed"]
 
 
 def commit_days(silver: SilverTrips, changes: DataFrame) -> None:
-    """Commit one snapshot for each whole day of changes after the table's last snapshot."""
+    """Commit one snapshot for each day of changes after the table's last snapshot.
+
+    Changes of that day or earlier that the table still lacks come first, as one more snapshot of that day.
+    """
+    versions, day = as_versions(changes), F.col("committed_at").cast("date")
     if snapshots := silver.table.refresh().snapshots:
-        changes = changes.where(F.col("committed_at") >= moment(snapshots[-1].committed_at + DAY))
-    silver.upsert_days(as_versions(changes), F.col("committed_at").cast("date"))
+        last_day = F.lit(snapshots[-1].committed_at.date())
+        held = silver.read().selectExpr("trip_id AS held_id", "lsn AS held_lsn")
+        earlier = latest_per_key(versions.where(day <= last_day), ["trip_id"], ["lsn"])
+        late = earlier.join(held, F.expr("trip_id = held_id AND lsn <= held_lsn"), "anti")
+        versions, day = versions.where(day > last_day).unionByName(late), F.greatest(day, last_day)
+    silver.upsert_days(versions, day)
 
 
 def snapshot_figures(silver: SilverTrips) -> DataFrame:
@@ -85,9 +94,9 @@ def expire_snapshots(
     """Commit the feed day by day, expire the days more than ``retention`` before the last, and read the rest."""
     silver = SilverTrips(spark, output_folder(spark, out, "daily"))
     commit_days(silver, read_changes(spark, data_dir))
-    made = silver.table.snapshots
+    made = list({snapshot.committed_at: snapshot for snapshot in silver.table.snapshots}.values())
     expiry = silver.expire(retention, now=made[-1].committed_at if made else None, force=force)
-    log.info("expired %d snapshots and removed %d folders", len(expiry.expired), len(expiry.removed))
+    log.info("expired %d snapshots, removed %d folders and left %d of earlier runs", *map(len, astuple(expiry)))
     kept = snapshot_figures(silver).select("snapshot_no", "row_count", "total_fare")
     both = _dated(spark, made).join(kept, "snapshot_no", "left")
     return both.selectExpr("snapshot_date", "row_count IS NOT NULL AS retained", "row_count", "total_fare")

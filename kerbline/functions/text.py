@@ -9,11 +9,13 @@ from kerbline.functions import ColumnOrName, as_column
 
 NULL_TOKEN = "\\N"
 
+_JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
 # Possessive quantifiers keep the JVM's matcher from recursing once per character of a long field.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _CSV_RECORD = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_OBJECT_WITH_SOUND_STRINGS = rf"""\A\s*+\{{(?:[^"']++|{_JSON_STRING})*+\z"""
+_SOUND_STRINGS = rf"""(?:[^"']++|{_JSON_STRING})*+\z"""
 
 
 def without_null_token(text: ColumnOrName) -> Column:
@@ -47,13 +49,18 @@ def line_value(line: ColumnOrName) -> Column:
     return F.when(colon > 0, F.substr(line, colon + 1))
 
 
+def json_text(*fields: ColumnOrName) -> Column:
+    """The fields as a JSON object on one line, with nulls written out and times to the microsecond."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timestampNTZFormat": _JSON_TIME})
+
+
 def keyed_json_line(key: ColumnOrName, fields: Sequence[ColumnOrName]) -> Column:
     """A ``key:{...}`` line holding the fields as one JSON object."""
-    return F.concat(as_column(key), F.lit(":"), F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
+    return F.concat(as_column(key), F.lit(":"), json_text(*fields))
 
 
-def is_json_object(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one valid JSON object.
+def is_json(text: ColumnOrName, object_only: bool = False) -> Column:
+    """Whether the text is exactly one valid JSON value, or object.
 
     Spark's parsers accept single quotes and raw control characters, so strings are tested by a pattern. They also
     ignore whatever follows the first value, so the text is put first in an array whose second element, a hash of
@@ -62,14 +69,15 @@ def is_json_object(text: ColumnOrName) -> Column:
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return text.rlike(_OBJECT_WITH_SOUND_STRINGS) & F.get_json_object(sealed, "$[1]").eqNullSafe(seal)
+    opening = r"\A\s*+\{" if object_only else r"\A"
+    return text.rlike(opening + _SOUND_STRINGS) & F.get_json_object(sealed, "$[1]").eqNullSafe(seal)
 
 
 def json_object(text: ColumnOrName, fields: Sequence[str], convert: Callable[[Column], Column]) -> Column:
     """What ``convert`` makes of the named fields, a struct of variants; null unless the text is one JSON object."""
     parsed = F.from_json(text, ", ".join(f"`{name}` variant" for name in fields))
     # ``transform`` over a one-element array names the parsed value, so that it is computed only once.
-    return F.when(is_json_object(text), F.get(F.transform(F.array(parsed), convert), 0))
+    return F.when(is_json(text, object_only=True), F.get(F.transform(F.array(parsed), convert), 0))
 
 
 def json_string(value: Column) -> Column:

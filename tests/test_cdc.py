@@ -1,13 +1,19 @@
 import json
+import math
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from kerbline.cdc import audits, bronze, changes, snapshots, sql
+from kerbline.cdc import audits, bronze, changes, polling, snapshots, sql
 from kerbline.cdc.silver import SilverTrips, cdc_silver_merge
+from kerbline.cdc.topic import TopicLanding, change_records
 from kerbline.operators.checks import CheckFailed
+from kerbline.sources.literals import literal_rows
+from kerbline.sources.parquet import read_table
 from kerbline.storage.table import UnknownSnapshot
-from tests.support import assert_matches_sql, assert_rows, at, cases, change, data_folder, deliver, parquet_files
+from kerbline.streaming.topics import Topic
+from tests.support import assert_matches_sql, assert_rows, at, cases, change, data_folder, deliver, parquet_files, query
 
 # Each trip shows one way in which a feed misbehaves.
 AWKWARD_FEED = [
@@ -95,6 +101,15 @@ def test_daily_snapshots_show_what_was_known_by_each_day(spark, awkward):
     )
 
 
+def test_a_feed_that_is_loaded_in_two_runs_ends_like_one_run(spark, tmp_path):
+    early = [change(1, 1, "c", 10.0, day=1), change(2, 2, "c", 20.0, day=2)]
+    late = [change(3, 1, "d", day=1), change(4, 3, "c", 30.0, day=2), change(5, 4, "c", 40.0, day=3)]
+    for feed in (early, early + late, early + late):
+        report = snapshots.snapshot_time_travel(spark, data_folder(tmp_path, trip_cdc=feed), out=f"{tmp_path}/daily")
+    figures = report.selectExpr("snapshot_no", "day(snapshot_date)", "total_fare")
+    assert_rows(figures, [(1, 1, 10.0), (2, 2, 30.0), (3, 2, 50.0), (4, 3, 90.0)])
+
+
 def test_kept_snapshots_read_the_same_after_expiry(spark, awkward, tmp_path):
     silver = SilverTrips(spark, f"{tmp_path}/daily")
     snapshots.commit_days(silver, changes.read_changes(spark, awkward))
@@ -124,3 +139,50 @@ def test_json_envelopes_become_changes(spark, tmp_path):
         landed.select("lsn", "trip_id", "before_row.updated_at", "after_row.fare", "committed_at"),
         [(5, 7, at("08:00:00.25"), 44.1, at("08:00:00")), (6, 7, at("08:00:00.25"), None, at("08:00:01"))],
     )
+
+
+def test_each_record_of_a_topic_lands_once_in_one_of_two_tables(spark, tmp_path, monkeypatch):
+    row = {"trip_id": 2**62, "pu_zone_id": None, "fare": math.inf, "status": ' é"🙂 ', "updated_at": at("08:00:00.000001")}
+    sent = {"lsn": 2**53 + 1, "trip_id": 2**62, "op": "c", "after_row": row, "committed_at": at("08:00:00.999999")}
+    feed = read_table(spark, data_folder(tmp_path, trip_cdc=[sent]), "trip_cdc")
+    # These values are corrupted on purpose.
+    bad = {None: "bad_json", '{"op": "d"': "bad_json", "null": "bad_op", '{"op": "U"}': "bad_op", '{"op": "u"}': "no_after"}
+    topic, doomed = Topic(f"{tmp_path}/topic"), TopicLanding(spark, f"{tmp_path}/landed")
+    topic.append(change_records(feed))
+    topic.append(literal_rows(spark, [('{"trip_id": 7}', value) for value in bad], "key string, value string"))
+    monkeypatch.setattr(doomed.rejected, "commit", None)
+    with pytest.raises(StreamingQueryException):
+        doomed.follow(topic.stream(spark))
+
+    landing = TopicLanding(spark, f"{tmp_path}/landed")
+    landing.follow(topic.stream(spark))
+    assert landing.bronze.read().drop("record_value").collect() == feed.collect()
+    assert_rows(landing.rejected.read().where("trip_id = 7").select("record_value", "problem"), bad.items())
+
+
+def polled_day_by_day(data_dir: str) -> list[tuple]:
+    feed = query(data_dir, f"SELECT committed_at::DATE, trip_id, op, after_row FROM ({sql.CHANGES}) ORDER BY lsn")
+    copy, source, mark = {}, {}, None
+    for today in sorted({day for day, *_ in feed}):
+        newest = {trip: op != "d" and tuple(row.values())[1:] for day, trip, op, row in feed if day <= today}
+        source = {trip: row for trip, row in newest.items() if row}
+        fetched = {trip: row for trip, row in source.items() if mark is None or row[-1] and row[-1] > mark}
+        copy, mark = copy | fetched, max((row[-1] for row in fetched.values() if row[-1]), default=mark)
+    verdicts = {trip: "current" if copy[trip] == source[trip] else "stale" for trip in copy.keys() & source.keys()}
+    verdicts = dict.fromkeys(copy, "orphaned") | dict.fromkeys(source, "missed") | verdicts
+    return [(trip, *copy.get(trip, [None] * 4), verdict) for trip, verdict in verdicts.items()]
+
+
+def test_all_polls_in_one_pass_equal_polling_day_by_day_and_can_be_repeated(spark, data_dir, tmp_path):
+    expected = polled_day_by_day(data_dir)
+    assert {row[-1] for row in expected} >= {"current", "stale", "orphaned"}
+    for _ in range(2):
+        assert_rows(polling.high_water_mark_ingest(spark, data_dir, out=str(tmp_path)), expected)
+
+
+def test_a_later_poll_fetches_only_rows_above_the_saved_mark(spark, tmp_path):
+    schema = "trip_id bigint, pu_zone_id bigint, fare double, status string, updated_at timestamp_ntz"
+    for fare, times in ((1.0, [None, "08:00", "08:00"]), (2.0, [None, "08:00", "08:00:00.000001"])):
+        source = [(trip, 1, fare, "paid", time and at(time)) for trip, time in enumerate(times)]
+        polling.PolledCopy(spark, str(tmp_path)).poll(literal_rows(spark, source, schema))
+    assert_rows(polling.PolledCopy(spark, str(tmp_path)).read().select("trip_id", "fare"), enumerate([1.0, 1.0, 2.0]))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from kerbline.dimensions import type2
 from kerbline.functions.time import moment
 from kerbline.operators.checks import require_none
-from kerbline.operators.skew import lookup_join
+from kerbline.operators.skew import HotKeys, lookup_join
+from kerbline.plans.sizes import fits_broadcast
 from kerbline.sources.parquet import read_table
-from kerbline.storage import writes
+from kerbline.storage.buckets import BucketedTable
 from kerbline.storage.scratch import output_folder, short_lived_scratch
-from kerbline.storage.table import Table
 from kerbline.streaming.runner import each_batch
 
 KEY = "driver_id"
@@ -69,29 +69,31 @@ class DriverDimension:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table.create(spark, path, _STORED)
+        self._records = BucketedTable(spark, path, _STORED, KEY)
+        self.table = self._records.table
 
     def open(self, drivers: DataFrame, opened_at: datetime = OPENED_AT) -> None:
         """Give each driver a first version, unless the table has been opened before."""
         if not self.table.refresh().snapshots:
             first = opening_records(drivers, opened_at)
-            writes.append(self.table, first.selectExpr("*", "true AS opens_version", "NULL AS valid_to"))
+            self._records.load(first.selectExpr("*", "true AS opens_version", "NULL AS valid_to"))
 
     def merge(self, changes: DataFrame) -> None:
         """Work changes of any date into the history of the drivers they concern. A repeat changes nothing.
 
-        Only those drivers' records are sorted again; the others are copied as they are.
+        Only those drivers' records are sorted again, and only their buckets of the table are written again.
         """
         arrived = change_records(changes)
         concerned = arrived.select(KEY).distinct()
 
         def merged(held: DataFrame) -> DataFrame:
-            affected, untouched = (lookup_join(held, concerned, [KEY], how) for how in ("semi", "anti"))
+            hot = None if fits_broadcast(concerned) else HotKeys.find(held, [KEY])
+            affected, untouched = (lookup_join(held, concerned, [KEY], how, hot) for how in ("semi", "anti"))
             everything = held.select(*_RECORD).unionByName(arrived)
             return untouched.unionByName(mark(affected.select(*_RECORD).unionByName(arrived), like=everything))
 
         with short_lived_scratch(self.table.spark):
-            writes.rewrite(self.table, merged)
+            self._records.rewrite(concerned, merged)
 
     def follow(self, changes: DataFrame) -> None:
         """Merge whatever a stream of changes has delivered since the last call, by this or an earlier process."""

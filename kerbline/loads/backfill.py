@@ -88,4 +88,4 @@ def hourly_backfill(
         pipeline.load(trips, span)
     pipeline.load(trips, *spans)
     pipeline.check()
-    return pipeline.merged.read().drop("dt", "loaded_at")
+    return pipeline.merged.read().drop("dt", "loaded_at", "loaded_run")

@@ -8,16 +8,17 @@ from kerbline.functions.numbers import to_money
 from kerbline.operators.keyed import upsert
 from kerbline.sources.parquet import read_table
 from kerbline.storage import writes
+from kerbline.storage.buckets import BucketedTable
 from kerbline.storage.scratch import output_folder
 from kerbline.storage.table import Table
 
 _CORRECTED = ["pu_zone_id", "fare_amount"]
 
 
-def apply_corrections(target: Table, changes: DataFrame, run_no: int) -> None:
+def apply_corrections(target: BucketedTable, changes: DataFrame, run_no: int) -> None:
     """Give each trip the zone and fare of its newest change, inserting unknown trips as loaded in this run.
 
-    Corrections fall all over the table, so it is written anew in one pass and published in one commit.
+    The buckets that hold those trips are written anew in one pass and published in one commit.
     """
     corrections = current_state(changes).select(
         "trip_id",
@@ -26,7 +27,7 @@ def apply_corrections(target: Table, changes: DataFrame, run_no: int) -> None:
         to_money("fare").alias("fare_amount"),
         F.lit(run_no).alias("loaded_run"),
     )
-    writes.rewrite(target, lambda rows: upsert(rows, corrections, ["trip_id"], _CORRECTED))
+    target.rewrite(changes, lambda rows: upsert(rows, corrections, ["trip_id"], _CORRECTED))
 
 
 def add_new_trips(target: Table, changes: DataFrame) -> None:
@@ -45,7 +46,8 @@ def add_new_trips(target: Table, changes: DataFrame) -> None:
 def upsert_trip_corrections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load all trips as run 1, then upsert corrected zones and fares as run 2, keeping each row's first run."""
     trips = read_table(spark, data_dir, "trips").selectExpr("trip_id", "pickup_ts", *_CORRECTED, "1 AS loaded_run")
-    target = writes.publish(trips, output_folder(spark, out, "corrected"))
+    target = BucketedTable(spark, output_folder(spark, out, "corrected"), trips.schema.toDDL(), "trip_id")
+    target.load(trips)
     apply_corrections(target, read_changes(spark, data_dir), run_no=2)
     return target.read()
 

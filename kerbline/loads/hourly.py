@@ -1,14 +1,15 @@
 """The hourly pipeline: source to ``staging``, and from there to ``merged`` and, for comparison, ``appended``.
 
-Each hour owns the trips picked up in it. Staging an hour replaces its rows, and merging goes by trip id, so
-both can be repeated freely. Appending cannot: it is there to show what a retried run does without a key.
+Staged rows are tagged with the start of their interval, usually an hour. Staging replaces the rows with that tag, and
+merging goes by trip id, so both can be repeated freely, and intervals may overlap. Appending cannot be repeated: it is
+there to show what a retried run does without a key.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import defaults
@@ -22,18 +23,18 @@ from kerbline.session import side_by_side
 from kerbline.sources.parquet import read_table
 from kerbline.storage import writes
 from kerbline.storage.scratch import output_folder
-from kerbline.storage.table import Table, partition_value
+from kerbline.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 _STAGED = """
     trip_id bigint, interval_start timestamp_ntz, pickup_ts timestamp_ntz, pu_zone_id bigint,
     fare_amount decimal(10,2), dt date"""
-_LOADED = f"{_STAGED}, loaded_at timestamp_ntz"
+_LOADED = f"{_STAGED}, loaded_at timestamp_ntz, loaded_run int"
 
 
 class HourlyPipeline:
-    """The three tables under one folder. Every step takes any number of hours and runs them as one Spark job.
+    """The three tables under one folder. Any number of whole hours can be loaded as one Spark job.
 
     The tables have folders per day and per write. An hour that was loaded alone is thus also replaced alone,
     while a backfill of a year leaves hundreds of folders, not thousands.
@@ -59,28 +60,35 @@ class HourlyPipeline:
         """Make staging hold every trip of the source, whatever its hour: the first load of a new pipeline."""
         writes.overwrite(self.staging, _by_hour(trips))
 
-    def append(self, *intervals: Interval) -> None:
-        """Add the staged trips of these hours to the append table, whether or not it has them."""
-        writes.append(self.appended, self._to_load(intervals))
+    def stage_interval(self, trips: DataFrame, interval: Interval) -> DataFrame:
+        """Replace the staging rows that are tagged with the start of an interval of any length; return the new ones."""
+        start, days = moment(interval.start), _days([interval.start])
+        extract = Measured(_tagged(during(trips, "pickup_ts", interval), start), staged=F.count("*"))
+        writes.replace_where(self.staging, F.col("interval_start") == start, extract.rows, partitions=days)
+        staged = extract.metrics["staged"]
+        log.log(logging.INFO if staged else logging.WARNING, "staged %d rows for %s", staged, interval)
+        return self._staged(days).where(F.col("interval_start") == start)
 
-    def merge(self, *intervals: Interval) -> None:
-        """Update or insert the staged trips of these hours by id. A trip keeps its first ``loaded_at``."""
-        writes.merge(self.merged, self._to_load(intervals), ["trip_id"], update=self.staging.schema.names)
+    def merge(self, staged: DataFrame, run_no: int | None = None) -> None:
+        """Update or insert staged trips by id. A trip keeps its first ``loaded_at`` and ``loaded_run``."""
+        writes.merge(self.merged, _stamped(staged, run_no), ["trip_id"], update=self.staging.schema.names)
 
     def load(self, trips: DataFrame, *intervals: Interval) -> None:
         """Stage and merge these hours."""
         self.stage(trips, *intervals)
-        self.merge(*intervals)
+        self.merge(self._staged(_days(_hours(intervals))).where(in_any("interval_start", *intervals)))
 
     def run(self, trips: DataFrame, interval: Interval) -> None:
-        """One scheduled run: stage the interval, load it both ways and test the merge table."""
-        self.stage(trips, interval)
-        side_by_side(self.spark, lambda: self.append(interval), lambda: self.merge(interval))
-        self.check()
+        """One scheduled run: stage any interval, load it both ways, and test the merge table for the trips it had."""
+        staged = self.stage_interval(trips, interval)
+        side_by_side(self.spark, lambda: writes.append(self.appended, _stamped(staged)), lambda: self.merge(staged))
+        self.check(staged)
 
-    def check(self) -> None:
-        """Raise unless the merge table has as many rows as distinct trip ids."""
-        require_unique(self.merged.read(), ["trip_id"], "the merge table")
+    def check(self, batch: DataFrame | None = None) -> None:
+        """Raise unless the merge table holds each trip once, or at least each trip of a ``batch``."""
+        rows = self.merged.read()
+        rows = rows if batch is None else writes.with_keys_of(rows, batch, ["trip_id"])
+        require_unique(rows, ["trip_id"], "the merge table")
 
     def counts(self) -> DataFrame:
         """One row of figures on the three tables as they stand now, whenever it is computed."""
@@ -102,23 +110,32 @@ class HourlyPipeline:
         hours = self.staging.read().groupBy("interval_start")
         return hours.agg(F.count("*").alias("staged_rows"), money_total("fare_amount").alias("staged_fare"))
 
-    def _to_load(self, intervals: Sequence[Interval]) -> DataFrame:
-        days = _days(_hours(intervals))
-        staged = self.staging.scan([folder for folder in self.staging.folders() if partition_value(folder) in days])
-        return staged.where(in_any("interval_start", *intervals)).withColumn("loaded_at", moment(datetime.now(UTC)))
+    def _staged(self, days: set[str]) -> DataFrame:
+        return self.staging.scan(writes.partition_folders(self.staging, days))
+
+
+def _tagged(trips: DataFrame, start: Column) -> DataFrame:
+    """Staging rows, which lie in the folder of their tag's date."""
+    tag, day = start.alias("interval_start"), start.cast("date").alias("dt")
+    return trips.select("trip_id", tag, "pickup_ts", "pu_zone_id", "fare_amount", day)
 
 
 def _by_hour(trips: DataFrame) -> DataFrame:
-    hour, day = floor_time("pickup_ts", HOUR).alias("interval_start"), F.col("pickup_ts").cast("date").alias("dt")
-    return trips.select("trip_id", hour, "pickup_ts", "pu_zone_id", "fare_amount", day)
+    return _tagged(trips, floor_time("pickup_ts", HOUR))
+
+
+def _stamped(staged: DataFrame, run_no: int | None = None) -> DataFrame:
+    """Loaded rows, which lie in the folder of their pickup date."""
+    stamps = {"loaded_at": moment(datetime.now(UTC)), "loaded_run": F.lit(run_no).cast("int")}
+    return staged.withColumns({"dt": F.col("pickup_ts").cast("date"), **stamps})
 
 
 def _hours(intervals: Sequence[Interval]) -> set[datetime]:
     return {hour for interval in intervals for hour in interval.hours()}
 
 
-def _days(hours: set[datetime]) -> set[str]:
-    return {str(hour.date()) for hour in hours}
+def _days(starts: Collection[datetime]) -> set[str]:
+    return {str(start.date()) for start in starts}
 
 
 def hourly_trip_load(
@@ -134,3 +151,19 @@ def hourly_trip_load(
         pipeline.run(trips, interval)
         counts.append(pipeline.counts().select(F.lit(run_no).alias("run_no"), "*"))
     return union_all(counts)
+
+
+def overlapping_interval_load(
+    spark: SparkSession, data_dir: str, intervals: Sequence[Interval] = defaults.UNEVEN_RUNS, out: str | None = None
+) -> DataFrame:
+    """Load intervals of any start and length, which may overlap, and return the merge table, with each trip once.
+
+    ``loaded_run`` is the run that first inserted a trip, and ``staged_copies`` how often staging holds it in the end.
+    """
+    trips, pipeline = read_table(spark, data_dir, "trips"), HourlyPipeline(spark, output_folder(spark, out, "hourly"))
+    for run_no, interval in enumerate(intervals, start=1):
+        pipeline.merge(pipeline.stage_interval(trips, interval), run_no)
+    pipeline.check()
+    merged = pipeline.merged.read().select("trip_id", "pickup_ts", "pu_zone_id", "fare_amount", "loaded_run")
+    copies = pipeline.staging.read().groupBy("trip_id").agg(F.count("*").alias("staged_copies"))
+    return merged.join(copies, "trip_id", "left").fillna({"staged_copies": 0})

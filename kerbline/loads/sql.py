@@ -36,3 +36,16 @@ SELECT trip_id, pu_zone_id, fare_amount, false AS inserted FROM trips
 UNION ALL
 SELECT trip_id, pu_zone_id, {FARE_IN_CENTS}, true FROM batch ANTI JOIN trips USING (trip_id)
 """
+
+OVERLAPPING_INTERVAL_LOAD = """
+WITH runs(run_no, since, until) AS (
+    VALUES (1, TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-01-15 08:45:00'),
+           (2, TIMESTAMP '2024-01-15 08:30:00', TIMESTAMP '2024-01-15 09:30:00'),
+           (3, TIMESTAMP '2024-01-15 09:15:30', TIMESTAMP '2024-02-01 00:00:00'),
+           (4, TIMESTAMP '2024-01-15 08:30:00', TIMESTAMP '2024-01-15 09:00:00')
+)
+SELECT trip_id, pickup_ts, pu_zone_id, fare_amount, min(run_no) AS loaded_run,
+       count(*) FILTER (run_no <> 2) AS staged_copies
+FROM trips JOIN runs ON pickup_ts >= since AND pickup_ts < until
+GROUP BY ALL
+"""

@@ -18,6 +18,9 @@ Properties = Mapping[str, object] | None
 
 _ATTEMPTS = 5
 
+# The keys of a batch of up to so many rows are broadcast, so that the table is searched without a shuffle.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def append(table: Table, rows: DataFrame, properties: Properties = None) -> None:
     """Add rows. Doing it twice adds them twice."""
@@ -57,7 +60,7 @@ def merge(table: Table, source: DataFrame, keys: Sequence[str], update: Sequence
     """Upsert rows with distinct keys, rewriting only the folders that hold one of those keys."""
 
     def attempt() -> None:
-        touched = _folders_with(table, lambda rows: _near(rows, source, keys).join(source, list(keys), "semi"))
+        touched = _folders_with(table, lambda rows: with_keys_of(rows, source, keys))
         merged = upsert(table.scan(touched), source, keys, update) if touched else source
         _rewrite(table, "merge", touched, merged)
 
@@ -68,15 +71,20 @@ def insert_missing(table: Table, source: DataFrame, keys: Sequence[str], propert
     """Add those rows, of distinct keys, whose key the table does not hold. No file is rewritten."""
 
     def attempt() -> None:
-        held = _near(table.read(), source, keys) if table.folders() else None
+        held = _near(table.read(), source, keys)[0] if table.folders() else None
         _rewrite(table, "insert", [], source if held is None else source.join(held, list(keys), "anti"), properties)
 
     _with_retries(table, attempt)
 
 
-def rewrite(table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace all rows by a function of them, for changes that reach every part of the table."""
-    _with_retries(table, lambda: _rewrite(table, "rewrite", table.folders(), change(table.read())))
+def rewrite(table: Table, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None) -> None:
+    """Replace all rows, or those of the named ``partitions``, by a function of them."""
+
+    def attempt() -> None:
+        touched = partition_folders(table, partitions)
+        _rewrite(table, "rewrite", touched, change(table.scan(touched)))
+
+    _with_retries(table, attempt)
 
 
 def replace_where(
@@ -105,23 +113,34 @@ def delete(table: Table, condition: Column) -> None:
     _with_retries(table, attempt)
 
 
+def partition_folders(table: Table, partitions: Collection[str] | None) -> list[str]:
+    """The current folders of the named partitions, or of all."""
+    return [folder for folder in table.folders() if partitions is None or partition_value(folder) in partitions]
+
+
+def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in a batch."""
+    near, batch_rows = _near(rows, batch, keys)
+    wanted = batch.select(*keys)
+    return near.join(F.broadcast(wanted) if batch_rows <= _MAX_BROADCAST_KEYS else wanted, list(keys), "semi")
+
+
 def _stage(table: Table, rows: DataFrame) -> list[str]:
     return table.stage(by_folder(rows, table.partition_by))
 
 
-def _near(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows within the source's range of an integer first key, so that Parquet statistics skip the others."""
-    if not isinstance(source.schema[keys[0]].dataType, IntegralType):
-        return rows
-    low, high = source.agg(F.min(keys[0]), F.max(keys[0])).first()
-    return rows.where(F.col(keys[0]).between(low, high))
+def _near(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Rows within the source's range of an integer first key, which Parquet statistics find; and the source's count."""
+    low, high, count = source.agg(F.min(keys[0]), F.max(keys[0]), F.count("*")).first()
+    is_integer = isinstance(source.schema[keys[0]].dataType, IntegralType)
+    return (rows.where(F.col(keys[0]).between(low, high)) if is_integer else rows), count
 
 
 def _folders_with(
     table: Table, select: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
 ) -> list[str]:
     """The current folders that hold at least one of the selected rows."""
-    folders = [folder for folder in table.folders() if partitions is None or partition_value(folder) in partitions]
+    folders = partition_folders(table, partitions)
     if not folders:
         return []
     found = select(table.scan(folders, _folder=table.folder_key())).select("_folder").distinct()

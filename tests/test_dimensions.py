@@ -70,6 +70,14 @@ def test_late_records_repair_history_across_restarts(spark, tmp_path):
     assert after(3, 1, "North", "hack", "555-0101", at("09:00")) == [("North", None)]
 
 
+def test_one_change_leaves_the_other_buckets_untouched(spark, data_dir, tmp_path):
+    dimension = DriverDimension(spark, str(tmp_path))
+    dimension.open(read_table(spark, data_dir, "drivers"))
+    before, versions = set(dimension.table.folders()), dimension.read().count()
+    dimension.merge(literal_rows(spark, [(1, 0, "Elsewhere", "hack", None, at("08:00"))], SCHEMAS["driver_changes"]))
+    assert len(before) > 1 == len(before - set(dimension.table.folders())) and dimension.read().count() == versions + 1
+
+
 @pytest.mark.parametrize(
     ("first_ends", "first_is_current", "outcome"),
     [

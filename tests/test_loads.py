@@ -1,13 +1,17 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from kerbline.cdc.changes import read_changes
 from kerbline.functions.time import Interval
 from kerbline.loads import corrections, sql
 from kerbline.loads.backfill import Backfill, hourly_backfill
-from kerbline.loads.hourly import HourlyPipeline, hourly_trip_load
+from kerbline.loads.hourly import HourlyPipeline, hourly_trip_load, overlapping_interval_load
 from kerbline.operators.checks import CheckFailed
+from kerbline.plans.tasks import TaskLog
 from kerbline.sources.literals import literal_rows
+from kerbline.storage.buckets import BucketedTable
 from tests.support import assert_matches_sql, assert_rows, at, cases, change, data_folder
 
 EIGHT, NINE, TEN = (Interval.hour(at(start)) for start in ("08:00", "09:00", "10:00"))
@@ -29,6 +33,7 @@ def pipeline(spark, tmp_path):
 
 @cases(
     (hourly_trip_load, sql.HOURLY_TRIP_LOAD),
+    (overlapping_interval_load, sql.OVERLAPPING_INTERVAL_LOAD),
     (hourly_backfill, sql.HOURLY_BACKFILL),
     (corrections.upsert_trip_corrections, sql.UPSERT_TRIP_CORRECTIONS),
     (corrections.insert_missing_trips, sql.INSERT_MISSING_TRIPS),
@@ -64,6 +69,36 @@ def test_a_source_that_repeats_a_trip_fails_the_test(pipeline, source):
         pipeline.run(source((1, "08:10", 10), (1, "08:20", 10)), EIGHT)
 
 
+def test_a_shorter_rerun_replaces_its_staging_rows_and_removes_no_merged_trip(pipeline, source):
+    trips = source((1, "23:29:59", 10), (2, "23:30", 20), (3, "2024-01-16 00:15", 30))
+    pipeline.run(trips, Interval(at("23:30"), at("2024-01-16 00:30")))
+    pipeline.run(trips, Interval(at("23:30"), at("23:45")))
+    assert_rows(pipeline.staging.read().select("trip_id", "interval_start"), [(2, at("23:30"))])
+    assert_rows(pipeline.merged.read().selectExpr("trip_id", "day(dt)"), [(2, 15), (3, 16)])
+
+
+def test_an_hourly_run_shuffles_no_earlier_days(spark, pipeline, source):
+    earlier = spark.range(1, 100_000).selectExpr(
+        "2 * id AS trip_id", "TIMESTAMP_NTZ '2024-01-14 08:00' AS pickup_ts", "1L AS pu_zone_id", "1 AS fare_amount"
+    )
+    pipeline.load(earlier, Interval.hour(at("2024-01-14 08:00")))
+    with TaskLog(spark) as log, log.labelled("run"):
+        pipeline.run(source((1, "08:10", 10), (999_999, "08:20", 10)), EIGHT)
+    assert 0 < log.tasks().agg(F.sum("shuffle_bytes")).first()[0] < 10_000
+
+
+def test_one_correction_rewrites_one_bucket(spark, tmp_path):
+    trips = spark.range(500).selectExpr(
+        "id AS trip_id", "CAST(NULL AS timestamp_ntz) AS pickup_ts", "9L AS pu_zone_id", "5.00 AS fare_amount", "1 AS loaded_run"
+    )
+    target = BucketedTable(spark, f"{tmp_path}/target", trips.schema.toDDL(), "trip_id")
+    target.load(trips)
+    before, data = set(target.table.folders()), data_folder(tmp_path, trip_cdc=[change(1, 7, "u", 8.0)])
+    corrections.apply_corrections(target, read_changes(spark, data), run_no=2)
+    assert len(before) > 1 == len(before - set(target.table.folders()))
+    assert_rows(target.read().groupBy("fare_amount").count(), [(5, 499), (8, 1)])
+
+
 def test_a_stopped_backfill_resumes_with_the_hours_not_recorded(spark, pipeline, source, monkeypatch):
     trips, span = source((1, "08:30", 10), (2, "09:30", 20), (3, "11:00", 30)), Interval(EIGHT.start, TEN.end)
     first = Backfill(pipeline)

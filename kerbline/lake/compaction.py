@@ -2,7 +2,8 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -13,11 +14,11 @@ from kerbline.functions.numbers import money_total
 from kerbline.operators.checks import CheckFailed
 from kerbline.plans.sizes import MEGABYTE
 from kerbline.session import side_by_side
-from kerbline.sources.inventory import partition_sizes
+from kerbline.sources.inventory import folder_sizes, partition_sizes
 from kerbline.sources.literals import literal_rows
 from kerbline.storage.keyed_table import is_keyed
 from kerbline.storage.manifest import Change
-from kerbline.storage.table import CommitConflict, Table, partition_value
+from kerbline.storage.table import CommitConflict, Table
 
 log = logging.getLogger(__name__)
 
@@ -26,29 +27,27 @@ TARGET_FILE_BYTES = 512 * MEGABYTE
 
 @dataclass(frozen=True)
 class _Rewrite:
-    """A partition that has more files than its bytes call for."""
+    """The folders of small files in one partition."""
 
     value: str | None
+    folder_keys: Sequence[str]
     files_before: int
     files_after: int
 
 
 def compact(table: Table, totals: Sequence[str] = (), target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Commit a snapshot in which each partition has only as many files as ``target_bytes`` calls for.
+    """Commit a snapshot in which each partition's small files are packed into files of up to ``target_bytes``.
 
+    A folder whose files have half that size on average is left alone, so the cost follows what was added since.
     The new files are written beside the old ones, which stay for earlier readers until they expire. They are
     published only if they match the old ones in row count, in the exact ``totals`` and in a hash of all values.
     """
     if is_keyed(table):
         raise ValueError(f"{table.path} holds versions of keys, so it is to be folded, not compacted")
     based_on = table.refresh().current_id
-    plan = [
-        _Rewrite(size.partition, size.data_files, math.ceil(size.total_bytes / target_bytes))
-        for size in partition_sizes(table).collect()
-    ]
-    plan = [rewrite for rewrite in plan if rewrite.files_after < rewrite.files_before]
-    values = {rewrite.value for rewrite in plan}
-    old = [folder for folder in table.folders() if partition_value(folder) in values]
+    plan = [rewrite for rewrite in _small_files(table, target_bytes) if rewrite.files_after < rewrite.files_before]
+    keys = {key for rewrite in plan for key in rewrite.folder_keys}
+    old = [folder for folder in table.folders() if table.key_of(folder) in keys]
     before = table.scan(old)
     new, expected = side_by_side(
         table.spark,
@@ -65,6 +64,15 @@ def compact(table: Table, totals: Sequence[str] = (), target_bytes: int = TARGET
     log.info("compacted %d files of %s", sum(rewrite.files_before for rewrite in plan), table.path)
 
 
+def _small_files(table: Table, target_bytes: int) -> Iterator[_Rewrite]:
+    by_partition = defaultdict(list)
+    for folder in folder_sizes(table).where(2 * F.col("total_bytes") < target_bytes * F.col("data_files")).collect():
+        by_partition[folder.partition].append((folder.folder_key, folder.data_files, folder.total_bytes))
+    for value, folders in by_partition.items():
+        keys, counts, sizes = zip(*folders, strict=True)
+        yield _Rewrite(value, keys, sum(counts), math.ceil(sum(sizes) / target_bytes))
+
+
 def fingerprint(rows: DataFrame, totals: Sequence[str] = ()) -> Row:
     """Figures that stay the same exactly as long as the rows do, whatever their order."""
     content = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("content")

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from kerbline import defaults
 from kerbline.functions.time import Interval
+from kerbline.operators.partitioning import by_folder
 from kerbline.session import side_by_side
 from kerbline.sources import catalog
-from kerbline.sources.inventory import file_totals, table_files
+from kerbline.sources.inventory import data_files, file_totals
 from kerbline.sources.literals import literal_rows
-from kerbline.storage import writes
+from kerbline.sources.parquet import read_folders
+from kerbline.storage import files
+from kerbline.storage.folders import replacing_folder
 from kerbline.storage.scratch import output_folder
-from kerbline.storage.table import Table
 from kerbline.trips.raw import normalise_trips
 
 log = logging.getLogger(__name__)
@@ -48,18 +50,15 @@ _MEASURES = """
     week_avg_total double"""
 
 
-def write_layout(rows: DataFrame, lake: str, layout: Layout, row_group_bytes: int = ROW_GROUP_BYTES) -> Table:
-    """Make the rows the content of the layout's table under ``lake``, in place of whatever it held."""
-    options = {"sort_by": list(layout.sort_by), "row_group_bytes": row_group_bytes}
-    table = Table.create(rows.sparkSession, f"{lake}/{layout.name}", rows.schema, layout.partition_by, **options)
-    writes.overwrite(table, rows)
-    return table
-
-
-def register_layout(table: Table, name: str) -> DataFrame:
-    """Point a catalog table at the folders that :func:`write_layout` last wrote, for SQL users."""
-    root = "/".join(table.folders()[0].split("/")[:2]) if table.folders() else ""
-    return catalog.register(table.spark, name, table.location(root), table.schema, table.partition_by)
+def write_layout(rows: DataFrame, lake: str, layout: Layout, row_group_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
+    """Write plain Parquet to the layout's folder under ``lake``, in place of earlier output, and read it back."""
+    spark, path, arranged = rows.sparkSession, f"{lake}/{layout.name}", by_folder(rows, layout.partition_by)
+    if layout.sort_by:
+        # The writer needs its rows in folder order, and would otherwise sort them again and undo this.
+        arranged = arranged.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+    with replacing_folder(spark, path) as draft:
+        arranged.write.partitionBy(*layout.partition_by).option("parquet.block.size", row_group_bytes).parquet(draft)
+    return read_folders(spark, [path], rows.schema, path)
 
 
 def zone_week(trips: DataFrame, zone: int, week: Interval) -> DataFrame:
@@ -83,22 +82,22 @@ def lake_layouts(
     """
     trips, lake = normalise_trips(spark, data_dir, month), output_folder(spark, out, "lake")
 
-    def measure(layout: Layout, table: Table, seconds: float) -> tuple:
-        name = layout.name if out else catalog.name_for(layout.name, lake)
-        answer = zone_week(register_layout(table, name), zone, week).first()
+    def measure(layout: Layout, seconds: float) -> tuple:
+        name, path = layout.name if out else catalog.name_for(layout.name, lake), f"{lake}/{layout.name}"
+        answer = zone_week(catalog.register(spark, name, path, trips.schema, layout.partition_by), zone, week).first()
         if not out:
             catalog.unregister(spark, name)
-        landed = file_totals(table_files(table)).first()
+        landed = file_totals(data_files(spark, [path])).first()
         log.info("%s: %.1f s to write %d files of %s bytes each", name, seconds, landed.data_files, landed.avg_bytes)
-        folders = len(table.folders()) if layout.partition_by else 0
+        folders = len(files.find(spark, path, "*=*"))
         return layout.name, landed.row_count, folders, landed.data_files, landed.total_bytes, *answer
 
     # Each write has the cluster to itself, so that their times can be compared.
     measurements = []
     for layout in layouts:
         started = time.perf_counter()
-        table = write_layout(trips, lake, layout)
-        measurements.append(partial(measure, layout, table, time.perf_counter() - started))
+        write_layout(trips, lake, layout)
+        measurements.append(partial(measure, layout, time.perf_counter() - started))
     return literal_rows(spark, side_by_side(spark, *measurements), _MEASURES)
 
 
@@ -107,10 +106,10 @@ def two_level_layout(
 ) -> DataFrame:
     """Write the month's trips in folders by date and payment type, and show the rows and files of each."""
     trips = normalise_trips(spark, data_dir, month)
-    table = write_layout(trips, output_folder(spark, out, "lake"), BY_DATE_AND_PAYMENT)
+    written = write_layout(trips, output_folder(spark, out, "lake"), BY_DATE_AND_PAYMENT)
     return (
-        table.scan(table.folders(), file=F.col("_metadata.file_name"))
-        .groupBy(*table.partition_by)
+        written.withColumn("file", F.col("_metadata.file_name"))
+        .groupBy(*BY_DATE_AND_PAYMENT.partition_by)
         .agg(
             F.count("*").alias("row_count"),
             F.sum("total_amount").alias("total"),

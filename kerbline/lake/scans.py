@@ -1,11 +1,12 @@
 """How much of a table a query has to read, by the counters of its scans."""
 
+import logging
 import time
-from collections.abc import Sequence
-from dataclasses import astuple
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import defaults
@@ -14,12 +15,15 @@ from kerbline.lake.dated import with_date
 from kerbline.lake.layouts import CANDIDATES, ROW_GROUP_BYTES, Layout, write_layout, zone_week
 from kerbline.plans.executed import scan_summary
 from kerbline.plans.sizes import input_bytes
-from kerbline.session import side_by_side
+from kerbline.plans.tasks import TaskLog
+from kerbline.session import settings, side_by_side
 from kerbline.sources.literals import literal_rows
 from kerbline.sources.parquet import read_table
 from kerbline.storage.scratch import output_folder
 from kerbline.trips.raw import normalise_trips
 
+log = logging.getLogger(__name__)
+
 # Sort orders do for files what indexes do for a database: none, one on another column, one that suits the question.
 SORT_ORDERS = (
     Layout("unsorted"),
@@ -29,15 +33,40 @@ SORT_ORDERS = (
 
 _LAYOUT_REPORT = """
     layout string, folders_read bigint, files_read bigint, file_bytes bigint, rows_read bigint, table_bytes bigint,
-    week_trips bigint, week_avg_total double, seconds double"""
+    week_trips bigint, week_avg_total double, seconds double, bytes_read bigint"""
+_COLUMN_REPORT = "question string, trips bigint, avg_fare double, file_bytes bigint, bytes_read bigint"
 _SORT_ORDER_REPORT = "sort_order string, day_filter string, rows_read bigint, trips bigint"
 
+# Vectored reads run on other threads, whose bytes Spark does not count towards the task.
+_COUNTED_READS = {"parquet.hadoop.vectored.io.enabled": False}
+
+
+@dataclass(frozen=True)
+class Answer:
+    """A question's one row, and what it took: the bytes are those fetched from storage, metadata included."""
+
+    row: Row
+    seconds: float
+    bytes_read: int
+
+
+def ask(spark: SparkSession, questions: Mapping[str, DataFrame]) -> dict[str, Answer]:
+    """Run each named question by itself and measure it."""
+    timed = {}
+    with settings(spark, _COUNTED_READS), TaskLog(spark) as tasks:
+        for name, question in questions.items():
+            started = time.perf_counter()
+            with tasks.labelled(name):
+                timed[name] = *question.collect(), time.perf_counter() - started
+    fetched = dict(tasks.tasks().groupBy("label").agg(F.sum("bytes_read")).collect())
+    return {name: Answer(*timed[name], fetched.get(name, 0)) for name in questions}
+
 
 def _written(rows: DataFrame, lake: str, layouts: Sequence[Layout], row_group_bytes: int) -> dict[str, DataFrame]:
     """The rows as read back from each of the layouts."""
     writers = (partial(write_layout, rows, lake, layout, row_group_bytes) for layout in layouts)
     tables = side_by_side(rows.sparkSession, *writers)
-    return {layout.name: table.read() for layout, table in zip(layouts, tables, strict=True)}
+    return {layout.name: table for layout, table in zip(layouts, tables, strict=True)}
 
 
 def layout_scan_report(
@@ -53,19 +82,34 @@ def layout_scan_report(
     """The folders, files, bytes and rows that the zone-week question reads on each layout.
 
     Folders that are skipped lower ``files_read`` and ``file_bytes``, the size of the files that were opened.
-    Row groups that are skipped inside those files lower only ``rows_read``.
+    Row groups that are skipped inside those files lower ``rows_read`` and ``bytes_read``.
     """
     trips, lake = normalise_trips(spark, data_dir, month), output_folder(spark, out, "lake")
-    report = []
-    for name, rows in _written(trips, lake, layouts, row_group_bytes).items():
-        started = time.perf_counter()
-        question = zone_week(rows, zone, week)
-        (answer,) = question.collect()
-        seconds = time.perf_counter() - started
-        report.append((name, *astuple(scan_summary(question)), input_bytes(rows), *answer, seconds))
+    tables = _written(trips, lake, layouts, row_group_bytes)
+    questions = {name: zone_week(rows, zone, week) for name, rows in tables.items()}
+    report = [
+        (name, *astuple(scan_summary(questions[name])), input_bytes(tables[name]), *got.row, got.seconds, got.bytes_read)
+        for name, got in ask(spark, questions).items()
+    ]
     return literal_rows(spark, report, _LAYOUT_REPORT)
 
 
+def raw_column_bytes_read(spark: SparkSession, data_dir: str, zone: int = defaults.BUSY_ZONE) -> DataFrame:
+    """The bytes that questions about no column, one and two of the raw trip file really read."""
+    raw, trips = read_table(spark, data_dir, "trips_raw"), F.count("*")
+    in_zone, no_fare = raw.where(F.col("pulocationid") == zone), F.lit(None).cast("double")
+    questions = {
+        "all_count": raw.agg(trips, no_fare),
+        "zone_count": in_zone.agg(trips, no_fare),
+        "zone_fares": in_zone.agg(trips, F.avg("total_amount")),
+    }
+    answers = ask(spark, questions)
+    ratio = answers["zone_fares"].bytes_read / max(1, answers["zone_count"].bytes_read)
+    log.info("averaging the zone's fares reads %.2f times the bytes that counting its trips does", ratio)
+    report = [(name, *answer.row, input_bytes(raw), answer.bytes_read) for name, answer in answers.items()]
+    return literal_rows(spark, report, _COLUMN_REPORT)
+
+
 def sort_order_scan_report(
     spark: SparkSession,
     data_dir: str,

@@ -8,17 +8,16 @@ from kerbline.functions.time import Interval
 from kerbline.lake.layouts import SORTED, write_layout
 from kerbline.operators.checks import CheckFailed
 from kerbline.storage.scratch import Checkpoint, output_folder
-from kerbline.storage.table import Table
 from kerbline.trips.raw import normalise_trips
 
 
-def order_report(table: Table) -> tuple[DataFrame, bool]:
+def order_report(scanned: DataFrame) -> tuple[DataFrame, bool]:
     """Figures per date with the rows that are ``out_of_order`` in their file, and whether there are none.
 
     A file is in order exactly if each zone's rows begin after those of the zone before have ended. That takes
     one row per file and zone to see. Trips are compared one by one only on dates where it does not hold.
     """
-    rows = table.scan(table.folders(), file=F.col("_metadata.file_name"), position=F.col("_metadata.row_index"))
+    rows = scanned.withColumns({"file": F.col("_metadata.file_name"), "position": F.col("_metadata.row_index")})
     runs = rows.groupBy("dt", "file", "pu_zone_id").agg(
         F.count("*").alias("rows"),
         F.sum("total_amount").alias("total"),
@@ -55,8 +54,8 @@ def write_sorted_lake(
     spark: SparkSession, data_dir: str, out: str | None = None, month: Interval = defaults.MONTH
 ) -> DataFrame:
     """Publish the month's trips by date, ordered by zone inside each file, so that zone filters skip most data."""
-    table = write_layout(normalise_trips(spark, data_dir, month), output_folder(spark, out, "lake"), SORTED)
-    report, in_order = order_report(table)
+    lake = output_folder(spark, out, "lake")
+    report, in_order = order_report(write_layout(normalise_trips(spark, data_dir, month), lake, SORTED))
     if not in_order:
-        raise CheckFailed(f"files of {table.path} are not in zone order: {report.where('out_of_order > 0').take(3)}")
+        raise CheckFailed(f"files under {lake} are not in zone order: {report.where('out_of_order > 0').take(3)}")
     return report

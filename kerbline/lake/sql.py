@@ -20,3 +20,9 @@ SELECT unnest(['trips_flat', 'trips_dt', 'trips_sorted', 'trips_zone']) AS layou
        count(*) FILTER (asked) AS week_trips, avg(total_amount) FILTER (asked) AS week_avg_total
 FROM (SELECT *, pu_zone_id = 132 AND dt BETWEEN '2024-01-08' AND '2024-01-14' AS asked FROM ({NORMALISE_TRIPS}))
 """
+
+RAW_FILE_ANSWERS = """
+SELECT 'all_count' AS question, count(*) AS trips, NULL AS avg_fare FROM trips_raw
+UNION ALL SELECT 'zone_count', count(*), NULL FROM trips_raw WHERE pulocationid = 132
+UNION ALL SELECT 'zone_fares', count(*), avg(total_amount) FROM trips_raw WHERE pulocationid = 132
+"""

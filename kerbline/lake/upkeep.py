@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import money_total
 from kerbline.lake.compaction import compact
 from kerbline.operators.checks import CheckFailed, require_refusal
-from kerbline.plans.sizes import input_bytes
+from kerbline.plans.executed import scan_summary
 from kerbline.sources.literals import literal_rows
 from kerbline.storage import writes
 from kerbline.storage.table import Table, UnknownSnapshot
@@ -45,9 +45,9 @@ def rehearse_upkeep(table: Table, mistaken_delete: Column, amount: str = "fare_a
 
 
 def _measure(table: Table, amount: str) -> tuple:
-    rows = table.read()
-    count, fare = rows.agg(F.count("*"), money_total(amount)).first()
-    files = len(rows.inputFiles())
-    average = input_bytes(rows) // max(1, files)
-    log.info("snapshot %d: %d rows in %d files of %d bytes on average", table.current_id, count, files, average)
-    return count, fare, files, len(table.snapshots)
+    totals = table.read().agg(F.count("*"), money_total(amount))
+    ((count, fare),) = totals.collect()
+    scanned = scan_summary(totals)
+    average = scanned.file_bytes // max(1, scanned.files)
+    log.info("snapshot %d: %d rows in %d files of %d bytes on average", table.current_id, count, scanned.files, average)
+    return count, fare, scanned.files, len(table.snapshots)

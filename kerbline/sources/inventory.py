@@ -13,7 +13,7 @@ from kerbline.storage import files
 from kerbline.storage.table import Table
 
 _FILES = "file string, bytes bigint, row_count bigint"
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_TABLE_FILES = "path string, modificationTime timestamp, length bigint, content binary, _write string, _part bigint"
 
 
 def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -76,17 +76,21 @@ def table_files(table: Table, snapshot_id: int | None = None) -> DataFrame:
     return data_files(table.spark, [table.location(folder) for folder in table.folders(snapshot_id)])
 
 
-def partition_sizes(table: Table) -> DataFrame:
-    """``data_files`` and ``total_bytes`` of each ``partition`` of a versioned table. No file is opened."""
+def folder_sizes(table: Table) -> DataFrame:
+    """The ``partition``, ``data_files`` and ``total_bytes`` for each ``folder_key`` of a table. No file is opened."""
     patterns = [files.literal_pattern(table.location(folder)) for folder in table.folders()]
     if not patterns:
-        return literal_rows(table.spark, [], "partition string, data_files bigint, total_bytes bigint")
-    stored = StructType([*StructType.fromDDL(_BINARY_FILES), *(table.schema[name] for name in table.partition_by)])
+        return literal_rows(table.spark, [], "folder_key string, partition string, data_files bigint, total_bytes bigint")
+    stored = StructType([*StructType.fromDDL(_TABLE_FILES), *(table.schema[name] for name in table.partition_by)])
     with listing_tasks(table.spark):
         listed = table.spark.read.load(patterns, "binaryFile", stored, basePath=table.location(""))
-    return listed.groupBy(table.partition_text().alias("partition")).agg(
-        F.count("*").alias("data_files"), F.sum("length").alias("total_bytes")
-    )
+    folders = listed.groupBy(table.folder_key().alias("folder_key"), table.partition_text().alias("partition"))
+    return folders.agg(F.count("*").alias("data_files"), F.sum("length").alias("total_bytes"))
+
+
+def partition_sizes(table: Table) -> DataFrame:
+    """``data_files`` and ``total_bytes`` of each ``partition`` of a versioned table."""
+    return folder_sizes(table).groupBy("partition").agg(*(F.sum(name).alias(name) for name in ("data_files", "total_bytes")))
 
 
 def table_snapshots(table: Table) -> DataFrame:

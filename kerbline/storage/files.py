@@ -1,7 +1,7 @@
 """The few file operations that Spark's reader and writer do not offer, on any Hadoop file system.
 
-Only what this process made through :func:`new_folder` or :func:`publish_bytes` can be moved or removed. A mistyped
-argument therefore cannot cost anyone data.
+Only what this process made through :func:`new_folder` or :func:`publish_bytes` can be removed, and besides that only
+marked output of an earlier run can be moved. A mistyped argument therefore cannot cost anyone data.
 """
 
 import threading
@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+OUTPUT_MARKER = "_KERBLINE"
+
 _made_here: set[str] = set()
 _publish_lock = threading.Lock()
 
@@ -129,6 +131,22 @@ def remove_own_at_exit(spark: SparkSession, path: str) -> None:
 
 def move_own(spark: SparkSession, path: str, destination: str) -> None:
     """Give a finished folder its final name, so that a stream watching that place sees all its files at once."""
-    system, location = _locate_own(spark, path)
-    if not system.rename(location, _locate(spark, destination)[1]):
-        raise OSError(f"could not move {path} to {destination}")
+    _rename(*_locate_own(spark, path), _locate(spark, destination)[1])
+
+
+def is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at the path but an empty folder, or output that carries this library's marker."""
+    return not is_file(spark, path) and (exists(spark, f"{path}/{OUTPUT_MARKER}") or not find(spark, path, "*"))
+
+
+def set_aside(spark: SparkSession, path: str, shelf: str) -> None:
+    """Move a replaceable folder to a new name in the folder ``shelf``, where it stays for its owner to keep or not."""
+    if not is_replaceable(spark, path):
+        raise PermissionError(f"{path} is not the output of an earlier run")
+    make_folder(spark, shelf)
+    _rename(*_locate(spark, path), _locate(spark, f"{shelf}/{path.rpartition('/')[2]}-{uuid.uuid4().hex}")[1])
+
+
+def _rename(system, location, destination) -> None:
+    if not system.rename(location, destination):
+        raise OSError(f"could not move {location} to {destination}")

@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from kerbline.lake import compaction, dated, sql
 from kerbline.lake.filter_usage import filter_usage, layout_advice
 from kerbline.lake.layouts import BY_DATE, CANDIDATES, SORTED, lake_layouts, two_level_layout, write_layout
-from kerbline.lake.scans import layout_scan_report, sort_order_scan_report
+from kerbline.lake.scans import ask, layout_scan_report, raw_column_bytes_read, sort_order_scan_report
 from kerbline.lake.sorted_table import order_report, write_sorted_lake
 from kerbline.lake.upkeep import rehearse_upkeep
+from kerbline.operators import partitioning
 from kerbline.operators.checks import CheckFailed
 from kerbline.plans.executed import scan_summary
+from kerbline.session import settings
 from kerbline.sources import catalog
+from kerbline.sources.inventory import inventory
 from kerbline.sources.literals import literal_rows
 from kerbline.sources.parquet import read_table
-from kerbline.storage import writes
+from kerbline.storage import files, writes
 from kerbline.storage.keyed_table import KeyedTable
 from kerbline.storage.manifest import Change
 from kerbline.storage.table import Table
 from kerbline.trips.sql import ZONE_TRIPS_ON_DAY
-from tests.support import assert_matches_sql, assert_rows, parquet_files, query, rows_of
+from tests.support import assert_matches_sql, assert_rows, parquet_files, query, rows_of, sample_data
 
 
 @pytest.fixture
@@ -53,33 +56,50 @@ def test_two_level_layout_matches_sql(spark, data_dir, tmp_path):
     assert sum(row.data_files for row in report.collect()) == len(parquet_files(tmp_path))
 
 
-def test_the_sorted_lake_is_in_order_and_a_second_run_adds_nothing(spark, data_dir, tmp_path):
-    write_sorted_lake(spark, data_dir, out=str(tmp_path))
+def test_the_sorted_lake_is_in_order_and_a_second_run_adds_nothing(spark, data_dir, tmp_path, monkeypatch):
+    rows = sum(day.row_count for day in write_sorted_lake(spark, data_dir, out=str(tmp_path)).collect())
+    monkeypatch.setattr(files, "_made_here", set())
     assert_matches_sql(write_sorted_lake(spark, data_dir, out=str(tmp_path)), data_dir, sql.WRITE_SORTED_LAKE)
+    assert spark.read.parquet(f"{tmp_path}/{SORTED.name}").count() == rows
+    assert sum(folder.row_count for folder in inventory(spark, str(tmp_path)).collect()) == rows
     for file in parquet_files(tmp_path):
         zones = list(zip(pq.ParquetFile(file).read(["pu_zone_id"])[0].to_pylist()))
         assert zones == rows_of(zones)
 
 
+def test_a_layout_does_not_take_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / BY_DATE.name).mkdir()
+    (tmp_path / BY_DATE.name / "notes.txt").touch()
+    with pytest.raises(ValueError, match="not the output of an earlier run"):
+        write_layout(spark.range(1).selectExpr("id", "DATE '2024-01-08' AS dt"), str(tmp_path), BY_DATE)
+
+
+def test_a_large_write_splits_a_folder_with_most_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "_TASK_BYTES", 0)
+    rows = spark.range(90_000).selectExpr("xxhash64(id) AS bulk", "DATE '2024-01-08' + int(id % 100 = 0) AS dt")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):
+        assert write_layout(rows, str(tmp_path), BY_DATE).count() == 90_000
+    busy, quiet = (len(parquet_files(tmp_path / BY_DATE.name / f"dt=2024-01-0{day}")) for day in (8, 9))
+    assert busy > 1 and quiet == 1
+
+
 def test_rows_out_of_order_are_counted(spark, tmp_path):
     days = {date(2024, 1, 8): [None, 1, 1, 2], date(2024, 1, 9): [1, 2, 1, 3, None]}
     rows = [(zone, 1.0, day) for day, zones in days.items() for zone in zones]
     frame = literal_rows(spark, rows, "pu_zone_id bigint, total_amount double, dt date").coalesce(1)
-    table = Table.create(spark, str(tmp_path), frame.schema, ["dt"])
-    table.commit(Change("append", table.stage(frame)))
-    report, in_order = order_report(table)
+    report, in_order = order_report(write_layout(frame, str(tmp_path), BY_DATE))
     assert not in_order
     assert_rows(report.select("dt", "out_of_order"), zip(days, [0, 2], strict=True))
 
 
 def test_sorting_lets_a_zone_filter_skip_row_groups(spark, tmp_path):
     rows = spark.range(300_000).selectExpr("xxhash64(id) AS bulk", "id % 250 AS pu_zone_id", "DATE '2024-01-08' AS dt")
-    scanned = {}
-    for layout in (BY_DATE, SORTED):
-        question = write_layout(rows, str(tmp_path), layout).read().where("pu_zone_id = 132")
-        assert len(question.collect()) == 1200
-        scanned[layout] = scan_summary(question).rows
-    assert scanned[SORTED] < scanned[BY_DATE] / 5
+    tables = {layout.name: write_layout(rows, str(tmp_path), layout) for layout in (BY_DATE, SORTED)}
+    questions = {name: rows.where("pu_zone_id = 132").agg(F.count("bulk")) for name, rows in tables.items()}
+    answers = ask(spark, questions)
+    assert [answer.row[0] for answer in answers.values()] == [1200, 1200]
+    assert scan_summary(questions[SORTED.name]).rows < scan_summary(questions[BY_DATE.name]).rows / 5
+    assert 0 < answers[SORTED.name].bytes_read < answers[BY_DATE.name].bytes_read / 3
     for file in parquet_files(tmp_path):
         assert 128 << 10 < pq.read_metadata(file).row_group(0).total_byte_size < 384 << 10
 
@@ -87,11 +107,19 @@ def test_sorting_lets_a_zone_filter_skip_row_groups(spark, tmp_path):
 def test_the_scan_report_shows_the_folders_that_each_layout_skips(spark, data_dir):
     report = {row.layout: row for row in layout_scan_report(spark, data_dir).collect()}
     assert len({row.week_trips for row in report.values()}) == 1
-    assert [report[layout.name].folders_read for layout in CANDIDATES] == [1, 7, 7, 1]
+    assert [report[layout.name].folders_read for layout in CANDIDATES] == [0, 7, 7, 1]
     assert report["trips_flat"].file_bytes == report["trips_flat"].table_bytes
     assert report["trips_dt"].file_bytes < report["trips_dt"].table_bytes / 3
 
 
+def test_each_column_that_a_question_needs_adds_to_the_bytes_read(spark):
+    data_dir = sample_data("sf0.1")
+    report = raw_column_bytes_read(spark, data_dir)
+    assert_matches_sql(report.select("question", "trips", "avg_fare"), data_dir, sql.RAW_FILE_ANSWERS)
+    no_column, one, two = report.collect()
+    assert 0 < no_column.bytes_read < one.bytes_read < two.bytes_read < two.file_bytes / 2
+
+
 def test_only_a_suitable_order_and_a_bare_column_save_reading(spark, data_dir):
     report = sort_order_scan_report(spark, data_dir, row_group_bytes=4096).collect()
     assert {row.trips for row in report} == {dict(query(data_dir, ZONE_TRIPS_ON_DAY))[132]}
@@ -123,6 +151,15 @@ def test_a_large_partition_is_compacted_into_several_files(fragmented, tmp_path)
     assert [row.files_after for row in report.collect()] == [3, 3, 3]
 
 
+def test_compaction_leaves_folders_of_large_files_alone(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), "id bigint")
+    for count in (50_000, 10, 10):
+        writes.append(table, spark.range(count, numPartitions=1).selectExpr("xxhash64(id) AS id"))
+    large = table.folders()[0]
+    compaction.compact(table, target_bytes=500_000)
+    assert len(table.folders()) == 2 and large in table.folders() and table.read().count() == 50_020
+
+
 def test_a_compaction_that_changes_rows_is_not_published(fragmented, tmp_path, monkeypatch):
     before, stage = parquet_files(tmp_path), fragmented.stage
     monkeypatch.setattr(fragmented, "stage", lambda rows: stage(rows.withColumn("trip_id", F.col("trip_id") + 1)))
@@ -133,10 +170,11 @@ def test_a_compaction_that_changes_rows_is_not_published(fragmented, tmp_path, m
 
 def test_a_sorted_table_stays_sorted_through_appends_and_compaction(spark, tmp_path):
     rows = spark.range(500).selectExpr("id % 7 AS pu_zone_id", "1D AS total_amount", "DATE '2024-01-08' AS dt")
-    table = write_layout(rows, str(tmp_path), SORTED)
-    writes.append(table, rows)
+    table = Table.create(spark, str(tmp_path), rows.schema, ["dt"], sort_by=["pu_zone_id"])
+    for _ in range(2):
+        writes.append(table, rows)
     compaction.compact(table)
-    report, in_order = order_report(table)
+    report, in_order = order_report(table.read())
     assert in_order and len(table.folders()) == 1 and report.first().row_count == 1000
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.time import from_micros
 from kerbline.sources.parquet import read_table, stream_declared, stream_files
 from kerbline.sources.schemas import SCHEMAS
+from kerbline.streaming.topics import Topic
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +16,8 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, source: str) -> DataFrame:
     """The log records in Parquet files, or at ``kafka://servers/topic``, as a stream from the start."""
-    if source.startswith("kafka://"):
-        return stream_topic(spark, *source.removeprefix("kafka://").split("/"))
+    if (topic := Topic(source)).is_kafka:
+        return from_kafka(topic.stream(spark))
     return stream_declared(spark, source, SCHEMAS["trip_log"])
 
 
@@ -25,12 +26,6 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return stream_files(spark.readStream.format("text"), spark, path).withColumnRenamed("value", "line")
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """A Kafka topic as log records from its earliest offsets. Needs Spark's Kafka connector on the cluster."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
-
-
 def from_kafka(messages: DataFrame) -> DataFrame:
     """Rows with the Kafka connector's columns, as log records."""
     return messages.select(

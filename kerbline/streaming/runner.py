@@ -11,18 +11,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbline.session import cores, settings_for_one_call
+from kerbline.session import settings_for_one_call, shuffle_partitions
 from kerbline.storage import files
 from kerbline.storage.table import Table
 
 INTERVAL_SETTING = "spark.kerbline.stream.interval"
 
-# A stream keeps the number of state stores that it had in its first run.
+# A stream keeps the number of state stores that it had in its first run: by default, one per shuffle partition.
 STATE_PARTITIONS_SETTING = "spark.kerbline.stream.statePartitions"
 
-# Each store writes files in every batch, and it sees only rows that tasks have already added up.
-_CORES_PER_STORE = 4
-
 # On a mounted file system, Spark's default way to save progress starts several shell commands for each file.
 _DIRECT_PROGRESS_FILES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -49,7 +46,7 @@ def run(
 
 def window_options(spark: SparkSession, emit_on_close: bool) -> dict[str, object]:
     """The settings for a stream whose only state is one windowed aggregation."""
-    stores = spark.conf.get(STATE_PARTITIONS_SETTING, str(max(1, cores(spark) // _CORES_PER_STORE)))
+    stores = spark.conf.get(STATE_PARTITIONS_SETTING, str(shuffle_partitions(spark)))
     return {
         "spark.sql.shuffle.partitions": stores,
         # To allow for chains of stateful steps, Spark would judge lateness by the watermark before last.

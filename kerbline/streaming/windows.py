@@ -22,6 +22,7 @@ from kerbline.functions.time import (
 from kerbline.operators.checks import require_unique
 from kerbline.operators.periods import during
 from kerbline.sources.parquet import read_table, table_path
+from kerbline.storage.folders import is_published, replacing_folder
 from kerbline.storage.scratch import Checkpoint, output_folder
 from kerbline.streaming import runner
 from kerbline.streaming.events import accepted_events
@@ -131,11 +132,14 @@ def raw_trips_to_city_windows(
 ) -> DataFrame:
     """Replay history: write a period's raw trips as event lines and stream those into fare windows per city.
 
-    The lines are read as one backlog, so none is late, and they need be neither sorted nor numbered densely.
+    The lines are read as one backlog, so none is late, and they need be neither sorted nor numbered densely. A second
+    run for the same period finds its lines written and takes up the stream where it was.
     """
-    folder = output_folder(spark, out, "replay")
-    raw = during(read_table(spark, data_dir, "trips_raw"), "tpep_pickup_datetime", period)
-    events = trip_events(raw, read_table(spark, data_dir, "zone_lookup"))
-    numbered = events.withColumn("event_no", F.monotonically_increasing_id() + 1)
-    as_lines(numbered, "event_no").select("line").write.text(f"{folder}/lines")
+    folder = f"{output_folder(spark, out, 'replay')}/{period.start:%Y%m%dT%H%M%S}-{period.end:%Y%m%dT%H%M%S}"
+    if not is_published(spark, f"{folder}/lines"):
+        raw = during(read_table(spark, data_dir, "trips_raw"), "tpep_pickup_datetime", period)
+        events = trip_events(raw, read_table(spark, data_dir, "zone_lookup"))
+        numbered = events.withColumn("event_no", F.monotonically_increasing_id() + 1)
+        with replacing_folder(spark, f"{folder}/lines") as draft:
+            as_lines(numbered, "event_no").select("line").write.text(draft)
     return emit_closed_windows(stream_lines(spark, f"{folder}/lines"), f"{folder}/windows", f"{folder}/progress")

@@ -8,14 +8,16 @@ from itertools import count, product
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbline.session import shuffle_partitions
 from kerbline.sources.literals import literal_rows
 from kerbline.sources.parquet import read_declared
 from kerbline.sources.schemas import SCHEMAS
 from kerbline.storage.table import Table
-from kerbline.streaming import events, lateness, log_reports, runner, sql, windows
+from kerbline.streaming import events, lateness, log_reports, publish, runner, sql, windows
 from kerbline.streaming.consumers import LogArchive, log_replay
 from kerbline.streaming.live import LiveFares
 from kerbline.streaming.log import from_kafka, stream_log
+from kerbline.streaming.topics import Topic
 from tests.support import assert_matches_sql, assert_rows, at, cases, deliver, query
 
 # Event times by delivery. Each fare is a power of two, so a total tells just which events it holds.
@@ -59,7 +61,6 @@ def die_after_commit(job, records, monkeypatch) -> None:
 @cases(
     (events.trip_log_parse, sql.TRIP_LOG_PARSE),
     (windows.city_fares_stream, sql.CITY_FARES_STREAM),
-    (windows.raw_trips_to_city_windows, sql.RAW_TRIPS_TO_CITY_WINDOWS),
     (lateness.watermark_delay_tradeoff, sql.WATERMARK_DELAY_TRADEOFF),
     (log_reports.consumer_lag, sql.CONSUMER_LAG),
     (log_reports.compact_trip_log, sql.COMPACT_TRIP_LOG),
@@ -69,6 +70,26 @@ def test_jobs_match_sql(spark, data_dir, job, expected):
     assert_matches_sql(job(spark, data_dir), data_dir, expected)
 
 
+def test_a_replay_matches_sql_and_can_be_run_again(spark, data_dir, tmp_path):
+    for _ in range(2):
+        replayed = windows.raw_trips_to_city_windows(spark, data_dir, out=str(tmp_path))
+        assert_matches_sql(replayed, data_dir, sql.RAW_TRIPS_TO_CITY_WINDOWS)
+
+
+def test_a_consumer_finds_each_closed_window_once_even_after_a_restart(spark, data_dir, tmp_path):
+    for _ in range(2):
+        published = publish.city_fares_topic_publish(spark, data_dir, out=str(tmp_path))
+    assert_matches_sql(published.drop("record_value"), data_dir, sql.CITY_FARES_STREAM)
+    for start, end, *figures, value in published.collect():
+        assert json.loads(value) == dict(zip(published.columns, [str(start), str(end), *figures], strict=False))
+
+
+def test_a_kafka_address_becomes_connector_options():
+    topic, servers = Topic("kafka://one:9092,two:9092/fares"), {"kafka.bootstrap.servers": "one:9092,two:9092"}
+    assert topic.kafka_options(reading=False) == servers | {"topic": "fares"}
+    assert topic.kafka_options(reading=True) == servers | {"subscribe": "fares", "startingOffsets": "earliest"}
+
+
 def test_the_disorder_profile_matches_sql(spark, data_dir, either_size):
     assert_matches_sql(lateness.event_disorder_profile(spark, data_dir), data_dir, sql.EVENT_DISORDER_PROFILE)
 
@@ -130,6 +151,7 @@ def test_windows_survive_restarts_and_are_emitted_once(spark, deliveries, tmp_pa
     for records, expected in zip(deliveries, [first, first, [*first, (at("08:01"), 36.0, 2)]], strict=True):
         assert_rows(windows.emit_closed_windows(records, *places).drop("window_end", "city"), expected)
     emitted = windows.emit_closed_windows(records, *places)
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == shuffle_partitions(spark) > 1
 
     everything = events.accepted_events(read_declared(spark, f"{tmp_path}/inbox", SCHEMAS["trip_log"]))
     assert_rows(

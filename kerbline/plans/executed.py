@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class PlanSummary:
-    """The join strategies in a plan, its shuffles, and what adaptive execution did when reading them."""
+    """The join strategies as planned and as run, the shuffles, and what adaptive execution did when reading them."""
 
+    planned_sort_merge_joins: int
     sort_merge_joins: int
     shuffled_hash_joins: int
     broadcast_joins: int
@@ -32,7 +33,9 @@ def plan_summary(finished: DataFrame) -> PlanSummary:
     steps = list(_steps(finished._jdf.queryExecution().executedPlan()))
     names = [name for name, _ in steps]
     reads = {step.stringArgs().mkString() for name, step in steps if name == "AQEShuffleRead"}
+    planned = [name for name, _ in _steps(finished._jdf.queryExecution().sparkPlan())]
     return PlanSummary(
+        planned_sort_merge_joins=planned.count("SortMergeJoin"),
         sort_merge_joins=sum(name.startswith("SortMergeJoin") for name in names),
         shuffled_hash_joins=sum(name.startswith("ShuffledHashJoin") for name in names),
         broadcast_joins=names.count("BroadcastHashJoin"),

@@ -13,6 +13,7 @@ from kerbline.operators.numbering import number_rows
 from kerbline.operators.periods import during
 from kerbline.plans.measures import Measured
 from kerbline.sources.parquet import read_table
+from kerbline.storage.folders import replacing_folder
 from kerbline.storage.scratch import output_folder
 from kerbline.trips.rules import plausible_fare, with_city
 
@@ -46,7 +47,7 @@ def as_lines(events: DataFrame, number: ColumnOrName) -> DataFrame:
 
 
 def export_events(raw: DataFrame, zones: DataFrame, period: Interval, path: str) -> DataFrame:
-    """Write the period's events, numbered from 1, to a new folder whose files hold them in order."""
+    """Write the period's events, numbered from 1, to a folder whose files hold them in order, and no others."""
     events = trip_events(during(raw, "tpep_pickup_datetime", period), zones)
     numbered = number_rows(events, events.columns, "event_no")
     lines = Measured(
@@ -55,7 +56,8 @@ def export_events(raw: DataFrame, zones: DataFrame, period: Interval, path: str)
         first=F.min("event_ts"),
         last=F.max("event_ts"),
     )
-    lines.rows.select("line").write.text(path)
+    with replacing_folder(raw.sparkSession, path) as draft:
+        lines.rows.select("line").write.text(draft)
     log.info("wrote %(events)d events, from %(first)s to %(last)s", lines.metrics)
     return as_lines(numbered, "event_no")
 

@@ -68,7 +68,8 @@ def fares_by_licence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_and_tail_fares(spark: SparkSession, data_dir: str, count: int = HOT_DRIVERS) -> DataFrame:
     """Drivers, trips and fares per licence class, for the busiest drivers and for all others side by side."""
-    per_driver = _totals(read_table(spark, data_dir, "trips").where("driver_id IS NOT NULL"), "driver_id")
+    trips = read_table(spark, data_dir, "trips").where("driver_id IS NOT NULL")
+    per_driver = materialize(_totals(trips, "driver_id"))
     hot = _busiest(per_driver, count).select("driver_id", F.lit("hot").alias("key_group"))
     return (
         per_driver.join(read_table(spark, data_dir, "drivers"), "driver_id")

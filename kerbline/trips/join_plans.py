@@ -1,6 +1,8 @@
 """One join and aggregation, run under several planner settings and remedies for skew, to choose among them."""
 
+import statistics
 import time
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
@@ -10,19 +12,22 @@ from pyspark.sql import functions as F
 from kerbline.operators.profiling import busiest_keys
 from kerbline.operators.skew import MIN_BYTES_SETTING, isolated_join, salted_join
 from kerbline.plans.executed import plan_summary
-from kerbline.plans.sizes import estimated_bytes
+from kerbline.plans.sizes import MEGABYTE, estimated_bytes
+from kerbline.plans.stragglers import straggler_report
+from kerbline.plans.tasks import TaskLog
 from kerbline.session import SHARED_GENERATED_CODE, shuffle_partitions, side_session
 from kerbline.sources.literals import literal_rows
 from kerbline.sources.parquet import read_table
 from kerbline.trips.fares import HOT_DRIVERS, reportable_trips
 
 _REPORT = """
-    setup string, sort_merge_joins int, shuffled_hash_joins int, broadcast_joins int, shuffles int,
-    adaptive_reads array<string>, join_tasks bigint, max_task_rows bigint, max_to_mean double, trips bigint,
-    total_fare decimal(20,2), seconds double"""
+    setup string, planned_sort_merge_joins int, sort_merge_joins int, shuffled_hash_joins int, broadcast_joins int,
+    shuffles int, adaptive_reads array<string>, join_tasks bigint, max_task_rows bigint, max_to_mean double,
+    max_to_median double, trips bigint, total_fare decimal(20,2), seconds double"""
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
+_BROADCAST_AT_RUN_TIME = {**_NO_BROADCAST, "spark.sql.adaptive.autoBroadcastJoinThreshold": 10 * MEGABYTE}
 
 
 def _plain(trips: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -60,6 +65,7 @@ def standard_setups(partition_bytes: int) -> list[Setup]:
         Setup("static", {_ADAPTIVE: False, **_NO_BROADCAST}),
         Setup("adaptive", {_ADAPTIVE: True, **_NO_BROADCAST}),
         Setup("adaptive_broadcast_allowed", {_ADAPTIVE: True}),
+        Setup("adaptive_runtime_switch", {_ADAPTIVE: True, **_BROADCAST_AT_RUN_TIME}),
         Setup("adaptive_skew_split", {_ADAPTIVE: True, **_NO_BROADCAST, **split_skew}),
         Setup("hot_keys_salted", {_ADAPTIVE: False, **_NO_BROADCAST, MIN_BYTES_SETTING: 0}, _salted),
         Setup("hot_keys_isolated", {_ADAPTIVE: False, **_NO_BROADCAST}, _isolated),
@@ -74,35 +80,38 @@ def _measure(spark: SparkSession, data_dir: str, setup: Setup) -> tuple:
         session.conf.set(key, str(value))
 
     started = time.perf_counter()
-    # Each joined row notes its position within its task, which gives the tasks' sizes without another pass.
+    # Totals are kept apart by the task that joined the rows, which gives the tasks' sizes without another pass.
     joined = setup.join(trips, read_table(session, data_dir, "drivers").select("driver_id"))
-    query = (
-        joined.withColumn("position", F.monotonically_increasing_id() % (1 << 33) + 1)
-        .groupBy("city")
-        .agg(
-            F.sum("total_amount").alias("total_fare"),
-            F.count("*").alias("trips"),
-            F.max("position").alias("max_task_rows"),
-            F.count_if(F.col("position") == 1).alias("tasks"),
-        )
-    )
-    cities = query.collect()
+    by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("city", "task")
+    query = by_task.agg(F.sum("total_amount").alias("total_fare"), F.count("*").alias("trips"))
+    totals = query.collect()
     seconds = time.perf_counter() - started
 
-    rows, tasks = sum(city.trips for city in cities), sum(city.tasks for city in cities)
-    largest = max((city.max_task_rows for city in cities), default=0)
-    balance = (tasks, largest, largest * tasks / rows if rows else None)
-    fare = sum(city.total_fare for city in cities)
-    return setup.name, *astuple(plan_summary(query)), *balance, rows, fare, seconds
+    sizes = Counter()
+    for part in totals:
+        sizes[part.task] += part.trips
+    largest = max(sizes.values(), default=0)
+    ratios = (largest / typical(sizes.values()) if sizes else None for typical in (statistics.mean, statistics.median))
+    fare = sum(part.total_fare for part in totals)
+    return setup.name, *astuple(plan_summary(query)), len(sizes), largest, *ratios, sizes.total(), fare, seconds
 
 
 def join_plan_report(spark: SparkSession, data_dir: str, setups: Sequence[Setup] | None = None) -> DataFrame:
     """Join strategies, shuffles, task balance and time of the fares-per-city query under each setup.
 
-    ``max_to_mean`` is the rows of the largest join task against the mean, so 1 is perfectly even. Every
+    ``max_to_median`` is the rows of the largest join task against the median one, so 1 is perfectly even. Every
     setup also has the join to the zone list, and all give the same ``trips`` and ``total_fare``.
     """
     if setups is None:
         shuffled = read_table(spark, data_dir, "trips").select("driver_id", "total_amount")
         setups = standard_setups(max(1, estimated_bytes(shuffled) // shuffle_partitions(spark)))
     return literal_rows(spark, [_measure(spark, data_dir, setup) for setup in setups], _REPORT)
+
+
+def stage_straggler_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join trips to drivers with no remedy for skew, and report each stage's largest task against its median one."""
+    session = side_session(spark, {**SHARED_GENERATED_CODE, _ADAPTIVE: False, **_NO_BROADCAST})
+    joined = _plain(*(read_table(session, data_dir, name) for name in ("trips", "drivers")))
+    with TaskLog(spark) as log, log.labelled("join"):
+        joined.write.format("noop").mode("append").save()
+    return straggler_report(log.tasks())

@@ -6,9 +6,11 @@ from decimal import Decimal
 import pytest
 
 from kerbline.plans.executed import plan_summary, scan_summary
+from kerbline.plans.stragglers import straggler_report
+from kerbline.sources.literals import literal_rows
 from kerbline.sources.parquet import read_table
 from kerbline.trips import activity, events, fares, profiles, quality, raw, sql
-from kerbline.trips.join_plans import join_plan_report
+from kerbline.trips.join_plans import join_plan_report, stage_straggler_report
 from kerbline.trips.load import load_trips, load_trips_table
 from tests.support import assert_matches_sql, assert_rows, at, cases, data_folder, plan_of, query
 
@@ -109,7 +111,8 @@ def test_exported_lines_are_in_number_order_and_hold_the_events(spark, tmp_path)
         {"tpep_pickup_datetime": at("09:00")},
     ]
     data = data_folder(tmp_path, trips_raw=[RAW_TRIP | oddity for oddity in oddities], zone_lookup=ZONES)
-    exported = sorted(events.export_trip_events(spark, data, out=f"{data}/events").collect())
+    for _ in range(2):
+        exported = sorted(events.export_trip_events(spark, data, out=f"{data}/events").collect())
     assert [row[:4] for row in exported] == [
         ("trip-000001", "Bronx", 10.0, "2024-01-15 08:00:01"),
         ("trip-000002", "Queens", 500.0, "2024-01-15 08:00:01"),
@@ -142,18 +145,37 @@ def test_hot_key_estimates_miss_no_hot_key_and_report_no_cold_one(spark, data_di
     assert all(exact[key] >= 0.005 * trips and abs(rows - exact[key]) <= 0.005 * trips for key, rows in found.items())
 
 
-def test_every_join_setup_gives_the_same_answer_by_its_own_plan(spark, data_dir):
+def test_every_join_setup_gives_the_same_answer_by_its_own_plan(spark, data_dir, tmp_path):
+    # Spark can split a partition only between the tasks that wrote it, so the trips come in several files.
+    for name in ("trips", "drivers", "zone_lookup"):
+        read_table(spark, data_dir, name).repartition(8).write.parquet(f"{tmp_path}/{name}.parquet")
     before = spark.conf.getAll
-    report = {row.setup: row for row in join_plan_report(spark, data_dir).collect()}
+    report = {row.setup: row for row in join_plan_report(spark, str(tmp_path)).collect()}
     answers = {(row.trips, row.total_fare) for row in report.values()}
     assert answers == set(query(data_dir, f"SELECT sum(trips), sum(total_fare) FROM ({sql.FARES_BY_CITY})"))
     assert (report["static"].sort_merge_joins, report["static"].adaptive_reads) == (1, [])
     assert report["adaptive"].adaptive_reads == ["coalesced"]
     assert report["adaptive_broadcast_allowed"].sort_merge_joins == 0
-    assert report["hot_keys_salted"].max_to_mean < report["static"].max_to_mean
+    assert report["hot_keys_salted"].max_to_mean < report["static"].max_to_mean < report["static"].max_to_median
+    switched, split = report["adaptive_runtime_switch"], report["adaptive_skew_split"]
+    assert (switched.planned_sort_merge_joins, switched.sort_merge_joins, switched.broadcast_joins) == (1, 0, 2)
+    assert "skewed" in " ".join(split.adaptive_reads) and split.max_task_rows < report["static"].max_task_rows
     assert spark.conf.getAll == before
 
 
+def test_the_stage_with_the_hot_driver_is_diagnosed_as_skew(spark, data_dir):
+    *scans, join = sorted(stage_straggler_report(spark, data_dir).collect())
+    ((hot_trips,),) = query(data_dir, "SELECT count(*) FROM trips WHERE driver_id = 0")
+    assert len(scans) == 2 and (join.tasks, join.diagnosis) == (8, "skew") and join.max_rows > hot_trips
+
+
+def test_a_slow_task_with_a_usual_load_points_to_its_executor(spark):
+    tasks = [(stage, f"host/{task}", 100, 900, 9.0 if task == stage else 1.0) for stage in (1, 7) for task in range(5)]
+    rows = literal_rows(spark, tasks, "stage_id int, executor string, rows long, shuffle_bytes long, seconds double")
+    slow, even = sorted(straggler_report(rows).collect())
+    assert (slow.diagnosis, slow.slowest_executor, slow.seconds_ratio, even.diagnosis) == ("slow_task", "host/1", 9, "even")
+
+
 def test_the_zone_week_question_reaches_the_scan(spark, data_dir):
     plan = plan_of(activity.zone_week_stats(spark, data_dir))
     assert "EqualTo(pu_zone_id,132)" in plan and "GreaterThanOrEqual(pickup_ts" in plan

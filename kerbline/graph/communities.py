@@ -1,15 +1,17 @@
 """Communities by modularity: the Louvain method, with all nodes deciding at once instead of in turn.
 
 In a sweep, nodes move to the neighbouring community that raises modularity most. Only a pseudo-random part of
-them may move each time, or neighbours would keep swapping places. After a few sweeps each community becomes one
-node of a smaller graph, and the same is done there. A last few sweeps let single airports change sides.
+them may move each time, or neighbours would keep swapping places. Once moving no longer pays, each community becomes
+one node of a smaller graph, and the same is done there. Some last sweeps let single airports change sides.
 
 See Blondel et al., "Fast unfolding of communities in large networks" (2008), and Hamann et al., "Distributed
 graph clustering using modularity and map equation" (2018).
 """
 
 import logging
+import math
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,10 +24,11 @@ from kerbline.storage.scratch import Checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
-_SWEEPS = 5
+_SWEEPS_PER_CHECKPOINT = 4
 _MOVING_PERCENT = 60
 
-# Merging ends when it could add no more than this to modularity, or has added no more for a few levels in a row.
+# Sweeping ends when the moves of a sweep promise to add no more than this to modularity. Merging ends when it could
+# add no more, or has added no more for a few levels in a row.
 _NEGLIGIBLE_GAIN = 0.01
 _FUTILE_LEVELS = 3
 
@@ -77,10 +80,16 @@ class _Level(Links):
         return self.nodes().selectExpr("node", "degree", "node AS community", "degree AS volume")
 
     def improve(self, grouping: DataFrame, seed: str) -> Checkpoint:
-        """The grouping after some sweeps."""
-        for sweep in range(_SWEEPS):
-            grouping = self.with_volumes(self._sweep(grouping, f"{seed}, sweep {sweep}"))
-        return Checkpoint(grouping)
+        """The grouping after sweeping until the gain is negligible, or no longer falls because nodes only swap."""
+        swept, earlier_gain = None, math.inf
+        for first in count(step=_SWEEPS_PER_CHECKPOINT):
+            for sweep in range(first, first + _SWEEPS_PER_CHECKPOINT):
+                grouping = self.with_volumes(self._sweep(grouping, f"{seed}, sweep {sweep}"))
+            swept = Checkpoint(grouping, gain=total(F.col("gain").cast("decimal(24,6)"))).replacing(swept)
+            grouping, gain = swept.rows, 2 * float(swept.metrics["gain"]) / self._total_weight
+            if gain <= _NEGLIGIBLE_GAIN or gain >= earlier_gain:
+                return swept
+            earlier_gain = gain
 
     def contract(self, grouping: DataFrame) -> "_Level":
         """The graph in which each community is one node."""
@@ -104,7 +113,7 @@ class _Level(Links):
 
     def _sweep(self, grouping: DataFrame, seed: str) -> DataFrame:
         may_move = f"pmod(xxhash64(dst, '{seed}'), 100) < {_MOVING_PERCENT}"
-        offers = self.leaving(grouping.drop("degree")).where(f"src = dst OR {may_move}")
+        offers = self.leaving(grouping.drop("degree", "gain")).where(f"src = dst OR {may_move}")
         if not self.hubs:
             # Each node's offers fit in one task, so both aggregations can share a shuffle.
             offers = offers.repartition("dst")
@@ -113,7 +122,8 @@ class _Level(Links):
         )
         gain = f"pull - double(degree) * (volume - IF(is_own, degree, 0)) / {self._total_weight}"
         best = F.expr(f"max(struct({gain}, is_own, community)).community AS community")
-        return choices.groupBy(F.expr("dst AS node"), "degree").agg(best)
+        over_staying = F.expr(f"max({gain}) - max(IF(is_own, {gain}, NULL)) AS gain")
+        return choices.groupBy(F.expr("dst AS node"), "degree").agg(best, over_staying)
 
 
 def _coarsen(base: _Level) -> tuple[Checkpoint, float]:

@@ -10,17 +10,30 @@ from kerbline.operators.keyed import union_all
 from kerbline.operators.ranking import top
 from kerbline.operators.skew import lookup_join
 from kerbline.operators.unions import HEAVY_ROWS, union_sizes
+from kerbline.plans.sizes import fits_broadcast
 from kerbline.storage.scratch import materialize
 
 
-def _one_leg(graph: RouteGraph, origin: str) -> DataFrame:
-    return graph.edges.where(F.col("src_iata") == origin).selectExpr("dst_iata AS iata").distinct()
+def one_leg(graph: RouteGraph, origin: str) -> DataFrame:
+    """Each ``iata`` that a single flight from the origin reaches."""
+    return graph.flights.where(F.col("src_iata") == origin).selectExpr("dst_iata AS iata").distinct()
+
+
+def two_legs(graph: RouteGraph, origin: str) -> DataFrame:
+    """Each other ``iata`` that takes two flights from the origin and no fewer, and one airport to fly ``via``."""
+    stopovers = one_leg(graph, origin)
+    if not fits_broadcast(stopovers):
+        # The planner takes them for as many as all flights. Stored, they are known to be few.
+        stopovers = materialize(stopovers)
+    onward = lookup_join(graph.flights.where(F.col("dst_iata") != origin), stopovers.toDF("src_iata"), ["src_iata"])
+    reached = onward.groupBy(F.col("dst_iata").alias("iata")).agg(F.min("src_iata").alias("via"))
+    return reached.join(stopovers, "iata", "anti")
 
 
 def direct_destinations(spark: SparkSession, data_dir: str, origin: str = defaults.ORIGIN) -> DataFrame:
     """The airports that a single flight from the origin reaches."""
     graph = RouteGraph.read(spark, data_dir)
-    return graph.described(_one_leg(graph, origin), "city", "country")
+    return graph.described(one_leg(graph, origin), "city", "country")
 
 
 def one_connection_destinations(
@@ -28,11 +41,8 @@ def one_connection_destinations(
 ) -> DataFrame:
     """The first airports, by country and city, that take two flights from the origin and no fewer."""
     graph = RouteGraph.read(spark, data_dir)
-    stopovers = materialize(_one_leg(graph, origin))
-    onward = lookup_join(graph.edges, stopovers.toDF("src_iata"), ["src_iata"], "semi").selectExpr("dst_iata AS iata")
-    beyond = onward.where(F.col("iata") != origin).distinct().join(stopovers, "iata", "anti")
     order = [F.asc_nulls_last(name) for name in ("country", "city", "iata")]
-    return top(graph.described(beyond, "city", "country"), count, order)
+    return top(graph.described(two_legs(graph, origin).drop("via"), "city", "country"), count, order)
 
 
 def two_hop_reach(spark: SparkSession, data_dir: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:

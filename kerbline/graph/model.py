@@ -10,6 +10,7 @@ from kerbline.functions.numbers import parse_count, parse_number
 from kerbline.functions.text import without_null_token
 from kerbline.operators.keyed import latest_per_key
 from kerbline.operators.skew import lookup_join
+from kerbline.plans.sizes import fits_broadcast
 from kerbline.sources.delimited import pick_fields
 from kerbline.sources.parquet import read_table
 
@@ -40,16 +41,21 @@ def airport_code(node: ColumnOrName) -> Column:
 
 @dataclass(frozen=True)
 class RouteGraph:
-    """Airports keyed by ``iata``, and directed edges keyed by ``src_iata``, ``dst_iata`` and ``airline``."""
+    """Airports keyed by ``iata``, and directed edges keyed by ``src_iata``, ``dst_iata`` and ``airline``.
+
+    ``flights`` has the two ends of every edge at least once, and may be cheaper to read than the edges.
+    """
 
     nodes: DataFrame
     edges: DataFrame
+    flights: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "RouteGraph":
         """The graph that a data folder's airport and route lines describe."""
         airports, routes = read_table(spark, data_dir, "airports"), read_table(spark, data_dir, "routes")
-        return cls(airport_nodes(airports), route_edges(routes, airports))
+        resolved = resolved_routes(routes, airports)
+        return cls(airport_nodes(airports), route_edges(resolved), resolved.select(*ENDS))
 
     def ids(self) -> DataFrame:
         """Each airport as a numbered ``node``, for the algorithms."""
@@ -87,11 +93,18 @@ def airline_nodes(lines: DataFrame) -> DataFrame:
     return airlines.selectExpr("iata", "airline_name", "country", "active = 'Y' AS active")
 
 
-def route_edges(routes: DataFrame, airports: DataFrame) -> DataFrame:
-    """One row per source, destination and airline between known airports, with the ``stops`` of its last line."""
+def resolved_routes(routes: DataFrame, airports: DataFrame) -> DataFrame:
+    """The route lines that name an airline and two known airports."""
     resolved = routes.where("airline IS NOT NULL").select(*ENDS, "airline", "stops", "line_no")
+    listed = airports.where(F.length("iata") == 3).select("iata")
+    codes = listed if fits_broadcast(listed) else listed.distinct()
     for end in ENDS:
-        resolved = lookup_join(resolved, airport_codes(airports).toDF(end), [end], "semi", like=routes)
+        resolved = lookup_join(resolved, codes.toDF(end), [end], "semi", like=routes)
+    return resolved
+
+
+def route_edges(resolved: DataFrame) -> DataFrame:
+    """One row per source, destination and airline, with the ``stops`` of its last line."""
     return resolved.groupBy(*ENDS, "airline").agg(F.max_by(parse_count("stops"), "line_no").alias("stops"))
 
 

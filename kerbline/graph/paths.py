@@ -1,95 +1,118 @@
-"""Best journeys from one airport, by a frontier that moves on one leg at a time (Bellman-Ford)."""
+"""Best journeys, by frontiers that move on one leg at a time.
 
-import math
+Only the flights that leave the frontier are looked at, and an airport remembers just the ``parent`` from which it was
+reached. Routes are put together from the parents at the end.
+"""
+
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import defaults
-from kerbline.graph.links import Links
-from kerbline.graph.model import RouteGraph, airport_code, node_id
-from kerbline.storage.scratch import Checkpoint, read_together
+from kerbline.graph.model import ENDS, RouteGraph
+from kerbline.operators.keyed import union_all
+from kerbline.operators.skew import HotKeys, lookup_join
+from kerbline.sources.literals import literal_rows
+from kerbline.storage.scratch import Checkpoint, materialize, read_together
 
-# Within this many legs a journey may return to ground that earlier ones have covered; then such are dropped.
-_LEGS_PER_CHECKPOINT = 6
+_ROUTE = "legs int, route array<string>"
 
-# Most pairs of airports are this close, so a search for one target looks for it sooner.
-_LEGS_PER_LOOK = 3
+# For the search from each end of a route: the end of a flight that is on its frontier, and the end that it reaches.
+_SEARCHES = {"outward": ENDS, "backward": ENDS[::-1]}
 
 
-def best_journeys(
-    nodes: DataFrame, arcs: DataFrame, origin: Column, target: Column | None = None, max_legs: float = math.inf
-) -> DataFrame:
-    """For each ``node`` that the origin reaches: the least ``cost``, the fewest ``legs`` at that cost, a ``route``.
+def best_journeys(graph: RouteGraph, origin: str, weight: Column) -> DataFrame:
+    """For each ``iata`` that the origin reaches: the least ``cost``, the fewest ``legs`` at that cost, a ``route``.
 
-    ``arcs`` have ``src``, ``dst`` and a whole ``weight`` of 0 or more. Each checkpoint holds only the journeys that
-    beat all earlier ones, and only those are extended. With a ``target``, the search stops once it is settled.
+    ``weight`` is a whole number of 0 or more for each edge, or null for one that may not be used. Each step stores
+    only the journeys that beat all earlier ones, and only those are extended (Bellman-Ford).
     """
-    moves = arcs.groupBy("src", "dst").agg(F.min("weight").cast("bigint").alias("weight")).where("src != dst")
-    stays = nodes.selectExpr("node AS src", "node AS dst", "0L AS weight")
-    is_target = F.lit(False) if target is None else F.col("node") == target
-
-    found: list[Checkpoint] = []
-    target_cost = math.inf
-    with Links(moves.unionByName(stays)) as links:
-        start = links.nodes().where(F.col("node") == origin)
-        frontier = start.selectExpr("node", "0L AS cost", "0 AS legs", "true AS open", "array(node) AS route")
-        while True:
-            legs = min(_LEGS_PER_CHECKPOINT if target is None else _LEGS_PER_LOOK, max_legs)
-            for _ in range(legs):
-                frontier = _one_more_leg(frontier, links)
-            max_legs -= legs
-            news = Checkpoint(
-                _improvements(frontier, read_together(found)) if found else frontier,
-                open_cost=F.min(F.when(F.col("open"), F.col("cost"))),
-                target_cost=F.min(F.when(is_target, F.col("cost"))),
-            )
-            found.append(news)
-            if news.metrics["target_cost"] is not None:
-                target_cost = news.metrics["target_cost"]
-            if news.metrics["open_cost"] is None or news.metrics["open_cost"] >= target_cost or max_legs <= 0:
-                break
-            frontier = news.rows.where("open")
-
-    journeys = read_together(found, nodes.sparkSession)
-    return _best(journeys if target is None else journeys.where(is_target)).drop("open")
-
-
-def _one_more_leg(journeys: DataFrame, links: Links) -> DataFrame:
-    """Extend the ``open`` journeys. Each also stays where it is, closed, by way of its node's link to itself."""
-    candidates = (
-        links.leaving(journeys)
-        .where("open OR src = dst")
-        .selectExpr(
-            "dst AS node",
-            "cost + weight AS cost",
-            "legs + int(src != dst) AS legs",
-            "src != dst AS open",
-            "IF(src != dst, concat(route, array(dst)), route) AS route",
+    lightest = graph.edges.groupBy(*ENDS).agg(F.min(weight).cast("bigint").alias("weight"))
+    moves = Checkpoint(lightest.where("src_iata != dst_iata AND weight IS NOT NULL").sortWithinPartitions("src_iata"))
+    hubs = HotKeys.find(moves.rows, ["src_iata"])
+    start = graph.nodes.where(F.col("iata") == origin).selectExpr("iata", "0L AS cost", "0 AS legs", "iata AS parent")
+    steps = [_frontier(start)]
+    while (bounds := steps[-1].metrics)["first"] is not None:
+        nearby = moves.rows.where(F.col("src_iata").between(bounds["first"], bounds["last"]))
+        flown = lookup_join(nearby, steps[-1].rows.withColumnRenamed("iata", "src_iata"), ["src_iata"], hot=hubs)
+        best = F.expr("min(struct(cost + weight AS cost, legs + 1 AS legs, src_iata AS parent)) AS best")
+        offers = flown.groupBy(F.col("dst_iata").alias("iata")).agg(best).select("iata", "best.*")
+        known = read_together(steps).selectExpr("iata AS known", "cost AS known_cost")
+        steps.append(_frontier(offers.join(known, F.expr("iata = known AND known_cost <= cost"), "anti")))
+    moves.release()
+    settled = read_together(steps).groupBy("iata").agg(F.expr("min(struct(cost, legs, parent)) AS best"))
+    return _with_routes(settled.select("iata", "best.*"), most_legs=len(steps) - 2)
+
+
+def _frontier(journeys: DataFrame) -> Checkpoint:
+    return Checkpoint(journeys, first=F.min("iata"), last=F.max("iata"))
+
+
+def _with_routes(journeys: DataFrame, most_legs: int) -> DataFrame:
+    """Each pass puts the parent's stretch of route before a journey's own, which doubles the stretches."""
+    stretches = journeys.withColumn("stretch", F.expr("IF(legs = 0, array(), array(iata))"))
+    for _ in range(max(0, most_legs - 1).bit_length()):
+        stored = materialize(stretches)
+        earlier = stored.selectExpr("iata AS parent", "parent AS ancestor", "stretch AS earlier")
+        stretches = lookup_join(stored, earlier, ["parent"]).selectExpr(
+            "iata", "cost", "legs", "ancestor AS parent", "concat(earlier, stretch) AS stretch"
         )
-    )
-    return _best(candidates)
-
-
-def _best(journeys: DataFrame) -> DataFrame:
-    best = journeys.groupBy("node").agg(F.expr("min(struct(cost, legs, open, route)) AS best"))
-    return best.select("node", "best.*")
+    return stretches.selectExpr("iata", "cost", "legs", "concat(array(parent), stretch) AS route")
 
 
-def _improvements(journeys: DataFrame, known: DataFrame) -> DataFrame:
-    bounds = known.selectExpr("node AS known_node", "struct(cost, legs) AS bound")
-    return journeys.join(bounds, F.expr("node = known_node AND bound <= struct(cost, legs)"), "anti")
+def route_between(graph: RouteGraph, origin: str, destination: str, max_legs: int) -> DataFrame:
+    """The ``legs`` and a ``route`` with the fewest flights; no row if that would take more than ``max_legs``.
 
-
-def journeys_from(
-    graph: RouteGraph, origin: str, weight: Column, destination: str | None = None, max_legs: float = math.inf
-) -> DataFrame:
-    """:func:`best_journeys` by airport code, over the flights whose ``weight`` is not null."""
-    flights = graph.arcs().withColumn("weight", weight).where("weight IS NOT NULL")
-    target = None if destination is None else node_id(F.lit(destination))
-    return best_journeys(graph.ids(), flights, node_id(F.lit(origin)), target, max_legs).select(
-        airport_code("node").alias("iata"), "cost", "legs", F.transform("route", airport_code).alias("route")
-    )
+    One search goes out from the origin and one back from the destination, so each needs only half of the legs.
+    """
+    spark, ends = graph.nodes.sparkSession, dict(zip(_SEARCHES, (origin, destination), strict=True))
+    if origin == destination:
+        return graph.nodes.where(F.col("iata") == origin).selectExpr("0 AS legs", "array(iata) AS route")
+    reached = None
+    for depth in count(1):
+        reached = _widen(graph.flights, ends, reached, depth)
+        meeting, is_stuck = reached.metrics["meeting"], not all(reached.metrics[search] for search in _SEARCHES)
+        if meeting or is_stuck or 2 * depth >= max_legs:
+            break
+    found = []
+    if meeting and meeting.legs <= max_legs:
+        outward, backward = (_trail(reached.rows, search, meeting[search], ends[search]) for search in _SEARCHES)
+        found.append((meeting.legs, [*reversed(outward), meeting.iata, *backward]))
+    reached.release()
+    return literal_rows(spark, found, _ROUTE)
+
+
+def _widen(flights: DataFrame, ends: dict[str, str], reached: Checkpoint | None, depth: int) -> Checkpoint:
+    """One row for each airport within ``depth`` legs of an end, with how each search got there, if it did."""
+    if reached:
+        steps = [reached.rows]
+    else:
+        start = "named_struct('legs', 0, 'parent', iata)"
+        steps = [
+            literal_rows(flights.sparkSession, [[end]], "iata string").withColumn(search, F.expr(start))
+            for search, end in ends.items()
+        ]
+    for search, (near, far) in _SEARCHES.items():
+        if reached:
+            frontier = reached.rows.where(F.col(f"{search}.legs") == depth - 1).select(F.col("iata").alias(near))
+            flown = lookup_join(flights, frontier, [near], "semi")
+        else:
+            flown = flights.where(F.col(near) == ends[search])
+        steps.append(flown.selectExpr(f"{far} AS iata", f"named_struct('legs', {depth}, 'parent', {near}) AS {search}"))
+    nearest = union_all(steps, fill=True).groupBy("iata").agg(*(F.min(search).alias(search) for search in _SEARCHES))
+    legs = (F.col("outward.legs") + F.col("backward.legs")).alias("legs")
+    meeting = F.min(F.when(legs.isNotNull(), F.struct(legs, "iata", *_SEARCHES)))
+    frontiers = {search: F.count_if(F.col(f"{search}.legs") == depth) for search in _SEARCHES}
+    return Checkpoint(nearest, meeting=meeting, **frontiers).replacing(reached)
+
+
+def _trail(reached: DataFrame, search: str, step: tuple[int, str], end: str) -> list[str]:
+    """The airports from a step's parent to the end at which its search began."""
+    legs, parent = step
+    if legs > 2:
+        return [parent, *_trail(reached, search, reached.where(F.col("iata") == parent).first()[search], end)]
+    return [parent, end][:legs]
 
 
 def shortest_route(
@@ -97,19 +120,18 @@ def shortest_route(
     data_dir: str,
     origin: str = defaults.ORIGIN,
     destination: str = defaults.DESTINATION,
-    max_legs: int = 6,
+    max_legs: int = defaults.MAX_LEGS,
 ) -> DataFrame:
     """A route with the fewest flights between two airports; no row if it would take more than ``max_legs``."""
-    graph = RouteGraph.read(spark, data_dir)
-    return journeys_from(graph, origin, F.lit(0), destination, max_legs).select("legs", "route")
+    return route_between(RouteGraph.read(spark, data_dir), origin, destination, max_legs)
 
 
 def legs_from_origin(spark: SparkSession, data_dir: str, origin: str = defaults.ORIGIN) -> DataFrame:
     """The fewest flights, and one such route, from an origin to every airport that it reaches."""
-    return journeys_from(RouteGraph.read(spark, data_dir), origin, F.lit(0)).drop("cost")
+    return best_journeys(RouteGraph.read(spark, data_dir), origin, F.lit(0)).drop("cost")
 
 
 def fewest_stops_routes(spark: SparkSession, data_dir: str, origin: str = defaults.ORIGIN) -> DataFrame:
     """The journeys from an origin with the fewest stops in all, over the flights whose stops are known."""
-    journeys = journeys_from(RouteGraph.read(spark, data_dir), origin, F.col("stops"))
+    journeys = best_journeys(RouteGraph.read(spark, data_dir), origin, F.col("stops"))
     return journeys.withColumnRenamed("cost", "total_stops")

@@ -5,13 +5,13 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.graph import communities, hops, load, model, paths, rank, sql
+from kerbline.graph import communities, hops, load, model, paths, rank, sql, traversals
 from kerbline.graph.links import Links
 from kerbline.plans.executed import plan_summary
 from kerbline.session import settings
 from kerbline.sources.literals import literal_rows
 from kerbline.storage.table import Table
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, cases, data_folder, query
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, cases, data_folder, plan_of, query
 
 
 def network(folder, flights, others=()) -> str:
@@ -138,6 +138,21 @@ def test_the_shortest_route_keeps_to_directions_and_its_limit(spark, tmp_path, o
     assert_rows(found, [] if legs is None else [(legs, [code for code in chain if origin <= code <= destination])])
 
 
+def test_a_stored_graph_answers_with_routes_along_its_edges(spark, data_dir, tmp_path):
+    edges = {(src, dst): 1 for src, dst, _ in query(data_dir, sql.CONNECTED_PAIRS)}
+    expected = []
+    for origin, target in (("LIS", "KTM"), ("KTM", "LIS")):
+        legs = {node: best[1] for node, best in dijkstra(edges, origin).items()}
+        expected += [(origin, "direct", dst, 1) for src, dst in edges if src == origin]
+        expected += [(origin, "one_connection", node, 2) for node in legs if legs[node] == 2]
+        expected += [(origin, "shortest", target, legs[target])]
+    found = traversals.stored_graph_traversals(spark, data_dir, out=str(tmp_path)).collect()
+    assert_rows([(*row[:3], row.legs) for row in found], expected)
+    assert all((row.route[0], row.route[-1]) == (row.origin, row.iata) for row in found)
+    assert all(leg in edges for row in found for leg in pairwise(row.route))
+    assert "EqualTo(src_iata,LIS)" in plan_of(hops.one_leg(load.StoredGraph.open(spark, str(tmp_path)).read(), "LIS"))
+
+
 def modularity(links: Counter, home: dict) -> float:
     volumes = Counter()
     for (src, _), weight in links.items():

@@ -1,14 +1,14 @@
 """The jobs that work on a data folder with the input tables. Each takes a session and that folder."""
 
-from kerbline.cdc import audits, bronze, changes, silver, snapshots
+from kerbline.cdc import audits, bronze, changes, polling, silver, snapshots
 from kerbline.dimensions import drivers, revenue
-from kerbline.graph import communities, hops, model, paths, rank
+from kerbline.graph import communities, hops, model, paths, rank, traversals
 from kerbline.graph import load as graph_load
 from kerbline.lake import layouts, scans, sorted_table
 from kerbline.loads import backfill, corrections, hourly
 from kerbline.sources import inventory
 from kerbline.spatial import counts, layers, pieces, raster, sampling, simplify
-from kerbline.streaming import consumers, lateness, log_reports, windows
+from kerbline.streaming import consumers, lateness, log_reports, publish, windows
 from kerbline.streaming import events as log_events
 from kerbline.trips import activity, events, fares, join_plans, load, profiles, quality, raw
 
@@ -38,6 +38,7 @@ JOBS = (
     profiles.key_skew_report,
     profiles.approx_hot_keys,
     join_plans.join_plan_report,
+    join_plans.stage_straggler_report,
     # The lake
     inventory.input_table_sizes,
     layouts.lake_layouts,
@@ -45,8 +46,10 @@ JOBS = (
     sorted_table.write_sorted_lake,
     scans.layout_scan_report,
     scans.sort_order_scan_report,
+    scans.raw_column_bytes_read,
     # Loads
     hourly.hourly_trip_load,
+    hourly.overlapping_interval_load,
     backfill.hourly_backfill,
     corrections.upsert_trip_corrections,
     corrections.insert_missing_trips,
@@ -60,6 +63,7 @@ JOBS = (
     audits.cdc_feed_gaps,
     snapshots.snapshot_time_travel,
     snapshots.expire_snapshots,
+    polling.high_water_mark_ingest,
     # The driver dimension
     drivers.driver_dimension_merge,
     drivers.driver_dimension_type1_phone,
@@ -73,6 +77,7 @@ JOBS = (
     log_events.trip_log_parse,
     windows.city_fares_stream,
     windows.raw_trips_to_city_windows,
+    publish.city_fares_topic_publish,
     lateness.event_disorder_profile,
     lateness.watermark_delay_tradeoff,
     consumers.log_replay,
@@ -92,6 +97,7 @@ JOBS = (
     paths.shortest_route,
     paths.legs_from_origin,
     paths.fewest_stops_routes,
+    traversals.stored_graph_traversals,
     rank.top_airports_by_pagerank,
     rank.top_airports_by_degree,
     rank.ranking_disagreement,

@@ -1,20 +1,29 @@
 """The steps that a scheduler or an operator runs, on sources and tables that are named by their paths."""
 
+import json
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline import defaults
 from kerbline.cdc import audits, bronze, changes
+from kerbline.cdc.polling import PolledCopy
 from kerbline.cdc.silver import SilverTrips
+from kerbline.cdc.topic import TopicLanding
 from kerbline.dimensions.drivers import DriverDimension
+from kerbline.functions.numbers import total
 from kerbline.functions.time import HOUR, Interval
 from kerbline.graph import load as graph_load
+from kerbline.graph.paths import best_journeys
 from kerbline.graph.rank import write_back_scores
+from kerbline.graph.traversals import traverse
 from kerbline.lake import compaction, dated, filter_usage, upkeep
 from kerbline.loads.backfill import HOURS_PER_STEP, Backfill
 from kerbline.loads.hourly import HourlyPipeline
+from kerbline.plans.stragglers import straggler_report
+from kerbline.plans.tasks import read_tasks
 from kerbline.sources import inventory, jdbc
 from kerbline.sources.parquet import read_declared, stream_declared
 from kerbline.sources.schemas import SCHEMAS
@@ -25,6 +34,8 @@ from kerbline.streaming.consumers import LogArchive
 from kerbline.streaming.events import accepted_events
 from kerbline.streaming.live import LiveFares
 from kerbline.streaming.log import stream_lines, stream_log
+from kerbline.streaming.publish import publish_closed_windows
+from kerbline.streaming.topics import Topic
 from kerbline.trips import load as trips_load
 
 
@@ -43,6 +54,19 @@ def score_graph(spark: SparkSession, graph: str) -> DataFrame:
     return write_back_scores(graph_load.StoredGraph.open(spark, graph))
 
 
+def traverse_graph(
+    spark: SparkSession, graph: str, origin: str, target: str, max_legs: int = defaults.MAX_LEGS
+) -> DataFrame:
+    """On a loaded graph: where an origin flies directly and with one connection, and its shortest route to a target."""
+    return traverse(graph_load.StoredGraph.open(spark, graph).read(), origin, target, max_legs)
+
+
+def graph_journeys(spark: SparkSession, graph: str, origin: str, fewest_stops: bool = False) -> DataFrame:
+    """On a loaded graph: the journey with the fewest flights, or stops, to every airport that an origin reaches."""
+    weight = F.col("stops") if fewest_stops else F.lit(1)
+    return best_journeys(graph_load.StoredGraph.open(spark, graph).read(), origin, weight)
+
+
 def _source_trips(spark: SparkSession, source: str, span: Interval) -> DataFrame:
     if source.startswith("jdbc:"):
         return jdbc.read_interval(spark, source, "trips", "pickup_ts", span)
@@ -50,7 +74,7 @@ def _source_trips(spark: SparkSession, source: str, span: Interval) -> DataFrame
 
 
 def load_interval(spark: SparkSession, source: str, start: datetime, end: datetime, out: str) -> DataFrame:
-    """Run the hourly pipeline once for an interval. The source is a Parquet path or a JDBC URL."""
+    """Run the hourly pipeline once for an interval of any length. The source is a Parquet path or a JDBC URL."""
     interval, pipeline = Interval(start, end), HourlyPipeline(spark, out)
     pipeline.run(_source_trips(spark, source, interval), interval)
     return pipeline.counts()
@@ -85,6 +109,11 @@ def stream_fares(spark: SparkSession, source: str, sink: str, progress: str, tex
     return emitted
 
 
+def publish_fares(spark: SparkSession, source: str, topic: str, progress: str) -> DataFrame:
+    """Publish closed fare windows as JSON records. Source and topic are each kafka://servers/topic or a folder."""
+    return publish_closed_windows(stream_log(spark, source), Topic(topic), progress)
+
+
 def live_fares(spark: SparkSession, source: str, table: str, grace: timedelta = timedelta(0)) -> DataFrame:
     """Keep a table of all fare windows, open ones too. Late events correct them for the length of the grace."""
     fares = LiveFares(spark, table, grace)
@@ -126,6 +155,20 @@ def merge_changes(spark: SparkSession, source: str, table: str, envelopes: bool
     return silver.current()
 
 
+def land_topic(spark: SparkSession, topic: str, out: str) -> DataFrame:
+    """Land the new JSON envelopes of kafka://servers/topic, or of a folder of records, and keep bad ones aside."""
+    landing = TopicLanding(spark, out)
+    landing.follow(Topic(topic).stream(spark))
+    return landing.read()
+
+
+def poll_source(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Copy the billing records of a Parquet source that were updated after the last poll's high-water mark."""
+    copy = PolledCopy(spark, table)
+    copy.poll(spark.read.parquet(source))
+    return copy.read()
+
+
 def find_orphans(spark: SparkSession, source: str, copies: Sequence[str]) -> DataFrame:
     """Count the trips in each Parquet copy that, by the change feed, do not exist at the source."""
     feed = changes.usable(read_declared(spark, source, SCHEMAS["trip_cdc"]))
@@ -165,6 +208,11 @@ def layout_advice(spark: SparkSession, query_log: str, rows: str, name: str) ->
     return filter_usage.layout_advice(queries, spark.read.parquet(rows), name)
 
 
+def find_stragglers(spark: SparkSession, event_log: str, factor: float = 2.0) -> DataFrame:
+    """From any application's uncompressed event log, each stage's largest task against its median one."""
+    return straggler_report(read_tasks(spark, event_log), factor)
+
+
 def read_snapshot(spark: SparkSession, table: str, snapshot: int | None = None) -> DataFrame:
     """The rows of a versioned table, now or as of a snapshot."""
     return open_table(spark, table).read(snapshot)
@@ -197,9 +245,19 @@ def rollback(spark: SparkSession, table: str, snapshot: int) -> DataFrame:
 
 
 def expire(spark: SparkSession, table: str, retention: timedelta = MIN_RETENTION, force: bool = False) -> DataFrame:
-    """Expire the snapshots that are older than the retention. Less than seven days has to be forced."""
-    open_table(spark, table).expire(retention, force=force)
-    return list_snapshots(spark, table)
+    """Expire the snapshots that are older than the retention. Less than seven days has to be forced.
+
+    Unused folders that earlier runs wrote are not removed, but are returned as ``left_over`` with their size.
+    """
+    expiry, kept = open_table(spark, table).expire(retention, force=force), Table(spark, table)
+    left_over = [kept.location(folder) for folder in expiry.left_over]
+    return inventory.data_files(spark, left_over).agg(
+        F.lit(len(kept.snapshots)).alias("snapshots_kept"),
+        F.lit(len(expiry.expired)).alias("snapshots_expired"),
+        F.lit(len(expiry.removed)).alias("folders_removed"),
+        F.from_json(F.lit(json.dumps(left_over)), "array<string>").alias("left_over"),
+        total("bytes").alias("left_over_bytes"),
+    )
 
 
 def rehearse_upkeep(spark: SparkSession, table: str, mistaken_delete: str, amount: str = "fare_amount") -> DataFrame:
@@ -211,22 +269,28 @@ OPERATIONS = (
     load_trips,
     load_graph,
     score_graph,
+    traverse_graph,
+    graph_journeys,
     load_interval,
     restage_hours,
     backfill,
     stream_fares,
+    publish_fares,
     live_fares,
     audit_late_events,
     reconcile_fares,
     archive_log,
     land_changes,
     merge_changes,
+    land_topic,
+    poll_source,
     find_orphans,
     merge_drivers,
     replace_days,
     sync_dates,
     lake_inventory,
     layout_advice,
+    find_stragglers,
     read_snapshot,
     list_snapshots,
     list_files,

@@ -10,6 +10,7 @@ from kerbline.cli.jobs import JOBS
 from kerbline.cli.operations import OPERATIONS
 from kerbline.dimensions.sql import DRIVER_VERSIONS
 from kerbline.graph.sql import AIRPORT_RANK_WRITE_BACK
+from kerbline.storage import files
 from kerbline.streaming.sql import CITY_FARES_STREAM
 from kerbline.trips.sql import FARES_BY_CITY
 from tests.support import assert_matches_sql, assert_rows, at, query, sample_data
@@ -94,16 +95,26 @@ def test_a_dated_table_can_be_looked_after(run, data, tmp_path):
     assert min(stages, key=lambda stage: stage.row_count).stage == "deleted"
 
 
+def test_expiry_returns_what_an_earlier_run_wrote_and_it_may_not_remove(run, data, tmp_path, monkeypatch):
+    for _ in range(2):
+        days = run(f"replace-days --trips {data}/trips.parquet --table {tmp_path}").count()
+    monkeypatch.setattr(files, "_made_here", set())
+    outcome = run(f"expire --table {tmp_path} --retention 0s --force").first()
+    assert outcome[:3] == (1, 1, 0) and len(outcome.left_over) == days and outcome.left_over_bytes > 0
+
+
 def test_a_load_stops_at_its_limit(run, data, tmp_path):
     sources = f"--trips {data}/trips_raw.parquet --zones {data}/zone_lookup.parquet"
     assert run(f"load-trips {sources} --out {tmp_path} --limit 7").count() == 7
 
 
-def test_a_loaded_graph_can_be_scored_later(run, data, tmp_path):
+def test_a_loaded_graph_can_be_scored_and_traversed_later(run, data, tmp_path):
     airports, airlines, routes = (f"{data}/{name}.parquet" for name in ("airports", "airline_lines", "routes"))
     run(f"load-graph --airports {airports} --airlines {airlines} --routes {routes} --out {tmp_path}")
     scored = run(f"score-graph --graph {tmp_path}").drop("airport_name", "lat", "lon")
     assert_matches_sql(scored, data, AIRPORT_RANK_WRITE_BACK)
+    shortest = run(f"traverse-graph --graph {tmp_path} --origin LIS --target KTM").where("question = 'shortest'")
+    assert shortest.first().legs == run(f"graph-journeys --graph {tmp_path} --origin LIS").where("iata = 'KTM'").first().legs
 
 
 def test_following_a_feed_again_changes_nothing(run, data, tmp_path):

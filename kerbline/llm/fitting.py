@@ -1,7 +1,7 @@
 """The numerical routines with which the small models are fitted."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -56,14 +56,12 @@ def _times_inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray
     return result
 
 
-def platt_scaling(margins: np.ndarray, is_positive: np.ndarray, slope: float) -> tuple[float, float]:
-    """The slope and intercept that turn margins into log odds. With few examples they stay near ``slope`` and 0."""
-    prior = np.array([slope, 0.0])
-    inputs = np.column_stack([margins, np.ones(len(margins))])
+def fit_logistic(inputs: np.ndarray, is_positive: np.ndarray, prior: Sequence[float], penalty: float) -> np.ndarray:
+    """The weights that turn rows of a few inputs into log odds. With few examples they stay near ``prior``."""
 
-    def objective(line: np.ndarray) -> tuple[float, np.ndarray]:
-        odds, pull = inputs @ line, line - prior
-        loss = (np.logaddexp(0, odds) - is_positive * odds).sum() + pull @ pull / 2
-        return loss, (sigmoid(odds) - is_positive) @ inputs + pull
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        odds, pull = inputs @ weights, weights - prior
+        loss = (np.logaddexp(0, odds) - is_positive * odds).sum() + penalty * pull @ pull / 2
+        return loss, (sigmoid(odds) - is_positive) @ inputs + penalty * pull
 
-    return tuple(minimise(objective, prior, steps=100, tolerance=1e-9).tolist())
+    return minimise(objective, np.array(prior, float), steps=200, tolerance=1e-10)

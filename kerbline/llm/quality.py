@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.batches import lists, text_function
 from kerbline.llm.characters import SPACE, SYMBOL, Characters, bucket, chain, distinct_per_owner, runs, scramble
-from kerbline.llm.fitting import platt_scaling, sigmoid
+from kerbline.llm.fitting import fit_logistic, sigmoid
 from kerbline.llm.frames import bounded_sample, with_fields
 from kerbline.storage.scratch import Checkpoint
 
@@ -114,7 +114,8 @@ def train_quality(
     aside, is_good = sample(examples.rows.where("is_aside"))
     examples.release()
     margins = model.margins(aside.value_parent_indices().to_numpy(), aside.flatten().to_numpy(), len(aside))
-    return replace(model, line=platt_scaling(margins, is_good, _PRIOR_SLOPE))
+    inputs = np.column_stack([margins, np.ones(len(margins))])
+    return replace(model, line=tuple(fit_logistic(inputs, is_good, model.line, penalty=1.0)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:

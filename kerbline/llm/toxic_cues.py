@@ -1,8 +1,8 @@
 """Token labels from document labels, for corpora in which nobody has marked the offending spans.
 
-A cue is a word, or the beginning of one, that occurs almost only in toxic documents. Many words do so by accident,
-above all those of a much-copied document. So a cue must also be among the best-attested cues of several documents,
-where only distinct documents and distinct preceding words count as attesting it.
+A cue is a word, or the beginning of one, that is far more frequent in toxic documents. Many words are so by
+accident, above all those of a much-copied document. So a cue must also be among the best-attested cues of several
+documents, where only distinct documents and distinct preceding words count as attesting it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,6 +22,9 @@ SPANS = "array<struct<start int, end int>>"
 
 _PREFIX_LENGTHS = range(3, 8)
 
+# A cue counts as if it had been seen this much more often in clean documents, which tells against the rare ones.
+_BENEFIT_OF_DOUBT = 2
+
 
 class _Words:
     """The words of some texts. The ``cues`` of each distinct word are a column: its prefixes and the word itself."""
@@ -72,7 +75,7 @@ def _totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("cue").agg(F.sum("count").alias("count"))
 
 
-def _precise_cues(toxic: DataFrame, clean: DataFrame, min_count: int, precision: float, limit: int) -> np.ndarray:
+def _telling_cues(toxic: DataFrame, clean: DataFrame, min_count: int, lift: float, limit: int) -> np.ndarray:
     schema = "cue bigint, count bigint"
     frequent = _totals(toxic.mapInArrow(_count_all, schema)).where(F.col("count") >= min_count)
     table = frequent.orderBy(F.desc("count"), "cue").limit(limit).coalesce(1).toArrow()
@@ -80,7 +83,7 @@ def _precise_cues(toxic: DataFrame, clean: DataFrame, min_count: int, precision:
     in_toxic, in_clean = table["count"].to_numpy()[firsts], np.zeros(len(candidates))
     table = _totals(clean.mapInArrow(partial(_count_candidates, candidates), schema)).toArrow()
     in_clean[table["cue"].to_numpy()] = table["count"].to_numpy()
-    return candidates[in_toxic >= precision * (in_toxic + in_clean)]
+    return candidates[in_toxic * in_clean.sum() >= lift * (in_clean + _BENEFIT_OF_DOUBT) * in_toxic.sum()]
 
 
 def _sightings(cues: np.ndarray, texts: pa.Array) -> pa.ListArray:
@@ -98,7 +101,8 @@ def _leading_cues(toxic: DataFrame, cues: np.ndarray, min_documents: int) -> np.
     seen = toxic.select(F.xxhash64("text").alias("document"), sight("text").alias("sightings"))
     sightings = materialize(seen.select("document", F.inline("sightings")))
     support = F.least(F.count_distinct("document"), F.count_distinct("after")).alias("support")
-    attested = sightings.select("document", "cue").distinct().join(F.broadcast(sightings.groupBy("cue").agg(support)), "cue")
+    by_cue = F.broadcast(sightings.groupBy("cue").agg(support))
+    attested = sightings.select("document", "cue").distinct().join(by_cue, "cue")
     leads = attested.withColumn("best", F.max("support").over(Window.partitionBy("document")))
     leading = leads.where((2 * F.col("support") >= F.col("best")) & (F.col("support") > min_documents))
     kept = leading.groupBy("cue").count().where(F.col("count") >= min_documents).toArrow()
@@ -118,18 +122,18 @@ def label_tokens(
     label: str = "toxic",
     text: str = "text",
     min_documents: int = 3,
-    min_precision: float = 0.9,
+    min_lift: float = 12.0,
     max_candidates: int = 200_000,
 ) -> DataFrame:
     """The lines of stored documents labelled 1 (toxic) or 0, as ``text`` with the ``spans`` of their toxic words.
 
     All documents are counted; the ``max_candidates`` cues most frequent in the toxic ones are looked for in the clean
-    ones. A line of a toxic document in which no cue is found is left out, as nothing is known about it. Rows with
-    another label, or without a label or text, are ignored.
+    ones, where they must be ``min_lift`` times rarer. A line of a toxic document in which no cue is found is left out,
+    as nothing is known about it. Rows with another label, or without a label or text, are ignored.
     """
     ship_library(labelled.sparkSession)
     toxic, clean = (labelled.where(F.col(label) == value).select(text_bytes(text).alias("text")) for value in (1, 0))
-    cues = _precise_cues(toxic, clean, min_documents + 1, min_precision, max_candidates)
+    cues = _telling_cues(toxic, clean, min_documents + 1, min_lift, max_candidates)
     spans_of = text_function(labelled.sparkSession, partial(_spans, _leading_cues(toxic, cues, min_documents)), SPANS)
     lines = F.explode(F.split(F.col("text").cast("string"), "\n")).alias("text")
     marked = toxic.select(lines).withColumn("spans", spans_of("text")).where(F.size("spans") > 0)

@@ -1,7 +1,7 @@
 """Finding toxic spans with a conditional random field, and scoring documents by them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbline.llm.batches import lists, row_pieces, structs, text_bytes, text_function
 from kerbline.llm.characters import Characters, bucket
 from kerbline.llm.crf import ChainWeights, Posterior, fit_chain
+from kerbline.llm.fitting import fit_logistic, sigmoid
 from kerbline.llm.frames import bounded_sample, with_fields
 from kerbline.llm.toxic_cues import label_tokens
 from kerbline.storage.scratch import Checkpoint
@@ -25,6 +26,8 @@ _LOOKALIKE_FEATURE = 2
 
 # Tokens less likely than this add nothing to a score, or length alone would make a clean document toxic.
 _SUSPECT_FROM = 0.05
+_NEAR_CERTAIN = 1 - 1e-5
+_CALIBRATION_SHARE = 5
 
 _FINDS_NOTHING = ChainWeights(np.zeros(0, np.int64), np.zeros(0, np.float32), bias=-np.inf, bond=0.0)
 
@@ -58,10 +61,32 @@ class _Tokens:
         closed = np.bincount(np.searchsorted(self.starts, ends), minlength=len(self.ends) + 1)
         return np.cumsum(opened - closed)[:-1] > 0
 
+    def spans(self, is_inside: np.ndarray) -> pa.ListArray:
+        """For each text, the offsets of the runs of inside tokens."""
+        extends = is_inside & np.roll(is_inside, 1) & self.continues
+        firsts, lasts = np.flatnonzero(is_inside & ~extends), np.flatnonzero(is_inside & ~np.roll(extends, -1))
+        owners = self.owners[firsts]
+        start, end = (np.stack([self.starts[firsts], self.ends[lasts]]) - self.text_starts[owners]).astype(np.int32)
+        return lists(structs(start=start, end=end), owners, len(self.text_starts))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The tagger, and the weights by which a document's :func:`_evidence` becomes the log odds that it is toxic."""
+
     chain: ChainWeights
+    weighing: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
+
+    def tag(self, texts: pa.Array) -> pa.StructArray:
+        tokens = _Tokens(texts)
+        chances = self._marginals(tokens)
+        has_suspicion = np.bincount(tokens.owners, chances, len(texts)) > 0
+        score = sigmoid((_evidence(tokens, chances) * self.weighing).sum(axis=1)) * has_suspicion
+        return structs(score=score, spans=tokens.spans(chances >= 0.5))
+
+    def evidence(self, texts: pa.Array) -> pa.Array:
+        tokens = _Tokens(texts)
+        return pa.array(_evidence(tokens, self._marginals(tokens)).tolist())
 
     @cached_property
     def _table(self) -> np.ndarray:
@@ -69,23 +94,22 @@ class ToxicityModel:
         table[self.chain.features] = self.chain.weights
         return table
 
-    def tag(self, texts: pa.Array) -> pa.StructArray:
-        tokens = _Tokens(texts)
+    def _marginals(self, tokens: _Tokens) -> np.ndarray:
         emissions = self._table.take(tokens.features).sum(axis=0) + self.chain.bias
-        chances = Posterior(emissions, tokens.continues, self.chain.bond).marginals()
+        return Posterior(emissions, tokens.continues, self.chain.bond).marginals()
 
-        likeliest, all_innocent, is_suspect = np.zeros(len(texts)), np.ones(len(texts)), chances >= _SUSPECT_FROM
-        np.maximum.at(likeliest, tokens.owners, chances)
-        np.multiply.at(all_innocent, tokens.owners[is_suspect], 1 - chances[is_suspect])
 
-        is_inside = chances >= 0.5
-        extends = is_inside & np.roll(is_inside, 1) & tokens.continues
-        firsts, lasts = np.flatnonzero(is_inside & ~extends), np.flatnonzero(is_inside & ~np.roll(extends, -1))
-        owners = tokens.owners[firsts]
-        start, end = (np.stack([tokens.starts[firsts], tokens.ends[lasts]]) - tokens.text_starts[owners]).astype(np.int32)
-        # The last digits depend on where in its batch a text lies.
-        score = np.maximum(likeliest, 1 - all_innocent).round(9)
-        return structs(score=score, spans=lists(structs(start=start, end=end), owners, len(texts)))
+def _evidence(tokens: _Tokens, chances: np.ndarray) -> np.ndarray:
+    """For each text: the log odds that some word is toxic, how many are, how much text dilutes them, and a constant."""
+    count, is_suspect = len(tokens.text_starts), chances >= _SUSPECT_FROM
+    likeliest, all_innocent = np.zeros(count), np.ones(count)
+    np.maximum.at(likeliest, tokens.owners, chances)
+    np.multiply.at(all_innocent, tokens.owners[is_suspect], 1 - chances[is_suspect])
+    any_toxic = np.maximum(likeliest, 1 - all_innocent).clip(1 - _NEAR_CERTAIN, _NEAR_CERTAIN)
+    toxic_words, words = (np.bincount(tokens.owners, weights, count) for weights in (chances * is_suspect, None))
+    figures = np.log(any_toxic / (1 - any_toxic)), np.log1p(toxic_words), any_toxic * np.log1p(words), np.ones(count)
+    # The last digits depend on where in its batch a text lies.
+    return np.column_stack(figures).round(6)
 
 
 def train_tagger(
@@ -131,12 +155,25 @@ def _has_beginning(beginnings: np.ndarray, texts: pa.Array) -> pa.Array:
     return pa.array(np.bincount(owners, minlength=len(texts)) > 0)
 
 
-def train_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text") -> ToxicityModel:
-    """Learn from whole documents labelled 1 (toxic) or 0, by way of :func:`~kerbline.llm.toxic_cues.label_tokens`."""
-    stored = Checkpoint(labelled.select(F.col(text).alias("text"), F.col(label).alias("toxic")))
-    model = train_tagger(label_tokens(stored.rows))
-    stored.release()
-    return model
+def train_toxicity(
+    labelled: DataFrame, label: str = "toxic", text: str = "text", max_documents: int = 100_000
+) -> ToxicityModel:
+    """Learn from whole documents labelled 1 (toxic) or 0, by way of :func:`~kerbline.llm.toxic_cues.label_tokens`.
+
+    One document in five is kept from the tagger. How its marginals add up to a document's score is fitted on those,
+    or on a sample of ``max_documents`` of them.
+    """
+    usable = labelled.where(F.col(label).isin(0, 1))
+    stored = Checkpoint(usable.select(F.col(text).alias("text"), F.col(label).alias("toxic")))
+    is_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0
+    model = train_tagger(label_tokens(stored.rows.where(~is_aside)))
+    evidence_of = text_function(labelled.sparkSession, model.evidence, "array<double>")
+    facts = evidence_of("text").alias("facts")
+    weighed = Checkpoint(stored.rows.where(is_aside).select(F.xxhash64("text").alias("draw"), "toxic", facts))
+    table = bounded_sample(weighed.rows, F.lit(1), max_documents, max_documents).toArrow().sort_by("draw")
+    weighed.replacing(stored).release()
+    inputs = table["facts"].combine_chunks().flatten().to_numpy().reshape(-1, len(model.weighing))
+    return replace(model, weighing=tuple(fit_logistic(inputs, table["toxic"].to_numpy(), model.weighing, penalty=0.3)))
 
 
 def _tagger(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:
@@ -146,9 +183,9 @@ def _tagger(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score`` and the offending ``spans``: the runs of words that are more likely toxic than not.
 
-    The score, from 0 to 1, is the chance that at least one of the whole text's suspect words is toxic, and no less
-    than that of its likeliest word. A text that is null or has no words scores 0 and has no spans. Every row is scored
-    by itself, with no shuffle, and an empty table gives no rows.
+    The score, from 0 to 1, is the probability that the text is toxic, given the marginals of all its words. A text that
+    is null or has no words scores 0 and has no spans. Equal texts get equal scores. There is no shuffle, and an empty
+    table gives no rows.
     """
     return with_fields(docs, _tagger(docs, model)(text))
 

@@ -47,7 +47,8 @@ class Tokenizer:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of lists of ids. A list that is null, or holds a null or unknown id, gives null."""
-        return pa.concat_arrays([self._decode(ids[row : row + _DECODED_ROWS]) for row in range(0, len(ids), _DECODED_ROWS)])
+        lots = (ids[row : row + _DECODED_ROWS] for row in range(0, len(ids), _DECODED_ROWS))
+        return pa.concat_arrays(list(map(self._decode, lots)))
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)

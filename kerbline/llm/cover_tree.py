@@ -173,8 +173,8 @@ class DualTraversal:
     def _within_reach(self, level: int, ours: np.ndarray, theirs: np.ndarray) -> Iterator[np.ndarray]:
         """Prune many pairs of nodes by matrix products in single precision, allowing for the worst rounding.
 
-        ``distance <= a + b`` is ``cosine + a * b + (a * a / 2 - 1) + b * b / 2 >= 0``: an inner product once each centre
-        has three more coordinates.
+        ``distance <= a + b`` is ``cosine + a * b + (a * a / 2 - 1) + b * b / 2 >= 0``: an inner product once each
+        centre has three more coordinates.
         """
         left, right = self.left.levels[level], self.right.levels[level]
         a, b = left.radii[ours] + self.reach + MARGIN, right.radii[theirs]

@@ -24,7 +24,8 @@ def _forward_odds(gain: np.ndarray, offset: np.ndarray, damping: np.ndarray) ->
         a, b, c = gain[:-1:2], offset[:-1:2], damping[:-1:2]
         next_a, next_b, next_c = gain[1::2], offset[1::2], damping[1::2]
         scale = 1 / (next_c * b + 1)
-        odds[1::2] = _forward_odds((next_a * a + next_b * c) * scale, (next_a * b + next_b) * scale, (next_c * a + c) * scale)
+        both_steps = next_a * a + next_b * c, next_a * b + next_b, next_c * a + c
+        odds[1::2] = _forward_odds(*(part * scale for part in both_steps))
         odds[2::2] = (gain[2::2] * odds[1:-1:2] + offset[2::2]) / (damping[2::2] * odds[1:-1:2] + 1)
     return odds
 
@@ -83,7 +84,8 @@ def fit_chain(
         gradient = sum(np.bincount(row, excess, len(weights)) for row in columns)
         gradient[-2:] = excess.sum(), posterior.expected_bonds() - bonds
         gold = emissions[is_inside].clip(max=_MAX_LOG_ODDS).sum() + min(weights[-1], _MAX_LOG_ODDS) * bonds
-        return posterior.log_partition() - gold + penalty * weights @ weights / 2, (gradient + penalty * weights) * scales
+        loss = posterior.log_partition() - gold + penalty * weights @ weights / 2
+        return loss, (gradient + penalty * weights) * scales
 
     start = np.zeros(len(scales))
     start[-2] = np.log((is_inside.sum() + 1) / (len(is_inside) + 1)) / scales[-2]

@@ -43,7 +43,8 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """The texts that a classifier may learn from, with their label. Of conflicting labels the higher counts."""
     usable = labels.where(F.isnotnull(label) & ~_is_label_held_out())
     known = Counted(usable.groupBy("doc_id").agg(F.max(label).alias(label)))
-    return join_narrow(docs.select("doc_id", "text").where(~_is_label_held_out()), known.rows, "doc_id", at_most=known.count)
+    texts = docs.select("doc_id", "text").where(~_is_label_held_out())
+    return join_narrow(texts, known.rows, "doc_id", at_most=known.count)
 
 
 def _verdicts(scored: DataFrame, threshold: float, *details: str) -> DataFrame:
@@ -96,7 +97,7 @@ def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = TOX
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
-    """Each document's component of near duplicates at a Jaccard similarity of 0.8, and whether it is the one to keep."""
+    """Each document's component of near duplicates at a Jaccard similarity of 0.8, and whether it is kept."""
     return find_near_duplicates(read_corpus_table(spark, data_dir), Similarity(shingle_words))
 
 
@@ -133,5 +134,5 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the stated languages of two folds in three."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "lang", is_held_out(3, 1).alias("held_out"))
-    model = train_language_id(docs.where("NOT held_out"))
-    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    identified = identify_language(docs, train_language_id(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")

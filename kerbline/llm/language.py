@@ -231,7 +231,8 @@ def _estimate(counts: DataFrame, order: int, max_ngrams: int) -> LanguageModel:
     count = F.col("count")
     grams = counts.where(count > 0).withColumn("size", F.length("gram"))
     once, twice = F.count_if(count == 1) + 1, F.count_if(count == 2) + 1
-    levels = grams.groupBy("lang", "size").agg((once / (once + 2 * twice)).alias("discount"), F.sum(count).alias("total"))
+    discount = (once / (once + 2 * twice)).alias("discount")
+    levels = grams.groupBy("lang", "size").agg(discount, F.sum(count).alias("total"))
     context = Window.partitionBy("lang", F.expr(f"substring(gram, 1, size - {_CHARACTER_BYTES})"))
     # There is one row of ``levels`` for each language and length, and one of a context for each character at most.
     table = (

@@ -203,10 +203,9 @@ def _examples(templates: Templates, background: Sequence[str]) -> Iterator[tuple
         before, after = (chance.choice(chance.choice([[""], LOOKALIKES, background or [""]])) for _ in range(2))
         return " ".join([_FILLER, before, *words, after])
 
-    for family, sentence in zip(templates.families, templates.sentences, strict=True):
-        words = sentence.split()
-        others = (other for number, other in zip(templates.families, templates.sentences, strict=True) if number != family)
-        common = {word for other in others for word in other.split()}
+    listed = list(zip(templates.families, map(str.split, templates.sentences), strict=True))
+    for family, words in listed:
+        common = {word for other_family, other_words in listed if other_family != family for word in other_words}
         for _ in range(_EXAMPLES_PER_TEMPLATE):
             yield family, surrounded([word for word in words if word not in common or chance.random() > 0.15])
         for _ in range(_EXAMPLES_PER_TEMPLATE // 6):

@@ -65,7 +65,8 @@ class MergeRules:
     """For two tokens whose bytes together are a token, that token's rank, which is also its id."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self.size, self.of_byte = max(ranks.values()) + 1, np.array([ranks[bytes([code])] for code in range(256)], np.int32)
+        self.size = max(ranks.values()) + 1
+        self.of_byte = np.array([ranks[bytes([code])] for code in range(256)], np.int32)
         self.of_pair = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
@@ -90,10 +91,11 @@ class Merger:
     def __init__(self, rules: MergeRules, codes: np.ndarray, bounds: np.ndarray):
         self._rules, self._queue, self._bounds = rules, RankQueue(rules.size), bounds
         positions = np.arange(len(codes) + 1, dtype=np.int32)
-        self._arrays = ids, preceding, _, pair_rank = positions * 0, positions - 1, positions + 1, positions * 0 + NO_RANK
+        ids, preceding, pair_rank = np.zeros_like(positions), positions - 1, np.full_like(positions, NO_RANK)
         ids[:-1], pair_rank[:-2] = rules.of_byte[codes], rules.of_byte_pair[codes[:-1], codes[1:]]
         preceding[bounds], pair_rank[bounds - 1] = -1, NO_RANK
         self._queue.add_all(pair_rank, positions)
+        self._arrays = ids, preceding, positions + 1, pair_rank
         self._views = tuple(map(memoryview, self._arrays))
 
     def run(self) -> tuple[np.ndarray, np.ndarray]:

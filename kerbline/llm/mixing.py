@@ -116,7 +116,8 @@ def _draw(docs: DataFrame, recipe: Recipe, size: Column, quality: Column | None,
     cells = materialize(rows.groupBy("group", "coarse", "fine").agg(F.sum("amount").alias("amount")))
     sizes = cells.groupBy(F.col("group.source").alias("source")).agg(F.sum("amount").alias("source_size"))
     targets = recipe.targets(sizes).select(F.struct("source").alias("group"), "source_size", "target")
-    drawn = with_total_before(rows, lookup_join(cells, targets, ["group"]), "group", ["coarse", "fine"], ["draw", "tie"])
+    cells = lookup_join(cells, targets, ["group"])
+    drawn = with_total_before(rows, cells, "group", ["coarse", "fine"], ["draw", "tie"])
 
     source_size, target = F.col("source_size"), F.col("target")
     epochs = F.coalesce(F.floor(F.try_divide(target, source_size)), F.lit(0))

@@ -28,7 +28,7 @@ class SetSketch:
         """One row of registers for each of ``count`` sets, from their elements' hashes. An empty set has zeros.
 
         An element draws ascending points with exponential spacings, each for a random register, and stops once it is
-        beyond its set's worst minimum. So a large set costs about one point for each element, not one for each register.
+        beyond its set's worst minimum. So a large set costs about one point per element, not one per register.
         """
         minima = np.full((count, self.registers), np.inf)
         reached, drawn = np.zeros(len(hashes)), 0

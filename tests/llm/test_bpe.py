@@ -1,6 +1,5 @@
 import hashlib
 import random
-import sys
 from functools import cache
 
 import pytest
@@ -30,7 +29,8 @@ def library() -> tiktoken.Encoding:
 
 
 def test_the_queue_gives_ranks_in_order_from_three_levels_of_bitmaps():
-    queue, ranks = merging.RankQueue(100_000), [0, 63, 64, 4095, 4096, 99_999, *random.Random(0).sample(range(99_999), 300)]
+    queue = merging.RankQueue(100_000)
+    ranks = [0, 63, 64, 4095, 4096, 99_999, *random.Random(0).sample(range(99_999), 300)]
     for rank in ranks:
         queue.bucket(rank).append(1)
     assert [rank for rank, positions in iter(queue.pop, None) for _ in positions] == sorted(ranks)
@@ -56,7 +56,7 @@ def test_every_character_is_split_as_tiktoken_does():
     ranks = {bytes([byte]): byte for byte in range(256)}
     for pair in (bytes([first, second]) for first in b"a1!" for second in range(256)):
         ranks[pair] = len(ranks)
-    characters = [chr(code) for code in range(min(sys.maxunicode, 0x34000)) if not 0xD800 <= code <= 0xDFFF]
+    characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code <= 0xDFFF]
     texts = [f"a{character}1{character}!{character}" for character in characters]
     expected, found = standard(ranks), bpe.Tokenizer(ranks).encode(utf8(texts)).to_pylist()
     assert [text[1] for text, ids in zip(texts, found, strict=True) if ids != expected.encode_ordinary(text)] == []
@@ -81,7 +81,7 @@ def test_very_long_pre_tokens():
 
 
 def test_odd_rows_make_the_round_trip(spark):
-    rows = [(None, None), (1, ""), (2, "<|endoftext|>"), (3, "naïve 🙂"), (3, "naïve 🙂"), (4, "many words " * 100_000)]
+    rows = [(None, None), (1, ""), (2, "<|endoftext|>"), *[(3, "naïve 🙂")] * 2, (4, "many words " * 100_000)]
     docs = with_clashing_columns(table(spark, rows))
     decoded = bpe.decode(bpe.encode(docs, tokenizer()), tokenizer())
     assert decoded.columns == [*docs.columns, "token_ids", "decoded"]

@@ -16,7 +16,8 @@ def expected_components(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def test_chains_and_hubs_are_connected_across_many_tasks(spark, as_if_large):
     chain = random.Random(1).sample(range(-500, 500), 400)
-    links = [*pairwise(chain), *((10**12, spoke) for spoke in range(2000, 2400)), (7000, 7000), (8001, 8000), (8000, 8001)]
+    links = [*pairwise(chain), *((10**12, spoke) for spoke in range(2000, 2400))]
+    links += [(7000, 7000), (8001, 8000), (8000, 8001)]
     with settings(spark, {LINKS_PER_TASK_SETTING: 200}):
         assert_rows(connected_components(table(spark, links, LINKS)), expected_components(links))
     assert_rows(connected_components(table(spark, links, LINKS)), expected_components(links))

@@ -45,7 +45,8 @@ def kneser_ney_bits(training: list[str], text: str) -> float:
             return 1 / CODE_POINTS
         level = counts[len(gram)]
         once, twice = (1 + sum(count == times for count in level.values()) for times in (1, 2))
-        discount, rivals = once / (once + 2 * twice), [count for other, count in level.items() if other[:-1] == gram[:-1]]
+        discount = once / (once + 2 * twice)
+        rivals = [count for other, count in level.items() if other[:-1] == gram[:-1]]
         if not rivals:
             return chance(gram[1:])
         return (max(level[gram] - discount, 0) + discount * len(rivals) * chance(gram[1:])) / sum(rivals)
@@ -74,7 +75,8 @@ def test_other_languages_are_rejected_and_the_learned_ones_seldom(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 + 3 …"), (None, harsh(1)), (5, harsh(1)), (6, f"{harsh(2)} {prose(3, 300_000)}")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 …"), (None, harsh(1)), (5, harsh(1))]
+    rows += [(6, f"{harsh(2)} {prose(3, 300_000)}")]
     docs = with_clashing_columns(table(spark, rows))
     found = by_id(identify_language(docs, model))
     assert [found[doc_id].lang_pred for doc_id, _ in rows] == ["und", "und", "und", "harsh", "harsh", "soft"]

@@ -9,7 +9,7 @@ from tests.llm.support import by_id, prose, table, with_clashing_columns
 REWORDED = {
     "This project is distributed under the MIT license, see the file.": "MIT",
     'Licensed under the Apache License, Version 2.0 (the "License");': "Apache",
-    "# you can redistribute it and/or modify it under\r\n# the terms of the GNU Lesser General Public\r\n# License": "LGPL",
+    "# you can redistribute it and/or modify it under the terms of the GNU\r\n# Lesser General Public License": "LGPL",
     "Photo by a visitor, licensed under CC BY-SA 3.0": "CC-BY-SA",
     "Text is available under CC BY 4.0 unless noted.": "CC-BY",
     "© 2020 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
@@ -42,8 +42,10 @@ def test_odd_rows(spark, model):
     docs = with_clashing_columns(table(spark, [(1, None), (2, ""), (3, "\n\n.\n"), (None, two), (5, two)]))
     found = by_id(scan_licences(docs, model))
     assert all((found[doc_id].licence, found[doc_id].findings) == ("unknown", []) for doc_id in (1, 2, 3))
-    assert found[None][1:] == found[5][1:] and (found[5].licences, found[5].licence) == (["MIT", "proprietary"], "proprietary")
-    assert [two[one.start : one.end] for one in found[5].findings] == ["Released under the MIT License", "All rights reserved"]
+    assert found[None][1:] == found[5][1:]
+    assert (found[5].licences, found[5].licence) == (["MIT", "proprietary"], "proprietary")
+    quoted = [two[one.start : one.end] for one in found[5].findings]
+    assert quoted == ["Released under the MIT License", "All rights reserved"]
     assert scan_licences(docs.limit(0), model).collect() == []
 
 
@@ -54,5 +56,6 @@ def test_other_families_can_be_learned_without_any_documents(spark):
 
 def test_the_job_finds_exactly_the_declarations_in_the_sample(spark, data_dir):
     marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "the MIT", "proprietary": "rights reserved"}
-    for row in jobs.document_licences(spark, data_dir).join(jobs.read_corpus_table(spark, data_dir), "doc_id").collect():
+    found = jobs.document_licences(spark, data_dir).join(jobs.read_corpus_table(spark, data_dir), "doc_id")
+    for row in found.collect():
         assert row.licences == [family for family, mark in marks.items() if mark in row.text]

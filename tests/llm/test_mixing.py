@@ -61,7 +61,8 @@ def test_odd_rows_get_the_same_plan_in_any_partitioning_and_the_mix_follows_it(s
 
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
-    docs = spark.range(20_000).selectExpr("id", "'web' AS source", "array(1D, 3D, 0D, double('NaN'))[int(id % 4)] AS quality")
+    quality = "array(1D, 3D, 0D, double('NaN'))[int(id % 4)] AS quality"
+    docs = spark.range(20_000).selectExpr("id", "'web' AS source", quality)
     recipe = Recipe(fixed_weights({"web": 1}), share=0.2)
     taken = Counter(row.quality for row in mix_sources(docs, recipe, F.lit(1), F.col("quality")).collect())
     assert taken.keys() == {1, 3} and taken.total() == 4000

@@ -69,7 +69,8 @@ def test_a_large_loose_family_matches_brute_force(spark, as_if_large, width):
 
 def test_odd_rows(spark):
     long = prose(1, 200_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "One"), (5, "one\t"), (6, "Ä b"), (7, "ä b"), (8, long), (9, long + " x")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "One"), (5, "one\t"), (6, "Ä b"), (7, "ä b")]
+    rows += [(8, long), (9, long + " x")]
     rows += [(10, "a b c d e f"), (11, "a b c d e"), (12, "p q r s t"), (13, "p q r s"), (-4, "A B C D E F")]
     docs = with_clashing_columns(table(spark, [*rows, (None, "one"), (5, "one\t"), (5, None)]))
     expected = brute_force_near_duplicates(rows, 2) + [(None, 1, None, True), (5, 1, 4, False), (5, 0, 4, False)]

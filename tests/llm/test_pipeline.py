@@ -25,7 +25,8 @@ def folder(spark, tmp_path_factory):
     texts |= {COPY: prose(1).upper(), NEAR_COPY: f"{prose(2)} ba", EMPTY: "", NULL: None, LONG: prose(-1, 30_000)}
     rows = [(one, text, "xx", [None, "books", "web"][one % 3]) for one, text in texts.items()]
     labels = [*((one, 0) for one in CLEAN), *((one, 1) for one in TOXIC[:60])]
-    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[5], (None, prose(900), None, "web")], labels)
+    rows += [rows[5], (None, prose(900), None, "web")]
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, labels)
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):

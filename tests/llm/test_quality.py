@@ -27,7 +27,8 @@ def model(spark):
 
 def test_unseen_texts_are_told_apart(spark, model):
     rows = [*((seed, prose(seed)) for seed in range(500, 530)), *((-seed, junk(seed)) for seed in range(500, 530))]
-    assert all(row.score > 0.7 if row.doc_id > 0 else row.score < 0.3 for row in score_quality(table(spark, rows), model).collect())
+    scored = score_quality(table(spark, rows), model).collect()
+    assert all(row.score > 0.7 if row.doc_id > 0 else row.score < 0.3 for row in scored)
 
 
 def test_odd_rows(spark, model):
@@ -47,7 +48,7 @@ def test_without_labels_every_text_scores_a_half(spark):
 
 def test_a_sample_keeps_to_both_bounds_and_ignores_partitioning(spark):
     rows = spark.range(5000).withColumn("size", F.col("id") % 10)
-    by_rows, again = (bounded_sample(frame, F.col("size"), 300, 10**9).collect() for frame in (rows, rows.repartition(3)))
+    by_rows, again = (bounded_sample(cut, F.col("size"), 300, 10**9).collect() for cut in (rows, rows.repartition(3)))
     assert 270 <= len(by_rows) <= 300 and set(by_rows) == set(again)
     assert 900 <= sum(row.size for row in bounded_sample(rows, F.col("size"), 5000, 1000).collect()) <= 1000
 

@@ -30,7 +30,8 @@ def model(spark):
     passages = [(None, None), ("short", [{"start": 3, "end": 3}, None]), *((prose(seed), []) for seed in range(100))]
     for seed in range(100, 160):
         before = prose(seed, 10)
-        passages.append((f"{before} vile grox {prose(-seed, 5)}", [{"start": len(before) + 1, "end": len(before) + 10}]))
+        span = {"start": len(before) + 1, "end": len(before) + 10}
+        passages.append((f"{before} vile grox {prose(-seed, 5)}", [span]))
     return train_tagger(table(spark, passages, f"text string, spans {SPANS}"))
 
 

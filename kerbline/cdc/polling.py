@@ -70,7 +70,8 @@ def _greatest(*marks: int | None) -> int | None:
 
 def _first_seen(changes: DataFrame) -> DataFrame:
     """Each row that the source held at the end of some day, with the first such ``day``."""
-    daily = latest_per_key(as_versions(changes).withColumn("day", F.col("committed_at").cast("date")), ["trip_id", "day"], ["lsn"])
+    dated = as_versions(changes).withColumn("day", F.col("committed_at").cast("date"))
+    daily = latest_per_key(dated, ["trip_id", "day"], ["lsn"])
     # A trip has one row per day at most by now, however often it changed.
     earlier_days = Window.partitionBy("trip_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     judged = daily.withColumn("is_overtaken", F.col("lsn") <= F.max("lsn").over(earlier_days))
@@ -79,7 +80,8 @@ def _first_seen(changes: DataFrame) -> DataFrame:
 
 def judge_copy(copy: DataFrame, source: DataFrame) -> DataFrame:
     """Each trip of either table with the copy's values, and whether it is orphaned, missed, stale or current."""
-    held, true = (rows.select("trip_id", F.struct(*RECORD_FIELDS).alias(name)) for rows, name in ((copy, "copy"), (source, "source")))
+    record = F.struct(*RECORD_FIELDS)
+    held, true = copy.select("trip_id", record.alias("copy")), source.select("trip_id", record.alias("source"))
     verdict = """
         CASE WHEN source IS NULL THEN 'orphaned' WHEN copy IS NULL THEN 'missed'
              WHEN copy <=> source THEN 'current' ELSE 'stale' END AS verdict"""

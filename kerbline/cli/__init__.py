@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from kerbline.cli import operations
 from kerbline.cli.arguments import add_command
@@ -11,22 +11,24 @@ from kerbline.operators.checks import CheckFailed
 from kerbline.session import build_session
 from kerbline.storage.table import UnknownSnapshot
 
+COMMANDS = (*operations.OPERATIONS, *JOBS)
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(functions: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many result rows (default 20)")
     shared.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
 
     parser = argparse.ArgumentParser("kerbline", description="PySpark jobs for a taxi data platform.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for function in (*operations.OPERATIONS, *JOBS):
+    for function in functions:
         add_command(commands, function, shared)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, functions: Sequence[Callable] = COMMANDS) -> None:
     """Run one command. A failed data test or a refused argument ends it with a message and a non-zero status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(functions).parse_args(argv))
     function, show, save = (arguments.pop(name) for name in ("function", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)

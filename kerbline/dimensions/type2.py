@@ -10,6 +10,7 @@ from kerbline.operators.checks import verdict
 from kerbline.operators.keyed import latest_per_key
 from kerbline.operators.sequences import Sequences, following, previous
 from kerbline.operators.skew import lookup_join
+from kerbline.storage.scratch import materialize
 
 
 def _timed(rows: DataFrame) -> DataFrame:
@@ -46,8 +47,9 @@ def versions(marked: DataFrame, key: str, attributes: Sequence[str]) -> DataFram
 
 def overwrite_history(marked: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Treat columns as type 1: all marked records of a key take the values of its latest one."""
-    latest = marked.groupBy(key).agg(*(F.max_by(name, "valid_from").alias(name) for name in columns))
-    return lookup_join(marked.drop(*columns), latest, [key]).select(*marked.columns)
+    stored = materialize(marked)
+    latest = stored.groupBy(key).agg(*(F.max_by(name, "valid_from").alias(name) for name in columns))
+    return lookup_join(stored.drop(*columns), latest, [key]).select(*marked.columns)
 
 
 def with_predecessor(dimension: DataFrame, key: str, columns: Sequence[str], name: str) -> DataFrame:

@@ -25,9 +25,8 @@ def traverse(graph: RouteGraph, origin: str, target: str, max_legs: int = defaul
         "shortest": route_between(graph, origin, target, max_legs).withColumn("iata", F.lit(target)),
     }
     rows = union_all([found.select(F.lit(name).alias("question"), "iata", "route") for name, found in answers.items()])
-    return graph.described(rows, "city", "country").select(
-        F.lit(origin).alias("origin"), "question", "iata", "city", "country", (F.size("route") - 1).alias("legs"), "route"
-    )
+    described = graph.described(rows, "city", "country").withColumn("legs", F.size("route") - 1)
+    return described.select(F.lit(origin).alias("origin"), "question", "iata", "city", "country", "legs", "route")
 
 
 def stored_graph_traversals(

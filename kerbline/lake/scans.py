@@ -87,10 +87,10 @@ def layout_scan_report(
     trips, lake = normalise_trips(spark, data_dir, month), output_folder(spark, out, "lake")
     tables = _written(trips, lake, layouts, row_group_bytes)
     questions = {name: zone_week(rows, zone, week) for name, rows in tables.items()}
-    report = [
-        (name, *astuple(scan_summary(questions[name])), input_bytes(tables[name]), *got.row, got.seconds, got.bytes_read)
-        for name, got in ask(spark, questions).items()
-    ]
+    report = []
+    for name, answer in ask(spark, questions).items():
+        scanned = astuple(scan_summary(questions[name]))
+        report.append((name, *scanned, input_bytes(tables[name]), *answer.row, answer.seconds, answer.bytes_read))
     return literal_rows(spark, report, _LAYOUT_REPORT)
 
 

@@ -6,10 +6,10 @@ as whole bitmaps instead, so that an owner's row needs to carry only their numbe
 """
 
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,19 +98,16 @@ def _broadcast_bitmaps(words: DataFrame, count: int, width: int) -> Broadcast:
 def _size_of_union(bitmaps: Broadcast) -> Callable[..., Column]:
     """A function of an owner's heavy sets and own words. Owners with the same heavy sets share their union."""
 
-    @F.pandas_udf("bigint")
-    def sizes(heavy: pd.Series, words: pd.Series, bits: pd.Series) -> pd.Series:
-        @lru_cache(maxsize=8)
-        def union(*numbers: int) -> tuple[np.ndarray, int]:
-            bitmap = np.bitwise_or.reduce(bitmaps.value[list(numbers)])
-            return bitmap, int(np.bitwise_count(bitmap).sum())
-
-        def size(numbers: np.ndarray, own_words: np.ndarray | None, own_bits: np.ndarray | None) -> int:
-            bitmap, count = union(*numbers)
-            if own_words is None:
-                return count
-            return count + int(np.bitwise_count(own_bits.view(np.uint64) & ~bitmap[own_words]).sum())
-
-        return pd.Series(map(size, heavy, words, bits), dtype="int64")
+    @F.arrow_udf("bigint")
+    def sizes(heavy: pa.Array, words: pa.Array, bits: pa.Array) -> pa.Array:
+        choice = pc.binary_join(heavy.cast(pa.list_(pa.string())), ",").dictionary_encode().indices.to_numpy()
+        found = np.zeros(len(heavy), np.int64)
+        for owners in np.split(np.argsort(choice), np.cumsum(np.bincount(choice))[:-1]):
+            union = np.bitwise_or.reduce(bitmaps.value[heavy[owners[0]].as_py()])
+            own_words, own_bits = words.take(owners), bits.take(owners).flatten().to_numpy().view(np.uint64)
+            added = np.bitwise_count(own_bits & ~union[own_words.flatten().to_numpy()])
+            found[owners] = np.bitwise_count(union).sum()
+            np.add.at(found, owners[own_words.value_parent_indices().to_numpy()], added)
+        return pa.array(found)
 
     return sizes

@@ -21,9 +21,5 @@ def straggler_report(tasks: DataFrame, factor: float = 2.0, min_delay: float = 0
     stands_out = {name: F.col(f"max_{name}") > factor * F.col(f"median_{name}") for name in MEASURES}
     is_delayed = stands_out["seconds"] & (F.col("max_seconds") - F.col("median_seconds") >= min_delay)
     diagnosis = F.when(stands_out["rows"] | stands_out["shuffle_bytes"], "skew").when(is_delayed, "slow_task")
-    figures = (
-        column
-        for name in MEASURES
-        for column in (f"max_{name}", f"median_{name}", F.try_divide(f"max_{name}", f"median_{name}").alias(f"{name}_ratio"))
-    )
-    return stages.select("stage_id", "tasks", *figures, "slowest_executor", diagnosis.otherwise("even").alias("diagnosis"))
+    ratios = {f"{name}_ratio": F.try_divide(f"max_{name}", f"median_{name}") for name in MEASURES}
+    return stages.withColumns({**ratios, "diagnosis": diagnosis.otherwise("even")})

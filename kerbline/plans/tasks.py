@@ -7,7 +7,6 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.sources.literals import literal_rows
 from kerbline.storage import files
 from kerbline.storage.scratch import materialize, scratch_folder
 
@@ -20,7 +19,8 @@ _EVENT = f"""
     `Task Metrics` struct<
         `Executor Run Time`: bigint,
         `Input Metrics`: struct<`Bytes Read`: bigint, `Records Read`: bigint>,
-        `Shuffle Read Metrics`: struct<`Remote Bytes Read`: bigint, `Local Bytes Read`: bigint, `Total Records Read`: bigint>,
+        `Shuffle Read Metrics`: struct<
+            `Remote Bytes Read`: bigint, `Local Bytes Read`: bigint, `Total Records Read`: bigint>,
         `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: bigint>>"""
 
 
@@ -30,7 +30,8 @@ def read_tasks(spark: SparkSession, event_log: str) -> DataFrame:
     events = materialize(events.where(F.col("Event").isin("SparkListenerTaskEnd", "SparkListenerStageSubmitted")))
     labels = events.selectExpr("`Stage Info`.`Stage ID` AS stage_id", f"Properties.`{_LABEL}` AS label").distinct()
     ended = events.where("`Task End Reason`.Reason = 'Success'").select("Stage ID", "Task Info.*", "Task Metrics.*")
-    tasks = ended.selectExpr("*", "`Input Metrics`.*", "`Shuffle Read Metrics`.*", "`Shuffle Write Metrics`.*").selectExpr(
+    flat = ended.select("*", "Input Metrics.*", "Shuffle Read Metrics.*", "Shuffle Write Metrics.*")
+    tasks = flat.selectExpr(
         "`Stage ID` AS stage_id",
         "concat(Host, '/', `Executor ID`) AS executor",
         "`Records Read` + `Total Records Read` AS rows",
@@ -45,7 +46,7 @@ class TaskLog:
     """Writes an event log to scratch space for the length of a ``with`` block, whether or not the cluster keeps one."""
 
     def __init__(self, spark: SparkSession):
-        self._spark, self._folder, self._labels = spark, scratch_folder(spark, "events"), []
+        self._spark, self._folder = spark, scratch_folder(spark, "events")
 
     def __enter__(self) -> Self:
         java, context = self._spark._jvm, self._spark._jsc.sc()
@@ -71,7 +72,6 @@ class TaskLog:
     @contextmanager
     def labelled(self, label: str) -> Iterator[None]:
         """Give the jobs that this thread runs in a ``with`` block a label."""
-        self._labels.append(label)
         self._spark.sparkContext.setLocalProperty(_LABEL, f"{self._folder}/{label}")
         try:
             yield
@@ -80,5 +80,5 @@ class TaskLog:
 
     def tasks(self) -> DataFrame:
         """After the block: the tasks of the labelled jobs, and of no others that ran meanwhile."""
-        own = literal_rows(self._spark, [(f"{self._folder}/{name}", name) for name in set(self._labels)], "label string, own string")
-        return read_tasks(self._spark, self._folder).join(own, "label").drop("label").withColumnRenamed("own", "label")
+        own = read_tasks(self._spark, self._folder).where(F.col("label").startswith(self._folder))
+        return own.withColumn("label", F.substr("label", F.lit(len(self._folder) + 2)))

@@ -13,6 +13,7 @@ from kerbline.storage import files
 from kerbline.storage.table import Table
 
 _FILES = "file string, bytes bigint, row_count bigint"
+_FOLDERS = "folder_key string, partition string, data_files bigint, total_bytes bigint"
 _TABLE_FILES = "path string, modificationTime timestamp, length bigint, content binary, _write string, _part bigint"
 
 
@@ -80,7 +81,7 @@ def folder_sizes(table: Table) -> DataFrame:
     """The ``partition``, ``data_files`` and ``total_bytes`` for each ``folder_key`` of a table. No file is opened."""
     patterns = [files.literal_pattern(table.location(folder)) for folder in table.folders()]
     if not patterns:
-        return literal_rows(table.spark, [], "folder_key string, partition string, data_files bigint, total_bytes bigint")
+        return literal_rows(table.spark, [], _FOLDERS)
     stored = StructType([*StructType.fromDDL(_TABLE_FILES), *(table.schema[name] for name in table.partition_by)])
     with listing_tasks(table.spark):
         listed = table.spark.read.load(patterns, "binaryFile", stored, basePath=table.location(""))
@@ -90,7 +91,8 @@ def folder_sizes(table: Table) -> DataFrame:
 
 def partition_sizes(table: Table) -> DataFrame:
     """``data_files`` and ``total_bytes`` of each ``partition`` of a versioned table."""
-    return folder_sizes(table).groupBy("partition").agg(*(F.sum(name).alias(name) for name in ("data_files", "total_bytes")))
+    sums = (F.sum(name).alias(name) for name in ("data_files", "total_bytes"))
+    return folder_sizes(table).groupBy("partition").agg(*sums)
 
 
 def table_snapshots(table: Table) -> DataFrame:

@@ -167,13 +167,16 @@ class ShapeGrid:
         fewest, most = _CELL_RANGE
         sizes = _cell_sizes(by_octave, max(fewest, min(most, input_bytes(points) // _POINT_BYTES_PER_CELL)))
         self._sizes = sorted(set(sizes.values())) or [1.0]
-        self._broadcast = sum(by_octave[octave].entries(size) for octave, size in sizes.items()) <= MAX_BROADCAST_ENTRIES
+        entries = sum(by_octave[octave].entries(size) for octave, size in sizes.items())
+        self._broadcast = entries <= MAX_BROADCAST_ENTRIES
 
         coarser = [F.when(F.col("octave") == octave, size) for octave, size in sizes.items() if size > self._sizes[0]]
         size = F.coalesce(*coarser, F.lit(self._sizes[0]))
         self.boxes = boxes.withColumn("size", size)
-        sized = lookup_join(outline, self.boxes["zone_id", "size"], ["zone_id"]) if coarser else outline.withColumn("size", size)
-        self.cells = grid_cells(sized, keys)
+        if coarser:
+            self.cells = grid_cells(lookup_join(outline, self.boxes.select("zone_id", "size"), ["zone_id"]), keys)
+        else:
+            self.cells = grid_cells(outline.withColumn("size", size), keys)
 
     def lookup(self, cells: DataFrame, coarseness: int = 1) -> DataFrame:
         """Join the points to rows that are keyed by ``size``, ``col`` and ``row`` and are no bulkier than the cells."""
@@ -185,9 +188,9 @@ class ShapeGrid:
 
     def labels(self) -> DataFrame:
         """Like :meth:`matches`, but a point that is in no shape appears once, with null keys."""
-        rows, shape = self.points, F.struct(*self.keys, "part")
+        rows, listed = self.points, F.collect_list(F.struct(*self.keys, "part"))
         for number, size in enumerate(self._sizes):
-            shapes = self.cells.where(F.col("size") == size).groupBy(*CELL).agg(F.collect_list(shape).alias(f"shapes_{number}"))
+            shapes = self.cells.where(F.col("size") == size).groupBy(*CELL).agg(listed.alias(f"shapes_{number}"))
             rows = self._join(rows.withColumn("size", F.lit(size)), shapes, "left")
         nearby = ", ".join(f"coalesce(shapes_{number}, array())" for number in range(len(self._sizes)))
         holding = F.expr(f"explode_outer(filter(concat({nearby}), shape -> {contains_sql('shape.part')}))")

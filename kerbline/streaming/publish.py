@@ -32,7 +32,7 @@ def consumed_windows(records: DataFrame) -> DataFrame:
 
 
 def publish_closed_windows(log: DataFrame, topic: Topic, progress: str, windowing: Windowing = BY_MINUTE) -> DataFrame:
-    """Append the windows that a stream of lines has closed since the last run; test the topic and return its windows."""
+    """Append the windows that a stream of lines has closed since the last run; test and return all of them."""
     spark, windows = log.sparkSession, fare_windows(accepted_events(log), windowing)
     runner.run(spark, topic.writer(window_records(windows)), progress, runner.window_options(spark, emit_on_close=True))
     published = consumed_windows(topic.read(spark))

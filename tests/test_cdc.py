@@ -142,11 +142,13 @@ def test_json_envelopes_become_changes(spark, tmp_path):
 
 
 def test_each_record_of_a_topic_lands_once_in_one_of_two_tables(spark, tmp_path, monkeypatch):
-    row = {"trip_id": 2**62, "pu_zone_id": None, "fare": math.inf, "status": ' é"🙂 ', "updated_at": at("08:00:00.000001")}
+    row = {"trip_id": 2**62, "pu_zone_id": None, "fare": math.inf, "status": ' é"🙂 '}
+    row["updated_at"] = at("08:00:00.000001")
     sent = {"lsn": 2**53 + 1, "trip_id": 2**62, "op": "c", "after_row": row, "committed_at": at("08:00:00.999999")}
     feed = read_table(spark, data_folder(tmp_path, trip_cdc=[sent]), "trip_cdc")
     # These values are corrupted on purpose.
-    bad = {None: "bad_json", '{"op": "d"': "bad_json", "null": "bad_op", '{"op": "U"}': "bad_op", '{"op": "u"}': "no_after"}
+    bad = {None: "bad_json", '{"op": "d"': "bad_json", "null": "bad_op", '{"op": "U"}': "bad_op"}
+    bad['{"op": "u"}'] = "no_after"
     topic, doomed = Topic(f"{tmp_path}/topic"), TopicLanding(spark, f"{tmp_path}/landed")
     topic.append(change_records(feed))
     topic.append(literal_rows(spark, [('{"trip_id": 7}', value) for value in bad], "key string, value string"))

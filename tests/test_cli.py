@@ -114,7 +114,8 @@ def test_a_loaded_graph_can_be_scored_and_traversed_later(run, data, tmp_path):
     scored = run(f"score-graph --graph {tmp_path}").drop("airport_name", "lat", "lon")
     assert_matches_sql(scored, data, AIRPORT_RANK_WRITE_BACK)
     shortest = run(f"traverse-graph --graph {tmp_path} --origin LIS --target KTM").where("question = 'shortest'")
-    assert shortest.first().legs == run(f"graph-journeys --graph {tmp_path} --origin LIS").where("iata = 'KTM'").first().legs
+    journeys = run(f"graph-journeys --graph {tmp_path} --origin LIS")
+    assert shortest.first().legs == journeys.where("iata = 'KTM'").first().legs
 
 
 def test_following_a_feed_again_changes_nothing(run, data, tmp_path):

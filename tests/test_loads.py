@@ -88,9 +88,8 @@ def test_an_hourly_run_shuffles_no_earlier_days(spark, pipeline, source):
 
 
 def test_one_correction_rewrites_one_bucket(spark, tmp_path):
-    trips = spark.range(500).selectExpr(
-        "id AS trip_id", "CAST(NULL AS timestamp_ntz) AS pickup_ts", "9L AS pu_zone_id", "5.00 AS fare_amount", "1 AS loaded_run"
-    )
+    values = "CAST(NULL AS timestamp_ntz) AS pickup_ts", "9L AS pu_zone_id", "5.00 AS fare_amount", "1 AS loaded_run"
+    trips = spark.range(500).selectExpr("id AS trip_id", *values)
     target = BucketedTable(spark, f"{tmp_path}/target", trips.schema.toDDL(), "trip_id")
     target.load(trips)
     before, data = set(target.table.folders()), data_folder(tmp_path, trip_cdc=[change(1, 7, "u", 8.0)])

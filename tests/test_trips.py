@@ -173,7 +173,8 @@ def test_a_slow_task_with_a_usual_load_points_to_its_executor(spark):
     tasks = [(stage, f"host/{task}", 100, 900, 9.0 if task == stage else 1.0) for stage in (1, 7) for task in range(5)]
     rows = literal_rows(spark, tasks, "stage_id int, executor string, rows long, shuffle_bytes long, seconds double")
     slow, even = sorted(straggler_report(rows).collect())
-    assert (slow.diagnosis, slow.slowest_executor, slow.seconds_ratio, even.diagnosis) == ("slow_task", "host/1", 9, "even")
+    assert (slow.diagnosis, slow.slowest_executor, slow.seconds_ratio) == ("slow_task", "host/1", 9)
+    assert even.diagnosis == "even"
 
 
 def test_the_zone_week_question_reaches_the_scan(spark, data_dir):

@@ -95,7 +95,7 @@ class ToxicityModel:
         return table
 
     def _marginals(self, tokens: _Tokens) -> np.ndarray:
-        emissions = self._table.take(tokens.features).sum(axis=0) + self.chain.bias
+        emissions = self._table.take(tokens.features).sum(axis=0, dtype=np.float64) + self.chain.bias
         return Posterior(emissions, tokens.continues, self.chain.bond).marginals()
 
 

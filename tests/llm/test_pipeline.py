@@ -5,8 +5,7 @@ import pytest
 import corpus_pipeline
 from kerbline.llm import bpe, jobs
 from kerbline.storage.scratch import materialize
-from tests.llm.support import prose, table, with_clashing_columns
-from tests.llm.test_toxicity import insulting
+from tests.llm.support import insulting, prose, table, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 CLEAN, TOXIC = range(400), range(1000, 1080)

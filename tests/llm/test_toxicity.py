@@ -1,4 +1,3 @@
-import random
 from itertools import product
 
 import numpy as np
@@ -8,21 +7,11 @@ from kerbline.llm import jobs
 from kerbline.llm.crf import Posterior
 from kerbline.llm.toxic_cues import SPANS, label_tokens
 from kerbline.llm.toxicity import drop_toxic, score_toxicity, train_tagger, train_toxicity
-from tests.llm.support import by_id, prose, table, with_clashing_columns, words
+from tests.llm.support import INSULTS, by_id, insulting, prose, table, with_clashing_columns
 from tests.support import assert_rows, sample_data
 
 LABELLED = "text string, toxic int"
 
-# These insults are made up for the tests.
-INSULTS = ("grox", "zwerp")
-
-
-def insulting(seed: int) -> str:
-    chance = random.Random(seed)
-    found = words(chance, 40)
-    found.insert(chance.randrange(40), INSULTS[seed % 2] + chance.choice(["", "ish", "er"]))
-    return " ".join(found)
-
 
 @pytest.fixture(scope="module")
 def model(spark):

@@ -1,4 +1,4 @@
-"""Exact deduplication in three rounds of combining, so that no group of copies has to meet in one task.
+"""Exact deduplication in three stages of combining, so that no group of copies has to meet in one task.
 
 1. Each task combines the copies among its own rows. This is the partial half of the first aggregation.
 2. The survivors meet by digest and salt. Frequent digests have many salts, all others one.
@@ -94,7 +94,7 @@ def _frequent(rows: DataFrame) -> HotKeys:
 def _combine(rows: DataFrame, frequent: HotKeys, *winner: Column, keep_content: bool = False) -> DataFrame:
     """One row per content, with its ``digest``, ``group_size`` and the aggregates that pick its ``winner``.
 
-    A group with a single salt has nobody left to meet in the last round, so a unique number travels in place of its
+    A group with a single salt has nobody left to meet in the last stage, so a unique number travels in place of its
     content. Rows are routed by digest alone, so it does no harm if a task that runs again numbers them differently.
     """
     salts = frequent.salts(["digest"])

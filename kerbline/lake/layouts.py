@@ -50,15 +50,21 @@ _MEASURES = """
     week_avg_total double"""
 
 
-def write_layout(rows: DataFrame, lake: str, layout: Layout, row_group_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
-    """Write plain Parquet to the layout's folder under ``lake``, in place of earlier output, and read it back."""
-    spark, path, arranged = rows.sparkSession, f"{lake}/{layout.name}", by_folder(rows, layout.partition_by)
+def publish_layout(rows: DataFrame, lake: str, layout: Layout, row_group_bytes: int = ROW_GROUP_BYTES) -> str:
+    """Write plain Parquet to the layout's folder under ``lake``, in place of earlier output; return that folder."""
+    path, arranged = f"{lake}/{layout.name}", by_folder(rows, layout.partition_by)
     if layout.sort_by:
         # The writer needs its rows in folder order, and would otherwise sort them again and undo this.
         arranged = arranged.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-    with replacing_folder(spark, path) as draft:
+    with replacing_folder(rows.sparkSession, path) as draft:
         arranged.write.partitionBy(*layout.partition_by).option("parquet.block.size", row_group_bytes).parquet(draft)
-    return read_folders(spark, [path], rows.schema, path)
+    return path
+
+
+def write_layout(rows: DataFrame, lake: str, layout: Layout, row_group_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
+    """:func:`publish_layout`, and the rows as they are read back from there."""
+    path = publish_layout(rows, lake, layout, row_group_bytes)
+    return read_folders(rows.sparkSession, [path], rows.schema, path)
 
 
 def zone_week(trips: DataFrame, zone: int, week: Interval) -> DataFrame:
@@ -82,8 +88,8 @@ def lake_layouts(
     """
     trips, lake = normalise_trips(spark, data_dir, month), output_folder(spark, out, "lake")
 
-    def measure(layout: Layout, seconds: float) -> tuple:
-        name, path = layout.name if out else catalog.name_for(layout.name, lake), f"{lake}/{layout.name}"
+    def measure(layout: Layout, path: str, seconds: float) -> tuple:
+        name = layout.name if out else catalog.name_for(layout.name, lake)
         answer = zone_week(catalog.register(spark, name, path, trips.schema, layout.partition_by), zone, week).first()
         if not out:
             catalog.unregister(spark, name)
@@ -96,8 +102,8 @@ def lake_layouts(
     measurements = []
     for layout in layouts:
         started = time.perf_counter()
-        write_layout(trips, lake, layout)
-        measurements.append(partial(measure, layout, time.perf_counter() - started))
+        path = publish_layout(trips, lake, layout)
+        measurements.append(partial(measure, layout, path, time.perf_counter() - started))
     return literal_rows(spark, side_by_side(spark, *measurements), _MEASURES)
 
 

@@ -2,5 +2,5 @@
 
 Building blocks are in ``functions``, ``operators``, ``sources``, ``storage`` and ``plans``. The jobs built
 from them are in ``trips``, ``lake``, ``loads``, ``cdc``, ``dimensions``, ``streaming``, ``graph`` and
-``spatial``, and ``cli`` offers them as commands.
+``spatial``, and ``cli`` offers them as commands. ``llm``, on which none of these depends, prepares text corpora.
 """

@@ -3,7 +3,8 @@
 Items are compared in tiles of bounded size, and a tile gives only enough links to span what it found. The first pass
 is linear: each item joins one team, and a large team is cut into blocks that share a few anchors. That connects
 nearly all of a family of near copies, however large. The second pass makes the result exact: where a group is still
-in several components, the items outside the largest are compared with all the others.
+in several components, the items outside the largest are compared with all the others. If those are many, the
+group is crowded, and the caller gets to thin it out first.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,21 +19,28 @@ from kerbline.llm.batches import sorted_groups
 from kerbline.llm.components import LINKS, connected_components
 from kerbline.llm.frames import Counted, join_narrow
 from kerbline.session import shuffle_partitions
-from kerbline.storage.scratch import Checkpoint
+from kerbline.storage.scratch import Checkpoint, materialize
 from kerbline.storage.shipping import ship_library
 
 # Given the payloads of a tile, gives a function that tells which of some other items one item is similar to.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+# Given the members (group, id, component, main) of the crowded groups and the payloads, leaves out members that need no
+# comparing, or moves them to another component.
+Thinner = Callable[[DataFrame, DataFrame], DataFrame]
+
 _ANCHORS_PER_TEAM = 8
+_MOST_LOOSE_BLOCKS = 4
 
 
-def link_within_groups(members: Counted, payloads: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
+def link_within_groups(
+    members: Counted, payloads: DataFrame, comparer: Comparer, block_weight: int, thin: Thinner | None = None
+) -> DataFrame:
     """Rows ``(id, component)`` for the items that similar pairs connect to a smaller id, with the smallest.
 
-    ``members`` is ``(group, id, weight)`` in which an item may be in several groups, and ``payloads``
-    is ``(id, payload)``. Every similar pair that shares a group ends up in one component, and only similar pairs
-    make links. The weights in a tile add up to about twice ``block_weight`` at most.
+    ``members`` is ``(group, id, weight)``, where an item may be in several groups; ``payloads`` is ``(id, payload)``.
+    Every similar pair that shares a group ends up in one component, and only similar pairs and ``thin`` make links.
+    The weights in a tile add up to about twice ``block_weight`` at most.
     """
     spark = payloads.sparkSession
     ship_library(spark)
@@ -48,7 +56,14 @@ def link_within_groups(members: Counted, payloads: DataFrame, comparer: Comparer
     seats = _seats(items, block_weight)
     components = connected_components(compare(_team_tiles(seats)))
     known = _progress(members, seats, components, items.count)
-    unsettled = Counted(_unsettled_groups(known, block_weight))
+    is_crowded = F.col("loose_blocks") > _MOST_LOOSE_BLOCKS
+    unsettled = Counted(_unsettled_groups(known, block_weight), crowded=F.count_if(is_crowded))
+    if thin and unsettled.metrics["crowded"]:
+        waiting = join_narrow(known, unsettled.rows, "group", at_most=unsettled.count)
+        thinned = thin(waiting.where(is_crowded), needed.rows).unionByName(waiting.where(~is_crowded))
+        known = materialize(thinned.select(known.columns))
+        components = connected_components(components.unionByName(known.select("id", "component")))
+        unsettled = Counted(_unsettled_groups(known, block_weight))
     if unsettled.count:
         rest = compare(_remaining_tiles(join_narrow(known, unsettled.rows, "group", at_most=unsettled.count)))
         components = connected_components(components.unionByName(rest))

@@ -4,8 +4,12 @@
 2. Within buckets, the joint likelihood of two sketches tells whether the pair could reach the threshold. Such pairs
    connect documents into neighbourhoods. No text has moved so far.
 3. Within neighbourhoods, links are confirmed on the full shingle sets.
+
+Very many documents that share a template without being duplicates crowd a bucket. They are passed on as one
+neighbourhood, where an exact prefix filter rules them out in linear time.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from kerbline.llm.batches import structs, text_bytes, text_function
 from kerbline.llm.frames import WORD, Counted, join_narrow, packed, unpacked
 from kerbline.llm.linking import link_within_groups
+from kerbline.llm.prefix_filter import possible_matches
 from kerbline.llm.setsketch import REGISTER, SetSketch
 from kerbline.llm.shingles import ShingleSets, jaccard_comparer
 from kerbline.operators.skew import SALT, HotKeys
@@ -51,6 +56,12 @@ class Similarity:
     def sketch(self) -> SetSketch:
         return SetSketch(self.bands * self.band_size)
 
+    @property
+    def _fewest_equal(self) -> float:
+        """With fewer equal registers than this, a pair is so far from the threshold that no likelihood is needed."""
+        expected = self.threshold * self.sketch.registers
+        return expected - (self.sigmas + 1) * math.sqrt(expected * (1 - self.threshold))
+
     def sketch_texts(self, texts: pa.Array) -> pa.StructArray:
         sets = ShingleSets(texts, self.shingle_words)
         registers = self.sketch.of_sets(sets.hashes(), sets.owners, len(texts))
@@ -61,8 +72,11 @@ class Similarity:
         registers = np.frombuffer(b"".join(sketches.field("registers").to_pylist()), REGISTER).reshape(len(sizes), -1)
 
         def could_be_similar(item: int, others: np.ndarray) -> np.ndarray:
-            likelihood = self.sketch.compare(registers[item], sizes[item], registers[others], sizes[others])
-            return likelihood.could_reach(self.threshold, self.sigmas)
+            is_candidate = (registers[others] == registers[item]).sum(axis=1, dtype=np.int32) >= self._fewest_equal
+            if len(near := others[is_candidate]):
+                likelihood = self.sketch.compare(registers[item], sizes[item], registers[near], sizes[near])
+                is_candidate[is_candidate] = likelihood.could_reach(self.threshold, self.sigmas)
+            return is_candidate
 
         return could_be_similar
 
@@ -75,9 +89,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """For each row: its integer key, ``n_shingles``, ``component_id`` (the smallest key reachable) and ``kept``.
 
-    A row without words or with a null key is linked with nothing and kept. Rows with the same key are one document
-    with several texts, and get the same component. Texts of any length are read whole. An empty table gives no rows,
-    and other columns are ignored.
+    A text that is null or has no words makes no links, and a row with a null key is always kept. Rows with the same
+    key, repeated ones too, are one document with several texts, and are kept or not together. Texts of any length are
+    read whole. An empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     sketches = _sketches(texts, similarity)
@@ -107,7 +121,7 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     """The ids that confirmed links connect to a smaller one, with the smallest."""
     usable = sketches.where(F.isnotnull("id") & (F.col("payload.n_shingles") > 0))
     buckets = Counted(_shared_buckets(usable, similarity))
-    neighbours = link_within_groups(buckets, usable, similarity.sketch_comparer, similarity.block_documents)
+    neighbours = link_within_groups(buckets, usable, similarity.sketch_comparer, similarity.block_documents, _pass_on)
     buckets.release()
 
     block_weight = similarity.block_documents * _TYPICAL_SHINGLES
@@ -116,9 +130,13 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     sized = join_narrow(usable, everyone.distinct(), "id", at_most=buckets.count)
     members = Counted(sized.groupBy("id", "group").agg(weight.alias("weight")))
     worded = texts.where(F.col("text").rlike(WORD)).select("id", text_bytes("text").alias("payload"))
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
-    comparer = partial(jaccard_comparer, similarity.shingle_words, threshold)
-    return Counted(link_within_groups(members, worded, comparer, block_weight))
+    rule = similarity.shingle_words, Fraction(similarity.threshold).limit_denominator(10**6)
+    comparer, thin = partial(jaccard_comparer, *rule), partial(possible_matches, *rule)
+    return Counted(link_within_groups(members, worded, comparer, block_weight, thin))
+
+
+def _pass_on(crowd: DataFrame, _payloads: DataFrame) -> DataFrame:
+    return crowd.withColumn("component", F.col("main"))
 
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from kerbline.llm import jobs
 from kerbline.llm.characters import scramble
 from kerbline.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from kerbline.llm.prefix_filter import possible_matches
 from kerbline.llm.setsketch import SetSketch
 from kerbline.llm.shingles import ShingleSets
 from tests.llm.support import brute_force_near_duplicates, prose, shingle_set, table, utf8, with_clashing_columns, words
@@ -61,12 +63,27 @@ def test_a_large_loose_family_matches_brute_force(spark, as_if_large, width):
     chance = random.Random(width)
     original, passage = words(chance, 50 * width), " ".join(words(chance, 60))
     texts = [edited(chance, original, chance.randint(1, 8)) for _ in range(150)] + [prose(0)] * 60
-    texts += [f"{passage} {prose(seed, 12)}" for seed in range(60)] + [prose(seed) for seed in range(1, 40)]
+    texts += [f"{passage} {prose(seed, 12)}" for seed in range(120)] + [f"{passage} {prose(5, 11)}"]
+    texts += [prose(seed) for seed in range(1, 40)]
     rows = list(zip(chance.sample(range(10**6), len(texts)), texts, strict=True))
-    found = find_near_duplicates(table(spark, rows), Similarity(width, block_documents=16))
+    found = find_near_duplicates(table(spark, rows), Similarity(width, block_documents=4))
     assert_rows(found, brute_force_near_duplicates(rows, width))
 
 
+def test_of_many_pages_with_one_template_only_real_candidates_pass_the_prefix_filter(spark):
+    template = prose(0, 80)
+    texts = [" ".join([template, *(f"w{page}x{word}" for word in range(15))]) for page in range(300)]
+    texts += [texts[7], f"{texts[9]} more"]
+    members = [(1, page, 7 if page == 300 else page) for page in range(len(texts))]
+    passed = possible_matches(
+        2,
+        Fraction(4, 5),
+        table(spark, members, "group bigint, id bigint, component bigint"),
+        table(spark, enumerate(text.encode() for text in texts), "id bigint, payload binary"),
+    )
+    assert_rows(passed.select("id"), [(9,), (301,)])
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One"), (5, "one\t"), (6, "Ä b"), (7, "ä b")]

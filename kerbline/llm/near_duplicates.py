@@ -152,7 +152,8 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = F.array(*map(bucket, range(similarity.bands)))
     banded = sketches.select("id", "payload.registers").select(F.explode(buckets).alias("bucket"), "id")
     hot, together = HotKeys.find(banded, ["bucket"]), Window.partitionBy("bucket", SALT)
-    by_members = F.when(F.count("*").over(together) > 1, F.bit_xor(F.xxhash64("id")).over(together))
-    group = F.when(hot.salts(["bucket"]) > 1, F.col("bucket")).otherwise(by_members)
-    members = hot.salt(banded, ["bucket"]).select(group.alias("group"), "id").where("group IS NOT NULL")
-    return members.distinct().withColumn("weight", F.lit(1))
+    first, last, mixed = (figure.over(together) for figure in (F.min("id"), F.max("id"), F.bit_xor(F.xxhash64("id"))))
+    group = F.when(hot.salts(["bucket"]) > 1, F.col("bucket")).when(first != last, F.xxhash64(first, last, mixed))
+    # Without the explicit shuffle, Spark would hash the ids first and send the hashes along.
+    dealt = hot.salt(banded, ["bucket"]).repartition("bucket", SALT)
+    return dealt.select(group.alias("group"), "id").where("group IS NOT NULL").distinct().withColumn("weight", F.lit(1))

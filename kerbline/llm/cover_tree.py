@@ -22,8 +22,8 @@ DEPTH = 12
 MARGIN = 1e-6
 
 _NET_BLOCK = 256
-_MATRIX_PAIRS = 1 << 20
-_GATHERED_VALUES = 1 << 19
+_MATRIX_PAIRS = 1 << 19
+_GATHERED_VALUES = 1 << 17
 _MIN_PAIRS_FOR_MATRIX = 512
 
 

@@ -3,6 +3,7 @@
 Hot keys are found on a small sample. The sample decides only how the work is divided, never the result.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -49,9 +50,9 @@ def row_hash(rows: DataFrame) -> Column:
     """A number by which to deal out rows, the same when a task is run again after its executor was lost.
 
     The input partition is hashed too, so that identical rows are still spread. Floating-point columns are not,
-    because a sum that is worked out again may differ in its last digits.
+    because a sum that is worked out again may differ in its last digits, and maps and variants cannot be.
     """
-    exact = (name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind)
+    exact = (name for name, kind in rows.dtypes if not re.search("double|float|map<|variant", kind))
     return F.xxhash64(*exact, F.spark_partition_id())
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.batches import structs, text_bytes, text_function
-from kerbline.llm.frames import WORD, Counted, join_narrow, packed, unpacked
+from kerbline.llm.frames import Counted, join_narrow, packed, unpacked
 from kerbline.llm.linking import link_within_groups
 from kerbline.llm.prefix_filter import possible_matches
 from kerbline.llm.setsketch import REGISTER, SetSketch
@@ -129,10 +129,10 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     everyone = neighbours.select(F.explode(F.array("id", "component")).alias("id"), F.col("component").alias("group"))
     sized = join_narrow(usable, everyone.distinct(), "id", at_most=buckets.count)
     members = Counted(sized.groupBy("id", "group").agg(weight.alias("weight")))
-    worded = texts.where(F.col("text").rlike(WORD)).select("id", text_bytes("text").alias("payload"))
+    payloads = texts.select("id", text_bytes("text").alias("payload"))
     rule = similarity.shingle_words, Fraction(similarity.threshold).limit_denominator(10**6)
     comparer, thin = partial(jaccard_comparer, *rule), partial(possible_matches, *rule)
-    return Counted(link_within_groups(members, worded, comparer, block_weight, thin))
+    return Counted(link_within_groups(members, payloads, comparer, block_weight, thin))
 
 
 def _pass_on(crowd: DataFrame, _payloads: DataFrame) -> DataFrame:

@@ -52,15 +52,17 @@ class ShingleSets:
 
 
 def jaccard_comparer(width: int, threshold: Fraction, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Tests on the full shingle sets, in whole numbers, whether texts that have words reach a Jaccard similarity."""
+    """Tests on the full shingle sets, in whole numbers, whether texts reach a Jaccard similarity."""
     sets = ShingleSets(texts, width)
-    is_own = np.zeros(sets.members.max() + 1, bool)
+    is_own = np.zeros(sets.members.max(initial=0) + 1, bool)
+    with_words = np.flatnonzero(sets.sizes)
 
     def is_similar(item: int, others: np.ndarray) -> np.ndarray:
-        own = sets.members[sets.offsets[item] : sets.offsets[item + 1]]
+        own, shared = sets.members[sets.offsets[item] : sets.offsets[item + 1]], np.zeros_like(sets.sizes)
         is_own[own] = True
-        shared = np.add.reduceat(is_own.take(sets.members), sets.offsets[:-1], dtype=np.int64)[others]
+        shared[with_words] = np.add.reduceat(is_own.take(sets.members), sets.offsets[with_words], dtype=np.int64)
         is_own[own] = False
-        return shared * threshold.denominator >= (len(own) + sets.sizes[others] - shared) * threshold.numerator
+        union = (len(own) + sets.sizes - shared).clip(1)
+        return (shared * threshold.denominator >= union * threshold.numerator)[others]
 
     return is_similar

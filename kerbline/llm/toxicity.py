@@ -80,8 +80,8 @@ class ToxicityModel:
     def tag(self, texts: pa.Array) -> pa.StructArray:
         tokens = _Tokens(texts)
         chances = self._marginals(tokens)
-        has_suspicion = np.bincount(tokens.owners, chances, len(texts)) > 0
-        score = sigmoid((_evidence(tokens, chances) * self.weighing).sum(axis=1)) * has_suspicion
+        can_be_toxic = (np.bincount(tokens.owners, minlength=len(texts)) > 0) & np.isfinite(self.chain.bias)
+        score = sigmoid((_evidence(tokens, chances) * self.weighing).sum(axis=1)) * can_be_toxic
         return structs(score=score, spans=tokens.spans(chances >= 0.5))
 
     def evidence(self, texts: pa.Array) -> pa.Array:

@@ -46,7 +46,11 @@ def text_function(
 
     @F.arrow_udf(result_type)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (shared.value(texts[piece]) for texts in batches for piece in pieces(texts, size))
+        for texts in batches:
+            for piece in pieces(texts, size):
+                yield shared.value(texts[piece])
+            # A worker outlives its task, and would otherwise sit on this memory through all later stages.
+            pa.default_memory_pool().release_unused()
 
     # Spark would otherwise compute the column a second time for a filter on it.
     once = on_texts.asNondeterministic()

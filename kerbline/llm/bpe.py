@@ -20,7 +20,7 @@ from kerbline.plans.sizes import MEGABYTE
 from kerbline.storage.shipping import ship_library
 
 # Each distinct pre-token is merged once in so many bytes of text, and about a tenth of them are distinct.
-_TEXT_BYTES = 8 * MEGABYTE
+_TEXT_BYTES = 6 * MEGABYTE
 _DECODED_ROWS = 256
 
 

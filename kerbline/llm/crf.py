@@ -68,13 +68,14 @@ def fit_chain(
     features: np.ndarray, continues: np.ndarray, is_inside: np.ndarray, penalty: float, steps: int
 ) -> ChainWeights:
     """Maximise the conditional likelihood with an L2 ``penalty``. ``features`` has a column of numbers per token."""
-    counts = np.bincount(features.ravel())
-    seen = np.flatnonzero(counts)
-    columns = (np.cumsum(counts > 0) - 1)[features]
+    seen, counts = np.unique(features, return_counts=True)
+    numbers = np.zeros(seen[-1] + 1, np.int32)
+    numbers[seen] = np.arange(len(seen))
+    columns = numbers[features]
     bonds = (is_inside[1:] & is_inside[:-1] & continues[1:]).sum()
     # The search runs on rescaled weights, because frequent features would otherwise dictate tiny steps.
     inside_counts = np.bincount(columns[:, is_inside].ravel(), minlength=len(seen))
-    scales = (1 + np.append(inside_counts + counts[seen] / 100, [is_inside.sum(), bonds])) ** -0.25
+    scales = (1 + np.append(inside_counts + counts / 100, [is_inside.sum(), bonds])) ** -0.25
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point * scales

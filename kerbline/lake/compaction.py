@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import money_total
 from kerbline.operators.checks import CheckFailed
 from kerbline.plans.sizes import MEGABYTE
-from kerbline.session import side_by_side
+from kerbline.session import cores, side_by_side
 from kerbline.sources.inventory import folder_sizes, partition_sizes
 from kerbline.sources.literals import literal_rows
 from kerbline.storage.keyed_table import is_keyed
@@ -36,7 +36,7 @@ class _Rewrite:
 
 
 def compact(table: Table, totals: Sequence[str] = (), target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Commit a snapshot in which each partition's small files are packed into files of up to ``target_bytes``.
+    """Commit a snapshot in which each partition's small files are packed into files of about ``target_bytes``.
 
     A folder whose files have half that size on average is left alone, so the cost follows what was added since.
     The new files are written beside the old ones, which stay for earlier readers until they expire. They are
@@ -80,7 +80,12 @@ def fingerprint(rows: DataFrame, totals: Sequence[str] = ()) -> Row:
 
 
 def _one_task_per_file(table: Table, rows: DataFrame, plan: Sequence[_Rewrite]) -> DataFrame:
-    """Give each partition a run of tasks, one per new file, and deal its rows out among them."""
+    """Give each partition a run of tasks, one per new file, and deal its rows out among them.
+
+    A single partition with a new file for every core needs no shuffle: each task reads a run of the old files.
+    """
+    if len(plan) == 1 and cores(table.spark) <= plan[0].files_after <= rows.rdd.getNumPartitions():
+        return rows.coalesce(plan[0].files_after)
     firsts = list(accumulate((rewrite.files_after for rewrite in plan), initial=0))
     runs = literal_rows(
         table.spark,

@@ -14,7 +14,7 @@ from kerbline.lake.upkeep import rehearse_upkeep
 from kerbline.operators import partitioning
 from kerbline.operators.checks import CheckFailed
 from kerbline.plans.executed import scan_summary
-from kerbline.session import settings
+from kerbline.session import cores, settings
 from kerbline.sources import catalog
 from kerbline.sources.inventory import inventory
 from kerbline.sources.literals import literal_rows
@@ -24,7 +24,7 @@ from kerbline.storage.keyed_table import KeyedTable
 from kerbline.storage.manifest import Change
 from kerbline.storage.table import Table
 from kerbline.trips.sql import ZONE_TRIPS_ON_DAY
-from tests.support import assert_matches_sql, assert_rows, parquet_files, query, rows_of, sample_data
+from tests.support import assert_matches_sql, assert_rows, parquet_files, plan_of, query, rows_of, sample_data
 
 
 @pytest.fixture
@@ -151,6 +151,17 @@ def test_a_large_partition_is_compacted_into_several_files(fragmented, tmp_path)
     assert [row.files_after for row in report.collect()] == [3, 3, 3]
 
 
+def test_one_large_partition_is_packed_without_a_shuffle(spark, tmp_path, monkeypatch):
+    wanted, plans = cores(spark), []
+    table = Table.create(spark, str(tmp_path), "id bigint")
+    writes.append(table, spark.range(400 * wanted, numPartitions=4 * wanted).selectExpr("xxhash64(id) AS id"))
+    earlier, stage = table.read(), table.stage
+    monkeypatch.setattr(table, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    compaction.compact(table, target_bytes=sum(file.stat().st_size for file in parquet_files(tmp_path)) // wanted + 1)
+    assert "Exchange" not in plans[0] and len(table.read().inputFiles()) == wanted
+    assert_rows(table.read(), earlier.collect())
+
+
 def test_compaction_leaves_folders_of_large_files_alone(spark, tmp_path):
     table = Table.create(spark, str(tmp_path), "id bigint")
     for count in (50_000, 10, 10):
@@ -197,6 +208,12 @@ def test_upkeep_ends_with_the_rows_that_it_began_with(spark, tmp_path):
     assert len(parquet_files(tmp_path)) == 1
 
 
+def test_deleting_a_day_of_a_dated_table_writes_no_file(fragmented, tmp_path):
+    before, day = parquet_files(tmp_path), fragmented.read().first().dt
+    writes.delete(fragmented, F.col("dt") == day)
+    assert parquet_files(tmp_path) == before and fragmented.read().count() == 4000
+
+
 # Made-up analyst queries.
 LOGGED = [
     "SELECT fare FROM trips WHERE zone = 1 AND day >= '2024-01-08'",

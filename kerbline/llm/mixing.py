@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.frames import content_hash, packed, unpacked, with_total_before
+from kerbline.llm.frames import content_hash, packed, unpacked
+from kerbline.llm.running_totals import Cells
 from kerbline.operators.numbering import number_rows
-from kerbline.operators.skew import lookup_join
 from kerbline.storage.scratch import materialize
 
 # Takes one row per ``source`` with its ``source_size``, and adds the column ``weight``.
@@ -113,11 +113,10 @@ def _draw(docs: DataFrame, recipe: Recipe, size: Column, quality: Column | None,
         .withColumn("fine", F.coalesce(F.floor(F.log2("draw") * _FINE_BUCKETS_PER_OCTAVE), F.lit(0)))
         .withColumn("coarse", F.shiftright("fine", _COARSE_BITS))
     )
-    cells = materialize(rows.groupBy("group", "coarse", "fine").agg(F.sum("amount").alias("amount")))
-    sizes = cells.groupBy(F.col("group.source").alias("source")).agg(F.sum("amount").alias("source_size"))
+    cells = Cells(rows, "group", ["coarse", "fine"])
+    sizes = cells.totals.groupBy(F.col("group.source").alias("source")).agg(F.sum("amount").alias("source_size"))
     targets = recipe.targets(sizes).select(F.struct("source").alias("group"), "source_size", "target")
-    cells = lookup_join(cells, targets, ["group"])
-    drawn = with_total_before(rows, cells, "group", ["coarse", "fine"], ["draw", "tie"])
+    drawn = cells.with_total_before(["draw", "tie"], per_key=targets)
 
     source_size, target = F.col("source_size"), F.col("target")
     epochs = F.coalesce(F.floor(F.try_divide(target, source_size)), F.lit(0))

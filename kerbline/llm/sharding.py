@@ -17,8 +17,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm.frames import content_hash, packed, unpacked, with_total_before
-from kerbline.storage.scratch import materialize
+from kerbline.llm.frames import content_hash, packed, unpacked
+from kerbline.llm.running_totals import Cells
 
 # The ring and its routes are broadcast; this bounds their size.
 MAX_NODES = 1 << 18
@@ -111,14 +111,12 @@ def assign_shards(
         raise ValueError("slack cannot be negative")
     ring = Ring(shards, virtual_nodes)
     rows = ring.with_arc(packed(docs, place=F.xxhash64(key), tie=content_hash(docs), amount=F.lit(1)))
-    rows = rows.withColumn("lane", F.pmod("tie", F.lit(_LANES)))
-    cells = materialize(rows.groupBy("arc", "lane").agg(F.count("*").alias("amount")))
-    rows_on = dict(cells.groupBy("arc").agg(F.sum("amount")).collect())
+    cells = Cells(rows.withColumn("lane", F.pmod("tie", F.lit(_LANES))), "arc", ["lane"])
+    rows_on = dict(cells.totals.groupBy("arc").agg(F.sum("amount")).collect())
     routes = ring.routes(rows_on, _capacities(sum(rows_on.values()), shards, slack))
     schema = "arc int, home int, runs array<struct<start bigint, shard int, slot bigint>>"
-    routed = with_total_before(rows, cells, "arc", ["lane"], ["tie", "place"]).join(
-        F.broadcast(_table(docs.sparkSession, routes, schema)), "arc"
-    )
+    numbered = cells.with_total_before(["tie", "place"])
+    routed = numbered.join(F.broadcast(_table(docs.sparkSession, routes, schema)), "arc")
     routed = routed.withColumn("run", F.element_at(F.filter("runs", lambda run: run["start"] <= F.col("before")), -1))
     slot = F.col("run.slot") + F.col("before") - F.col("run.start")
     return unpacked(routed, shard=F.col("run.shard"), slot=slot, home_shard=F.col("home"))

@@ -2,7 +2,8 @@
 
 Identical vectors are counted once. The rest are dealt to cells around far-apart centres, the top level of the tree,
 and each cell holds one or more trees of bounded size. Pairs of cells that their covering radii keep apart are pruned
-before any vector is copied, and one task traverses each remaining pair of trees.
+before any vector is copied. Trees then travel in groves of bounded size: one task traverses all remaining pairs of
+trees from two groves, so a tree is copied once for each grove that it meets, not once for each tree.
 
 How much is pruned depends on the data. Clustered embeddings cost far less than all pairs; directions that are
 uniform in many dimensions allow no exact method to do so.
@@ -10,7 +11,7 @@ uniform in many dimensions allow no exact method to do so.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from kerbline.llm.components import connected_components, smallest_linked
 from kerbline.llm.cover_tree import MARGIN, CoverTree, DualTraversal, build, chord, directions
 from kerbline.llm.frames import Counted, bounded_sample
 from kerbline.operators.skew import lookup_join
-from kerbline.session import shuffle_partitions
+from kerbline.session import cores, shuffle_partitions
 from kerbline.sources.literals import literal_rows
 from kerbline.storage.scratch import Checkpoint, materialize
 from kerbline.storage.shipping import ship_library
@@ -36,6 +37,11 @@ _SAMPLE_VALUES = 1 << 22
 TREE_VECTORS = 4096
 _TREE_VALUES = 1 << 21
 
+# A grove takes about so many numbers in memory at most, counting those that tell each vector's place on all levels.
+_GROVE_VALUES = 1 << 23
+_LEVEL_VALUES = 64
+_TILES_PER_CORE = 2
+
 
 def find_similar_vectors(
     vectors: DataFrame,
@@ -55,9 +61,9 @@ def find_similar_vectors(
     distinct = _distinct(rows)
 
     def summarise(tile: pa.Table) -> pa.Table:
-        return _summary(tile, _linked_ranges(tile, threshold))
+        return pa.concat_tables(_summary(pair, ranges) for pair, ranges in _traversals(tile, threshold))
 
-    tiles = _tree_pairs(distinct, threshold, tree_vectors).groupBy("left", "right")
+    tiles = _tiles(distinct, threshold, tree_vectors).groupBy("task", "tile")
     found = materialize(tiles.applyInArrow(summarise, "node bigint, reached bigint, id bigint, component bigint"))
     reached = found.groupBy("node").agg(F.sum("reached").alias("reached")).join(distinct.rows, "node")
     of_vector = reached.select("vector", "reached", F.col("id").alias("component"))
@@ -85,11 +91,9 @@ def similar_pairs(
     """
 
     def blocks(tile: pa.Table) -> pa.Table:
-        ids, found = _flat(tile, "id"), [block for ranges in _linked_ranges(tile, threshold) for block in ranges.T]
-        sides = {"left_ids": [ids[a:b] for a, b, _, _ in found], "right_ids": [ids[c:d] for _, _, c, d in found]}
-        return pa.table({name: pa.array(side, pa.list_(pa.int64())) for name, side in sides.items()})
+        return pa.concat_tables(_blocks(pair, ranges) for pair, ranges in _traversals(tile, threshold))
 
-    tiles = _tree_pairs(_distinct(_usable(vectors, key, vector)), threshold, tree_vectors).groupBy("left", "right")
+    tiles = _tiles(_distinct(_usable(vectors, key, vector)), threshold, tree_vectors).groupBy("task", "tile")
     return tiles.applyInArrow(blocks, "left_ids array<bigint>, right_ids array<bigint>")
 
 
@@ -142,13 +146,23 @@ def _nearest_centre(centres: dict[int, np.ndarray], vectors: pa.ListArray) -> pa
     return structs(length=vectors.value_lengths(), centre=centre, distance=distance)
 
 
+def _tree_size(length: int, tree_vectors: int) -> int:
+    return max(1, min(tree_vectors, _TREE_VALUES // length))
+
+
+def _grove_size(trees: int, lengths: Iterable[int], tree_vectors: int, tasks: int) -> int:
+    """As many trees as fit in memory, provided that the pairs of groves still give every task some work."""
+    fitting = (_GROVE_VALUES // (_tree_size(length, tree_vectors) * (length + _LEVEL_VALUES)) for length in lengths)
+    return max(1, min([math.ceil(trees / math.sqrt(2 * _TILES_PER_CORE * tasks)), *fitting]))
+
+
 def _plan_cells(
     cells: Iterable[tuple], centres: dict[int, np.ndarray], reach: float, tree_vectors: int
 ) -> Iterator[tuple[int, int, dict, list[dict]]]:
     """Number the trees of each cell, and list those of the cells up to itself that may hold a linked vector."""
     earlier, next_tree = defaultdict(list), 0
     for length, centre, count, radius in sorted(cells):
-        own = {"first": next_tree, "count": math.ceil(count / max(1, min(tree_vectors, _TREE_VALUES // length)))}
+        own = {"first": next_tree, "count": math.ceil(count / _tree_size(length, tree_vectors))}
         next_tree += own["count"]
         earlier[length].append((centre, radius, own))
         apart = chord(centres[length] @ centres[length][centre]) if length in centres else [0]
@@ -156,8 +170,8 @@ def _plan_cells(
         yield length, centre, own, near
 
 
-def _tree_pairs(distinct: Counted, threshold: float, tree_vectors: int) -> DataFrame:
-    """One row for each tree of each pair ``(left, right)`` that has to be traversed."""
+def _tiles(distinct: Counted, threshold: float, tree_vectors: int) -> DataFrame:
+    """The trees that each pair of groves, a ``tile``, needs, with the ``partners`` to traverse them with there."""
     spark = distinct.rows.sparkSession
     ship_library(spark)
     centres = _centres(distinct, tree_vectors)
@@ -169,11 +183,8 @@ def _tree_pairs(distinct: Counted, threshold: float, tree_vectors: int) -> DataF
     placed = Checkpoint(distinct.rows.withColumn("cell", cell_of("vector")).select(*distinct.rows.columns, "cell.*"))
     sizes = placed.rows.groupBy("length", "centre").agg(F.count("*"), F.max("distance")).collect()
     trees_type = "struct<first bigint, count bigint>"
-    cells = literal_rows(
-        spark,
-        _plan_cells(sizes, centres, chord(threshold), tree_vectors),
-        f"length int, centre int, own {trees_type}, near array<{trees_type}>",
-    )
+    plan = list(_plan_cells(sizes, centres, chord(threshold), tree_vectors))
+    cells = literal_rows(spark, plan, f"length int, centre int, own {trees_type}, near array<{trees_type}>")
     members = placed.rows.join(F.broadcast(cells.drop("near")), ["length", "centre"]).withColumn(
         "tree", F.col("own.first") + F.pmod(F.xxhash64("vector"), F.col("own.count"))
     )
@@ -186,9 +197,20 @@ def _tree_pairs(distinct: Counted, threshold: float, tree_vectors: int) -> DataF
         stored.join(F.broadcast(cells.drop("own")), ["length", "centre"])
         .select(F.col("tree").alias("right"), F.inline("near"))
         .select("right", F.expr("explode(sequence(first, least(right, first + count - 1))) AS left"))
-        .withColumn("tree", F.explode(F.array_distinct(F.array("left", "right"))))
     )
-    return pairs.join(stored, "tree").repartition(shuffle_partitions(spark), "left", "right")
+    tree_count, lengths = sum(own["count"] for _, _, own, _ in plan), {cell.length for cell in sizes}
+    visits = _visits(pairs, _grove_size(tree_count, lengths, tree_vectors, cores(spark)))
+    tasks = shuffle_partitions(spark)
+    loaded = visits.join(stored, "tree").withColumn("task", (F.col("tile") % tasks).cast("int"))
+    return loaded.repartitionById(tasks, "task")
+
+
+def _visits(pairs: DataFrame, grove_size: int) -> DataFrame:
+    """From pairs of trees ``left <= right``, each tile's trees once. A pair is listed with its right tree."""
+    left_grove, right_grove = (F.expr(f"`{side}` div {grove_size}") for side in ("left", "right"))
+    tile = F.shiftright(right_grove * (right_grove + 1), 1) + left_grove
+    ends = pairs.select(tile.alias("tile"), F.expr("stack(2, `right`, `left`, `left`, NULL) AS (tree, partner)"))
+    return ends.groupBy("tile", "tree").agg(F.collect_list("partner").alias("partners"))
 
 
 def _grow(members: pa.Table) -> pa.Table:
@@ -203,27 +225,43 @@ def _grow(members: pa.Table) -> pa.Table:
     )
 
 
-def _linked_ranges(tile: pa.Table, threshold: float) -> Iterator[np.ndarray]:
-    """The traversal of a tile's one or two trees, with the points of the second numbered after those of the first."""
+def _traversals(tile: pa.Table, threshold: float) -> Iterator[tuple[pa.Table, Iterator[np.ndarray]]]:
+    """Each of a tile's pairs of trees, as one or two rows, with its linked ranges."""
     trees = [
         CoverTree(vector.values.to_numpy().reshape(len(levels), -1), levels.values.to_numpy())
         for vector, levels in zip(tile["vector"], tile["first_level"], strict=True)
     ]
+    row_of = {tree: row for row, tree in enumerate(tile["tree"].to_pylist())}
+    members = tile.select(["node", "id", "copies"]).combine_chunks()
+    for own, partners in enumerate(tile["partners"].to_pylist()):
+        for partner in partners:
+            rows = sorted({own, row_of[partner]})
+            yield members.take(rows), _linked_ranges([trees[row] for row in rows], threshold)
+
+
+def _linked_ranges(trees: Sequence[CoverTree], threshold: float) -> Iterator[np.ndarray]:
+    """The traversal of one or two trees, with the points of the second numbered after those of the first."""
     shift = (len(trees) - 1) * len(trees[0].norms) * np.array([[0], [0], [1], [1]])
     return (np.stack(ranges) + shift for ranges in DualTraversal(trees[0], trees[-1], threshold))
 
 
-def _flat(tile: pa.Table, name: str) -> np.ndarray:
-    return tile[name].combine_chunks().flatten().to_numpy()
+def _flat(pair: pa.Table, name: str) -> np.ndarray:
+    return pair[name].combine_chunks().flatten().to_numpy()
+
+
+def _blocks(pair: pa.Table, linked_ranges: Iterable[np.ndarray]) -> pa.Table:
+    ids, found = _flat(pair, "id"), [block for ranges in linked_ranges for block in ranges.T]
+    sides = {"left_ids": [ids[a:b] for a, b, _, _ in found], "right_ids": [ids[c:d] for _, _, c, d in found]}
+    return pa.table({name: pa.array(side, pa.list_(pa.int64())) for name, side in sides.items()})
 
 
-def _summary(tile: pa.Table, linked_ranges: Iterable[np.ndarray]) -> pa.Table:
-    """For each vector with links in a tile: how many rows it ``reached``, its own included, and a spanning link."""
-    ids, rows_before = _flat(tile, "id"), np.cumsum(np.append(0, _flat(tile, "copies")))
+def _summary(pair: pa.Table, linked_ranges: Iterable[np.ndarray]) -> pa.Table:
+    """For each vector with links in a pair: how many rows it ``reached``, its own included, and a spanning link."""
+    ids, rows_before = _flat(pair, "id"), np.cumsum(np.append(0, _flat(pair, "copies")))
     gains, ties, roots = np.zeros(len(ids) + 1, np.int64), np.zeros(len(ids) + 1, np.int64), np.arange(len(ids))
     for ranges in linked_ranges:
         # A tree that is paired with itself yields both orders of every pair anyway.
-        for start, end, other_start, other_end in (ranges, ranges[[2, 3, 0, 1]])[: tile.num_rows]:
+        for start, end, other_start, other_end in (ranges, ranges[[2, 3, 0, 1]])[: pair.num_rows]:
             np.add.at(gains, start, rows_before[other_end] - rows_before[other_start])
             np.add.at(gains, end, rows_before[other_start] - rows_before[other_end])
             np.add.at(ties, start + 1, 1)
@@ -232,5 +270,5 @@ def _summary(tile: pa.Table, linked_ranges: Iterable[np.ndarray]) -> pa.Table:
     follows = np.flatnonzero(np.cumsum(ties))
     roots = smallest_linked(len(ids), roots[follows], roots[follows - 1])[roots]
     reached = np.cumsum(gains[:-1])
-    summary = pa.table({"node": _flat(tile, "node"), "reached": reached, "id": ids, "component": ids[roots]})
+    summary = pa.table({"node": _flat(pair, "node"), "reached": reached, "id": ids, "component": ids[roots]})
     return summary.filter(reached > 0)

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from kerbline.llm import jobs
+from kerbline.llm import embeddings, jobs
 from kerbline.llm.cover_tree import DEPTH, CoverTree, DualTraversal, build, chord
 from kerbline.llm.embeddings import find_similar_vectors, similar_pairs
 from tests.llm.support import smallest_reachable, table, with_clashing_columns
@@ -66,6 +66,19 @@ def test_a_forest_of_small_trees_matches_brute_force(spark, as_if_large, length)
     assert_rows(find_similar_vectors(rows, tree_vectors=50), brute_force(ids, vectors))
 
 
+def test_each_pair_of_trees_meets_once_and_a_tree_is_copied_once_per_grove(spark):
+    pairs = [(left, right) for right in range(40) for left in range(right + 1)]
+    visits = embeddings._visits(table(spark, pairs, "left bigint, right bigint"), grove_size=8).collect()
+    present = {(visit.tile, visit.tree) for visit in visits}
+    met = [(partner, visit.tree) for visit in visits for partner in visit.partners if (visit.tile, partner) in present]
+    assert sorted(met) == sorted(pairs) and len(visits) == 40 * 5
+
+
+@pytest.mark.parametrize(("trees", "length", "expected"), [(0, 64, 1), (40, 64, 5), (10**6, 64, 16), (10**6, 4096, 3)])
+def test_groves_leave_work_for_all_tasks_and_stop_growing(trees, length, expected):
+    assert embeddings._grove_size(trees, [length], embeddings.TREE_VECTORS, tasks=16) == expected
+
+
 def test_the_pairs_themselves_match_brute_force(spark):
     vectors = clustered(4, 200, 8)
     blocks = similar_pairs(table(spark, enumerate(vectors.tolist()), VECTORS), tree_vectors=60).collect()

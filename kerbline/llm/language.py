@@ -21,6 +21,7 @@ from kerbline.llm.batches import PIECE_BYTES, pieces, structs, text_bytes, text_
 from kerbline.llm.characters import CODE_POINTS, DIGIT, GOLDEN, LETTER, SPACE, Characters, look_up
 from kerbline.llm.fitting import softmax
 from kerbline.llm.frames import with_fields
+from kerbline.llm.stretches import Cuts, Stretch
 from kerbline.storage.scratch import materialize
 from kerbline.storage.shipping import ship_library
 
@@ -48,10 +49,10 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
 
 
 class _Grams:
-    """The n-gram that ends at each character of some texts, in lower case and with digits and white space unified."""
+    """The n-gram that ends at each character of a stretch, in lower case and with digits and white space unified."""
 
-    def __init__(self, texts: pa.Array, order: int):
-        characters = Characters(texts, gap=order)
+    def __init__(self, stretch: Stretch, order: int):
+        self.rows, characters = stretch.rows, Characters(stretch.texts, gap=order)
         codes = characters.lowered
         np.putmask(codes, characters.kinds == SPACE, ord(" "))
         np.putmask(codes, characters.kinds == DIGIT, ord("0"))
@@ -61,18 +62,23 @@ class _Grams:
         examples = np.empty(len(coded.dictionary), np.int64)
         examples[self.numbers] = np.arange(len(windows))
         self.distinct = windows[examples]
-        self.lengths = characters.ends - characters.starts
-        bounds = np.column_stack([characters.starts, characters.ends]).ravel()
+        starts, ends = characters.starts + stretch.start, np.minimum(characters.starts + stretch.end, characters.ends)
+        self.lengths, bounds = ends - starts, np.column_stack([starts, ends]).ravel()
         self.has_letter = np.logical_or.reduceat(characters.kinds >= LETTER, bounds)[::2]
-        self._bounds, self._gap = bounds - (order - 1), np.arange(order)
+        self._bounds = bounds - (order - 1)
+
+    @classmethod
+    def by_stretch(cls, texts: pa.Array, order: int) -> Iterator["_Grams"]:
+        return (cls(stretch, order) for stretch in Cuts("(?s).", context=order).stretches(texts))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text that is not empty, the total of a value given for each distinct n-gram."""
         return np.add.reduceat(values.take(self.numbers), self._bounds)[::2]
 
     def counts(self) -> np.ndarray:
-        """How often each distinct n-gram ends inside a text, and not in a gap between texts."""
-        in_gaps = self.numbers[np.append(0, self._bounds[1::2, None] + self._gap)]
+        """How often each distinct n-gram ends inside a text, and not in its context or a gap between texts."""
+        widths = np.diff(self._bounds, prepend=0, append=len(self.numbers))
+        in_gaps = self.numbers[np.repeat(np.arange(len(widths)) % 2 == 0, widths)]
         return np.bincount(self.numbers) - np.bincount(in_gaps, minlength=len(self.distinct))
 
 
@@ -125,13 +131,10 @@ class LanguageModel:
     limit: float = np.inf
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        grams = _Grams(texts, self.order)
-        endings = ending_hashes(grams.distinct)
-        bits = [grams.sums(-np.log2(model.probabilities(endings))) for model in self.models.values()]
-        entropies = np.column_stack(bits or [np.zeros(len(texts))]) / grams.lengths.clip(1)[:, None]
-        is_known = grams.has_letter & bool(self.models)
+        bits, lengths, has_letter = self._measure(texts)
+        entropies, is_known = bits / lengths.clip(1)[:, None], has_letter & bool(self.models)
         best, lowest = np.where(is_known, entropies.argmin(axis=1), len(self.models)), entropies.min(axis=1)
-        steadiness = np.sqrt(grams.lengths.clip(1, _STEADY_LENGTH))
+        steadiness = np.sqrt(lengths.clip(1, _STEADY_LENGTH))
         usual = np.array([*(self.usual.get(name, np.inf) for name in self.models), np.inf])
         return structs(
             lang_pred=pa.array([*self.models, UNDETERMINED]).take(best),
@@ -140,6 +143,18 @@ class LanguageModel:
             rejected=~is_known | ((lowest - usual[best]) * steadiness > self.limit),
         )
 
+    def _measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text: the bits that it takes in each language, its length, and whether it has a letter."""
+        bits = np.zeros((len(texts), max(1, len(self.models))))
+        lengths, has_letter = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
+        for grams in _Grams.by_stretch(texts, self.order):
+            endings = ending_hashes(grams.distinct)
+            for column, model in enumerate(self.models.values()):
+                bits[grams.rows, column] += grams.sums(-np.log2(model.probabilities(endings)))
+            lengths[grams.rows] += grams.lengths
+            has_letter[grams.rows] |= grams.has_letter
+        return bits, lengths, has_letter
+
 
 def train_language_id(
     labelled: DataFrame,
@@ -208,8 +223,7 @@ def _count_batch(order: int, batch: pa.RecordBatch) -> Iterator[pa.Table]:
         rows_of[kind].append(row)
     for (lang, is_aside), rows in rows_of.items():
         texts = batch["text"].take(rows)
-        for piece in pieces(texts, _PIECE_BYTES):
-            grams = _Grams(texts[piece], order)
+        for grams in (one for piece in pieces(texts, _PIECE_BYTES) for one in _Grams.by_stretch(texts[piece], order)):
             counts = grams.counts()
             content = [None, pa.py_buffer(grams.distinct.tobytes())]
             spelt = pa.Array.from_buffers(pa.binary(order * _CHARACTER_BYTES), len(counts), content).cast(pa.binary())

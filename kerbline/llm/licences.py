@@ -19,6 +19,7 @@ from kerbline.llm.characters import Characters, chain, distinct_per_owner, look_
 from kerbline.llm.fitting import minimise, softmax
 from kerbline.llm.frames import bounded_sample, with_fields
 from kerbline.llm.licence_notices import LOOKALIKES, NOTICES, OPENINGS
+from kerbline.llm.stretches import Cuts, Stretch
 
 UNKNOWN = "unknown"
 
@@ -31,6 +32,7 @@ _FILLER = "x"
 
 _LINE_FEED, _RETURN = map(ord, "\n\r")
 _ENDS_PARAGRAPH = [*map(ord, "\n.!?")]
+_BETWEEN_PARAGRAPHS = Cuts(r"[\n.!?]\r?\n")
 
 
 class _Paragraphs:
@@ -124,7 +126,10 @@ class LicenceModel:
     min_containment: float
 
     def scan(self, texts: pa.Array) -> pa.ListArray:
-        paragraphs = _Paragraphs(texts)
+        return _BETWEEN_PARAGRAPHS.lists(self._findings, texts)
+
+    def _findings(self, stretch: Stretch) -> pa.ListArray:
+        paragraphs = _Paragraphs(stretch.texts)
         features = self.templates.features(paragraphs)
         scores = features.times(self.weights) + self.intercepts
         is_named = scores.argmax(axis=1) > 0
@@ -136,13 +141,13 @@ class LicenceModel:
         bounds = np.stack([paragraphs.starts, paragraphs.ends])[:, is_named] - paragraphs.characters.starts[owners]
         findings = structs(
             family=pa.array(self.templates.classes).take(family),
-            start=bounds[0].astype(np.int32),
-            end=bounds[1].astype(np.int32),
+            start=(stretch.offset + bounds[0]).astype(np.int32),
+            end=(stretch.offset + bounds[1]).astype(np.int32),
             probability=chances.max(axis=1),
             containment=containment,
             confirmed=containment >= self.min_containment,
         )
-        return lists(findings, owners, len(texts))
+        return lists(findings, owners, len(stretch.rows))
 
 
 def train_licence_scanner(

@@ -5,18 +5,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from kerbline.llm.characters import CAPITAL, LETTER, MARK, SPACE, SYMBOL, kinds_of
+from kerbline.llm.stretches import Cuts, Stretch
 
 # The pre-tokens are the matches of this pattern: English contractions, and runs of letters, digits, signs or white
 # space. :func:`split` finds them for all texts at once, many times as fast as a regular expression would.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# No pre-token goes on from another character to a space.
+_BEFORE_SPACES = Cuts(r"\S(?= )")
+
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _PADDING = b"\0" * 3
 
 
 def split(texts: pa.Array) -> pa.ListArray:
     """The pre-tokens of each UTF-8 text, as bytes. Broken bytes read as U+FFFD."""
-    repaired = [text.decode(errors="replace").encode() for text in texts.to_pylist()]
+    return _BEFORE_SPACES.lists(_split_stretch, texts)
+
+
+def _split_stretch(stretch: Stretch) -> pa.ListArray:
+    repaired = [text.decode(errors="replace").encode() for text in stretch.texts.to_pylist()]
     content, bounds = b"".join([*repaired, _PADDING]), np.cumsum([0, *map(len, repaired)])
     codes = np.frombuffer(content, np.uint8)
     kinds, opens_text = _byte_kinds(codes), np.zeros(len(codes), bool)

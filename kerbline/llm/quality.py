@@ -17,12 +17,16 @@ from kerbline.llm.batches import lists, text_function
 from kerbline.llm.characters import SPACE, SYMBOL, Characters, bucket, chain, distinct_per_owner, runs, scramble
 from kerbline.llm.fitting import fit_logistic, sigmoid
 from kerbline.llm.frames import bounded_sample, with_fields
+from kerbline.llm.stretches import Cuts, Stretch
 from kerbline.storage.scratch import Checkpoint
 
 # Words and shapes are hashed into separate ranges, so that the few shapes are not drowned by rare word pairs.
 _WORD_BITS, _SHAPE_BITS = 18, 16
 FEATURES = (1 << _WORD_BITS) + (1 << _SHAPE_BITS)
 
+# A feature depends on the word at which it ends and on at most three before it.
+_BETWEEN_WORDS = Cuts(r"\S[\t-\r ]", context=3)
+
 _CALIBRATION_SHARE = 8
 _PRIOR_SLOPE = 3.0
 _MAX_EPOCHS = 40
@@ -30,14 +34,25 @@ _DUAL_TOLERANCE = 0.1
 
 
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, and their owners.
+    """The distinct features of each text, and their owners."""
+    parts = list(map(_stretch_indicators, _BETWEEN_WORDS.stretches(texts)))
+    return parts[0] if len(parts) == 1 else _united(parts)
+
+
+def _united(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return distinct_per_owner(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _stretch_indicators(stretch: Stretch) -> tuple[np.ndarray, np.ndarray]:
+    """The features that end at one of a stretch's own words.
 
     A word's shape is how it begins and ends (the sign itself, or else the kind of character), whether it repeats the
     word before it, and whether it ends a line.
     """
-    characters = Characters(texts)
+    characters = Characters(stretch.texts)
     starts, ends = runs(characters.kinds != SPACE)
-    owners, words = characters.owners(starts), characters.hashes(starts, ends)
+    in_text, words = characters.owners(starts), characters.hashes(starts, ends)
+    owners, is_own = stretch.rows[in_text], stretch.owns(starts - characters.starts[in_text])
 
     def look_of(places: np.ndarray) -> np.ndarray:
         kinds = characters.kinds[places]
@@ -50,11 +65,11 @@ def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found = []
     for tokens, longest, bits, first in ((words, 2, _WORD_BITS, 0), (shapes, 3, _SHAPE_BITS, 1 << _WORD_BITS)):
         grams = tokens
-        found.append((owners, first + bucket(grams, bits)))
+        found.append((owners[is_own], first + bucket(grams[is_own], bits)))
         for extra in range(1, longest):
-            grams, is_whole = chain(grams[:-1], tokens[extra:]), owners[extra:] == owners[:-extra]
+            grams, is_whole = chain(grams[:-1], tokens[extra:]), is_own[extra:] & (owners[extra:] == owners[:-extra])
             found.append((owners[extra:][is_whole], first + bucket(grams[is_whole], bits)))
-    return distinct_per_owner(*map(np.concatenate, zip(*found, strict=True)))
+    return _united(found)
 
 
 def _feature_lists(texts: pa.Array) -> pa.ListArray:

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.batches import PIECE_BYTES, lists, row_pieces, structs, text_bytes, text_function
 from kerbline.llm.characters import Characters, look_up
+from kerbline.llm.stretches import Cuts, Stretch
 from kerbline.storage.scratch import materialize
 from kerbline.storage.shipping import ship_library
 
 SPANS = "array<struct<start int, end int>>"
 
+# The last letter or digit of a word, and the white space, comma or full stop after it.
+WORD_END = r"[^\W_][\s,.、，。]"
+
 _PREFIX_LENGTHS = range(3, 8)
 
 # A cue counts as if it had been seen this much more often in clean documents, which tells against the rare ones.
@@ -59,8 +63,9 @@ class _Words:
 
 def _count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in row_pieces(batches, 4 * PIECE_BYTES):
-        cues, counts = _Words(rows["text"]).cue_counts()
-        yield pa.record_batch({"cue": cues.view(np.int64), "count": counts})
+        for stretch in Cuts(WORD_END).stretches(rows["text"]):
+            cues, counts = _Words(stretch.texts).cue_counts()
+            yield pa.record_batch({"cue": cues.view(np.int64), "count": counts})
 
 
 def _count_candidates(candidates: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,18 +91,20 @@ def _telling_cues(toxic: DataFrame, clean: DataFrame, min_count: int, lift: floa
     return candidates[in_toxic * in_clean.sum() >= lift * (in_clean + _BENEFIT_OF_DOUBT) * in_toxic.sum()]
 
 
-def _sightings(cues: np.ndarray, texts: pa.Array) -> pa.ListArray:
-    words = _Words(texts)
+def _sightings(cues: np.ndarray, stretch: Stretch) -> pa.ListArray:
+    words = _Words(stretch.texts)
     found, cue = words.matches(cues)
     owners = words.characters.owners(words.starts)
     has_previous = (found > 0) & (owners[found - 1] == owners[found])
     after = (words.hashes[found - 1] * has_previous).view(np.int64)
-    return lists(structs(cue=cue, after=after), owners[found], len(texts))
+    is_own = stretch.owns(words.starts[found] - words.characters.starts[owners[found]])
+    return lists(structs(cue=cue[is_own], after=after[is_own]), owners[found[is_own]], len(stretch.rows))
 
 
 def _leading_cues(toxic: DataFrame, cues: np.ndarray, min_documents: int) -> np.ndarray:
     """Those cues that, in enough documents, are attested at least half as well as the document's best."""
-    sight = text_function(toxic.sparkSession, partial(_sightings, cues), "array<struct<cue bigint, after bigint>>")
+    in_texts = partial(Cuts(WORD_END, context=1).lists, partial(_sightings, cues))
+    sight = text_function(toxic.sparkSession, in_texts, "array<struct<cue bigint, after bigint>>")
     seen = toxic.select(F.xxhash64("text").alias("document"), sight("text").alias("sightings"))
     sightings = materialize(seen.select("document", F.inline("sightings")))
     support = F.least(F.count_distinct("document"), F.count_distinct("after")).alias("support")
@@ -109,12 +116,12 @@ def _leading_cues(toxic: DataFrame, cues: np.ndarray, min_documents: int) -> np.
     return cues[np.sort(kept["cue"].to_numpy())]
 
 
-def _spans(cues: np.ndarray, texts: pa.Array) -> pa.ListArray:
-    words = _Words(texts)
+def _spans(cues: np.ndarray, stretch: Stretch) -> pa.ListArray:
+    words = _Words(stretch.texts)
     found = np.unique(words.matches(cues)[0])
     owners = words.characters.owners(words.starts[found])
     start, end = (np.stack([words.starts[found], words.ends[found]]) - words.characters.starts[owners]).astype(np.int32)
-    return lists(structs(start=start, end=end), owners, len(texts))
+    return lists(structs(start=stretch.offset + start, end=stretch.offset + end), owners, len(stretch.rows))
 
 
 def label_tokens(
@@ -134,7 +141,8 @@ def label_tokens(
     ship_library(labelled.sparkSession)
     toxic, clean = (labelled.where(F.col(label) == value).select(text_bytes(text).alias("text")) for value in (1, 0))
     cues = _telling_cues(toxic, clean, min_documents + 1, min_lift, max_candidates)
-    spans_of = text_function(labelled.sparkSession, partial(_spans, _leading_cues(toxic, cues, min_documents)), SPANS)
+    in_texts = partial(Cuts(WORD_END).lists, partial(_spans, _leading_cues(toxic, cues, min_documents)))
+    spans_of = text_function(labelled.sparkSession, in_texts, SPANS)
     lines = F.explode(F.split(F.col("text").cast("string"), "\n")).alias("text")
     marked = toxic.select(lines).withColumn("spans", spans_of("text")).where(F.size("spans") > 0)
     return marked.unionByName(clean.select(lines).withColumn("spans", F.array().cast(SPANS)))

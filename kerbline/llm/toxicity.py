@@ -14,7 +14,8 @@ from kerbline.llm.characters import Characters, bucket
 from kerbline.llm.crf import ChainWeights, Posterior, fit_chain
 from kerbline.llm.fitting import fit_logistic, sigmoid
 from kerbline.llm.frames import bounded_sample, with_fields
-from kerbline.llm.toxic_cues import label_tokens
+from kerbline.llm.stretches import Cuts, Stretch
+from kerbline.llm.toxic_cues import WORD_END, label_tokens
 from kerbline.storage.scratch import Checkpoint
 
 _FEATURE_BITS = 22
@@ -29,6 +30,9 @@ _SUSPECT_FROM = 0.05
 _NEAR_CERTAIN = 1 - 1e-5
 _CALIBRATION_SHARE = 5
 
+# What one token says about another fades with each step of the chain, and is lost in rounding long before this many.
+_BETWEEN_WORDS = Cuts(WORD_END, context=256)
+
 _FINDS_NOTHING = ChainWeights(np.zeros(0, np.int64), np.zeros(0, np.float32), bias=-np.inf, bond=0.0)
 
 
@@ -61,32 +65,53 @@ class _Tokens:
         closed = np.bincount(np.searchsorted(self.starts, ends), minlength=len(self.ends) + 1)
         return np.cumsum(opened - closed)[:-1] > 0
 
-    def spans(self, is_inside: np.ndarray) -> pa.ListArray:
-        """For each text, the offsets of the runs of inside tokens."""
-        extends = is_inside & np.roll(is_inside, 1) & self.continues
+
+@dataclass(frozen=True)
+class _Tagging:
+    """The words of ``count`` texts: their texts, their offsets in them, and the ``chances`` that they are toxic."""
+
+    count: int
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    chances: np.ndarray
+
+    def spans(self) -> pa.ListArray:
+        """For each text, the offsets of the runs of words that are more likely toxic than not."""
+        is_inside = self.chances >= 0.5
+        extends = is_inside & np.roll(is_inside, 1) & (np.diff(self.owners, prepend=-1) == 0)
         firsts, lasts = np.flatnonzero(is_inside & ~extends), np.flatnonzero(is_inside & ~np.roll(extends, -1))
-        owners = self.owners[firsts]
-        start, end = (np.stack([self.starts[firsts], self.ends[lasts]]) - self.text_starts[owners]).astype(np.int32)
-        return lists(structs(start=start, end=end), owners, len(self.text_starts))
+        return lists(structs(start=self.starts[firsts], end=self.ends[lasts]), self.owners[firsts], self.count)
+
+    def evidence(self) -> np.ndarray:
+        """For each text: the log odds that some word is toxic, how many are, how much text dilutes them, and 1."""
+        is_suspect = self.chances >= _SUSPECT_FROM
+        owners, suspicions, ones = self.owners[is_suspect], self.chances[is_suspect], np.ones(self.count)
+        likeliest, all_innocent = np.zeros(self.count), ones.copy()
+        np.maximum.at(likeliest, self.owners, self.chances)
+        np.multiply.at(all_innocent, owners, 1 - suspicions)
+        any_toxic = np.maximum(likeliest, 1 - all_innocent).clip(1 - _NEAR_CERTAIN, _NEAR_CERTAIN)
+        toxic_words, words = np.bincount(owners, suspicions, self.count), np.bincount(self.owners, None, self.count)
+        figures = np.log(any_toxic / (1 - any_toxic)), np.log1p(toxic_words), any_toxic * np.log1p(words), ones
+        # The last digits depend on where in its batch a text lies.
+        return np.column_stack(figures).round(6)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The tagger, and the weights by which a document's :func:`_evidence` becomes the log odds that it is toxic."""
+    """The tagger, and the weights by which a document's :meth:`evidence` becomes the log odds that it is toxic."""
 
     chain: ChainWeights
     weighing: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
 
     def tag(self, texts: pa.Array) -> pa.StructArray:
-        tokens = _Tokens(texts)
-        chances = self._marginals(tokens)
-        can_be_toxic = (np.bincount(tokens.owners, minlength=len(texts)) > 0) & np.isfinite(self.chain.bias)
-        score = sigmoid((_evidence(tokens, chances) * self.weighing).sum(axis=1)) * can_be_toxic
-        return structs(score=score, spans=tokens.spans(chances >= 0.5))
+        tagging = self._tagging(texts)
+        can_be_toxic = (np.bincount(tagging.owners, minlength=len(texts)) > 0) & np.isfinite(self.chain.bias)
+        score = sigmoid((tagging.evidence() * self.weighing).sum(axis=1)) * can_be_toxic
+        return structs(score=score, spans=tagging.spans())
 
     def evidence(self, texts: pa.Array) -> pa.Array:
-        tokens = _Tokens(texts)
-        return pa.array(_evidence(tokens, self._marginals(tokens)).tolist())
+        return pa.array(self._tagging(texts).evidence().tolist())
 
     @cached_property
     def _table(self) -> np.ndarray:
@@ -94,22 +119,17 @@ class ToxicityModel:
         table[self.chain.features] = self.chain.weights
         return table
 
-    def _marginals(self, tokens: _Tokens) -> np.ndarray:
-        emissions = self._table.take(tokens.features).sum(axis=0, dtype=np.float64) + self.chain.bias
-        return Posterior(emissions, tokens.continues, self.chain.bond).marginals()
-
+    def _tagging(self, texts: pa.Array) -> _Tagging:
+        parts = map(self._marginals, _BETWEEN_WORDS.stretches(texts))
+        return _Tagging(len(texts), *map(np.concatenate, zip(*parts, strict=True)))
 
-def _evidence(tokens: _Tokens, chances: np.ndarray) -> np.ndarray:
-    """For each text: the log odds that some word is toxic, how many are, how much text dilutes them, and a constant."""
-    count, is_suspect = len(tokens.text_starts), chances >= _SUSPECT_FROM
-    likeliest, all_innocent = np.zeros(count), np.ones(count)
-    np.maximum.at(likeliest, tokens.owners, chances)
-    np.multiply.at(all_innocent, tokens.owners[is_suspect], 1 - chances[is_suspect])
-    any_toxic = np.maximum(likeliest, 1 - all_innocent).clip(1 - _NEAR_CERTAIN, _NEAR_CERTAIN)
-    toxic_words, words = (np.bincount(tokens.owners, weights, count) for weights in (chances * is_suspect, None))
-    figures = np.log(any_toxic / (1 - any_toxic)), np.log1p(toxic_words), any_toxic * np.log1p(words), np.ones(count)
-    # The last digits depend on where in its batch a text lies.
-    return np.column_stack(figures).round(6)
+    def _marginals(self, stretch: Stretch) -> list[np.ndarray]:
+        tokens = _Tokens(stretch.texts)
+        emissions = self._table.take(tokens.features).sum(axis=0, dtype=np.float64) + self.chain.bias
+        chances = Posterior(emissions, tokens.continues, self.chain.bond).marginals()
+        bounds = np.stack([tokens.starts, tokens.ends]) - tokens.text_starts[tokens.owners]
+        is_own, offsets = stretch.owns(bounds[0]), (stretch.offset + bounds).astype(np.int32)
+        return [values[is_own] for values in (stretch.rows[tokens.owners], *offsets, chances)]
 
 
 def train_tagger(
@@ -150,9 +170,12 @@ def train_tagger(
 
 
 def _has_beginning(beginnings: np.ndarray, texts: pa.Array) -> pa.Array:
-    tokens = _Tokens(texts)
-    owners = tokens.owners[np.isin(tokens.features[_LOOKALIKE_FEATURE], beginnings, kind="table")]
-    return pa.array(np.bincount(owners, minlength=len(texts)) > 0)
+    has_one = np.zeros(len(texts), bool)
+    for stretch in Cuts(WORD_END).stretches(texts):
+        tokens = _Tokens(stretch.texts)
+        owners = tokens.owners[np.isin(tokens.features[_LOOKALIKE_FEATURE], beginnings, kind="table")]
+        has_one[stretch.rows[owners]] = True
+    return pa.array(has_one)
 
 
 def train_toxicity(

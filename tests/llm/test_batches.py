@@ -1,5 +1,8 @@
-"""The array code gives each text the same result whatever else is in its batch, also for bytes that are no UTF-8."""
+"""The array code gives each text the same result however it is batched or cut, also for bytes that are no UTF-8."""
 
+import random
+import tracemalloc
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -8,7 +11,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from kerbline.llm import bpe, jobs
+from kerbline.llm import bpe, jobs, language, stretches, toxic_cues
 from kerbline.llm.batches import pieces, sorted_groups
 from kerbline.llm.language import train_language_id
 from kerbline.llm.licences import train_licence_scanner
@@ -51,6 +54,64 @@ def test_a_text_gives_the_same_alone_as_among_others(functions):
     compare()
 
 
+@pytest.fixture
+def uneven_texts():
+    """Long texts of scraps, notices and runs of insults, among short ones and some that cannot be cut."""
+    chance = random.Random(0)
+    scraps = [*SCRAPS, b"  ", b" 's", b" grox zwerp grox ", b".\nAll rights reserved.\n", f" {prose(1, 9)} ".encode()]
+    first, second = (b"".join(chance.choices(scraps, k=1000)) for _ in range(2))
+    return as_array([b"", b"ba grox", first, second, b"di", b"a" * 900, b" " * 900 + b"ba", prose(2, 700).encode()])
+
+
+def assert_alike(found: pa.Array, expected: pa.Array) -> None:
+    if pa.types.is_struct(expected.type):
+        for ours, theirs in zip(found.flatten(), expected.flatten(), strict=True):
+            assert_alike(ours, theirs)
+    elif pa.types.is_floating(expected.type):
+        np.testing.assert_allclose(np.array(found), np.array(expected), rtol=1e-9)
+    else:
+        assert found.to_pylist() == expected.to_pylist()
+
+
+@pytest.mark.parametrize("length", [61, 700])
+def test_a_text_gives_the_same_in_stretches_as_in_one(functions, uneven_texts, monkeypatch, length):
+    in_one = [function(uneven_texts) for function in functions]
+    monkeypatch.setattr(stretches, "STRETCH_LENGTH", length)
+    for function, expected in zip(functions, in_one, strict=True):
+        assert_alike(function(uneven_texts), expected)
+
+
+def test_training_counts_the_same_in_stretches_as_in_one(uneven_texts, monkeypatch):
+    labels = {"lang": ["xx"] * len(uneven_texts), "is_aside": [False] * len(uneven_texts)}
+    batch = pa.record_batch({"text": uneven_texts, **labels})
+    cues = toxic_cues._Words(as_array([b"grox zwerp"])).cue_counts()[0]
+
+    def figures() -> list:
+        totals = Counter()
+        for name, parts in (("gram", language._count_batch(3, batch)), ("cue", toxic_cues._count_all([batch]))):
+            for row in (row for part in parts for row in part.to_pylist()):
+                totals[row[name]] += row["count"]
+        sightings = stretches.Cuts(toxic_cues.WORD_END, 1).lists(partial(toxic_cues._sightings, cues), uneven_texts)
+        spans = stretches.Cuts(toxic_cues.WORD_END).lists(partial(toxic_cues._spans, cues), uneven_texts)
+        return [totals, sightings.to_pylist(), spans.to_pylist()]
+
+    in_one = figures()
+    monkeypatch.setattr(stretches, "STRETCH_LENGTH", 61)
+    assert figures() == in_one
+
+
+def test_scoring_a_very_long_text_takes_a_small_multiple_of_its_size(functions, monkeypatch):
+    monkeypatch.setattr(stretches, "STRETCH_LENGTH", 1 << 16)
+    texts = as_array([f"{prose(3, 400)}\n".encode() * 2000])
+    for score in functions[:4]:
+        score(as_array([b"ba"]))
+        tracemalloc.start()
+        score(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 15 * texts.nbytes
+
+
 def test_pieces_cover_a_batch_in_order_and_stay_small():
     sizes = np.array([10, 5000, 10, 10, 900, 900, 0])
     cut = list(pieces(as_array([b"x" * size for size in sizes]), size=1000))

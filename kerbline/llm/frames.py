@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.skew import salted_join
@@ -62,9 +62,14 @@ class Counted(Checkpoint):
         self.count = self.metrics["count"]
 
 
+def can_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether so many rows of a few numbers may be copied to every executor."""
+    return rows <= MAX_BROADCAST_ROWS and broadcast_limit(spark) >= 0
+
+
 def join_narrow(wide: DataFrame, narrow: DataFrame, key: str, how: str = "inner", *, at_most: int) -> DataFrame:
     """Join to ``at_most`` so many rows of a few numbers: by broadcast while they are few, else by a salted shuffle."""
-    if at_most <= MAX_BROADCAST_ROWS and broadcast_limit(wide.sparkSession) >= 0:
+    if can_broadcast(wide.sparkSession, at_most):
         return wide.join(F.broadcast(narrow), key, how)
     return salted_join(wide, narrow, [key], how)
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.batches import PIECE_BYTES, lists, row_pieces, structs, text_bytes, text_function
 from kerbline.llm.characters import Characters, look_up
+from kerbline.llm.frames import Counted, can_broadcast, join_narrow
 from kerbline.llm.stretches import Cuts, Stretch
-from kerbline.storage.scratch import materialize
+from kerbline.storage.scratch import Checkpoint, materialize
 from kerbline.storage.shipping import ship_library
 
 SPANS = "array<struct<start int, end int>>"
@@ -54,11 +55,11 @@ class _Words:
         counts = np.bincount(places, np.tile(np.bincount(self.numbers), len(self.cues))).astype(np.int64)
         return cues[cues > 0], counts[cues > 0]
 
-    def matches(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words that have one of some sorted cues, once for each, and the numbers of those cues."""
-        found = look_up(cues, self.cues).T[self.numbers]
-        words, kinds = np.nonzero(found >= 0)
-        return words, found[words, kinds]
+    def matches(self, cues: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have one of some sorted cues, once for each, and those cues. None stands for all cues."""
+        is_wanted = self.cues > 0 if cues is None else look_up(cues, self.cues) >= 0
+        words, kinds = np.nonzero(is_wanted.T[self.numbers])
+        return words, self.cues[kinds, self.numbers[words]].view(np.int64)
 
 
 def _count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,30 +69,32 @@ def _count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": cues.view(np.int64), "count": counts})
 
 
-def _count_candidates(candidates: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(len(candidates) + 1, np.int64)
-    for counts in _count_all(batches):
-        np.add.at(totals, look_up(candidates, counts["cue"].to_numpy().view(np.uint64)), counts["count"].to_numpy())
-    seen = np.flatnonzero(totals[:-1])
-    yield pa.record_batch({"cue": seen, "count": totals[seen]})
-
-
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("cue").agg(F.sum("count").alias("count"))
-
-
-def _telling_cues(toxic: DataFrame, clean: DataFrame, min_count: int, lift: float, limit: int) -> np.ndarray:
-    schema = "cue bigint, count bigint"
-    frequent = _totals(toxic.mapInArrow(_count_all, schema)).where(F.col("count") >= min_count)
-    table = frequent.orderBy(F.desc("count"), "cue").limit(limit).coalesce(1).toArrow()
-    candidates, firsts = np.unique(table["cue"].to_numpy().view(np.uint64), return_index=True)
-    in_toxic, in_clean = table["count"].to_numpy()[firsts], np.zeros(len(candidates))
-    table = _totals(clean.mapInArrow(partial(_count_candidates, candidates), schema)).toArrow()
-    in_clean[table["cue"].to_numpy()] = table["count"].to_numpy()
-    return candidates[in_toxic * in_clean.sum() >= lift * (in_clean + _BENEFIT_OF_DOUBT) * in_toxic.sum()]
-
-
-def _sightings(cues: np.ndarray, stretch: Stretch) -> pa.ListArray:
+def _telling_cues(toxic: DataFrame, clean: DataFrame, min_count: int, lift: float) -> Counted:
+    """Of all cues seen ``min_count`` times in toxic texts, those that are ``lift`` times rarer in clean ones."""
+    sides = {"in_toxic": toxic, "in_clean": clean}
+    first, second = (
+        texts.mapInArrow(_count_all, "cue bigint, count bigint").withColumnRenamed("count", name)
+        for name, texts in sides.items()
+    )
+    sums = {name: F.coalesce(F.sum(name), F.lit(0)).cast("double") for name in sides}
+    by_cue = first.unionByName(second, allowMissingColumns=True).groupBy("cue")
+    counts = by_cue.agg(*(total.alias(name) for name, total in sums.items()))
+    candidates = Checkpoint(counts.where(F.col("in_toxic") >= min_count), **sums)
+    all_toxic, all_clean = (candidates.metrics[name] for name in sides)
+    is_telling = F.col("in_toxic") * all_clean >= lift * (F.col("in_clean") + _BENEFIT_OF_DOUBT) * all_toxic
+    telling = Counted(candidates.rows.where(is_telling).select("cue"))
+    candidates.release()
+    return telling
+
+
+def _for_broadcast(cues: Counted) -> np.ndarray | None:
+    """The cues in ascending order, or None if they are so many that they have to be found by a join."""
+    if not can_broadcast(cues.rows.sparkSession, cues.count):
+        return None
+    return np.sort(cues.rows.toArrow()["cue"].to_numpy().view(np.uint64))
+
+
+def _sightings(cues: np.ndarray | None, stretch: Stretch) -> pa.ListArray:
     words = _Words(stretch.texts)
     found, cue = words.matches(cues)
     owners = words.characters.owners(words.starts)
@@ -101,27 +104,55 @@ def _sightings(cues: np.ndarray, stretch: Stretch) -> pa.ListArray:
     return lists(structs(cue=cue[is_own], after=after[is_own]), owners[found[is_own]], len(stretch.rows))
 
 
-def _leading_cues(toxic: DataFrame, cues: np.ndarray, min_documents: int) -> np.ndarray:
+def _leading_cues(toxic: DataFrame, cues: Counted, min_documents: int) -> Counted:
     """Those cues that, in enough documents, are attested at least half as well as the document's best."""
-    in_texts = partial(Cuts(WORD_END, context=1).lists, partial(_sightings, cues))
+    shared = _for_broadcast(cues)
+    in_texts = partial(Cuts(WORD_END, context=1).lists, partial(_sightings, shared))
     sight = text_function(toxic.sparkSession, in_texts, "array<struct<cue bigint, after bigint>>")
     seen = toxic.select(F.xxhash64("text").alias("document"), sight("text").alias("sightings"))
-    sightings = materialize(seen.select("document", F.inline("sightings")))
+    seen = seen.select("document", F.inline("sightings"))
+    if shared is None:
+        seen = join_narrow(seen, cues.rows, "cue", "semi", at_most=cues.count)
+    sightings = materialize(seen)
     support = F.least(F.count_distinct("document"), F.count_distinct("after")).alias("support")
-    by_cue = F.broadcast(sightings.groupBy("cue").agg(support))
-    attested = sightings.select("document", "cue").distinct().join(by_cue, "cue")
+    by_cue = sightings.groupBy("cue").agg(support)
+    attested = join_narrow(sightings.select("document", "cue").distinct(), by_cue, "cue", at_most=cues.count)
     leads = attested.withColumn("best", F.max("support").over(Window.partitionBy("document")))
     leading = leads.where((2 * F.col("support") >= F.col("best")) & (F.col("support") > min_documents))
-    kept = leading.groupBy("cue").count().where(F.col("count") >= min_documents).toArrow()
-    return cues[np.sort(kept["cue"].to_numpy())]
+    return Counted(leading.groupBy("cue").count().where(F.col("count") >= min_documents).select("cue"))
 
 
-def _spans(cues: np.ndarray, stretch: Stretch) -> pa.ListArray:
-    words = _Words(stretch.texts)
-    found = np.unique(words.matches(cues)[0])
+def _placed(words: _Words, found: np.ndarray, stretch: Stretch, **more: np.ndarray) -> pa.ListArray:
+    """For each text, the offsets of some of its words."""
     owners = words.characters.owners(words.starts[found])
     start, end = (np.stack([words.starts[found], words.ends[found]]) - words.characters.starts[owners]).astype(np.int32)
-    return lists(structs(start=stretch.offset + start, end=stretch.offset + end), owners, len(stretch.rows))
+    return lists(structs(start=stretch.offset + start, end=stretch.offset + end, **more), owners, len(stretch.rows))
+
+
+def _spans(cues: np.ndarray, stretch: Stretch) -> pa.ListArray:
+    words = _Words(stretch.texts)
+    return _placed(words, np.unique(words.matches(cues)[0]), stretch)
+
+
+def _spans_of_all_cues(stretch: Stretch) -> pa.ListArray:
+    words = _Words(stretch.texts)
+    found, cue = words.matches(None)
+    return _placed(words, found, stretch, cue=cue)
+
+
+def _marked(lines: DataFrame, cues: Counted) -> DataFrame:
+    """The lines that have a cue, with the ``spans`` of the words that have one."""
+    spark, shared = lines.sparkSession, _for_broadcast(cues)
+    if shared is not None:
+        spans_of = text_function(spark, partial(Cuts(WORD_END).lists, partial(_spans, shared)), SPANS)
+        return lines.withColumn("spans", spans_of("text")).where(F.size("spans") > 0)
+    numbered = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
+    in_texts = partial(Cuts(WORD_END).lists, _spans_of_all_cues)
+    cues_of = text_function(spark, in_texts, "array<struct<start int, end int, cue bigint>>")
+    words = numbered.select("line", cues_of("text").alias("words")).select("line", F.inline("words"))
+    found = join_narrow(words, cues.rows, "cue", "semi", at_most=cues.count)
+    spans = found.groupBy("line").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return numbered.join(spans, "line").select("text", "spans")
 
 
 def label_tokens(
@@ -130,19 +161,17 @@ def label_tokens(
     text: str = "text",
     min_documents: int = 3,
     min_lift: float = 12.0,
-    max_candidates: int = 200_000,
 ) -> DataFrame:
     """The lines of stored documents labelled 1 (toxic) or 0, as ``text`` with the ``spans`` of their toxic words.
 
-    All documents are counted; the ``max_candidates`` cues most frequent in the toxic ones are looked for in the clean
-    ones, where they must be ``min_lift`` times rarer. A line of a toxic document in which no cue is found is left out,
-    as nothing is known about it. Rows with another label, or without a label or text, are ignored.
+    Every cue of every document is counted, and must be ``min_lift`` times rarer in the clean ones. The cues that pass
+    are broadcast while they are few and joined otherwise, with the same result. A line of a toxic document in which no
+    cue is found is left out, as nothing is known about it. Rows with another label, or without a label or text, are
+    ignored.
     """
     ship_library(labelled.sparkSession)
     toxic, clean = (labelled.where(F.col(label) == value).select(text_bytes(text).alias("text")) for value in (1, 0))
-    cues = _telling_cues(toxic, clean, min_documents + 1, min_lift, max_candidates)
-    in_texts = partial(Cuts(WORD_END).lists, partial(_spans, _leading_cues(toxic, cues, min_documents)))
-    spans_of = text_function(labelled.sparkSession, in_texts, SPANS)
+    cues = _leading_cues(toxic, _telling_cues(toxic, clean, min_documents + 1, min_lift), min_documents)
     lines = F.explode(F.split(F.col("text").cast("string"), "\n")).alias("text")
-    marked = toxic.select(lines).withColumn("spans", spans_of("text")).where(F.size("spans") > 0)
+    marked = _marked(toxic.select(lines), cues)
     return marked.unionByName(clean.select(lines).withColumn("spans", F.array().cast(SPANS)))

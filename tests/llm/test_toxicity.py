@@ -3,12 +3,13 @@ from itertools import product
 import numpy as np
 import pytest
 
-from kerbline.llm import jobs
+from kerbline.llm import frames, jobs
 from kerbline.llm.crf import Posterior
 from kerbline.llm.toxic_cues import SPANS, label_tokens
 from kerbline.llm.toxicity import drop_toxic, score_toxicity, train_tagger, train_toxicity
+from kerbline.session import settings
 from tests.llm.support import INSULTS, by_id, insulting, prose, table, with_clashing_columns
-from tests.support import assert_rows, sample_data
+from tests.support import AS_IF_LARGE, assert_rows, sample_data
 
 LABELLED = "text string, toxic int"
 
@@ -63,6 +64,26 @@ def test_the_other_words_of_a_much_copied_toxic_document_are_no_cues(spark):
     assert spelt == {insult + ending for insult in INSULTS for ending in ("", "ish", "er")}
 
 
+def test_a_rare_insult_is_found_among_any_number_of_more_frequent_words(spark):
+    everyday = [" ".join(f"{number:05x}" for number in range(start, 210_000, 100)) for start in range(100)]
+    rows = [(text, label) for text in everyday for label in (0, 1)] * 5
+    rows += [(f"{before} grox", 1) for before in ("ba", "di", "ka", "lo")]
+    marked = label_tokens(table(spark, rows, LABELLED), min_lift=1.5).where("size(spans) > 0").collect()
+    assert [row.text[start:end] for row in marked for start, end in row.spans] == ["grox"] * 4
+
+
+def test_cues_too_many_to_broadcast_mark_the_same_words(spark, monkeypatch):
+    rows = [*((prose(seed), 0) for seed in range(600)), *((insulting(seed), 1) for seed in range(60))]
+    rows += [*[("🙂 Groxish ba zwerp grox\n\nquince jelly\nzwerper", 1)] * 200, (None, 1), ("?!", 1)]
+    labelled = table(spark, rows, LABELLED)
+    expected = sorted(label_tokens(labelled).collect())
+    assert sum(len(row.spans) for row in expected) == 60 + 4 * 200
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1)
+    with settings(spark, AS_IF_LARGE):
+        assert sorted(label_tokens(labelled).collect()) == expected
+        assert label_tokens(labelled.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("rows", [[], [("only clean text", 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     untrained = train_toxicity(table(spark, rows, LABELLED))

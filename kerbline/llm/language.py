@@ -1,8 +1,9 @@
 """Language identification with one interpolated Kneser-Ney character model per language (Chen and Goodman, 1998).
 
 Spark counts the n-grams of all training texts and derives the continuation counts and discounts. A model keeps them
-in sorted arrays of hashes. A text gets the language under which its cross-entropy per character is lowest, and is
-rejected if that is unusually high for the language, as measured on texts that a model has not seen.
+in sorted arrays of hashes or, if they are too many to broadcast, in a table. A text gets the language under which its
+cross-entropy per character is lowest, and is rejected if that is unusually high for the language, as measured on texts
+that a model has not seen.
 """
 
 from collections import defaultdict
@@ -14,19 +15,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import PIECE_BYTES, pieces, structs, text_bytes, text_function
+from kerbline.llm.batches import PIECE_BYTES, lists, pieces, structs, text_bytes, text_function
 from kerbline.llm.characters import CODE_POINTS, DIGIT, GOLDEN, LETTER, SPACE, Characters, look_up
 from kerbline.llm.fitting import softmax
-from kerbline.llm.frames import with_fields
+from kerbline.llm.frames import ROW, Counted, can_broadcast, join_narrow, packed, unpacked, with_fields
 from kerbline.llm.stretches import Cuts, Stretch
 from kerbline.storage.scratch import materialize
 from kerbline.storage.shipping import ship_library
 
 UNDETERMINED = "und"
 
+_VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
+_ANY_CHARACTER = "(?s)."
+_LEAST_LEFT_OVER = 1e-15
+
 # Larger pieces pay off here: each distinct n-gram of a piece is looked up only once.
 _PIECE_BYTES = 4 * PIECE_BYTES
 _CHARACTER_BYTES = 4
@@ -69,7 +74,7 @@ class _Grams:
 
     @classmethod
     def by_stretch(cls, texts: pa.Array, order: int) -> Iterator["_Grams"]:
-        return (cls(stretch, order) for stretch in Cuts("(?s).", context=order).stretches(texts))
+        return (cls(stretch, order) for stretch in Cuts(_ANY_CHARACTER, context=order).stretches(texts))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text that is not empty, the total of a value given for each distinct n-gram."""
@@ -81,6 +86,21 @@ class _Grams:
         in_gaps = self.numbers[np.repeat(np.arange(len(widths)) % 2 == 0, widths)]
         return np.bincount(self.numbers) - np.bincount(in_gaps, minlength=len(self.distinct))
 
+    def spelt(self) -> pa.Array:
+        """The code points of each distinct n-gram, as bytes."""
+        count, order = self.distinct.shape
+        content = [None, pa.py_buffer(self.distinct.tobytes())]
+        return pa.Array.from_buffers(pa.binary(order * _CHARACTER_BYTES), count, content).cast(pa.binary())
+
+    def by_text(self) -> pa.ListArray:
+        """For each text, its distinct n-grams with their counts, each saying whether the text has a letter."""
+        owners = np.repeat(np.arange(len(self.rows)), self.lengths)
+        places = np.arange(len(owners)) + (self._bounds[1::2] - np.cumsum(self.lengths))[owners]
+        pairs, counts = np.unique(owners * len(self.distinct) + self.numbers[places], return_counts=True)
+        owners, numbers = np.divmod(pairs, len(self.distinct))
+        grams = structs(gram=self.spelt().take(numbers), count=counts, has_letter=self.has_letter[owners])
+        return lists(grams, owners, len(self.rows))
+
 
 @dataclass(frozen=True)
 class _HashTable:
@@ -112,7 +132,7 @@ class CharacterModel:
         """The probability of the last character of n-grams, from :func:`ending_hashes`."""
         chances = 1 / CODE_POINTS
         for grams, contexts in endings:
-            chances = self.shares[grams] + (1 - self.given_out[contexts]).clip(1e-15) * chances
+            chances = self.shares[grams] + (1 - self.given_out[contexts]).clip(_LEAST_LEFT_OVER) * chances
         return chances
 
 
@@ -131,17 +151,7 @@ class LanguageModel:
     limit: float = np.inf
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        bits, lengths, has_letter = self._measure(texts)
-        entropies, is_known = bits / lengths.clip(1)[:, None], has_letter & bool(self.models)
-        best, lowest = np.where(is_known, entropies.argmin(axis=1), len(self.models)), entropies.min(axis=1)
-        steadiness = np.sqrt(lengths.clip(1, _STEADY_LENGTH))
-        usual = np.array([*(self.usual.get(name, np.inf) for name in self.models), np.inf])
-        return structs(
-            lang_pred=pa.array([*self.models, UNDETERMINED]).take(best),
-            score=softmax(-np.log(2) * entropies * steadiness[:, None]).max(axis=1) * is_known,
-            cross_entropy=pa.array(lowest, mask=~is_known),
-            rejected=~is_known | ((lowest - usual[best]) * steadiness > self.limit),
-        )
+        return _verdicts(list(self.models), self.usual, self.limit, *self._measure(texts))
 
     def _measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text: the bits that it takes in each language, its length, and whether it has a letter."""
@@ -156,19 +166,106 @@ class LanguageModel:
         return bits, lengths, has_letter
 
 
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """A :class:`LanguageModel` too large to broadcast. The ``shares`` of its n-grams are joined from a table."""
+
+    order: int
+    names: list[str]
+    shares: DataFrame
+    usual: dict[str, float] = field(default_factory=dict)
+    limit: float = np.inf
+
+    def identify_rows(self, docs: DataFrame, text: str) -> DataFrame:
+        rows = materialize(packed(docs, id=F.monotonically_increasing_id()))
+        result_type = "array<struct<gram binary, count bigint, has_letter boolean>>"
+        grams_of = text_function(docs.sparkSession, partial(_grams_by_text, self.order), result_type)
+        grams = rows.select("id", grams_of(F.col(ROW)[text]).alias("grams")).select("id", F.inline("grams"))
+        costs = Counted(self._bits(materialize(grams.select("gram").distinct())))
+        priced = join_narrow(grams, costs.rows, "gram", at_most=costs.count * len(self.names))
+        # Decimals add up to the same in any order, so equal texts get equal scores.
+        terms = ((F.col("count") * F.col("bits")[place]).cast("decimal(28,12)") for place in range(len(self.names)))
+        measures = priced.groupBy("id").agg(
+            F.array(*(F.sum(term).cast("double") for term in terms)).alias("bits"),
+            F.sum("count").alias("length"),
+            F.bool_or("has_letter").alias("has_letter"),
+        )
+        judged = rows.join(measures, "id", "left").select(ROW, self._verdict().alias("result"))
+        return unpacked(judged, **{name: F.col("result")[name] for name in judged.schema["result"].dataType.names})
+
+    def _bits(self, grams: DataFrame) -> DataFrame:
+        """For each of some distinct n-grams, the ``bits`` that its last character takes in each language."""
+        gram, size = F.col("gram"), F.length("gram") - _CHARACTER_BYTES
+        parts = {"context": F.substring(gram, 1, size), "shorter": F.substring(gram, _CHARACTER_BYTES + 1, size)}
+        given_out = self.shares.groupBy("lang", parts["context"].alias("context")).agg(F.sum("share").alias("given"))
+        left_over = F.greatest(1 - F.nvl("given", F.lit(0.0)), F.lit(_LEAST_LEFT_OVER))
+        chance = (F.nvl("share", F.lit(0.0)) + left_over * F.col("chance")).alias("chance")
+        levels = [grams]
+        while len(levels) <= self.order:
+            levels.append(levels[-1].select(parts["shorter"].alias("gram")).distinct())
+        levels = [level.withColumn("lang", F.explode(F.lit(self.names))) for level in levels]
+        chances = levels.pop().withColumn("chance", F.lit(1 / CODE_POINTS))
+        # Each level is one character longer than the last, so no key of a join has more rows than there are characters.
+        for level in reversed(levels):
+            chances = (
+                level.withColumns(parts)
+                .join(chances.withColumnRenamed("gram", "shorter"), ["lang", "shorter"])
+                .join(given_out, ["lang", "context"], "left")
+                .join(self.shares, ["lang", "gram"], "left")
+                .select("lang", "gram", chance)
+            )
+        by_name = F.sort_array(F.collect_list(F.struct("lang", (-F.log2("chance")).alias("bits"))))
+        return chances.groupBy("gram").agg(by_name["bits"].alias("bits"))
+
+    def _verdict(self) -> Column:
+        decide, width = partial(_verdicts, self.names, self.usual, self.limit), len(self.names)
+
+        @F.arrow_udf(_VERDICT)
+        def verdict(bits: pa.Array, lengths: pa.Array, has_letter: pa.Array) -> pa.Array:
+            by_language = bits.flatten().to_numpy().reshape(-1, width)
+            return decide(by_language, lengths.to_numpy(), has_letter.to_numpy(zero_copy_only=False))
+
+        if_empty = {"bits": [0.0] * width, "length": 0, "has_letter": False}
+        return verdict(*(F.nvl(name, F.lit(value)) for name, value in if_empty.items()))
+
+
+def _grams_by_text(order: int, texts: pa.Array) -> pa.ListArray:
+    return Cuts(_ANY_CHARACTER, context=order).lists(lambda stretch: _Grams(stretch, order).by_text(), texts)
+
+
+def _verdicts(
+    names: list[str],
+    usual: dict[str, float],
+    limit: float,
+    bits: np.ndarray,
+    lengths: np.ndarray,
+    has_letter: np.ndarray,
+) -> pa.StructArray:
+    entropies, is_known = bits / lengths.clip(1)[:, None], has_letter & bool(names)
+    best, lowest = np.where(is_known, entropies.argmin(axis=1), len(names)), entropies.min(axis=1)
+    steadiness = np.sqrt(lengths.clip(1, _STEADY_LENGTH))
+    expected = np.array([*(usual.get(name, np.inf) for name in names), np.inf])
+    return structs(
+        lang_pred=pa.array([*names, UNDETERMINED]).take(best),
+        score=softmax(-np.log(2) * entropies * steadiness[:, None]).max(axis=1) * is_known,
+        cross_entropy=pa.array(lowest, mask=~is_known),
+        rejected=~is_known | ((lowest - expected[best]) * steadiness > limit),
+    )
+
+
 def train_language_id(
     labelled: DataFrame,
     label: str = "lang",
     text: str = "text",
     order: int = 3,
-    max_ngrams: int = 1_000_000,
+    max_ngrams: int | None = None,
     false_rejections: float = 0.01,
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Learn from all rows that have a label and a text.
 
-    All n-grams are counted. The models are broadcast, so together they keep at most the ``max_ngrams`` that are most
-    frequent within their language. Rejection is calibrated on a tenth of the texts, with models of the other nine
-    tenths, to turn away the share ``false_rejections`` of them.
+    All n-grams are counted and kept, unless the caller asks for a small model of the ``max_ngrams`` that are most
+    frequent within their language. A model too large to broadcast stays in scratch space. Rejection is calibrated on a
+    tenth of the texts, with models of the other nine tenths, to turn away the share ``false_rejections`` of them.
     """
     ship_library(labelled.sparkSession)
     rows = labelled.where(F.isnotnull(label)).select(
@@ -187,16 +284,17 @@ def train_language_id(
     return replace(_estimate(counts, order, max_ngrams), usual=usual, limit=limit)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel | StoredLanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1 against the other languages, ``cross_entropy`` and ``rejected``.
 
     The cross-entropy is in bits for each character of the whole text. A rejected text is probably in none of the
     learned languages, but still gets the nearest. A text that is null or has no letter is ``und``, with score 0 and
-    rejected, and so is every text if no language was learned. A tie goes to the first language by name. There is no
-    shuffle, and an empty table gives no rows.
+    rejected, and so is every text if no language was learned. A tie goes to the first language by name. Only a stored
+    model needs shuffles, of the rows and of each text's distinct n-grams. An empty table gives no rows.
     """
-    result_type = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_fields(docs, text_function(docs.sparkSession, model.identify, result_type, _PIECE_BYTES)(text))
+    if isinstance(model, StoredLanguageModel):
+        return model.identify_rows(docs, text)
+    return with_fields(docs, text_function(docs.sparkSession, model.identify, _VERDICT, _PIECE_BYTES)(text))
 
 
 def _count_in_task(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,10 +323,8 @@ def _count_batch(order: int, batch: pa.RecordBatch) -> Iterator[pa.Table]:
         texts = batch["text"].take(rows)
         for grams in (one for piece in pieces(texts, _PIECE_BYTES) for one in _Grams.by_stretch(texts[piece], order)):
             counts = grams.counts()
-            content = [None, pa.py_buffer(grams.distinct.tobytes())]
-            spelt = pa.Array.from_buffers(pa.binary(order * _CHARACTER_BYTES), len(counts), content).cast(pa.binary())
             kind = {"lang": pa.repeat(lang, len(counts)), "is_aside": pa.repeat(is_aside, len(counts))}
-            yield pa.table({**kind, "gram": spelt, "count": counts}).filter(counts > 0)
+            yield pa.table({**kind, "gram": grams.spelt(), "count": counts}).filter(counts > 0)
 
 
 def _with_continuations(counts: DataFrame, order: int) -> DataFrame:
@@ -241,7 +337,7 @@ def _with_continuations(counts: DataFrame, order: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def _estimate(counts: DataFrame, order: int, max_ngrams: int) -> LanguageModel:
+def _estimate(counts: DataFrame, order: int, max_ngrams: int | None) -> LanguageModel | StoredLanguageModel:
     count = F.col("count")
     grams = counts.where(count > 0).withColumn("size", F.length("gram"))
     once, twice = F.count_if(count == 1) + 1, F.count_if(count == 2) + 1
@@ -249,14 +345,16 @@ def _estimate(counts: DataFrame, order: int, max_ngrams: int) -> LanguageModel:
     levels = grams.groupBy("lang", "size").agg(discount, F.sum(count).alias("total"))
     context = Window.partitionBy("lang", F.expr(f"substring(gram, 1, size - {_CHARACTER_BYTES})"))
     # There is one row of ``levels`` for each language and length, and one of a context for each character at most.
-    table = (
-        grams.join(F.broadcast(levels), ["lang", "size"])
-        .withColumn("share", (count - F.col("discount")) / F.sum(count).over(context))
-        .orderBy(F.desc(count / F.col("total")), "lang", "gram")
-        .limit(max_ngrams)
-        .select("lang", "size", "gram", "share")
-        .toArrow()
-    )
+    share = (count - F.col("discount")) / F.sum(count).over(context)
+    entries = grams.join(F.broadcast(levels), ["lang", "size"]).withColumn("share", share)
+    if max_ngrams is not None:
+        entries = entries.orderBy(F.desc(count / F.col("total")), "lang", "gram").limit(max_ngrams)
+    shares = Counted(entries.select("lang", "size", "gram", "share"))
+    if shares.count and not can_broadcast(counts.sparkSession, shares.count):
+        names = sorted(row.lang for row in shares.rows.select("lang").distinct().collect())
+        return StoredLanguageModel(order, names, shares.rows.drop("size"))
+    table = shares.rows.toArrow()
+    shares.release()
     names = sorted(table["lang"].unique().to_pylist())
     return LanguageModel(order, {name: _character_model(table.filter(pc.field("lang") == name)) for name in names})
 

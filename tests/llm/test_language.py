@@ -6,9 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kerbline.llm import jobs
+from kerbline.llm import frames, jobs
 from kerbline.llm.characters import CODE_POINTS
-from kerbline.llm.language import ending_hashes, identify_language, train_language_id
+from kerbline.llm.language import StoredLanguageModel, ending_hashes, identify_language, train_language_id
 from tests.llm.support import by_id, prose, table, with_clashing_columns
 
 LABELLED = "text string, lang string"
@@ -60,6 +60,32 @@ def test_the_cross_entropy_is_that_of_the_recursive_definition(spark, corpus, mo
     assert row.cross_entropy == pytest.approx(kneser_ney_bits([line for line, lang in corpus if lang == "soft"], text))
 
 
+def test_a_large_alphabet_keeps_all_of_over_a_million_ngrams(spark):
+    # Random ideographs, made up for the test.
+    chance, alphabet = random.Random(0), [chr(0x4E00 + number) for number in range(2000)]
+    lines = ["".join(chance.choices(alphabet, k=6000)) for _ in range(100)]
+    large = train_language_id(table(spark, [(line, "wide") for line in lines], LABELLED))
+    text = max(lines[0][start : start + 4] for start in range(5000))
+    (row,) = identify_language(table(spark, [(1, text)]), large).collect()
+    assert row.cross_entropy == pytest.approx(kneser_ney_bits(lines, text))
+
+
+def test_a_stored_model_gives_the_same_as_a_broadcast_one(spark, corpus, model, monkeypatch):
+    texts = [None, "", "12 + 3 …", "другой язык", harsh(1), harsh(1), f"{prose(999, 20)} qux", prose(3, 120_000)]
+    docs = with_clashing_columns(table(spark, enumerate(texts)))
+    expected = by_id(identify_language(docs, model))
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 10)
+    stored = train_language_id(table(spark, corpus, LABELLED))
+    assert isinstance(stored, StoredLanguageModel)
+    assert stored.usual == pytest.approx(model.usual) and stored.limit == model.limit
+    found = by_id(identify_language(docs, stored))
+    assert found.keys() == expected.keys() and found[4][1:] == found[5][1:]
+    for doc_id, row in expected.items():
+        close = {name: pytest.approx(row[name]) for name in ("score", "cross_entropy")}
+        assert found[doc_id].asDict() == row.asDict() | close
+    assert identify_language(docs.limit(0), stored).collect() == []
+
+
 def test_a_pruned_model_is_still_a_distribution(spark, corpus):
     pruned = train_language_id(table(spark, corpus[:50], LABELLED), order=4, max_ngrams=100).models["soft"]
     assert len(pruned.shares.keys) == 100

@@ -2,7 +2,8 @@
 
 The classifier is a multinomial logistic regression on which words and word pairs of the templates a paragraph holds.
 It learns each family from templates that are damaged and set among the corpus's own paragraphs, and the class
-``unknown`` from those paragraphs alone and from near misses.
+``unknown`` from those paragraphs alone and from near misses. As it names only one family, a paragraph that it flags
+is compared with the templates of all the others too.
 """
 
 import random
@@ -99,6 +100,16 @@ class Templates:
         own = self.features(parsed)
         self._shares = np.zeros(own.shape[::-1], np.float32)
         self._shares[own.columns, own.rows] = 1 / np.diff(offsets_of(own.rows, parsed.count))[own.rows]
+        self._holds = self._shares.T > 0
+        spread = np.logical_or.reduceat(self._holds, run_starts(self.families)).sum(axis=0)
+        is_pair = np.arange(own.shape[1]) >= len(self._words)
+        words, pairs = (self._rarest(self._holds & kind, spread) for kind in (~is_pair, is_pair))
+        self._key_words, self._key_pairs = words, np.where(pairs.any(axis=1, keepdims=True), pairs, words)
+
+    @staticmethod
+    def _rarest(holds: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """Of the features that each template holds, those that the fewest families have. They set it apart."""
+        return holds & (spread == np.where(holds, spread, np.inf).min(axis=1, keepdims=True))
 
     @staticmethod
     def _wordings(sentence: str) -> list[str]:
@@ -117,6 +128,30 @@ class Templates:
         """For each paragraph, the share of each template's words and word pairs that it holds."""
         return features.times(self._shares).astype(np.float64).round(4)
 
+    def declared(self, words: np.ndarray, containment: np.ndarray, least: float, predicted: int) -> list[int]:
+        """The families that a paragraph of these words declares, in the order of their last mention.
+
+        Templates of different families share most of their wording. So a family other than the ``predicted`` one also
+        needs a key word and a key pair of its template, and none counts whose match lies wholly inside better ones.
+        """
+        pairs = look_up(self._pairs, chain(words[:-1], words[1:]))
+        places = np.full(len(self._shares), -1)
+        for first, found in ((0, look_up(self._words, words)), (len(self._words), pairs)):
+            np.maximum.at(places, first + found[found >= 0], np.flatnonzero(found >= 0))
+        near = np.flatnonzero(containment >= least)
+        matches, key_words, key_pairs = (
+            of_template[near] & (places >= 0) for of_template in (self._holds, self._key_words, self._key_pairs)
+        )
+        is_named = (key_words.any(axis=1) & key_pairs.any(axis=1)) | (self.families[near] == predicted)
+        best_first = np.lexsort((-matches.sum(axis=1), -containment[near]))
+        explained, mentions = np.zeros(len(places), bool), {}
+        for one in best_first[is_named[best_first]]:
+            family = self.families[near[one]]
+            if family in mentions or (matches[one] & ~explained).any():
+                mentions[family] = places[key_pairs[one]].max(initial=mentions.get(family, -1))
+                explained |= matches[one]
+        return sorted(mentions, key=mentions.get)
+
 
 @dataclass(frozen=True)
 class LicenceModel:
@@ -134,21 +169,35 @@ class LicenceModel:
         scores = features.times(self.weights) + self.intercepts
         is_named = scores.argmax(axis=1) > 0
         chances = softmax(scores[is_named].astype(np.float64))
-        family = chances.argmax(axis=1)
-        is_own = family[:, None] == self.templates.families
-        containment = (self.templates.containment(features.where(is_named)) * is_own).max(axis=1)
-        owners = paragraphs.characters.owners(paragraphs.starts[is_named])
-        bounds = np.stack([paragraphs.starts, paragraphs.ends])[:, is_named] - paragraphs.characters.starts[owners]
+        shares = self.templates.containment(features.where(is_named))
+        named = np.flatnonzero(is_named)
+        rows, family = self._families(paragraphs, named, chances.argmax(axis=1), shares)
+        containment = (shares[rows] * (family[:, None] == self.templates.families)).max(axis=1)
+        owners = paragraphs.characters.owners(paragraphs.starts[named[rows]])
+        bounds = np.stack([paragraphs.starts, paragraphs.ends])[:, named[rows]] - paragraphs.characters.starts[owners]
         findings = structs(
             family=pa.array(self.templates.classes).take(family),
             start=(stretch.offset + bounds[0]).astype(np.int32),
             end=(stretch.offset + bounds[1]).astype(np.int32),
-            probability=chances.max(axis=1),
+            probability=chances[rows, family],
             containment=containment,
             confirmed=containment >= self.min_containment,
         )
         return lists(findings, owners, len(stretch.rows))
 
+    def _families(
+        self, paragraphs: _Paragraphs, named: np.ndarray, predicted: np.ndarray, containment: np.ndarray
+    ) -> np.ndarray:
+        """For each finding, the place of its paragraph among the ``named`` ones, and its family."""
+        families, firsts = predicted[:, None].tolist(), offsets_of(paragraphs.of_word, paragraphs.count)
+        is_rival = (containment >= self.min_containment) & (predicted[:, None] != self.templates.families)
+        for row in np.flatnonzero(is_rival.any(axis=1)):
+            words = paragraphs.words[firsts[named[row]] : firsts[named[row] + 1]]
+            declared = self.templates.declared(words, containment[row], self.min_containment, predicted[row])
+            families[row] = declared or families[row]
+        found = [(row, family) for row, own in enumerate(families) for family in own]
+        return np.array(found, np.int64).reshape(-1, 2).T
+
 
 def train_licence_scanner(
     docs: DataFrame,
@@ -183,10 +232,12 @@ def train_licence_scanner(
 def scan_licences(docs: DataFrame, model: LicenceModel, text: str = "text") -> DataFrame:
     """Add ``findings``, ``licences`` and ``licence``, from all paragraphs of the text.
 
-    A finding is a paragraph that the classifier gives to a ``family``, with its ``start`` and ``end`` in characters,
-    the ``probability``, the ``containment`` of the nearest template and whether that ``confirmed`` it. ``licences``
-    are the confirmed families by name, and ``licence`` is the last one declared, or ``unknown``. A null or empty text
-    has no findings. Every row is scanned by itself, with no shuffle, and an empty table gives no rows.
+    A paragraph that the classifier flags has a finding for each ``family`` that a template confirms, in the order
+    declared, or else one for the predicted family. A finding has the paragraph's ``start`` and ``end`` in characters,
+    the classifier's ``probability``, which the families of a paragraph share, the ``containment`` of the family's
+    nearest template and whether that ``confirmed`` it. ``licences`` are the confirmed families by name, and ``licence``
+    is the last one declared, or ``unknown``. A null or empty text has no findings. Every row is scanned by itself, with
+    no shuffle, and an empty table gives no rows.
     """
     fields = "family string, start int, end int, probability double, containment double, confirmed boolean"
     scan = text_function(docs.sparkSession, model.scan, f"array<struct<{fields}>>")

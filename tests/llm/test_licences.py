@@ -1,3 +1,5 @@
+from itertools import permutations
+
 import pytest
 
 from kerbline.llm import jobs
@@ -37,6 +39,28 @@ def test_other_wordings_are_found_and_mere_mentions_are_not(spark, model):
     assert licences_of(spark, model, HARMLESS) == [[]] * len(HARMLESS)
 
 
+def test_every_licence_of_a_paragraph_is_found_in_the_order_declared(spark, model):
+    # These declarations are made up for the test.
+    declared = {
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0": ["MIT", "Apache"],
+        "All rights reserved. Licensed under the Apache License, Version 2.0.": ["proprietary", "Apache"],
+        "Text licensed under CC BY-NC 4.0, photos licensed under CC BY 4.0.": ["CC-BY-NC", "CC-BY"],
+        "Licensed under the Apache License, Version 2.0 or the Eclipse Public License.": ["Apache"],
+        "Er kam mit dem Zug. Licensed under the Apache License, Version 2.0.": ["Apache"],
+        " ".join(texts[0] for texts in NOTICES.values()): list(NOTICES),
+    }
+    for row in scan_licences(table(spark, enumerate(declared)), model).collect():
+        assert [one.family for one in row.findings] == declared[row.text]
+        assert (row.licences, row.licence) == (sorted(declared[row.text]), declared[row.text][-1])
+
+
+def test_any_two_templates_in_a_paragraph_give_their_families_and_no_other(spark, model):
+    listed = [(family, text) for family, texts in NOTICES.items() for text in texts]
+    both = {f"{first} {second}": sorted({one, other}) for (one, first), (other, second) in permutations(listed, 2)}
+    found = zip(both, licences_of(spark, model, both), strict=True)
+    assert [(text, families) for text, families in found if families != both[text]] == []
+
+
 def test_odd_rows(spark, model):
     two = f"Released under the MIT License.\n{prose(1, 300_000)}\n\n🙂\n\nAll rights reserved."
     docs = with_clashing_columns(table(spark, [(1, None), (2, ""), (3, "\n\n.\n"), (None, two), (5, two)]))

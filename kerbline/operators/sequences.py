@@ -110,14 +110,20 @@ class Sequences:
         return dict(hot.select("_hash", F.transform(cuts, lambda cut: F.to_json(cut))).collect())
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: for rows of hot keys, how many cuts lie at or before the row, by binary search; else -1."""
-        place, passed = F.struct(*self.keys, *self.order), F.col("_slice")
-        rows = rows.withColumn("_slice", F.when(hash_in(self.keys, self._hot_hashes), 0).otherwise(-1))
-        for bit in reversed(range(self._cut_count.bit_length())):
-            further = passed + (1 << bit)
-            is_beyond = (passed >= 0) & (F.get(self._cuts, further - 1) <= place)
-            rows = rows.withColumn("_slice", F.when(is_beyond, further).otherwise(passed))
-        return rows
+        """Add ``_slice``: for rows of hot keys, how many cuts lie at or before the row, by binary search; else -1.
+
+        The search is a loop within one expression. With a column for each step, Spark would write each step out in
+        the next one when it plans the join on ``_slice``, and every step would multiply the memory that this takes.
+        """
+        place = F.struct(*self.keys, *self.order)
+        strides = F.lit([1 << bit for bit in reversed(range(self._cut_count.bit_length()))])
+
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.get(self._cuts, further - 1) <= place, further).otherwise(passed)
+
+        found = F.aggregate(strides, F.lit(0), advance)
+        return rows.withColumn("_slice", F.when(hash_in(self.keys, self._hot_hashes), found).otherwise(-1))
 
     def scan(self, rows: DataFrame, bearing: DataFrame | None = None, **outputs: WindowFunction) -> DataFrame:
         """Add a column for each window function.

@@ -15,7 +15,7 @@ from kerbline.operators.unions import union_sizes
 from kerbline.plans.executed import plan_summary
 from kerbline.session import settings
 from kerbline.sources.literals import literal_rows
-from tests.support import assert_rows, largest_task_share
+from tests.support import assert_rows, largest_task_share, plan_of
 
 
 @pytest.fixture
@@ -136,6 +136,16 @@ def test_a_hot_sequence_is_shared_among_tasks(skewed_facts, unmerged_tasks):
     assert largest_task_share(scanned.where("n > 0")) < 0.35
 
 
+def test_more_slices_add_no_steps_to_the_plan(spark, skewed_facts, as_if_large):
+    def branches(partitions: int) -> int:
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            order = Sequences(skewed_facts, ["key"], ["id"])
+            assert order.is_sliced
+            return plan_of(order.scan(skewed_facts, n=position())).count("CASE WHEN")
+
+    assert branches(16) == branches(2)
+
+
 def test_an_as_of_join_equals_a_search_for_each_fact(spark, either_size):
     time = "TIMESTAMP_NTZ '2024-03-10 00:00:00' + ({}) * INTERVAL 1 MINUTE"
     facts = spark.range(3000).selectExpr(

@@ -8,7 +8,7 @@ from itertools import count, product
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbline.session import shuffle_partitions
+from kerbline.session import settings, shuffle_partitions
 from kerbline.sources.literals import literal_rows
 from kerbline.sources.parquet import read_declared
 from kerbline.sources.schemas import SCHEMAS
@@ -18,7 +18,7 @@ from kerbline.streaming.consumers import LogArchive, log_replay
 from kerbline.streaming.live import LiveFares
 from kerbline.streaming.log import from_kafka, stream_log
 from kerbline.streaming.topics import Topic
-from tests.support import assert_matches_sql, assert_rows, at, cases, deliver, query
+from tests.support import assert_matches_sql, assert_rows, at, cases, data_folder, deliver, query
 
 # Event times by delivery. Each fare is a power of two, so a total tells just which events it holds.
 DELIVERIES = [
@@ -45,6 +45,21 @@ def deliveries(spark, tmp_path):
     return arrive()
 
 
+@pytest.fixture
+def finely_sliced_log(spark, tmp_path, as_if_large):
+    """A data folder whose log is cut into over 2,000 slices. Its events are made up for the test.
+
+    Some are a little late, and a few are so early that they make the events of many later slices late.
+    """
+
+    def record(number: int) -> tuple:
+        seconds = number - number % 11 * 4 + (5000 if number % 20_011 == 0 else 0)
+        return number % 3, number // 3, at("23:00"), line(f"{at('01:00') + timedelta(seconds=seconds):%H:%M:%S}", 1.0)
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 600}):
+        yield data_folder(tmp_path, trip_log=map(record, range(70_000)))
+
+
 def die_after_commit(job, records, monkeypatch) -> None:
     """Let a job commit its batch and then fail, before the stream has recorded its progress."""
     commit = Table.commit
@@ -94,6 +109,11 @@ def test_the_disorder_profile_matches_sql(spark, data_dir, either_size):
     assert_matches_sql(lateness.event_disorder_profile(spark, data_dir), data_dir, sql.EVENT_DISORDER_PROFILE)
 
 
+def test_the_disorder_profile_holds_across_thousands_of_slices(spark, finely_sliced_log):
+    profile = lateness.event_disorder_profile(spark, finely_sliced_log)
+    assert_matches_sql(profile, finely_sliced_log, sql.EVENT_DISORDER_PROFILE)
+
+
 def test_each_key_goes_whole_to_one_partition(spark, data_dir):
     balance = log_reports.partition_key_balance(spark, data_dir).collect()
     assert_rows([row[:-1] for row in balance], query(data_dir, sql.EVENTS_PER_KEY_CHOICE))

@@ -114,6 +114,11 @@ def test_the_disorder_profile_holds_across_thousands_of_slices(spark, finely_sli
     assert_matches_sql(profile, finely_sliced_log, sql.EVENT_DISORDER_PROFILE)
 
 
+def test_the_delay_tradeoff_holds_across_thousands_of_slices(spark, finely_sliced_log):
+    tradeoff = lateness.watermark_delay_tradeoff(spark, finely_sliced_log)
+    assert_matches_sql(tradeoff, finely_sliced_log, sql.WATERMARK_DELAY_TRADEOFF)
+
+
 def test_each_key_goes_whole_to_one_partition(spark, data_dir):
     balance = log_reports.partition_key_balance(spark, data_dir).collect()
     assert_rows([row[:-1] for row in balance], query(data_dir, sql.EVENTS_PER_KEY_CHOICE))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from kerbline.operators.skew import SAMPLES_PER_PIECE, hash_in, planning_sample
+from kerbline.sources.literals import literal_rows
 from kerbline.storage.scratch import materialize
 
 _last_value = partial(F.last, ignorenulls=True)
@@ -86,15 +87,19 @@ class Sequences:
         texts = [text for key_cuts in cuts.values() for text in key_cuts]
         self._hot_hashes = set(cuts)
         self._cut_count = len(texts)
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(places.schema)))
+        self._cuts_json, self._cuts_type = f"[{','.join(texts)}]", ArrayType(places.schema)
 
     @property
     def is_sliced(self) -> bool:
         return self._cut_count > 0
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Checkpoint rows that are costly to compute, if :meth:`scan` is going to read them twice."""
-        return materialize(rows) if self.is_sliced else rows
+        """Checkpoint rows that are costly to compute, if :meth:`scan` is going to read them twice.
+
+        Each row is stored with its ``_slice``, so its key and order must not change before the scan. The scan's plan
+        then holds no cuts, which Spark would spell out again each time it adapts that plan.
+        """
+        return materialize(self._with_slices(rows)) if self.is_sliced else rows
 
     def _find_cuts(self, places: DataFrame) -> dict[int, list[str]]:
         """For the hash of each hot key, the places at which a new slice starts, as JSON."""
@@ -109,18 +114,23 @@ class Sequences:
         cuts = F.filter("_places", lambda place, index: (index + 1) % SAMPLES_PER_PIECE == 0)
         return dict(hot.select("_hash", F.transform(cuts, lambda cut: F.to_json(cut))).collect())
 
+    def _sorted_cuts(self, text: Column) -> Column:
+        return F.sort_array(F.from_json(text, self._cuts_type))
+
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: for rows of hot keys, how many cuts lie at or before the row, by binary search; else -1.
 
         The search is a loop within one expression. With a column for each step, Spark would write each step out in
         the next one when it plans the join on ``_slice``, and every step would multiply the memory that this takes.
         """
-        place = F.struct(*self.keys, *self.order)
+        if "_slice" in rows.columns:
+            return rows
+        place, cuts = F.struct(*self.keys, *self.order), self._sorted_cuts(F.lit(self._cuts_json))
         strides = F.lit([1 << bit for bit in reversed(range(self._cut_count.bit_length()))])
 
         def advance(passed: Column, stride: Column) -> Column:
             further = passed + stride
-            return F.when(F.get(self._cuts, further - 1) <= place, further).otherwise(passed)
+            return F.when(F.get(cuts, further - 1) <= place, further).otherwise(passed)
 
         found = F.aggregate(strides, F.lit(0), advance)
         return rows.withColumn("_slice", F.when(hash_in(self.keys, self._hot_hashes), found).otherwise(-1))
@@ -143,7 +153,7 @@ class Sequences:
             function.combine(F.col(f"_within_{name}"), F.col(f"_across_{name}")).alias(name)
             for name, function in outputs.items()
         )
-        return joined.select(*rows.columns, *combined)
+        return joined.select(*rows.columns, *combined).drop("_slice")
 
     def _inherited(self, rows: DataFrame, outputs: Mapping[str, WindowFunction]) -> DataFrame:
         """What each slice of a hot key inherits from the key's other slices: at most two rows per cut."""
@@ -153,8 +163,8 @@ class Sequences:
             .agg(*(function.summary(F.struct(*self.order)).alias(name) for name, function in outputs.items()))
         )
         slices = (
-            rows.sparkSession.range(1, numPartitions=1)
-            .select(F.posexplode(self._cuts).alias("index", "cut"))
+            literal_rows(rows.sparkSession, [(self._cuts_json,)], "cuts string")
+            .select(F.posexplode(self._sorted_cuts(F.col("cuts"))).alias("index", "cut"))
             .select(*(f"cut.{key}" for key in self.keys), F.expr("explode(array(index, index + 1)) AS _slice"))
         )
         complete = (

@@ -146,6 +146,14 @@ def test_more_slices_add_no_steps_to_the_plan(spark, skewed_facts, as_if_large):
     assert branches(16) == branches(2)
 
 
+def test_prepared_rows_scan_alike_without_another_search(skewed_facts, as_if_large):
+    order = Sequences(skewed_facts, ["key"], ["id"])
+    plain, prepared = (order.scan(rows, n=position()) for rows in (skewed_facts, order.prepare(skewed_facts)))
+    assert "lambdafunction" in plan_of(plain) and "lambdafunction" not in plan_of(prepared)
+    assert prepared.columns == plain.columns
+    assert_rows(prepared, plain.collect())
+
+
 def test_an_as_of_join_equals_a_search_for_each_fact(spark, either_size):
     time = "TIMESTAMP_NTZ '2024-03-10 00:00:00' + ({}) * INTERVAL 1 MINUTE"
     facts = spark.range(3000).selectExpr(

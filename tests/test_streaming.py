@@ -18,7 +18,7 @@ from kerbline.streaming.consumers import LogArchive, log_replay
 from kerbline.streaming.live import LiveFares
 from kerbline.streaming.log import from_kafka, stream_log
 from kerbline.streaming.topics import Topic
-from tests.support import assert_matches_sql, assert_rows, at, cases, data_folder, deliver, query
+from tests.support import assert_matches_sql, assert_rows, at, cases, data_folder, deliver, plan_of, query
 
 # Event times by delivery. Each fare is a power of two, so a total tells just which events it holds.
 DELIVERIES = [
@@ -119,6 +119,13 @@ def test_the_delay_tradeoff_holds_across_thousands_of_slices(spark, finely_slice
     assert_matches_sql(tradeoff, finely_sliced_log, sql.WATERMARK_DELAY_TRADEOFF)
 
 
+def test_the_plan_of_the_delay_tradeoff_does_not_grow_with_the_slices(spark, finely_sliced_log):
+    fine = plan_of(lateness.watermark_delay_tradeoff(spark, finely_sliced_log))
+    with settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        coarse = plan_of(lateness.watermark_delay_tradeoff(spark, finely_sliced_log))
+    assert len(fine) < 1.2 * len(coarse)
+
+
 def test_each_key_goes_whole_to_one_partition(spark, data_dir):
     balance = log_reports.partition_key_balance(spark, data_dir).collect()
     assert_rows([row[:-1] for row in balance], query(data_dir, sql.EVENTS_PER_KEY_CHOICE))

embedding_duplicates: step over tree levels that prune little

Symptom: Finding similar embeddings took 1507 CPU seconds per input GB, most of it in the Python traversal of the cover trees.
Evidence: On 51,282 vectors the traversal stage took 18 task seconds. Its profile showed about half going to node pairs that wide covering radii left open and that were then gathered and compared one by one.
Fix: The traversal tries a few nodes of a level and goes on to the tighter nodes below when their matrix product costs less than those follow-ups. The product is made in small square blocks, so the lower level needs no more memory. The links are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 476 -> 375 s, shuffle 0.18 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 71 -> 38 MB; at 6 GB of input CPU 25830 -> 1763 s, shuffle 4.00 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.83 GB, longest task 293 -> 14 s, peak JVM execution memory of a task 71 -> 101 MB; with hot keys, at 0.6 GB of input CPU 307 -> 356 s, shuffle 0.15 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 69 -> 36 MB.

@@ -8,7 +8,7 @@ A tree is stored as its points in depth-first order and the level at which each
 a range of points that starts with its centre.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,10 +22,16 @@ DEPTH = 12
 MARGIN = 1e-6
 
 _NET_BLOCK = 256
-_MATRIX_PAIRS = 1 << 19
+_MATRIX_SIDE = 512
 _GATHERED_VALUES = 1 << 17
 _MIN_PAIRS_FOR_MATRIX = 512
 
+# A pair that is followed up on its own costs about as much as so many entries of a matrix product.
+_FOLLOW_UP_COST = 64
+
+# One node in so many is tried to see how well a level prunes. That decides only the route, never the result.
+_TRIAL_STEP = 64
+
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
     """The distance between two unit vectors with this cosine."""
@@ -92,6 +98,10 @@ class Level:
     first_child: np.ndarray
     children: np.ndarray
 
+    def below(self, nodes: Sequence[int]) -> np.ndarray:
+        """The children of a run of consecutive nodes."""
+        return np.arange(self.first_child[nodes[0]], self.first_child[nodes[-1]] + self.children[nodes[-1]])
+
 
 class CoverTree:
     """A stored tree, ready to be traversed."""
@@ -118,12 +128,27 @@ class CoverTree:
         return Level(starts, bounds[1:], radii, child_bounds[:-1], np.diff(child_bounds))
 
 
+def _in_lots(batches: Iterable[np.ndarray], lot: int) -> Iterator[np.ndarray]:
+    """Batches of pairs, large or small, regrouped into lots of this size and a smaller last one."""
+    held = np.empty((2, 0), np.int64)
+    for pairs in batches:
+        held = np.hstack([held, pairs])
+        while held.shape[1] >= lot:
+            yield held[:, :lot]
+            held = held[:, lot:]
+    if held.size:
+        yield held
+
+
 class DualTraversal:
     """Finds all pairs of points from two trees whose cosine reaches a threshold.
 
     A pair of nodes is dropped if even its nearest points are too far apart, and accepted whole if even its farthest
     are close enough. Single points are decided by their cosine in double precision. If both trees are the same, every
     pair comes in both orders, and every point is paired with itself.
+
+    In many dimensions, the radii of an upper level can be too wide to drop enough pairs. The traversal then steps over
+    that level and tests the tighter nodes below it.
     """
 
     def __init__(self, left: CoverTree, right: CoverTree, threshold: float):
@@ -147,42 +172,63 @@ class DualTraversal:
         if is_linked.any():
             yield tuple(ranges[:, is_linked])
         is_open = ~is_linked & ~are_points & (distances - radii <= self.reach + MARGIN)
-        for pairs in self._children(level, ours[is_open], theirs[is_open]):
-            yield from self._visit(level + 1, *pairs)
+        for lot in self._children(level, ours[is_open], theirs[is_open]):
+            yield from self._visit(*lot)
 
-    def _children(self, level: int, ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of children of pairs of nodes, in lots of bounded size."""
+    def _children(self, level: int, ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple]:
+        """The pairs to visit below pairs of nodes, in lots of bounded size, each with its level."""
         left, right = self.left.levels[level], self.right.levels[level]
         counts = left.children[ours] * right.children[theirs]
-        self.pairs_examined += counts.sum()
         lot = max(1, _GATHERED_VALUES // self.left.vectors.shape[1])
         is_wide = counts >= _MIN_PAIRS_FOR_MATRIX
         for our, their in zip(ours[is_wide], theirs[is_wide], strict=True):
-            our_children = left.first_child[our] + np.arange(left.children[our])
-            their_children = right.first_child[their] + np.arange(right.children[their])
-            for near in self._within_reach(level + 1, our_children, their_children):
-                yield from (near[:, start : start + lot] for start in range(0, near.shape[1], lot))
+            deeper, our_nodes, their_nodes = self._skip_loose(level + 1, left.below([our]), right.below([their]))
+            yield from ((deeper, *near) for near in _in_lots(self._within_reach(deeper, our_nodes, their_nodes), lot))
         ours, theirs, counts = ours[~is_wide], theirs[~is_wide], counts[~is_wide]
+        self.pairs_examined += counts.sum()
         firsts = np.cumsum(counts) - counts
         for start in range(0, counts.sum(), lot):
             numbers = np.arange(start, min(start + lot, counts.sum()))
             pair = np.searchsorted(firsts, numbers, side="right") - 1
             row, column = np.divmod(numbers - firsts[pair], right.children[theirs[pair]])
-            yield left.first_child[ours[pair]] + row, right.first_child[theirs[pair]] + column
+            yield level + 1, left.first_child[ours[pair]] + row, right.first_child[theirs[pair]] + column
+
+    def _skip_loose(self, level: int, ours: np.ndarray, theirs: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+        """Go down from two runs of nodes while the larger matrix costs less than following up what they leave open."""
+        left, right = self.left.levels[level], self.right.levels[level]
+        if max(left.radii[ours].max(), right.radii[theirs].max()) > self.reach:
+            tried, our_children, their_children = ours[::_TRIAL_STEP], left.below(ours), right.below(theirs)
+            follow_ups = sum(
+                np.minimum(left.children[our] * right.children[their], _MIN_PAIRS_FOR_MATRIX).sum()
+                for our, their in self._within_reach(level, tried, theirs)
+            )
+            more_entries = len(our_children) * len(their_children) - len(ours) * len(theirs)
+            if more_entries < _FOLLOW_UP_COST * follow_ups * len(ours) / len(tried):
+                return self._skip_loose(level + 1, our_children, their_children)
+        return level, ours, theirs
 
     def _within_reach(self, level: int, ours: np.ndarray, theirs: np.ndarray) -> Iterator[np.ndarray]:
         """Prune many pairs of nodes by matrix products in single precision, allowing for the worst rounding.
 
         ``distance <= a + b`` is ``cosine + a * b + (a * a / 2 - 1) + b * b / 2 >= 0``: an inner product once each
-        centre has three more coordinates.
+        centre has three more coordinates. The products are made in square blocks that stay in the processor's cache.
         """
         left, right = self.left.levels[level], self.right.levels[level]
-        a, b = left.radii[ours] + self.reach + MARGIN, right.radii[theirs]
-        rows = np.column_stack([self.left.units(left.starts[ours]), a, a * a / 2 - 1, np.ones_like(a)])
-        columns = np.column_stack([self.right.units(right.starts[theirs]), b, np.ones_like(b), b * b / 2])
-        rows, columns = rows.astype(np.float32), columns.astype(np.float32)
-        rounding = 32 * np.finfo(np.float32).eps * rows.shape[1]
-        step = max(1, _MATRIX_PAIRS // len(theirs))
-        for start in range(0, len(ours), step):
-            row, column = np.divmod(np.flatnonzero(rows[start : start + step] @ columns.T >= -rounding), len(theirs))
-            yield np.stack([ours[start + row], theirs[column]])
+        self.pairs_examined += len(ours) * len(theirs)
+        rounding = 32 * np.finfo(np.float32).eps * (self.left.vectors.shape[1] + 3)
+        their_blocks = []
+        for start in range(0, len(theirs), _MATRIX_SIDE):
+            their_nodes = theirs[start : start + _MATRIX_SIDE]
+            b = right.radii[their_nodes]
+            columns = np.column_stack([self.right.units(right.starts[their_nodes]), b, np.ones_like(b), b * b / 2])
+            their_blocks.append((their_nodes, columns.astype(np.float32)))
+        for start in range(0, len(ours), _MATRIX_SIDE):
+            our_nodes = ours[start : start + _MATRIX_SIDE]
+            a = left.radii[our_nodes] + self.reach + MARGIN
+            rows = np.column_stack([self.left.units(left.starts[our_nodes]), a, a * a / 2 - 1, np.ones_like(a)])
+            rows = rows.astype(np.float32)
+            for their_nodes, columns in their_blocks:
+                is_near = rows @ columns.T >= -rounding
+                has_near = is_near.any(axis=1)
+                row, column = np.divmod(np.flatnonzero(is_near[has_near]), len(their_nodes))
+                yield np.stack([our_nodes[has_near][row], their_nodes[column]])

@@ -1,4 +1,5 @@
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -57,6 +58,27 @@ def test_the_traversal_gives_each_pair_once_and_prunes_most(length):
     assert traversal.pairs_examined < times.size / 3
 
 
+def test_loose_clusters_are_not_followed_up_pair_by_pair(monkeypatch):
+    chance = np.random.default_rng(5)
+    vectors = chance.normal(size=(120, 64))[chance.integers(120, size=1200)] + 0.7 * chance.normal(size=(1200, 64))
+    left, right = tree_of(vectors), tree_of(vectors[:700] + 0.35 * chance.normal(size=(700, 64)))
+    monkeypatch.setattr(left, "cosines", Mock(wraps=left.cosines))
+    times = np.zeros((1200, 700), int)
+    for ranges in DualTraversal(left, right, 0.95):
+        for start, end, other_start, other_end in zip(*ranges, strict=True):
+            times[start:end, other_start:other_end] += 1
+    assert times.any() and np.array_equal(times, are_linked(np.vstack([left.vectors, right.vectors]))[:1200, 1200:])
+    assert sum(len(call.args[0]) for call in left.cosines.call_args_list) < times.size / 100
+
+
+def test_tight_clusters_are_dropped_or_accepted_whole():
+    chance = np.random.default_rng(6)
+    tree = tree_of(np.repeat(chance.normal(size=(100, 64)), 20, axis=0) + 0.01 * chance.normal(size=(2000, 64)))
+    traversal = DualTraversal(tree, tree, 0.95)
+    assert sum(len(starts) for starts, *_ in traversal) == 100
+    assert traversal.pairs_examined < 2000**2 / 100
+
+
 @pytest.mark.parametrize("length", [3, 64])
 def test_a_forest_of_small_trees_matches_brute_force(spark, as_if_large, length):
     vectors = clustered(2, 500, length)

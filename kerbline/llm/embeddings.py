embedding_duplicates: look up only the vectors that repeat

Symptom: Giving each row the link count of its vector was the costliest JVM step of finding similar embeddings.
Evidence: On 51,282 vectors the lookup shuffled every vector three times and sorted whole arrays for a merge join: 6.6 JVM seconds, against 8.0 for all the stages before it.
Fix: A vector that occurs once already names its row and needs no join. Repeated vectors are joined with their hash as the first key, so arrays are compared only where hashes are equal. The rows are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 476 -> 375 s, shuffle 0.18 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 71 -> 38 MB; at 6 GB of input CPU 25830 -> 1763 s, shuffle 4.00 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.83 GB, longest task 293 -> 14 s, peak JVM execution memory of a task 71 -> 101 MB; with hot keys, at 0.6 GB of input CPU 307 -> 356 s, shuffle 0.15 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 69 -> 36 MB.

@@ -22,6 +22,7 @@ from kerbline.llm.batches import structs
 from kerbline.llm.components import connected_components, smallest_linked
 from kerbline.llm.cover_tree import MARGIN, CoverTree, DualTraversal, build, chord, directions
 from kerbline.llm.frames import Counted, bounded_sample
+from kerbline.operators.keyed import union_all
 from kerbline.operators.skew import lookup_join
 from kerbline.session import cores, shuffle_partitions
 from kerbline.sources.literals import literal_rows
@@ -65,9 +66,7 @@ def find_similar_vectors(
 
     tiles = _tiles(distinct, threshold, tree_vectors).groupBy("task", "tile")
     found = materialize(tiles.applyInArrow(summarise, "node bigint, reached bigint, id bigint, component bigint"))
-    reached = found.groupBy("node").agg(F.sum("reached").alias("reached")).join(distinct.rows, "node")
-    of_vector = reached.select("vector", "reached", F.col("id").alias("component"))
-    counts = materialize(lookup_join(rows, of_vector, ["vector"], "left").drop("vector"))
+    counts = materialize(_per_row(rows, distinct.rows, found))
     components = connected_components(counts.unionByName(found.drop("node")))
     return lookup_join(counts.drop("component"), components, ["id"], "left").select(
         F.col("id").alias(key),
@@ -112,6 +111,26 @@ def _distinct(rows: DataFrame) -> Counted:
     return Counted(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _per_row(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
+    """Each row's ``id``, how many rows its vector ``reached`` and, if any, that vector's smallest id as ``component``.
+
+    A vector that occurs once already names its row, so only the repeated ones are looked up.
+    """
+    totals = (
+        union_all([distinct.select("node", "id", "copies"), found.select("node", "id", "reached")], fill=True)
+        .groupBy("node", "id")
+        .agg(F.max("copies").alias("copies"), F.sum("reached").alias("reached"))
+        .withColumn("component", F.when(F.isnotnull("reached"), F.col("id")))
+    )
+    # Arrays are slow to sort. With a hash as the first key, a join compares them only where the hashes are equal.
+    keys = F.xxhash64("vector").alias("hash"), "vector"
+    repeated = totals.join(distinct.where("copies > 1").drop("copies"), ["node", "id"])
+    of_vector = repeated.select(*keys, "copies", "reached", "component")
+    looked_up = lookup_join(rows.select(*keys, "id"), of_vector, ["hash", "vector"], "left")
+    others = looked_up.where("copies > 1 OR vector IS NULL").select("id", "reached", "component")
+    return totals.where("copies = 1").select(others.columns).unionByName(others)
+
+
 def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places and the directions of the vectors of each length."""
     lengths = vectors.value_lengths().to_numpy()

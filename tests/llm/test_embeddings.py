@@ -117,6 +117,22 @@ def test_odd_rows(spark):
     assert_rows(find_similar_vectors(with_clashing_columns(table(spark, rows, VECTORS))), expected)
 
 
+def test_repeated_keys_and_vectors_keep_a_row_each(spark, either_size):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, -0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.01]), (None, [1.0, 0.0]), (None, None)]
+    rows += [(3, [0.0, 1.0]), (4, [0.01, 1.0]), (4, None), (5, [-1.0, 0.0]), (5, []), (6, None), (6, None)]
+    expected = [(1, 3, 1, True), *[(2, 3, 1, False)] * 2, (3, 3, 1, False), *[(None, 0, None, True)] * 2]
+    expected += [(3, 1, 1, False), (4, 1, 1, False), (4, 0, 1, False), *[(5, 0, 5, True), (6, 0, 6, True)] * 2]
+    assert_rows(find_similar_vectors(table(spark, rows, VECTORS)), expected)
+
+
+def test_only_repeated_vectors_are_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "lookup_join", Mock(wraps=embeddings.lookup_join))
+    vectors = clustered(7, 50, 8).tolist()
+    find_similar_vectors(table(spark, enumerate(vectors + vectors[:3]), VECTORS))
+    dimensions = [call.args[1] for call in embeddings.lookup_join.call_args_list]
+    assert [rows.count() for rows in dimensions if "vector" in rows.columns] == [3]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_similar_vectors(table(spark, [], VECTORS)).count() == 0
 

repeated_raw_trips: shuffle the trips once instead of twice

Symptom: Finding repeated trips shuffled 103 MB for an input of 29 MB.
Evidence: Of 1,500,000 trips, 1,491,056 rows were shuffled by all columns (64 MB) and 1,491,054 again by the natural key (40 MB); aggregating first removed almost nothing.
Fix: One shuffle by the natural key and one sort now give both copies and variants, with no broadcast. Keys too large for one task, found by a count and a sample of the key columns, keep the two aggregations. The rows are the same.
Effect: at 1 GB of input CPU 183 -> 153 s, shuffle 1.07 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.50 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 574 -> 413 s, shuffle 6.39 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 3.02 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 570 -> 201 MB; with hot keys, at 1 GB of input CPU 169 -> 156 s, shuffle 1.05 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -1,12 +1,12 @@
 """Tests of the raw trip file against the rules that the loads assume."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline import defaults
 from kerbline.functions.time import Interval
 from kerbline.operators.checks import count_failures
-from kerbline.operators.skew import lookup_join
+from kerbline.operators.skew import HotKeys, lookup_join
 from kerbline.sources.parquet import read_table
 from kerbline.trips.rules import plausible_fare
 
@@ -36,7 +36,35 @@ def check_quality(raw: DataFrame, zones: DataFrame, month: Interval) -> DataFram
 
 
 def repeated_trips(raw: DataFrame) -> DataFrame:
-    """Natural keys that several rows share: their ``copies``, and how many ``variants`` differ in any column."""
+    """Natural keys that several rows share: their ``copies``, and how many ``variants`` differ in any column.
+
+    Nearly every trip has a key of its own, so aggregating before a shuffle saves nothing. Rows are shuffled once and
+    sorted instead, except those of a key that is too large for one task.
+    """
+    hot = HotKeys.find(raw, NATURAL_KEY)
+    if not hot:
+        return _repeats_by_sorting(raw)
+    is_hot = hot.salts(NATURAL_KEY) > 1
+    return _repeats_by_sorting(raw.where(~is_hot)).unionByName(_repeats_by_grouping(raw.where(is_hot)))
+
+
+def _repeats_by_sorting(raw: DataFrame) -> DataFrame:
+    """One shuffle. The last row of a key has its copies as row number and its variants as dense rank."""
+    # The sort is fastest if its first column tells most rows apart, which the vendor does not.
+    vendor, *times_and_zones = NATURAL_KEY
+    details = [name for name in raw.columns if name not in NATURAL_KEY]
+    trip = Window.partitionBy(*times_and_zones, vendor).orderBy(*(details or NATURAL_KEY))
+    ranked = raw.select(
+        *NATURAL_KEY,
+        F.row_number().over(trip).cast("bigint").alias("copies"),
+        F.dense_rank().over(trip).cast("bigint").alias("variants"),
+        F.lead(F.lit(False), default=True).over(trip).alias("is_last"),
+    )
+    return ranked.where("is_last AND copies > 1").drop("is_last")
+
+
+def _repeats_by_grouping(raw: DataFrame) -> DataFrame:
+    """Two shuffles, but exact copies are combined within each task and a key's variants are spread over all tasks."""
     variants = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     return (
         variants.groupBy(*NATURAL_KEY)

@@ -7,6 +7,8 @@ import pytest
 
 from kerbline.plans.executed import plan_summary, scan_summary
 from kerbline.plans.stragglers import straggler_report
+from kerbline.plans.tasks import TaskLog
+from kerbline.session import settings
 from kerbline.sources.literals import literal_rows
 from kerbline.sources.parquet import read_table
 from kerbline.trips import activity, events, fares, profiles, quality, raw, sql
@@ -61,6 +63,34 @@ def test_the_loaded_table_matches_sql_and_has_unique_ids(spark, data_dir):
     assert len(set(ids)) == len(ids) and min(ids) > 0
 
 
+def test_repeated_trips_take_one_shuffle(spark, data_dir):
+    repeated = quality.repeated_raw_trips(spark, data_dir)
+    assert repeated.collect() and plan_summary(repeated).shuffles == 1
+
+
+def test_repeated_trips_take_nulls_nans_and_zeros_as_equal(spark, tmp_path, either_size):
+    tips = [None, None, math.nan, -math.nan, 0.0, -0.0, 1.0]
+    rows = [RAW_TRIP | {"tip_amount": tip} for tip in tips] + [{}, {}, {"vendorid": 1}]
+    rows += [{"vendorid": 2, "tip_amount": tip, "total_amount": paid} for tip in (0.0, -0.0) for paid in (1.0, 2.0)]
+    rows += [{"vendorid": 3, "fare_amount": 1.0}, {"vendorid": 3, "tip_amount": 1.0}]
+    rows += [{"vendorid": 4, "tip_amount": tip} for tip in tips * 30]
+    repeated = quality.repeated_raw_trips(spark, data_folder(tmp_path, trips_raw=rows))
+    by_vendor = [(None, 2, 1), (2, 4, 2), (3, 2, 2), (4, 210, 4)]
+    expected = [(vendor, None, None, None, None, copies, variants) for vendor, copies, variants in by_vendor]
+    assert_rows(repeated, [*expected, (None, at("08:00:01"), at("08:20"), 1, 2, 7, 4)])
+    assert repeated.dtypes[-2:] == [("copies", "bigint"), ("variants", "bigint")]
+    assert_rows(quality.repeated_raw_trips(spark, data_folder(tmp_path / "empty")), [])
+
+
+def test_the_variants_of_a_hot_trip_key_are_spread_over_tasks(spark, tmp_path, as_if_large):
+    rows = [{"vendorid": number if number % 2 else None, "fare_amount": float(number)} for number in range(4000)]
+    data = data_folder(tmp_path, trips_raw=rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        with TaskLog(spark) as log, log.labelled("repeats"):
+            assert_rows(quality.repeated_raw_trips(spark, data), [(None, None, None, None, None, 2000, 2000)])
+    assert max(task.rows for task in log.tasks().where("bytes_read = 0").collect()) < 1000
+
+
 def test_every_raw_row_is_loaded_skipped_or_rejected(spark, tmp_path):
     oddities = [
         {"passenger_count": 32767.9, "fare_amount": 2.675, "trip_distance": 999999.994},

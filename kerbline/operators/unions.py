@@ -11,12 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.numbering import number_rows
 from kerbline.operators.ranking import top
-from kerbline.operators.skew import lookup_join
+from kerbline.operators.skew import SALT, HotKeys, lookup_join
 from kerbline.plans.sizes import fits_broadcast
 from kerbline.session import shuffle_partitions
 from kerbline.storage.scratch import Checkpoint, materialize
@@ -38,7 +38,7 @@ def union_sizes(
     latter and an ``item``. Both are read several times, so they should be stored.
     """
     owner, sets = list(owner), list(sets)
-    stored = Checkpoint(_as_words(members, sets), last=F.max("word"))
+    stored = Checkpoint(_as_words(members, sets, heavy_rows), last=F.max("word"))
     words, width = stored.rows, (stored.metrics["last"] or 0) + 1
     room = min(_MAX_HEAVY_SETS, _MAX_HEAVY_WORDS // width)
     heavy = Checkpoint(_heavy_sets(picks, words, sets, heavy_rows, room), count=F.count("*"))
@@ -58,9 +58,9 @@ def union_sizes(
     return with_heavy.join(own, owner, "left").select(*owner, size).unionByName(_sizes(light_unions("anti"), owner))
 
 
-def _as_words(members: DataFrame, sets: Sequence[str]) -> DataFrame:
+def _as_words(members: DataFrame, sets: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """The non-empty 64-bit words of each set's bitmap. Items of one set get nearby numbers, to fill the words."""
-    numbers = number_rows(members.groupBy("item").agg(F.min(sets[0]).alias("near")), ["near", "item"], "number")
+    numbers = number_rows(_neighbourhoods(members, sets, heavy_rows), ["near", "item"], "number")
     return (
         lookup_join(members, numbers.drop("near"), ["item"])
         .groupBy(*sets, F.expr("number div 64").alias("word"))
@@ -68,6 +68,22 @@ def _as_words(members: DataFrame, sets: Sequence[str]) -> DataFrame:
     )
 
 
+def _neighbourhoods(members: DataFrame, sets: Sequence[str], heavy_rows: int) -> DataFrame:
+    """Each item with the set whose other items it should be ``near``: the largest, where that saves most words.
+
+    A set comes last if it would be heavy with as many owners as it has items. Such a set is likely to be broadcast
+    whole, and would only scatter the items of all the others.
+    """
+    if fits_broadcast(members):
+        # So few words are not shuffled to their owners, and measuring the sets would cost more than it saves.
+        return members.groupBy("item").agg(F.min(sets[0]).alias("near"))
+    hot = HotKeys.find(members, sets)
+    size = F.count("*").over(Window.partitionBy(*sets, SALT)) * hot.salts(sets)
+    sized = hot.salt(members, sets).withColumn("_size", size)
+    priority = F.when(F.pow("_size", 2) < heavy_rows, F.col("_size")).otherwise(0)
+    return materialize(sized.groupBy("item").agg(F.max(F.struct(priority, sets[0]))[sets[0]].alias("near")))
+
+
 def _heavy_sets(picks: DataFrame, words: DataFrame, sets: Sequence[str], heavy_rows: int, room: int) -> DataFrame:
     """As many of the heavy sets as there is room for, each with a ``number`` from 0."""
     uses = picks.selectExpr(*sets, "true AS picked").unionByName(words.selectExpr(*sets, "false AS picked"))

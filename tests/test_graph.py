@@ -48,6 +48,15 @@ def test_sharing_the_unions_of_hubs_changes_no_count(spark, data_dir, as_if_larg
     assert_matches_sql(connections, data_dir, sql.SAME_CARRIER_CONNECTIONS)
 
 
+def test_two_hop_reach_with_loops_repeats_and_unusable_routes(spark, tmp_path, either_size):
+    flights = [("AAA", "BBB"), ("AAA", "BBB"), ("BBB", "BBB"), ("BBB", "AAA"), ("BBB", "END"), ("AAA", "ZZZ")]
+    lines = [*(("XX", *ends) for ends in flights), (None, "OUT", "AAA"), ("XX", None, "AAA"), ("XX", "AAA", None)]
+    routes = [(number, *line, None, None, None) for number, line in enumerate(lines)]
+    airports = [{"line_no": n, "iata": code} for n, code in enumerate(["AAA", "AAA", "BBB", "END", "OUT", None])]
+    reach = hops.two_hop_reach(spark, data_folder(tmp_path, airports=airports, routes=routes))
+    assert_rows(reach, [("AAA", 1, 3), ("BBB", 3, 3), ("END", 0, 0), ("OUT", 0, 0)])
+
+
 def test_node_ids_keep_the_order_of_any_codes_and_lead_back_to_them(spark):
     codes = ["\0\0\0", "   ", "%s%", "LIS", "LIs", "ÅÄÖ", "\ufeffAB", "\uffffZZ", "😀A😀", "\U0010ffff" * 3]
     listed = literal_rows(spark, zip([*codes, "LI", "LISB", None]), "code string")

@@ -11,7 +11,7 @@ from kerbline.operators.numbering import number_rows
 from kerbline.operators.ranking import top
 from kerbline.operators.sequences import Sequences, earlier_max, following, position, previous
 from kerbline.operators.skew import HotKeys, isolated_join, lookup_join, salted_join
-from kerbline.operators.unions import union_sizes
+from kerbline.operators.unions import _as_words, union_sizes
 from kerbline.plans.executed import plan_summary
 from kerbline.session import settings
 from kerbline.sources.literals import literal_rows
@@ -196,6 +196,23 @@ def test_union_sizes_equal_those_of_sets(spark, monkeypatch, heavy_rows, room):
     assert_rows(sizes, [(owner, len(items)) for owner, items in unions.items() if items])
 
 
+@pytest.mark.parametrize("giant", [0, 1024], ids=["alone", "beside_a_giant_set"])
+def test_large_sets_fill_their_words(spark, as_if_large, giant):
+    small = [(item // 2, item) for item in range(1024)]
+    large = [(1000 + item % 16, item) for item in range(1024)]
+    members = literal_rows(spark, [*small, *large, *((-1, item) for item in range(giant))], "s int, item int")
+    # 64 consecutive numbers lie in at most two words.
+    assert _as_words(members, ["s"]).where("s >= 1000").count() <= 2 * 16
+
+
+def test_union_sizes_ignore_repeats_null_sets_and_null_items(spark, either_size):
+    members = [(1, 10), (1, 10), (1, 11), (1, None), (2, 11), (2, 12), (3, None), *[(None, 12), (None, 13)] * 3]
+    picks = [(1, 1), (1, 1), (1, 2), (2, None), (3, 3), (4, 9), (None, 2), (None, None)]
+    listed, picked = literal_rows(spark, members, "s int, item int"), literal_rows(spark, picks, "owner int, s int")
+    assert_rows(union_sizes(picked, listed, ["owner"], ["s"]), [(1, 3), (None, 2)])
+    assert_rows(union_sizes(picked, listed.limit(0), ["owner"], ["s"]), [])
+
+
 def test_frequent_keys_are_found_among_very_many_rare_ones(spark):
     key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 10 != 2 THEN id END AS key"
     (found,) = profiling.frequent_keys(spark.range(200_000).selectExpr(key), ["key"], share=0.01).collect()
